@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import present
+from tillscope.functions.columns import first_present, holds, present
 from tillscope.operators.baskets import products_bought
 from tillscope.plans.combine import lookup, stack
+from tillscope.plans.communities import communities
 from tillscope.plans.components import connected_components
 from tillscope.plans.fixed_point import solve_fixed_point
-from tillscope.plans.pairs import frequent_pairs
+from tillscope.plans.pairs import frequent_pairs, member_pairs
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize
 
@@ -21,6 +22,12 @@ def product_families(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     return families.withColumnsRenamed({"component": "family_id", "component_size": "family_size"})
 
 
+def _with_companions(baskets: DataFrame) -> DataFrame:
+    """Add ``companions``, the number of other products in the same basket."""
+    sizes = baskets.groupBy("transaction_id").agg((F.count("*") - 1).alias("companions"))
+    return lookup(baskets, sizes, "transaction_id")
+
+
 def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
     """Weighted PageRank of the products, where a link weighs as many baskets as two products share.
 
@@ -28,9 +35,7 @@ def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e
     poured in, so a step is linear in the order lines even for a huge basket. The scores add up to 1, and each
     is within twice ``tolerance`` of its exact value, relatively.
     """
-    baskets = products_bought(orders)
-    companions = baskets.groupBy("transaction_id").agg((F.count("*") - 1).alias("companions"))
-    baskets = materialize(lookup(baskets, companions.filter("companions > 0"), "transaction_id"), "baskets")
+    baskets = materialize(_with_companions(products_bought(orders)).filter("companions > 0"), "baskets")
 
     def from_neighbours(guess: DataFrame) -> DataFrame:
         shares = guess.withColumn("share", damping * F.col("value") / F.col("link_weight"))
@@ -57,6 +62,42 @@ def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e
     return ranked.select("product_id", "link_weight", score.alias("score"))
 
 
+def product_communities(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split the purchased products into tightly knit communities, and hold each against the category tree.
+
+    Every basket gives each of its products links of weight 1 in all, so a bulk order counts no more for a
+    product than a small one. ``main_category_id`` is the community's commonest category. A product that is
+    ``out_of_place`` sits in another one although most of its community agrees, and may be misfiled.
+    """
+    baskets = materialize(_with_companions(products_bought(orders)), "baskets")
+    links = (
+        member_pairs(baskets, ["transaction_id", "companions"], "product_id")
+        .groupBy("first", "second")
+        .agg(F.sum(1 / F.col("companions")).alias("weight"))
+    )
+    members = (
+        baskets.select("product_id")
+        .distinct()
+        .join(communities(links).toDF("product_id", "community_id"), "product_id", "left")
+        .join(products, "product_id", "left")
+        .select("product_id", F.coalesce("community_id", "product_id").alias("community_id"), "category_id")
+    )
+    members = materialize(members, "communities")
+    categorized = F.when(present("category_id"), F.col("count"))
+    makeup = (
+        members.groupBy("community_id", "category_id")
+        .count()
+        .groupBy("community_id")
+        .agg(
+            F.sum("count").alias("community_size"),
+            first_present("category_id", -F.col("count"), "category_id").alias("main_category_id"),
+            (F.max(categorized) / F.sum("count")).alias("main_category_share"),
+        )
+    )
+    out_of_place = (F.col("category_id") != F.col("main_category_id")) & (F.col("main_category_share") > 0.5)
+    return lookup(members, makeup, "community_id").withColumn("out_of_place", holds(out_of_place))
+
+
 def linked_accounts(sessions: DataFrame, max_users_per_address: int = 20) -> DataFrame:
     """Group users that chains of shared addresses connect. A group is named by its least user.
 

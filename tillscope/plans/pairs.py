@@ -1,12 +1,12 @@
 """Counting which members occur together in sets, such as products in baskets or in purchase histories.
 
-All functions take one row per set and member. No set is ever held by one task, and where a minimum count
+Sets come as one row per set and member. No set is ever held by one task, and where a minimum count
 or a top list allows it, the largest sets are never expanded into pairs at all. Results are exact.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import or_zero
@@ -61,6 +61,22 @@ def member_pairs(members: DataFrame, sets: Sequence[str], member: str, tile_size
     return stack([small_pairs, large_pairs]).filter(F.col("first") < F.col("second"))
 
 
+def nearby_pairs(rows: DataFrame, sequence: Column | str, window: int) -> DataFrame:
+    """How often two different members stand at most ``window`` places apart in the list column ``sequence``.
+
+    Returns ``first``, ``second`` and ``count``. The work is linear in the length of a list.
+    """
+    here, there = F.col("here"), F.col("there")
+    return (
+        rows.select(F.array_compact(sequence).alias("members"))
+        .select("members", F.posexplode("members").alias("position", "here"))
+        .select("here", F.explode(F.slice("members", F.col("position") + 2, window)).alias("there"))
+        .filter(here != there)
+        .groupBy(F.least(here, there).alias("first"), F.greatest(here, there).alias("second"))
+        .count()
+    )
+
+
 def frequent_members(members: DataFrame, member: str, min_count: int) -> DataFrame:
     """The rows whose member is in at least ``min_count`` sets, with that number as ``support``."""
     support = members.groupBy(member).agg(F.count("*").alias("support"))

@@ -127,6 +127,12 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.product_rank(parquet_shop(spark, data_dir).orders)
 
 
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchased product with its tightly knit community, and how that fits the category tree."""
+    shop = parquet_shop(spark, data_dir)
+    return networks.product_communities(shop.orders, shop.products)
+
+
 def similar_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who share at least three viewed products, and at least half of all they viewed."""
     return similarity.similar_shoppers(parquet_shop(spark, data_dir).sessions)

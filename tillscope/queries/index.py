@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.jobs import Reports
 from tillscope.queries import (
     baskets,
     customers,
     jobs,
     landing,
     lookups,
+    models,
     products,
     quality,
     sales,
@@ -19,10 +21,14 @@ from tillscope.queries import (
     traffic,
     visits,
 )
+from tillscope.sources.parquet import write_parquet
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (sales, customers, products, baskets, visits, traffic, lookups, quality, landing, storage, jobs, streams)
+_MODULES = (
+    *(sales, customers, products, baskets, visits, traffic, lookups),
+    *(quality, landing, storage, jobs, streams, models),
+)
 
 QUERIES: dict[str, Query] = {
     name: function
@@ -35,3 +41,11 @@ QUERIES: dict[str, Query] = {
 def sql_of(name: str) -> str | None:
     """The DuckDB statement that gives the same result as a query, if there is one."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
+def run(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Reports:
+    """Run one ready-made query on a folder of raw Parquet tables. With ``output``, store its result there."""
+    if name not in QUERIES:
+        raise ValueError(f"Unknown query {name!r}; the command 'list' shows them all.")
+    result = QUERIES[name](spark, data_dir)
+    return {name: write_parquet(result, output) if output else result}

@@ -7,6 +7,7 @@ batch, the load is replaced, and nothing is lost or counted twice.
 By default no row is too late, so Spark's state is never evicted. It is kept on disk, in RocksDB.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_file_stream(
@@ -45,14 +47,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: st
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
     # A stream takes a copy of the settings when it starts, so the session is left as it was found.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_upserts(
