@@ -61,8 +61,6 @@ def segment_customers(shop: Shop, model_path: str, train: bool = True) -> DataFr
     """Put every user in one of five segments learned from order count, spend and session count."""
     users = user_activity(shop.users, shop.orders, shop.sessions).select("user_id", *segments.MEASURES)
     users = materialize(users, "users")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(None).cast("int"))
     if train:
         segments.fit(users).write().overwrite().save(model_path)
     return segments.assign(PipelineModel.load(model_path), users)

@@ -1,9 +1,10 @@
 """Scoring orders by how unusual they are, for the shop and for their buyer.
 
 Each order is measured on several signals, each a small whole number that rises as the order gets stranger.
-The model is the share of all orders that reach each level of each signal. An order's score adds up how
-surprising its levels are, as in Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative
-Distribution Functions" (2022). That needs no labels, and it tells which signal is the reason.
+The model is the share of all orders that reach each level of each signal, and the rarer a level, the greater
+the surprise (Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
+Functions", 2022). That needs no labels, and it tells which signal is the reason. The score is the root of
+the summed squares of the surprises, so one extreme signal outweighs several mild ones.
 """
 
 import numpy as np
@@ -130,7 +131,7 @@ def score(model: DataFrame, signals: DataFrame, flagged_share: float = 0.01) ->
     )
     scored = signals.withColumns(
         {
-            "anomaly_score": sum(surprises.values()),
+            "anomaly_score": F.sqrt(sum(surprise**2 for surprise in surprises.values())),
             "main_reason": F.when(strongest["surprise"] > 0, strongest["signal"]),
         }
     ).drop(*SIGNALS)

@@ -18,16 +18,21 @@ def _with_coordinates(users: DataFrame) -> DataFrame:
 
 
 def fit(users: DataFrame, segments: int = 5, seed: int = 0) -> PipelineModel:
-    """Fit the scaling and k-means centres to at least one user with the columns `MEASURES`.
+    """Fit the scaling and k-means centres to users with the columns `MEASURES`.
 
     Segments are numbered from the least active centre to the most, so a number keeps its meaning on a refit.
+    There are never more of them than there are different users.
     """
+    points = _with_coordinates(users).select(*_COORDINATES)
+    segments = len(points.distinct().take(segments))
+    if segments < 2:
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
     stages = [
         VectorAssembler(inputCols=_COORDINATES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3),
     ]
-    fitted = Pipeline(stages=stages).fit(_with_coordinates(users)).stages
+    fitted = Pipeline(stages=stages).fit(points).stages
     activity = [centre.sum() for centre in fitted[-1].clusterCenters()]
     numbers = ", ".join(map(str, np.argsort(np.argsort(activity))))
     numbering = SQLTransformer(statement=f"SELECT *, array({numbers})[prediction] AS segment FROM __THIS__")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import holds, present, sum_or_zero
+from tillscope.functions.columns import or_zero, present
 from tillscope.functions.shop import CONFIRMATION_PAGE
 from tillscope.operators.visits import VISIT_ORDER, visit_events
 from tillscope.plans.combine import lookup
 from tillscope.plans.fixed_point import solve_fixed_point
 from tillscope.plans.ordered import scan_by_time
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, materialize_measured
 
 ENTRY = "(start)"
 
@@ -56,31 +56,50 @@ def page_success_probability(page_events: DataFrame, tolerance: float = 1e-7) ->
     moves = materialize(_moves_until_confirmation(page_events), "moves")
     # Reloading a page changes nothing about where the visitor ends up, so only onward moves are weighed.
     onward = ~F.col("target").eqNullSafe(F.col("page"))
-    confirms = holds(F.col("target.page_type") == CONFIRMATION_PAGE)
-    pages = (
-        moves.groupBy("page")
-        .agg(
-            F.sum("count").alias("moves"),
-            F.sum(F.when(onward, F.col("count"))).alias("onward_moves"),
-            sum_or_zero(F.when(confirms, F.col("count"))).alias("confirming_moves"),
-        )
-        .withColumn("base", F.col("confirming_moves") / F.col("onward_moves"))
+    pages = moves.groupBy("page").agg(
+        F.sum("count").alias("moves"), F.sum(F.when(onward, F.col("count"))).alias("onward_moves")
     )
-    steps = materialize(
-        lookup(moves.filter(onward & present("target") & ~confirms), pages, "page").select(
+    steps = _skip_corridors(
+        lookup(moves.filter(onward & present("target")), pages, "page").select(
             "page", "target", (F.col("count") / F.col("onward_moves")).alias("chance")
-        ),
-        "steps",
+        )
     )
 
     def via_next_page(guess: DataFrame) -> DataFrame:
         reached = lookup(steps, guess.select(F.col("page").alias("target"), "value"), "target")
         return reached.groupBy("page").agg(F.sum(F.col("chance") * F.col("value")).alias("inflow"))
 
+    confirming = steps.filter(F.col("target.page_type") == CONFIRMATION_PAGE)
+    start = pages.join(confirming.groupBy("page").agg(F.sum("chance").alias("base")), "page", "left")
     solved = solve_fixed_point(
-        pages.select("page", "moves", "base", F.col("base").alias("value")),
+        start.select("page", "moves", or_zero("base").alias("base"), or_zero("base").alias("value")),
         "page",
         via_next_page,
         is_settled=lambda value, residual: F.abs(residual) <= tolerance * value,
     )
     return solved.select("page.*", "moves", F.least("value", F.lit(1.0)).alias("success_probability"))
+
+
+def _skip_corridors(steps: DataFrame) -> DataFrame:
+    """Lead steps straight through pages that have only one way on.
+
+    A crawler can leave a trail of thousands of such pages, along which a chance would otherwise travel one
+    page per pass. Here each pass halves the trail, and none adds a step.
+    """
+    while True:
+        corridors = (
+            steps.groupBy(F.col("page").alias("corridor"))
+            .agg(F.count("*").alias("ways"), F.min(F.struct("target", "chance")).alias("way"))
+            .filter(F.col("ways") == 1)
+            .select(F.col("corridor").alias("target"), "way")
+        )
+        shortened = lookup(steps, corridors, "target", "left").select(
+            "page",
+            F.coalesce("way.target", "target").alias("target"),
+            F.coalesce(F.col("chance") * F.col("way.chance"), "chance").alias("chance"),
+            present("way").alias("skipped"),
+        )
+        # In a closed loop of corridors the chance shrinks to nothing, which ends the loop too.
+        steps, measured = materialize_measured(shortened.filter("chance > 0"), "steps", skipped=F.count_if("skipped"))
+        if not measured["skipped"]:
+            return steps

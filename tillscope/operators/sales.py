@@ -24,11 +24,13 @@ def order_month() -> Column:
 
 def order_lines(orders: DataFrame, *order_columns: Column | str) -> DataFrame:
     """One row per line, with the given columns of its order and its position ``line_no``, from 1."""
-    heads = orders.select(*order_columns, "items")
-    kept = heads.columns[:-1]
-    lines = heads.select(*kept, F.posexplode("items").alias("_position", "_line"))
-    fields = [F.col("_line")[name].alias(name) for name in lines.schema["_line"].dataType.names]
-    return lines.select(*kept, (F.col("_position") + 1).alias("line_no"), *fields)
+    # Exploding whole lines would read all their fields. With a list per field, the scan skips the unused ones.
+    lists = {name: f"_{name}_list" for name in ("product_id", "quantity", "unit_price", "subtotal")}
+    heads = orders.select(*order_columns, *(F.col(f"items.{name}").alias(alias) for name, alias in lists.items()))
+    lines = heads.select("*", F.posexplode(lists["product_id"]).alias("_position", "product_id"))
+    position = F.col("_position")
+    amounts = [F.col(alias)[position].alias(name) for name, alias in lists.items() if name != "product_id"]
+    return lines.select(*heads.columns[: -len(lists)], (position + 1).alias("line_no"), "product_id", *amounts)
 
 
 def transaction_items(orders: DataFrame) -> DataFrame:

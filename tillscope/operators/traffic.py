@@ -97,7 +97,8 @@ def approx_dwell_quantiles(
     sessions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of the seconds spent per page type and device, off by at most 1 in ``accuracy`` views."""
-    views = sessions.select(device_type(), F.inline("page_views")).filter(F.col("view_duration") >= 0)
+    pages = F.inline(F.arrays_zip("page_views.page_type", "page_views.view_duration"))
+    views = sessions.select(device_type(), pages.alias("page_type", "view_duration")).filter("view_duration >= 0")
     quantiles = F.percentile_approx("view_duration", [percent / 100 for percent in percents], accuracy)
     return views.groupBy("page_type", "device_type").agg(
         F.count("*").alias("view_count"),

@@ -41,10 +41,15 @@ def read_text(spark: SparkSession, path: str, max_bytes: int | None = None) -> s
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small file."""
+    """Create or replace a small file. It appears whole or not at all."""
     system, location = locate(spark, path)
-    stream = system.create(location, True)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, replacing)

@@ -91,13 +91,8 @@ class KeyedTable:
         return f"{self.path}/loads-{first:09d}-{last:09d}"
 
     def _complete_folders(self) -> list[_Folder]:
-        folders = []
-        for marker in filesystem.matching_paths(self.spark, f"{self.path}/loads-*/{_MARKER}"):
-            text = filesystem.read_text(self.spark, marker)
-            # A marker that lacks its line end was cut short, so its folder does not count.
-            if text.endswith("\n"):
-                folders.append(_Folder(**json.loads(text)))
-        return folders
+        markers = filesystem.matching_paths(self.spark, f"{self.path}/loads-*/{_MARKER}")
+        return [_Folder(**json.loads(filesystem.read_text(self.spark, marker))) for marker in markers]
 
     def _live_folders(self, before_load: int | None = None) -> list[_Folder]:
         live = []
@@ -135,5 +130,5 @@ class KeyedTable:
         written = Observation()
         write_parquet(in_key_order.observe(written, F.count("*").alias("row_count")), path)
         marker = {"first": first, "last": last, "row_count": written.get["row_count"], "note": note}
-        filesystem.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker) + "\n")
+        filesystem.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
         return marker["row_count"]
