@@ -52,7 +52,8 @@ def order(transaction_id: str, user_id: str | None, timestamp: str | None, *item
     """An order whose amounts add up, unless ``fields`` say otherwise."""
     subtotal = round(sum(item["subtotal"] for item in items), 2)
     head = {"transaction_id": transaction_id, "user_id": user_id, "timestamp": timestamp, "items": list(items)}
-    return head | {"subtotal": subtotal, "discount": 0, "total": subtotal, "status": "completed", "chunk_no": 0} | fields
+    amounts = {"subtotal": subtotal, "discount": 0, "total": subtotal}
+    return head | amounts | {"status": "completed", "chunk_no": 0} | fields
 
 
 def basket(transaction_id: str, *product_ids: str, user_id: str = "u1") -> dict:

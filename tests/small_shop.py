@@ -38,8 +38,11 @@ DATASETS = {
         order("t4", "u2", "2026-04-03T12:00:00", total=40),
     ],
     "sessions": [
-        session("s1", "u1", "2026-03-01T10:00:00") | _visit(300, "mobile", ["p0", "p1"], _cart(p0=2, p1=1), "converted"),
-        session("s2", "u1", "2026-03-30T23:59:00") | _visit(120, "desktop", ["p0"], _cart(p0=1), "abandoned"),
-        session("s3", "u2", "2026-03-31T08:00:00") | _visit(0, "mobile", ["p2"], {}, "browsed"),
+        session("s1", "u1", "2026-03-01T10:00:00")
+        | _visit(300, "mobile", ["p0", "p1"], _cart(p0=2, p1=1), "converted"),
+        session("s2", "u1", "2026-03-30T23:59:00")
+        | _visit(120, "desktop", ["p0"], _cart(p0=1), "abandoned"),
+        session("s3", "u2", "2026-03-31T08:00:00")
+        | _visit(0, "mobile", ["p2"], {}, "browsed"),
     ],
 }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect
-from tests.rows import basket, event, frame, session, table
+from tests.rows import basket, event, frame, session, shop_of, table
 from tillscope.operators import baskets, inventory, navigation, networks, similarity
 from tillscope.plans import ordered, pairs
 from tillscope.plans.components import connected_components
@@ -40,7 +40,8 @@ def test_scans_carry_values_across_slices(spark):
     for _, group in groupby(sorted(events), key=lambda row: row[0]):
         _, _, ids, values = zip(*group)
         for position, event_id in enumerate(ids):
-            before, after = (next(filter(None, side), None) for side in (values[:position][::-1], values[position + 1 :]))
+            before = next(filter(None, reversed(values[:position])), None)
+            after = next(filter(None, values[position + 1 :]), None)
             expected.append((event_id, sum(filter(None, values[: position + 1])), before, after))
     assert_same_rows(scanned.select("id", "total", "before", "after"), expected)
 
@@ -125,8 +126,9 @@ def test_bundles_with_a_basket_that_holds_everything(spark):
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = random.Random(4).sample(range(900), 900)
     chain, star, loners = nodes[:600], nodes[600:890], nodes[890:]
-    links = [*pairwise(chain), *((star[0], leaf) for leaf in star), (chain[1], chain[0])]
-    found = connected_components(table(spark, "node int", zip(nodes)), "node", table(spark, "first int, second int", links))
+    spokes = [(star[0], leaf) for leaf in star]
+    links = table(spark, "first int, second int", [*pairwise(chain), (chain[1], chain[0]), *spokes])
+    found = connected_components(table(spark, "node int", zip(nodes)), "node", links)
     groups = [chain, star, *([loner] for loner in loners)]
     assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
@@ -136,10 +138,10 @@ def test_similar_shoppers_miss_no_pair(spark, min_similarity, min_shared):
     draw = random.Random(5)
     sizes = [(10, draw.randint(1, 8)) for _ in range(80)] + [(900, draw.randint(400, 900)) for _ in range(6)]
     viewed = {f"u{n:02}": {str(p) for p in draw.sample(range(pool), size)} for n, (pool, size) in enumerate(sizes)}
-    sessions = frame(spark, "sessions", [session(u, u, None, viewed_products=[*seen, None]) for u, seen in viewed.items()])
+    sessions = [session(user, user, None, viewed_products=[*seen, None]) for user, seen in viewed.items()]
     overlaps = [(a, b, len(viewed[a] & viewed[b]), len(viewed[a] | viewed[b])) for a, b in combinations(viewed, 2)]
     expected = [(a, b, both, both / any_) for a, b, both, any_ in overlaps if both >= min_shared]
-    found = similarity.similar_shoppers(sessions, min_similarity, min_shared)
+    found = similarity.similar_shoppers(frame(spark, "sessions", sessions), min_similarity, min_shared)
     assert_same_rows(found, [pair for pair in expected if pair[3] >= min_similarity])
 
 
@@ -147,12 +149,14 @@ def test_stock_allocation_over_several_halvings(spark):
     draw = random.Random(6)
     stock = {f"p{n}": draw.choice([-1, 0, 5, 32, 33, 200, 3000]) for n in range(30)} | {"teasing": 300}
     quantities = [1, 1, 2, 3, 17, 40, 150, 900, 2500, 10**12]
-    requests = [(f"t{n}", at(draw.randrange(99)), 1, f"p{draw.randrange(32)}", draw.choice(quantities)) for n in range(1500)]
+    requests = [
+        (f"t{n}", at(draw.randrange(99)), 1, f"p{draw.randrange(32)}", draw.choice(quantities)) for n in range(1500)
+    ]
     # Each large request is just out of reach, so a plain running sum would be wrong after every one of them.
     requests += [(f"x{n}", at(n), line, "teasing", units) for n in range(200) for line, units in ((1, 1), (2, 300 - n))]
+    schema = "transaction_id string, order_ts timestamp_ntz, line_no int, product_id string, quantity long"
     allocated = inventory.allocate_stock(
-        table(spark, "transaction_id string, order_ts timestamp_ntz, line_no int, product_id string, quantity long", requests),
-        table(spark, "product_id string, opening_stock long", stock.items()),
+        table(spark, schema, requests), table(spark, "product_id string, opening_stock long", stock.items())
     )
     expected = []
     for name, _, line, product, units in sorted(requests, key=lambda request: (request[1], request)):
@@ -177,7 +181,8 @@ def test_product_rank_is_the_fixed_point(spark, data_dir):
     weight = Counter()
     for product, _, shared in links:
         weight[product] += shared
-    exact = solve(dict.fromkeys(weight, 0.15 / len(weight)), {(a, b): 0.85 * shared / weight[b] for a, b, shared in links})
+    flows = {(product, partner): 0.85 * shared / weight[partner] for product, partner, shared in links}
+    exact = solve(dict.fromkeys(weight, 0.15 / len(weight)), flows)
     found = QUERIES["product_rank"](spark, data_dir).collect()
     assert {row.product_id: row.link_weight for row in found} == weight
     assert {row.product_id: row.score for row in found} == pytest.approx(exact, rel=1e-3)
@@ -237,7 +242,8 @@ def test_communities_stay_apart_despite_a_shared_bestseller(spark):
     with_bestseller = [(product, "star") for group in groups for product in group]
     orders = [basket(f"t{n}", *items) for n, items in enumerate([*together, *with_bestseller, ["alone"]])]
     filed = [{"product_id": p, "category_id": "b" if p == "a4" else p[0]} for group in groups for p in group]
-    found = networks.product_communities(frame(spark, "transactions", orders), frame(spark, "products", filed)).collect()
+    shop = shop_of(spark, {"transactions": orders, "products": filed})
+    found = networks.product_communities(shop.orders, shop.products).collect()
     community = {row.product_id: row.community_id for row in found if row.product_id != "star"}
     assert community == {product: group[0] for group in groups for product in group} | {"alone": "alone"}
     assert [row.product_id for row in found if row.out_of_place] == ["a4"]

@@ -182,8 +182,8 @@ def test_merging_profiles_again_or_late_changes_nothing(spark, output):
 
 def test_the_purchase_summary_survives_corrections_repeats_and_a_crash(spark, output, monkeypatch):
     def delivery(chunk_no: int, *orders: tuple[str, str, int]):
-        dated = [order(name, user, f"2026-03-{day:02}T00:00:00", line("p0"), chunk_no=chunk_no) for name, user, day in orders]
-        return frame(spark, "transactions", dated)
+        dated = [order(name, user, f"2026-03-{day:02}T00:00:00", line("p0")) for name, user, day in orders]
+        return frame(spark, "transactions", [record | {"chunk_no": chunk_no} for record in dated])
 
     def assert_summary(*expected: tuple[str, int, int]):
         stored = purchase_summary.summary_table(spark, output).read().collect()

@@ -59,7 +59,8 @@ def test_conversion(spark, data_dir, has_patterns):
 
 
 def test_repeat_purchase(spark, data_dir, has_patterns):
-    scored = run(spark, "repeat_purchase_model", data_dir, f"SELECT user_id, past_orders, ordered_again FROM ({BUYERS})")
+    buyers = f"SELECT user_id, past_orders, ordered_again FROM ({BUYERS})"
+    scored = run(spark, "repeat_purchase_model", data_dir, buyers)
     assert scored.probability.between(0, 1).all()
     if has_patterns:
         assert area_under_roc(scored.ordered_again, scored.probability) >= 0.75
@@ -141,7 +142,8 @@ def test_demand(spark, data_dir, has_patterns):
     found = run(spark, "demand_forecast", data_dir, f"SELECT * EXCLUDE (last_week) FROM ({days})")
     assert found.forecast_units.between(0, 1e9).all()
     if has_patterns:
-        [[repeating_error]] = connect(data_dir).sql(f"SELECT sum(abs(actual_units - last_week)) FROM ({days})").fetchall()
+        repeating = connect(data_dir).sql(f"SELECT sum(abs(actual_units - last_week)) FROM ({days})")
+        [[repeating_error]] = repeating.fetchall()
         assert (found.forecast_units - found.actual_units).abs().sum() < 0.85 * repeating_error
 
 

@@ -38,7 +38,8 @@ def details(plan: str, label: str) -> list[str]:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_a_hot_key_even_against_a_grouped_dimension(large, how):
-    facts = large.range(200_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS load")
+    numbers = large.range(200_000, numPartitions=16)
+    facts = numbers.selectExpr("if(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS load")
     joined = lookup(facts, facts.groupBy("key").count(), "key", how).agg(F.count("*"), F.max("load"))
     assert joined.collect()[0][0] == 200_000
     assert "skew=true" in plan_of(joined)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import basket, event, frame, line, order, session, shop_of, table
+from tests.rows import basket, event, frame, order, session, shop_of, table
 from tests.small_shop import DATASETS
 from tillscope.functions.money import money_as_double
 from tillscope.functions.times import parse_time
@@ -71,7 +71,8 @@ def test_category_revenue_ignores_discounts_and_monthly_revenue_does_not(shop):
 def test_an_average_on_half_a_cent_moves_away_from_zero(spark):
     totals = [("up", 1.0), ("up", 1.01), ("down", -1.0), ("down", -1.01)]
     orders = frame(spark, "transactions", [order("t", user, None, total=total) for user, total in totals])
-    assert dict(rows(customers.user_purchase_stats(orders), "user_id", "avg_order_value")) == {"up": 1.01, "down": -1.01}
+    stats = customers.user_purchase_stats(orders)
+    assert dict(rows(stats, "user_id", "avg_order_value")) == {"up": 1.01, "down": -1.01}
 
 
 def test_affinity_counts_lines(spark, shop):
@@ -157,7 +158,8 @@ def test_available_products_of_one_category(shop):
 
 
 def test_a_smaller_request_succeeds_after_a_rejected_one(shop):
-    allocations = inventory.allocate_stock(inventory.stock_requests(shop.orders), inventory.opening_stock(shop.products))
+    requests, opening = inventory.stock_requests(shop.orders), inventory.opening_stock(shop.products)
+    allocations = inventory.allocate_stock(requests, opening)
     cables = rows(allocations.filter("product_id = 'p0'"), "transaction_id", "accepted", "stock_after")
     assert sorted(cables) == [("t1", True, 3), ("t2", False, 3), ("t3", True, 2)]
 

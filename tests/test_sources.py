@@ -124,8 +124,9 @@ class TestKeyedTable:
     def test_a_stopped_load_is_invisible_and_can_be_run_again(self):
         keyed = self.open()
         keyed.upsert(self.rows(a=1))
+        failing = self.spark.range(9).selectExpr("string(id)", "if(id = 7, raise_error('disk full'), 1) AS version")
         with pytest.raises(SparkRuntimeException, match="disk full"):
-            keyed.upsert(self.spark.range(9).selectExpr("string(id)", "if(id = 7, raise_error('disk full'), 1) version"))
+            keyed.upsert(failing)
         keyed.upsert(self.rows(a=2, lost=2))
         max(self.path.glob("loads-*/_COMPLETE")).unlink()
         assert dict(keyed.read().collect()) == {"a": 1}

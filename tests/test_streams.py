@@ -66,7 +66,7 @@ def deliver(spark, folder: Path, dataset: str, *records: dict):
 
 def test_a_late_event_joins_two_visits_and_a_repeat_changes_nothing(spark, tmp_path):
     def visits_after(*minutes: int) -> list[tuple]:
-        events = [event(minute, None, f"2026-03-01T{minute // 60:02}:{minute % 60:02}:00", user_id="u") for minute in minutes]
+        events = [event(n, None, f"2026-03-01T{n // 60:02}:{n % 60:02}:00", user_id="u") for n in minutes]
         visits.start_user_visits(deliver(spark, tmp_path, "page_events", *events), str(tmp_path)).awaitTermination()
         stored = visits.user_visits_table(spark, str(tmp_path)).read().collect()
         return sorted((f"{row.visit_start:%H:%M}", f"{row.visit_end:%H:%M}", row.event_count) for row in stored)

@@ -61,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
             elif default is False:
                 command.add_argument(option, action="store_true")
             else:
-                command.add_argument(option, type=type(default), default=default, help=default and f"default: {default}")
+                hint = f"default: {default}" if default else None
+                command.add_argument(option, type=type(default), default=default, help=hint)
         command.add_argument("--show", type=int, default=20, help="rows to print of each report; 0 prints none")
     return parser
 

@@ -14,20 +14,19 @@ from tillscope.plans.concurrency import side_by_side
 from tillscope.plans.ranking import top
 from tillscope.sources.json_files import json_shop
 from tillscope.sources.parquet import replace_tables, write_parquet
-from tillscope.sources.tables import Shop
 
 PAIRS_SHOWN = 15
 
 _CLEANERS = {"transactions": clean_transactions, "sessions": clean_sessions}
 
 
-def store_cleaned(shop: Shop, entity: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_cleaned(rows: DataFrame, entity: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Replace the table ``cleaned_<entity>``, and return it with its row of the cleaning report.
 
     The raw rows are counted on their way to the table, so the input is read once.
     """
     raw = Observation()
-    cleaned = _CLEANERS[entity](shop.dataset(entity).observe(raw, *cleaning_counts(entity)))
+    cleaned = _CLEANERS[entity](rows.observe(raw, *cleaning_counts(entity)))
     stored = write_parquet(cleaned, f"{output_dir}/cleaned_{entity}")
     counts = {name: F.lit(count).cast("bigint") for name, count in raw.get.items()}
     counts |= {"clean_rows": F.count("*"), "dropped_rows": counts["raw_rows"] - F.count("*")}
@@ -47,7 +46,8 @@ def store_order_reports(cleaned_orders: DataFrame, users: DataFrame, output_dir:
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:
     """Clean orders and sessions, store them, and report product affinity and cohorts."""
     shop = json_shop(spark, input_dir)
-    cleaned = side_by_side({entity: partial(store_cleaned, shop, entity, output_dir) for entity in _CLEANERS})
+    raw = shop.entities(*_CLEANERS)
+    cleaned = side_by_side({entity: partial(store_cleaned, rows, entity, output_dir) for entity, rows in raw.items()})
     orders, _ = cleaned["transactions"]
     stored = store_order_reports(orders, shop.users, output_dir)
     pairs = stored["product_affinity"]

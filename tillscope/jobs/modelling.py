@@ -1,10 +1,12 @@
 """Fitting, saving and applying the models.
 
 Each function scores with the model that is saved at ``model_path``. With ``train`` it first fits that model
-and replaces the saved one; without, it only scores, as a frequent job would.
+and saves it as a new version; without, it only scores, as a frequent job would.
 """
 
-from datetime import date, datetime, timezone
+from collections.abc import Callable
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from tillscope.functions.columns import or_zero
 from tillscope.functions.times import moment, parse_time
 from tillscope.jobs import Reports
 from tillscope.jobs.entity_store import stored_shop
-from tillscope.models import anomalies, buyers, conversion, demand, embeddings, recommender, segments
+from tillscope.models import anomalies, buyers, conversion, demand, embeddings, recommender, segments, versions
 from tillscope.operators.customers import user_activity
 from tillscope.operators.deliveries import latest_orders, latest_sessions
 from tillscope.sources.parquet import write_parquet
@@ -22,48 +24,53 @@ from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import Shop
 
 
+def _saved_model(
+    model_path: str, train: bool, fit: Callable[[DataFrame], PipelineModel], rows: DataFrame
+) -> PipelineModel:
+    """The model at ``model_path``, which with ``train`` is first fitted to the rows."""
+    if train:
+        versions.publish(rows.sparkSession, model_path, fit(rows).save)
+    return PipelineModel.load(versions.current(rows.sparkSession, model_path))
+
+
 def predict_conversion(shop: Shop, model_path: str, cutoff: date, train: bool = True) -> DataFrame:
     """Score the sessions from the cutoff on by their chance of converting, learned from those before it."""
     openings = materialize(conversion.session_openings(shop.sessions), "openings")
     earlier = F.col("start_ts") < moment(cutoff)
-    if train:
-        conversion.fit(openings.filter(earlier)).write().overwrite().save(model_path)
-    return conversion.score(PipelineModel.load(model_path), openings.filter(~earlier))
+    model = _saved_model(model_path, train, conversion.fit, openings.filter(earlier))
+    return conversion.score(model, openings.filter(~earlier))
 
 
 def predict_repeat_purchase(shop: Shop, model_path: str, cutoff: date, train: bool = True) -> DataFrame:
     """Score the buyers at the cutoff by their chance of ordering again within thirty days."""
     activity = materialize(buyers.buyer_activity(shop.orders, shop.sessions), "activity")
-    if train:
-        buyers.fit_repeat_purchase(activity, cutoff).write().overwrite().save(model_path)
-    return buyers.score_repeat_purchase(PipelineModel.load(model_path), buyers.buyers_at(activity, cutoff))
+    model = _saved_model(model_path, train, partial(buyers.fit_repeat_purchase, cutoff=cutoff), activity)
+    return buyers.score_repeat_purchase(model, buyers.buyers_at(activity, cutoff))
 
 
 def predict_future_spend(shop: Shop, model_path: str, cutoff: date, train: bool = True) -> DataFrame:
     """Predict what the buyers at the cutoff will spend within thirty days."""
     activity = materialize(buyers.buyer_activity(shop.orders, shop.sessions), "activity")
-    if train:
-        buyers.fit_future_spend(activity, cutoff).write().overwrite().save(model_path)
-    return buyers.score_future_spend(PipelineModel.load(model_path), buyers.buyers_at(activity, cutoff))
+    model = _saved_model(model_path, train, partial(buyers.fit_future_spend, cutoff=cutoff), activity)
+    return buyers.score_future_spend(model, buyers.buyers_at(activity, cutoff))
 
 
 def recommend_products(shop: Shop, model_path: str, cutoff: date, train: bool = True) -> DataFrame:
     """Recommend ten new products to each buyer, from the orders and sessions before the cutoff."""
+    spark = shop.orders.sparkSession
     orders = shop.orders.filter(parse_time("timestamp") < moment(cutoff))
     sessions = shop.sessions.filter(parse_time("start_time") < moment(cutoff))
     interests = materialize(recommender.interests(orders, sessions), "interests")
     if train:
-        recommender.fit(interests, orders, sessions).save(model_path)
-    return recommender.recommend(recommender.Recommender.load(orders.sparkSession, model_path), interests)
+        versions.publish(spark, model_path, recommender.fit(interests, orders, sessions).save)
+    return recommender.recommend(recommender.Recommender.load(spark, versions.current(spark, model_path)), interests)
 
 
 def segment_customers(shop: Shop, model_path: str, train: bool = True) -> DataFrame:
     """Put every user in one of five segments learned from order count, spend and session count."""
     users = user_activity(shop.users, shop.orders, shop.sessions).select("user_id", *segments.MEASURES)
     users = materialize(users, "users")
-    if train:
-        segments.fit(users).write().overwrite().save(model_path)
-    return segments.assign(PipelineModel.load(model_path), users)
+    return segments.assign(_saved_model(model_path, train, segments.fit, users), users)
 
 
 def forecast_demand(shop: Shop, cutoff: date) -> DataFrame:
@@ -75,10 +82,11 @@ def forecast_demand(shop: Shop, cutoff: date) -> DataFrame:
 
 def embed_products(shop: Shop, model_path: str, train: bool = True) -> DataFrame:
     """Give each product a vector learned from viewing sequences, and list its most similar products."""
+    spark = shop.sessions.sparkSession
     pairs = materialize(embeddings.co_views(shop.sessions), "pairs")
     if train:
-        write_parquet(embeddings.fit(pairs), model_path)
-    vectors = pairs.sparkSession.read.parquet(model_path)
+        versions.publish(spark, model_path, embeddings.fit(pairs).write.parquet)
+    vectors = spark.read.parquet(versions.current(spark, model_path))
     nearest = F.sort_array(F.collect_list(F.struct("place", "similar_product_id", "similarity")))
     similar = (
         embeddings.similar_products(vectors, pairs)
@@ -90,11 +98,12 @@ def embed_products(shop: Shop, model_path: str, train: bool = True) -> DataFrame
 
 def score_orders(shop: Shop, model_path: str, train: bool = True) -> DataFrame:
     """Score the last version of every order by how unusual it is, for the shop and for its buyer."""
+    spark = shop.orders.sparkSession
     signals = anomalies.order_signals(latest_orders(shop.orders), latest_sessions(shop.sessions), shop.users)
     signals = materialize(signals, "signals")
     if train:
-        write_parquet(anomalies.fit(signals), model_path)
-    return anomalies.score(signals.sparkSession.read.parquet(model_path), signals)
+        versions.publish(spark, model_path, anomalies.fit(signals).write.parquet)
+    return anomalies.score(spark.read.parquet(versions.current(spark, model_path)), signals)
 
 
 def run(
@@ -106,7 +115,7 @@ def run(
     unusual-orders. ``cutoff`` is the day to predict from, today by default. ``score_only`` uses the saved model.
     """
     shop, path, train = stored_shop(spark, store_dir), f"{output_dir}/{model}/model", not score_only
-    day = date.fromisoformat(cutoff) if cutoff else datetime.now(timezone.utc).date()
+    day = date.fromisoformat(cutoff) if cutoff else datetime.now(UTC).date()
     scorers = {
         "conversion": lambda: predict_conversion(shop, path, day, train),
         "repeat-purchase": lambda: predict_repeat_purchase(shop, path, day, train),

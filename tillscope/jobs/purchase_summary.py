@@ -16,7 +16,8 @@ from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.times import parse_time
 from tillscope.jobs import Reports
 from tillscope.operators.deliveries import latest_orders
-from tillscope.plans.combine import stack
+from tillscope.plans.combine import lookup, stack
+from tillscope.plans.ranking import first_per_key
 from tillscope.schemas import MONEY
 from tillscope.sources.json_files import json_shop
 from tillscope.sources.keyed_table import KeyedTable
@@ -30,8 +31,9 @@ def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The buyer is part of the key, so that the orders of a few buyers can be picked out before any shuffle."""
     schema = f"transaction_id string, chunk_no int, user_id string, total {MONEY}, order_ts timestamp_ntz"
-    return KeyedTable(spark, f"{folder}/order_ledger", schema, ["transaction_id"])
+    return KeyedTable(spark, f"{folder}/order_ledger", schema, ["transaction_id", "user_id"])
 
 
 def apply_deliveries(orders: DataFrame, folder: str) -> list[int]:
@@ -48,7 +50,7 @@ def apply_deliveries(orders: DataFrame, folder: str) -> list[int]:
 
     arrived = latest_orders(orders, "user_id", "total", parse_time("timestamp").alias("order_ts"))
     changes = materialize(_signed_changes(arrived, ledger.read(before_load=load)), "changes")
-    ledger.upsert(changes.filter(F.col("sign") > 0), load=load)
+    ledger.upsert(first_per_key(changes, ledger.keys, F.desc("sign")), remove_where=F.col("sign") < 0, load=load)
     totals = _updated_totals(changes.filter(present("user_id")), summary.read(), ledger.read())
     summary.upsert(totals, remove_where=F.col("order_count") == 0, note=sorted(applied + deliveries))
     return sorted(deliveries)
@@ -96,9 +98,9 @@ def _updated_totals(changes: DataFrame, summary: DataFrame, ledger: DataFrame) -
     if not measured["lost_latest"]:
         return totals
     found_again = (
-        ledger.groupBy("user_id")
+        lookup(ledger, totals.filter("lost_latest"), "user_id", "left_semi")
+        .groupBy("user_id")
         .agg(F.max("order_ts").alias("found_ts"))
-        .join(totals.filter("lost_latest"), "user_id", "left_semi")
     )
     repaired = totals.join(found_again, "user_id", "left")
     return repaired.withColumn("last_purchase_ts", F.coalesce("last_purchase_ts", "found_ts"))

@@ -29,6 +29,12 @@ def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps
     source, store = json_shop(spark, input_dir), entity_store.stored_shop(spark, output_dir)
     copies = {entity: partial(entity_store.store_entity, source, entity, output_dir) for entity in ENTITY_IDS}
 
+    def store_cleaned(entity: str) -> None:
+        batch.store_cleaned(store.dataset(entity).drop("month"), entity, output_dir)
+
+    def upsert_metrics() -> None:
+        serving_tables.upsert_metrics(store.sessions, store.orders, output_dir)
+
     def store_order_reports() -> None:
         cleaned_orders = spark.read.parquet(f"{output_dir}/cleaned_transactions")
         batch.store_order_reports(cleaned_orders, store.users, output_dir)
@@ -38,10 +44,10 @@ def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps
         {entity: step for entity, step in copies.items() if entity != "users"},
         {
             "users": copies["users"],
-            "cleaned_transactions": partial(batch.store_cleaned, store, "transactions", output_dir),
-            "cleaned_sessions": partial(batch.store_cleaned, store, "sessions", output_dir),
+            "cleaned_transactions": partial(store_cleaned, "transactions"),
+            "cleaned_sessions": partial(store_cleaned, "sessions"),
             "user_sessions": lambda: serving_tables.upsert_sessions(store.sessions, output_dir),
-            "product_daily_metrics": lambda: serving_tables.upsert_metrics(store.sessions, store.orders, output_dir),
+            "product_daily_metrics": upsert_metrics,
         },
         {
             "clv_results": partial(lifetime_value.store_values, store, output_dir),

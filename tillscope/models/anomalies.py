@@ -18,6 +18,7 @@ from tillscope.plans.combine import lookup
 from tillscope.sources.scratch import materialize_measured
 
 _TOP_LEVEL = 63
+_TAIL_SHARE = 0.01
 
 # A buyer's own habits count as much as the shop's once they have this many other orders.
 _ORDERS_TO_TRUST = 3
@@ -112,22 +113,25 @@ def fit(signals: DataFrame) -> DataFrame:
     return levels.groupBy("signal", "level").agg(F.count("*").alias("orders"))
 
 
-def _surprise_by_level(model: DataFrame) -> dict[str, list[float]]:
-    """Per signal and level, minus the logarithm of the share of orders that get at least that far."""
-    counts = {signal: np.zeros(_TOP_LEVEL + 1) for signal in SIGNALS}
-    for signal, level, orders in model.take(len(SIGNALS) * (_TOP_LEVEL + 1)):
-        counts[signal][level] = orders
-    reaching = {signal: np.cumsum(at_level[::-1])[::-1] + 1 for signal, at_level in counts.items()}
-    return {signal: np.log(orders[0] / orders).tolist() for signal, orders in reaching.items()}
+def _surprises(orders_at_level: np.ndarray) -> list[float]:
+    """Per level, minus the logarithm of the share of orders that get at least that far.
+
+    That share cannot tell an order just beyond the rest from one far beyond, so out in the tail it is halved
+    for every level on the way at which there is no order at all.
+    """
+    reaching = np.cumsum(orders_at_level[::-1])[::-1] + 1
+    gaps_crossed = np.cumsum((orders_at_level == 0) & (reaching <= _TAIL_SHARE * reaching[0]))
+    return (np.log(reaching[0] / reaching) + gaps_crossed * np.log(2)).tolist()
 
 
 def score(model: DataFrame, signals: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     """Each order's ``anomaly_score`` and ``main_reason``. About ``flagged_share`` of them are ``flagged``."""
-    surprises = {
-        signal: F.get(F.lit(by_level), signal) for signal, by_level in _surprise_by_level(model).items()
-    }
+    counts = {signal: np.zeros(_TOP_LEVEL + 1) for signal in SIGNALS}
+    for signal, level, orders in model.take(len(SIGNALS) * (_TOP_LEVEL + 1)):
+        counts[signal][level] = orders
+    surprises = {signal: F.get(F.lit(_surprises(counts[signal])), signal) for signal in SIGNALS}
     strongest = F.greatest(
-        *(F.struct(surprise.alias("surprise"), F.lit(signal).alias("signal")) for signal, surprise in surprises.items())
+        *(F.struct(surprises[signal].alias("surprise"), F.lit(signal).alias("signal")) for signal in SIGNALS)
     )
     scored = signals.withColumns(
         {

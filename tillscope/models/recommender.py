@@ -104,11 +104,12 @@ def recommend(model: Recommender, user_interests: DataFrame, k: int = 10) -> Dat
     candidates = (
         stack([own.select("user_id", "product_id", "views", "bought"), linked, _most_popular(model, buyers, k)])
         .groupBy("user_id", "product_id")
-        .agg(sum_or_zero("link").alias("link"), sum_or_zero("views").alias("views"), F.bool_or("bought").alias("bought"))
+        .agg(*(sum_or_zero(name).alias(name) for name in ("link", "views")), F.bool_or("bought").alias("bought"))
         .filter(~holds("bought"))
     )
     score = (F.col("link") + _POPULARITY_WEIGHT * F.col("popularity")) * (1 + F.log1p("views"))
-    scored = lookup(candidates, model.popularity, "product_id").withColumn("score", score)
+    # Dropping the last digits keeps the order in which links were summed from deciding a tie.
+    scored = lookup(candidates, model.popularity, "product_id").withColumn("score", F.round(score, 12))
     best = top_per_key(scored, ["user_id"], k, F.desc("score"), "rank")
     return best.select("user_id", "place", "product_id", "score")
 

@@ -9,7 +9,7 @@ from tillscope.operators.visits import VISIT_ORDER, visit_events
 from tillscope.plans.combine import lookup
 from tillscope.plans.fixed_point import solve_fixed_point
 from tillscope.plans.ordered import scan_by_time
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.sources.scratch import Passes, materialize
 
 ENTRY = "(start)"
 
@@ -86,6 +86,7 @@ def _skip_corridors(steps: DataFrame) -> DataFrame:
     A crawler can leave a trail of thousands of such pages, along which a chance would otherwise travel one
     page per pass. Here each pass halves the trail, and none adds a step.
     """
+    passes = Passes("steps")
     while True:
         corridors = (
             steps.groupBy(F.col("page").alias("corridor"))
@@ -100,6 +101,6 @@ def _skip_corridors(steps: DataFrame) -> DataFrame:
             present("way").alias("skipped"),
         )
         # In a closed loop of corridors the chance shrinks to nothing, which ends the loop too.
-        steps, measured = materialize_measured(shortened.filter("chance > 0"), "steps", skipped=F.count_if("skipped"))
+        steps, measured = passes.store(shortened.filter("chance > 0"), skipped=F.count_if("skipped"))
         if not measured["skipped"]:
             return steps

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import count_elements, holds, or_zero, present, sum_elements, sum_or_zero
+from tillscope.functions.columns import count_elements, or_zero, present, sum_elements, sum_or_zero
 from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.shop import is_converted
 from tillscope.functions.times import parse_time

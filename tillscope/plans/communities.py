@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.plans.combine import lookup, stack
 from tillscope.plans.pairs import both_ways
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.sources.scratch import Passes, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
@@ -19,23 +19,18 @@ _MOVING_PERCENT = 70
 _WEIGHT_UNITS = 1_000_000
 
 
-def communities(links: DataFrame, restless_share: float = 0.02, max_sweeps: int = 20) -> DataFrame:
+def communities(links: DataFrame, restless_share: float = 0.02, max_sweeps: int = 12) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by its least node.
 
     ``links`` has ``first``, ``second`` and ``weight``. Sweeps end once at most ``restless_share`` of the nodes
-    would still gain by moving.
+    would still gain by moving. A few nodes may waver for good, so they also end after ``max_sweeps``.
     """
     ties = materialize(both_ways(links.withColumn("weight", F.ceil(F.col("weight") * _WEIGHT_UNITS))), "ties")
-    nodes, network = materialize_measured(
-        ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member")),
-        "labels",
-        nodes=F.count("*"),
-        weight=F.sum("degree"),
-    )
+    alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
+    passes = Passes("labels")
+    nodes, network = passes.store(alone, nodes=F.count("*"), weight=F.sum("degree"))
     for sweep in range(max_sweeps):
-        nodes, measured = materialize_measured(
-            _sweep(nodes, ties, network["weight"], sweep), "labels", restless=F.count_if("restless")
-        )
+        nodes, measured = passes.store(_sweep(nodes, ties, network["weight"], sweep), restless=F.count_if("restless"))
         if measured["restless"] <= restless_share * network["nodes"]:
             break
     names = nodes.groupBy("label").agg(F.min("member").alias("community"))
@@ -66,6 +61,5 @@ def _sweep(nodes: DataFrame, ties: DataFrame, network_weight: int, sweep: int) -
         .agg(F.min_by(option, F.struct(-gain, option != label, option)).alias("option"))
     )
     moves_now = F.pmod(F.xxhash64("member", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
-    return chosen.select(
-        "member", "degree", F.when(moves_now, option).otherwise(label).alias("label"), (option != label).alias("restless")
-    )
+    next_label = F.when(moves_now, option).otherwise(label)
+    return chosen.select("member", "degree", next_label.alias("label"), (option != label).alias("restless"))

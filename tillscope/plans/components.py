@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import or_zero
 from tillscope.plans.combine import lookup
-from tillscope.sources.scratch import materialize_measured
+from tillscope.sources.scratch import Passes
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -20,11 +20,10 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     links = links.filter(F.col("first") != F.col("second")).select(
         F.greatest("first", "second").alias("high"), F.least("first", "second").alias("low")
     )
-    links, progress = materialize_measured(links, "links", moved=F.count("*"))
+    passes = Passes("links")
+    links, progress = passes.store(links, moved=F.count("*"))
     while progress["moved"]:
-        links, progress = materialize_measured(
-            _small_star(_large_star(links)), "links", moved=F.count_if("moved")
-        )
+        links, progress = passes.store(_small_star(_large_star(links)), moved=F.count_if("moved"))
     roots = links.select(F.col("high").alias(node), F.col("low").alias("component"))
     followers = roots.groupBy("component").agg(F.count("*").alias("_followers"))
     placed = nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))

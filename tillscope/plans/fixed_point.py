@@ -1,6 +1,6 @@
 """Solving ``value = step(value)`` where there is one value per row and ``step`` is a linear Spark query.
 
-Plain repetition needs a hundred passes or more when the step barely contracts. Each new guess is instead
+Plain repetition needs a hundred passes or more when each step gains little. Each new guess is instead
 the mix of the last few results whose residuals cancel best (Walker and Ni, "Anderson Acceleration for
 Fixed-Point Iterations", 2011). Only the dot products of those residuals leave the executors.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import or_zero
-from tillscope.sources.scratch import materialize_measured
+from tillscope.sources.scratch import Passes
 
 _REMEMBERED_STEPS = 10
 
@@ -31,7 +31,7 @@ def solve_fixed_point(
     ``is_settled(value, residual)`` holds on every row. Other columns of ``start`` are kept throughout.
     """
     fixed = [name for name in start.columns if name != "value"]
-    guess, products = start, np.zeros((0, 0))
+    guess, products, passes = start, np.zeros((0, 0)), Passes("values")
     for _ in range(max_steps):
         kept = min(len(products), _REMEMBERED_STEPS - 1)
         result = F.col("base") + or_zero("inflow")
@@ -42,9 +42,8 @@ def solve_fixed_point(
             _pushed(result - F.col("value"), "_residuals", kept).alias("_residuals"),
         )
         results, residuals = F.col("_results"), F.col("_residuals")
-        stepped, measured = materialize_measured(
+        stepped, measured = passes.store(
             stepped,
-            "values",
             unsettled=F.count_if(~is_settled(results[0], residuals[0])),
             products=F.array(*(F.sum(residuals[0] * residuals[age]) for age in range(_REMEMBERED_STEPS))),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs.export import export_entities
+from tillscope.sources.json_files import RECORDS_PER_FILE
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import parquet_shop
 from tillscope.streaming.runtime import read_file_stream
@@ -15,9 +16,10 @@ INSTALMENTS = 3
 
 
 def as_json_folder(spark: SparkSession, data_dir: str, *entities: str) -> str:
-    """Export the named entities, or all five, to a scratch folder, and return that folder."""
-    folder = scratch_folder(spark, "json")
-    export_entities(parquet_shop(spark, data_dir).entities(*entities), folder)
+    """Export the named entities, or all five, to a scratch folder, with the sessions in several files."""
+    shop, folder = parquet_shop(spark, data_dir), scratch_folder(spark, "json")
+    chunk_size = min(shop.sessions.count() // INSTALMENTS + 1, RECORDS_PER_FILE)
+    export_entities(shop.entities(*entities), folder, chunk_size)
     return folder
 
 

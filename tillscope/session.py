@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -18,3 +21,19 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     configured = SparkConf()
     defaults = {key: value for key, value in DEFAULT_SETTINGS.items() if not configured.contains(key)}
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

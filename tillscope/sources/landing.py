@@ -71,7 +71,8 @@ def landed_records(files: DataFrame, entity: str) -> DataFrame:
 
     Each record is parsed on its own, so a field of the wrong type costs that field and nothing else.
     """
-    counted = _with_record_count(files.filter(_entity() == entity), F.col("content"))
+    wanted = _entity() == entity if entity == "sessions" else F.col("file_path").endswith(f"/{entity}.json")
+    counted = _with_record_count(files.filter(wanted), F.col("content"))
     texts = F.when(F.col("record_count") > 0, F.from_json("content", "array<string>"))
     # An outer explode keeps the optimizer from deriving filters that would parse every file again.
     records = counted.select("file_path", "landed_at", F.posexplode_outer(texts).alias("position", "text"))

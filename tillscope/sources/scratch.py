@@ -2,6 +2,8 @@
 
 They are written as Parquet tables rather than cached. A table outlives any executor, cuts the lineage of
 iterative jobs, and gives the optimizer a true size to choose the next join by.
+
+This module removes only the uniquely named folders that it made itself.
 """
 
 import tempfile
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillscope.sources.filesystem import locate
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,38 +30,64 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class _ScratchFolder:
+    """A new folder in shared storage, which goes when the application ends unless it is removed sooner."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = f"{_shared_folder(spark).rstrip('/')}/tillscope-{label}-{uuid.uuid4().hex}"
+        self._spark = spark
+        self._system, self._location = locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def fill(self, rows: DataFrame, measures: dict[str, Column]) -> Measured:
+        observation, table = Observation(), f"{self.path}/rows"
+        if measures:
+            rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        rows.write.parquet(table)
+        return self._spark.read.schema(rows.schema).parquet(table), observation.get if measures else {}
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in shared storage that lasts until this application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tillscope-{label}-{uuid.uuid4().hex}"
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return _ScratchFolder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now, and return them as a table in shared storage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows, label)[0]
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> Measured:
     """`materialize`, plus aggregates over the rows that are taken during the same pass."""
-    observation = Observation()
-    watched = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(watched, label), observation.get
+    return _ScratchFolder(rows.sparkSession, label).fill(rows, measures)
+
+
+class Passes:
+    """The state of an iterative job. Storing a pass frees the one before, so storage does not pile up."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: _ScratchFolder | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> Measured:
+        """`materialize_measured`. Once this returns, the rows of the previous pass can no longer be read."""
+        previous, self._folder = self._folder, _ScratchFolder(rows.sparkSession, self._label)
+        stored = self._folder.fill(rows, measures)
+        if previous:
+            previous.remove()
+        return stored
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """`materialize` for jobs that never end: the table is read in ``spark`` and lasts only for the block."""
-    folder = scratch_folder(spark, "batch")
+    folder = _ScratchFolder(spark, "batch")
     try:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        yield folder.fill(rows, {})[0]
     finally:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        folder.remove()

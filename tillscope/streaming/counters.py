@@ -1,6 +1,6 @@
 """Running totals per product day, per category hour and per customer.
 
-Spark keeps the totals as state and emits those that a batch changed, which are then upserted.
+After each batch, only the totals that it changed are upserted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.columns import or_zero, present, sum_or_zero
 from tillscope.functions.money import MONEY_SUM, rounded_mean
-from tillscope.functions.times import parse_time, utc_time
+from tillscope.functions.times import parse_time
 from tillscope.jobs.serving_tables import metrics_table
 from tillscope.operators.lifetime_value import STANDARD_FORMULA, ValueFormula
 from tillscope.operators.products import daily_totals, product_activity, with_metric_key
@@ -43,20 +43,29 @@ def start_category_revenue(
     categories: DataFrame,
     folder: str,
     interval: str | None = None,
-    lateness: str | None = None,
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep each category's revenue over sliding windows current. ``lateness`` bounds the state."""
-    lines = order_lines(orders, parse_time("timestamp").alias("order_ts")).filter(present("order_ts"))
-    totals = (
-        with_category_name(with_event_time(lines, "order_ts", lateness), products, categories)
-        .groupBy(F.window("event_time", window, slide), "category_name")
-        .agg(sum_or_zero("subtotal").alias("revenue"), sum_or_zero("quantity").alias("units_sold"))
-        .withColumn("window_start", utc_time("window.start"))
-        .drop("window")
+    """Keep each category's revenue over sliding windows current. ``window`` is a multiple of ``slide``.
+
+    The table is small, so it serves as the state: each batch is added to the stored windows that it touches.
+    Lines are summed per product and slide first, so a bestseller is no burden on the catalogue join.
+    """
+    table = category_revenue_table(orders.sparkSession, folder)
+    lines = order_lines(orders, parse_time("timestamp").alias("order_ts")).select(
+        "order_ts", "product_id", F.col("subtotal").alias("revenue"), F.col("quantity").alias("units_sold")
     )
-    return start_upserts(totals, category_revenue_table(orders.sparkSession, folder), interval)
+    totals = [sum_or_zero(measure).alias(measure) for measure in ("revenue", "units_sold")]
+
+    def changed_windows(batch: DataFrame, batch_no: int) -> DataFrame:
+        per_product = batch.groupBy(F.window("order_ts", slide)["start"].alias("slot"), "product_id").agg(*totals)
+        added = with_category_name(per_product, products, categories).withColumns(
+            {"window_start": F.window("slot", window, slide)["start"], "is_new": F.lit(True)}
+        )
+        combined = stack([added, table.read(before_load=batch_no)]).groupBy(*table.keys)
+        return combined.agg(*totals, F.bool_or("is_new").alias("is_new")).filter("is_new")
+
+    return start_upserts(lines, table, interval, changed_windows)
 
 
 def customer_value_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -22,7 +22,8 @@ def run(
     ``incoming_dir``; users and the catalogue come from the entity store. With an ``interval`` like '1 minute'
     the job keeps running. Without one it catches up and ends.
     """
-    live, store = Shop(lambda name: read_file_stream(spark, f"{incoming_dir}/{name}", name)), stored_shop(spark, store_dir)
+    live = Shop(lambda name: read_file_stream(spark, f"{incoming_dir}/{name}", name))
+    store = stored_shop(spark, store_dir)
     match job:
         case "product-metrics":
             start = partial(counters.start_product_daily_metrics, live.sessions, live.orders)

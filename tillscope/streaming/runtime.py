@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillscope.functions.times import epoch_seconds
 from tillscope.schemas import SCHEMAS
+from tillscope.session import temporary_settings
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.scratch import staged
 
@@ -42,20 +43,21 @@ def with_event_time(rows: DataFrame, time: Column | str, lateness: str | None) -
     return rows.withWatermark("event_time", lateness) if lateness else rows
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings in which a stream differs from its session."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition is a database of its own, and one machine gains nothing from more than one per core.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Start a stream that runs every ``interval``, or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
     # A stream takes a copy of the settings when it starts, so the session is left as it was found.
-    with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _STARTING, temporary_settings(spark, _stream_settings(spark)):
+        return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
 
 
 def start_upserts(

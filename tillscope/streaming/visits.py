@@ -9,7 +9,7 @@ from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.shop import PRODUCT_PAGE, is_cart_add, visit_milestones, visit_outcome
 from tillscope.functions.times import MINUTE, seconds, time_slot
 from tillscope.operators.visits import VISIT_ORDER
-from tillscope.plans.combine import lookup, stack
+from tillscope.plans.combine import salted_lookup, stack
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.runtime import start_upserts, with_event_time
 
@@ -34,7 +34,7 @@ def start_abandoned_carts(
         "event_id", "session_id", "user_id", "ts", "page_type", "product_id", "cart_quantity", "paid"
     )
     adds = events.filter(is_cart_add()).dropDuplicates(["event_id"]).withColumn("units", F.col("cart_quantity"))
-    priced_adds = lookup(adds, products.select("product_id", "base_price"), "product_id", "left")
+    priced_adds = salted_lookup(adds, products.select("product_id", "base_price"), "product_id", "event_id", "left")
     visits = (
         stack([priced_adds, events.filter(~is_cart_add())])
         .groupBy("session_id")
