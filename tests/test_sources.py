@@ -128,7 +128,7 @@ class TestKeyedTable:
         with pytest.raises(SparkRuntimeException, match="disk full"):
             keyed.upsert(failing)
         keyed.upsert(self.rows(a=2, lost=2))
-        max(self.path.glob("loads-*/_COMPLETE")).unlink()
+        max(self.path.glob("_journal/*.json")).unlink()
         assert dict(keyed.read().collect()) == {"a": 1}
         keyed.upsert(self.rows(a=3))
         assert dict(keyed.read().collect()) == {"a": 3}
@@ -158,4 +158,4 @@ class TestKeyedTable:
             assert dict(keyed.read().collect()) == expected
             assert len(live_folders()) <= 3 and (base in live_folders()) == (load <= 6)
         superseded = [Path(path).name for path in keyed.superseded_paths()]
-        assert sorted(superseded + live_folders()) == sorted(folder.name for folder in self.path.iterdir())
+        assert sorted(superseded + live_folders()) == sorted(folder.name for folder in self.path.glob("load-*"))

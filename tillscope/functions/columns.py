@@ -15,12 +15,12 @@ def column(value: Column | str) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and when there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def present(*values: Column | str) -> Column:

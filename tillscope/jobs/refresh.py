@@ -1,8 +1,7 @@
 """One refresh of all stored tables, which can stop at any point and be resumed.
 
-Each step leaves a marker in ``_progress/`` that names the input it was completed for. The marker is voided
-before the step starts writing, so a half-written table never counts as complete. A rerun on the same input
-does only the open steps, and new input opens them all.
+Each step records in ``_progress/`` when it starts and when it is complete, and for which input. So a half-written
+table never counts as complete. A rerun on the same input does only the open steps, and new input opens them all.
 """
 
 from collections.abc import Callable
@@ -15,7 +14,7 @@ from tillscope.jobs import Reports, batch, entity_store, lifetime_value, serving
 from tillscope.operators.quality import table_counts
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS
-from tillscope.sources import filesystem
+from tillscope.sources import journal
 from tillscope.sources.json_files import entity_files, json_shop
 
 _Steps = dict[str, Callable[[], object]]
@@ -70,7 +69,7 @@ class Refresh:
         self._spark = spark
         self._output_dir = output_dir
         self._stages = _stages(spark, input_dir, output_dir)
-        self._completed_text = f"complete for {input_fingerprint(spark, input_dir)}\n"
+        self._input = input_fingerprint(spark, input_dir)
 
     def open_steps(self) -> list[str]:
         """The steps that are not complete for this input, in the order in which they will run."""
@@ -96,17 +95,16 @@ class Refresh:
         tables["product_daily_metrics"] = serving_tables.metrics_table(spark, folder).read()
         return {"table_counts": table_counts(tables)}
 
-    def _marker(self, step: str) -> str:
+    def _journal(self, step: str) -> str:
         return f"{self._output_dir}/_progress/{step}"
 
     def _is_complete(self, step: str) -> bool:
-        spark, marker = self._spark, self._marker(step)
-        return filesystem.exists(spark, marker) and filesystem.read_text(spark, marker) == self._completed_text
+        return journal.last_entry(self._spark, self._journal(step)) == {"input": self._input, "complete": True}
 
     def _run_step(self, step: str, work: Callable[[], object]) -> None:
-        filesystem.write_text(self._spark, self._marker(step), "started\n")
+        journal.record(self._spark, self._journal(step), {"input": self._input, "complete": False})
         work()
-        filesystem.write_text(self._spark, self._marker(step), self._completed_text)
+        journal.record(self._spark, self._journal(step), {"input": self._input, "complete": True})
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:

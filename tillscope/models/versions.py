@@ -6,21 +6,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tillscope.sources import filesystem
-
-_POINTER = "_CURRENT"
+from tillscope.sources import journal
 
 
 def publish(spark: SparkSession, model_path: str, save: Callable[[str], object]) -> None:
     """Have ``save`` write a model to a new folder under ``model_path``, and then make that the current one."""
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     save(f"{model_path}/{version}")
-    filesystem.write_text(spark, f"{model_path}/{_POINTER}", version)
+    journal.record(spark, f"{model_path}/_journal", version)
 
 
 def current(spark: SparkSession, model_path: str) -> str:
     """The folder of the version that was published last."""
-    pointer = f"{model_path}/{_POINTER}"
-    if not filesystem.exists(spark, pointer):
+    version = journal.last_entry(spark, f"{model_path}/_journal")
+    if version is None:
         raise FileNotFoundError(f"No model has been saved at {model_path}.")
-    return f"{model_path}/{filesystem.read_text(spark, pointer)}"
+    return f"{model_path}/{version}"

@@ -13,6 +13,8 @@ from tillscope.plans.pairs import frequent_pairs, member_pairs
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize
 
+_BULK_ORDER_SIZE = 20
+
 
 def product_families(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Group products that chains of repeated co-purchases connect. A family is named by its least product."""
@@ -62,23 +64,35 @@ def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e
     return ranked.select("product_id", "link_weight", score.alias("score"))
 
 
-def product_communities(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Split the purchased products into tightly knit communities, and hold each against the category tree.
+def _community_links(baskets: DataFrame) -> DataFrame:
+    """Links of weight 1 in all for each product and basket, between nodes named 'p<product>' and 't<order>'.
 
-    Every basket gives each of its products links of weight 1 in all, so a bulk order counts no more for a
-    product than a small one. ``main_category_id`` is the community's commonest category. A product that is
-    ``out_of_place`` sits in another one although most of its community agrees, and may be misfiled.
+    A bulk order says little about any two of its products. It becomes a node of its own with a link to each,
+    rather than links between all of them.
     """
-    baskets = materialize(_with_companions(products_bought(orders)), "baskets")
-    links = (
-        member_pairs(baskets, ["transaction_id", "companions"], "product_id")
+    baskets = baskets.withColumn("node", F.concat(F.lit("p"), "product_id"))
+    is_bulk = F.col("companions") >= _BULK_ORDER_SIZE
+    pairs = (
+        member_pairs(baskets.filter(~is_bulk), ["transaction_id", "companions"], "node")
         .groupBy("first", "second")
         .agg(F.sum(1 / F.col("companions")).alias("weight"))
     )
+    return pairs.union(baskets.filter(is_bulk).select("node", F.concat(F.lit("t"), "transaction_id"), F.lit(1.0)))
+
+
+def product_communities(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Split the purchased products into tightly knit communities, and hold each against the category tree.
+
+    A community is named by its least product, and ``main_category_id`` is its commonest category. A product
+    that is ``out_of_place`` sits in another one although most of its community agrees, and may be misfiled.
+    """
+    baskets = materialize(_with_companions(products_bought(orders)), "baskets")
+    found = communities(_community_links(baskets)).filter(F.col("node").startswith("p"))
+    found = found.select(F.substr("node", F.lit(2)), F.substr("community", F.lit(2))).toDF("product_id", "community_id")
     members = (
         baskets.select("product_id")
         .distinct()
-        .join(communities(links).toDF("product_id", "community_id"), "product_id", "left")
+        .join(found, "product_id", "left")
         .join(products, "product_id", "left")
         .select("product_id", F.coalesce("community_id", "product_id").alias("community_id"), "category_id")
     )

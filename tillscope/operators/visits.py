@@ -24,6 +24,7 @@ from tillscope.plans.ordered import SLICE_SECONDS, scan_by_time
 from tillscope.schemas import CART, MONEY
 
 VISIT_ORDER = ("ts", "event_id")
+_PAGE_DETAILS = ("page_type", "product_id", "category_id")
 
 
 def visit_events(page_events: DataFrame, *columns: Column | str) -> DataFrame:
@@ -83,33 +84,36 @@ def classify_conversion(page_events: DataFrame) -> DataFrame:
 
 
 def _visit_stretches(page_events: DataFrame) -> DataFrame:
-    """Sort and summarize each short stretch of a visit on its own, so that a long visit spreads over tasks."""
-    details = ["page_type", "product_id", "category_id"]
-    origin = ["device_profile", "referrer", "ip_address"]
-    return (
-        visit_events(page_events, "user_id", "cart_quantity", "paid", *details, *origin)
-        .groupBy("session_id", time_slot("ts", SLICE_SECONDS).alias("stretch"))
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            first_present("user_id", *VISIT_ORDER).alias("user_id"),
-            first_present(F.struct(*origin), *VISIT_ORDER).alias("origin"),
-            F.sort_array(F.collect_list(F.struct(*VISIT_ORDER, *details))).alias("pages"),
-            F.collect_set(F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))).alias("viewed"),
-            *visit_milestones(),
-        )
+    """Sort and summarize each short stretch of a visit on its own, so that a long visit spreads over tasks.
+
+    Pages are gathered as sets, which drops repeated events without a shuffle of its own.
+    """
+
+    def in_visit_order(*details: str) -> Column:
+        return F.sort_array(F.collect_set(F.struct(*VISIT_ORDER, *details)))
+
+    page_types = F.array_compact(in_visit_order("page_type")["page_type"])
+    return page_events.groupBy("session_id", time_slot("ts", SLICE_SECONDS).alias("stretch")).agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        first_present("user_id", *VISIT_ORDER).alias("user_id"),
+        first_present(F.struct("device_profile", "referrer", "ip_address"), *VISIT_ORDER).alias("origin"),
+        in_visit_order(*_PAGE_DETAILS).alias("pages"),
+        F.when(F.size(page_types) > 0, F.array_join(page_types, ">")).alias("path"),
+        F.collect_set(F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))).alias("viewed"),
+        *visit_milestones(),
     )
 
 
-def _in_stretch_order(part: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct("stretch", part.alias("part"))))["part"]
+def _in_stretch_order(part: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("stretch", part)))[part]
 
 
 def _page_view(page: Column, position: Column) -> Column:
     next_page = F.get("pages", position + 1)
     return F.struct(
         time_text(page["ts"]).alias("timestamp"),
-        *(page[name].alias(name) for name in ("page_type", "product_id", "category_id")),
+        *(page[name].alias(name) for name in _PAGE_DETAILS),
         or_zero(whole_seconds_between(page["ts"], next_page["ts"])).alias("view_duration"),
     )
 
@@ -121,8 +125,7 @@ def assemble_sessions(page_events: DataFrame, users: DataFrame, products: DataFr
     and the place is that user's home. ``page_views`` and ``page_path`` are as long as the visit; they are
     joined from ready-sorted stretches, and only if the caller selects them.
     """
-    page_types = F.array_compact("pages.page_type")
-    stretch_path = F.when(F.size(page_types) > 0, F.array_join(page_types, ">"))
+    page_events = page_events.filter(present("session_id", "ts"))
     visits = (
         _visit_stretches(page_events)
         .groupBy("session_id")
@@ -131,11 +134,11 @@ def assemble_sessions(page_events: DataFrame, users: DataFrame, products: DataFr
             F.max("end_ts").alias("end_ts"),
             *(first_present(name, "stretch").alias(name) for name in ("user_id", "origin")),
             *(F.bool_or(name).alias(name) for name in ("has_cart", "reached_checkout", "paid")),
-            F.flatten(_in_stretch_order(F.col("pages"))).alias("pages"),
-            F.array_join(_in_stretch_order(stretch_path), ">").alias("page_path"),
+            F.flatten(_in_stretch_order("pages")).alias("pages"),
+            F.array_join(_in_stretch_order("path"), ">").alias("page_path"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("viewed")))).alias("viewed_products"),
         )
-        .join(build_carts(page_events.filter(present("ts")), products), "session_id", "left")
+        .join(build_carts(page_events, products), "session_id", "left")
     )
     return lookup(visits, users.select("user_id", "geo_data.*"), "user_id", "left").select(
         "session_id",

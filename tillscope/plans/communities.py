@@ -25,7 +25,8 @@ def communities(links: DataFrame, restless_share: float = 0.02, max_sweeps: int
     ``links`` has ``first``, ``second`` and ``weight``. Sweeps end once at most ``restless_share`` of the nodes
     would still gain by moving. A few nodes may waver for good, so they also end after ``max_sweeps``.
     """
-    ties = materialize(both_ways(links.withColumn("weight", F.ceil(F.col("weight") * _WEIGHT_UNITS))), "ties")
+    whole_weight = F.round(F.col("weight") * _WEIGHT_UNITS).cast("bigint")
+    ties = materialize(both_ways(links.withColumn("weight", whole_weight)), "ties")
     alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
     passes = Passes("labels")
     nodes, network = passes.store(alone, nodes=F.count("*"), weight=F.sum("degree"))

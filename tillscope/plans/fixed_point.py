@@ -31,34 +31,31 @@ def solve_fixed_point(
     ``is_settled(value, residual)`` holds on every row. Other columns of ``start`` are kept throughout.
     """
     fixed = [name for name in start.columns if name != "value"]
-    guess, products, passes = start, np.zeros((0, 0)), Passes("values")
+    # The results and residuals of the last steps are lists on each row, newest first.
+    results, residuals = F.col("_results"), F.col("_residuals")
+    result = F.col("base") + or_zero("inflow")
+    history = [_pushed(result, "_results"), _pushed(result - F.col("value"), "_residuals")]
+    measures = {
+        "unsettled": F.count_if(~is_settled(results[0], residuals[0])),
+        "products": F.array(*(F.sum(residuals[0] * residuals[age]) for age in range(_REMEMBERED_STEPS))),
+    }
+    mix = sum(F.col("_weights")[age] * results[age] for age in range(_REMEMBERED_STEPS))
+
+    guess = start.withColumns(dict.fromkeys(["_results", "_residuals"], F.lit(np.zeros(_REMEMBERED_STEPS))))
+    products, passes = np.zeros((0, 0)), Passes("values")
     for _ in range(max_steps):
-        kept = min(len(products), _REMEMBERED_STEPS - 1)
-        result = F.col("base") + or_zero("inflow")
-        # Position 0 is the newest step. The lists always have the same length, so generated code is reused.
-        stepped = guess.join(inflow(guess), key, "left").select(
-            *fixed,
-            _pushed(result, "_results", kept).alias("_results"),
-            _pushed(result - F.col("value"), "_residuals", kept).alias("_residuals"),
-        )
-        results, residuals = F.col("_results"), F.col("_residuals")
-        stepped, measured = passes.store(
-            stepped,
-            unsettled=F.count_if(~is_settled(results[0], residuals[0])),
-            products=F.array(*(F.sum(residuals[0] * residuals[age]) for age in range(_REMEMBERED_STEPS))),
-        )
+        stepped, measured = passes.store(guess.join(inflow(guess), key, "left").select(*fixed, *history), **measures)
         if not measured["unsettled"]:
             return stepped.select(*fixed, results[0].alias("value"))
-        products = np.pad(products[:kept, :kept], (1, 0))
-        products[0, :] = products[:, 0] = measured["products"][: kept + 1]
-        mix = sum(float(weight) * results[age] for age, weight in enumerate(_mixing_weights(products)))
-        guess = stepped.withColumn("value", mix)
+        products = np.pad(products, (1, 0))[:_REMEMBERED_STEPS, :_REMEMBERED_STEPS]
+        products[0, :] = products[:, 0] = measured["products"][: len(products)]
+        weights = np.pad(_mixing_weights(products), (0, _REMEMBERED_STEPS - len(products)))
+        guess = stepped.withColumn("_weights", F.lit(weights)).withColumn("value", mix)
     raise RuntimeError(f"The values did not settle within {max_steps} steps.")
 
 
-def _pushed(newest: Column, history: str, kept: int) -> Column:
-    older = F.slice(history, 1, _REMEMBERED_STEPS - 1) if kept else F.lit([0.0] * (_REMEMBERED_STEPS - 1))
-    return F.concat(F.array(newest), older)
+def _pushed(newest: Column, history: str) -> Column:
+    return F.concat(F.array(newest), F.slice(history, 1, _REMEMBERED_STEPS - 1)).alias(history)
 
 
 def _mixing_weights(products: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Listings and small marker files, on whichever file system Spark reaches a path through."""
+"""Listings and small files, on whichever file system Spark reaches a path through."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,23 +10,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, location = locate(spark, path)
-    return system.exists(location)
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+    """The paths that match a glob pattern, in name order."""
     system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One path that matches a glob pattern, or None."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of `matching_paths`, or None, without fetching the others."""
     system, location = locate(spark, pattern)
     matches = system.globStatus(location)
-    return matches[0].getPath().toString() if matches else None
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str, max_bytes: int | None = None) -> str:
@@ -40,8 +34,8 @@ def read_text(spark: SparkSession, path: str, max_bytes: int | None = None) -> s
     return bytes(content).decode("utf-8", errors="replace")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small file. It appears whole or not at all."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
     system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
@@ -49,7 +43,5 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replacing[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, replacing)
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"Could not create {path}; is another job writing there?")

@@ -29,7 +29,7 @@ def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
     """The folder or glob pattern under which ``folder`` holds an entity."""
     exported = f"{folder}/{entity}"
     sent = f"{folder}/sessions_*.json" if entity == "sessions" else f"{folder}/{entity}.json"
-    found = [layout for layout in (exported, sent) if filesystem.first_match(spark, layout)]
+    found = [layout for layout in (exported, sent) if filesystem.last_match(spark, layout)]
     if not found:
         raise FileNotFoundError(f"Found neither {exported}/ nor {sent}.")
     if len(found) > 1:
@@ -43,7 +43,7 @@ def read_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     # The multi-line reader takes any array, but would stop after the first record of JSON Lines.
     opening = ""
     if files.endswith(".json"):
-        opening = filesystem.read_text(spark, filesystem.first_match(spark, files), max_bytes=1024)
+        opening = filesystem.read_text(spark, filesystem.last_match(spark, files), max_bytes=1024)
     return read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("["))
 
 

@@ -1,15 +1,15 @@
 """A Parquet table that takes upserts at the cost of the change, not of the table.
 
-Each upsert writes only its own rows, in key order, to a new numbered folder and then marks that folder as
-complete. Readers take the winning row per key from the complete folders, so a write that stops midway is
-invisible and can be repeated. Filters on key columns reach the files and skip most of them.
+Each upsert writes only its own rows, in key order, to a new folder, and then records in the table's journal which
+folders count. Readers take the winning row per key from those, so a write that stops midway is invisible and can
+be repeated. Filters on key columns reach the files and skip most of them.
 
 A table has one writer at a time.
 """
 
-import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,18 +17,15 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import holds
 from tillscope.plans.ranking import first_per_key
-from tillscope.sources import filesystem
-from tillscope.sources.parquet import write_parquet
-
-_MARKER = "_COMPLETE"
+from tillscope.sources import filesystem, journal
 
 
 @dataclass(frozen=True)
 class _Folder:
-    """The rows of the loads ``first`` to ``last``, which differ only if the loads were merged."""
+    """The rows of one load, or of several that were merged and end with it."""
 
-    first: int
-    last: int
+    name: str
+    load: int
     row_count: int
     note: Any
 
@@ -38,7 +35,7 @@ class KeyedTable:
     """A table at ``path`` with one row per value of ``keys``.
 
     Of two rows for a key, the one that is greater in the ``precedence`` columns wins, and then the one from
-    the later load. Once a reader would have to combine ``max_folders`` folders, they are merged.
+    the later load. Once a reader would have to combine more than ``max_folders`` folders, some are merged.
     """
 
     spark: SparkSession
@@ -50,18 +47,17 @@ class KeyedTable:
 
     def next_load(self) -> int:
         """The number that the next load gets, which is 0 if the table does not exist yet."""
-        folders = self._live_folders()
-        return folders[-1].last + 1 if folders else 0
+        folders = self._folders()
+        return folders[-1].load + 1 if folders else 0
 
     def last_note(self) -> Any:
-        """What the last complete load recorded with its rows, if anything."""
-        folders = self._live_folders()
+        """What the last load recorded with its rows, if anything."""
+        folders = self._folders()
         return folders[-1].note if folders else None
 
     def read(self, before_load: int | None = None) -> DataFrame:
         """The current rows. A job that may be repeating the last load reads them as they were before it."""
-        folders = self._live_folders(before_load)
-        return self._winners(folders).filter(~F.col("_removed")).drop("_removed", "_load")
+        return self._winners(self._folders(before_load)).filter(~F.col("_removed")).drop("_removed", "_load")
 
     def upsert(
         self, rows: DataFrame, *, remove_where: Column | None = None, load: int | None = None, note: Any = None
@@ -76,34 +72,27 @@ class KeyedTable:
         load = next_load if load is None else load
         if load < next_load - 1:
             raise ValueError(f"Cannot repeat load {load}: {self.path} already holds load {next_load - 1}.")
-        self._merge_if_due(self._live_folders(before_load=load))
+        earlier = self._with_room(self._folders(before_load=load))
         if self.precedence:
             rows = first_per_key(rows, self.keys, *map(F.desc, self.precedence))
         removed = F.lit(False) if remove_where is None else holds(remove_where)
-        return self._write(rows.withColumns({"_removed": removed, "_load": F.lit(load)}), load, load, note)
+        written = self._write(rows.withColumns({"_removed": removed, "_load": F.lit(load)}), load, note)
+        journal.record(self.spark, f"{self.path}/_journal", [asdict(folder) for folder in [*earlier, written]])
+        return written.row_count
 
     def superseded_paths(self) -> list[str]:
-        """Folders whose rows live on in a merged folder. A retention job may clear them."""
-        live = self._live_folders()
-        return [self._path_of(old.first, old.last) for old in self._complete_folders() if old not in live]
-
-    def _path_of(self, first: int, last: int) -> str:
-        return f"{self.path}/loads-{first:09d}-{last:09d}"
-
-    def _complete_folders(self) -> list[_Folder]:
-        markers = filesystem.matching_paths(self.spark, f"{self.path}/loads-*/{_MARKER}")
-        return [_Folder(**json.loads(filesystem.read_text(self.spark, marker))) for marker in markers]
+        """Folders that no longer count. A retention job may clear them while no load is running."""
+        in_use = tuple(folder.name for folder in self._folders())
+        stored = filesystem.matching_paths(self.spark, f"{self.path}/load-*")
+        return [path for path in stored if not path.endswith(in_use)]
 
-    def _live_folders(self, before_load: int | None = None) -> list[_Folder]:
-        live = []
-        for folder in sorted(self._complete_folders(), key=lambda folder: (folder.first, -folder.last)):
-            if (before_load is None or folder.last < before_load) and (not live or folder.first > live[-1].last):
-                live.append(folder)
-        return live
+    def _folders(self, before_load: int | None = None) -> list[_Folder]:
+        folders = [_Folder(**fields) for fields in journal.last_entry(self.spark, f"{self.path}/_journal") or []]
+        return [folder for folder in folders if before_load is None or folder.load < before_load]
 
     def _stored_rows(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _load bigint")
-        return reader.parquet(*(self._path_of(folder.first, folder.last) for folder in folders))
+        return reader.parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
     def _winners(self, folders: Sequence[_Folder]) -> DataFrame:
         rows = self._stored_rows(folders)
@@ -111,24 +100,21 @@ class KeyedTable:
             return rows
         return first_per_key(rows, self.keys, *map(F.desc, [*self.precedence, "_load"]))
 
-    def _merge_if_due(self, folders: Sequence[_Folder]) -> None:
-        """Merge the newest folders, taking in an older one only if they are at least half its size."""
+    def _with_room(self, folders: list[_Folder]) -> list[_Folder]:
+        """Merge the newest folders if need be, taking in an older one only if they are at least half its size."""
         if len(folders) < max(self.max_folders, 2):
-            return
+            return folders
         start = len(folders) - 2
-        while start > 0 and 2 * sum(f.row_count for f in folders[start:]) >= folders[start - 1].row_count:
+        while start > 0 and 2 * sum(newer.row_count for newer in folders[start:]) >= folders[start - 1].row_count:
             start -= 1
         rows = self._winners(folders[start:])
         if start == 0 and not self.precedence:
             rows = rows.filter(~F.col("_removed"))
-        self._write(rows, folders[start].first, folders[-1].last, folders[-1].note)
+        return [*folders[:start], self._write(rows, folders[-1].load, folders[-1].note)]
 
-    def _write(self, rows: DataFrame, first: int, last: int, note: Any) -> int:
-        path = self._path_of(first, last)
+    def _write(self, rows: DataFrame, load: int, note: Any) -> _Folder:
+        name, written = f"load-{load:09d}-{uuid.uuid4().hex[:8]}", Observation()
         columns = [F.col(field.name).cast(field.dataType) for field in self._stored_rows([]).schema]
         in_key_order = rows.select(*columns).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        written = Observation()
-        write_parquet(in_key_order.observe(written, F.count("*").alias("row_count")), path)
-        marker = {"first": first, "last": last, "row_count": written.get["row_count"], "note": note}
-        filesystem.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
-        return marker["row_count"]
+        in_key_order.observe(written, F.count("*").alias("row_count")).write.parquet(f"{self.path}/{name}")
+        return _Folder(name, load, written.get["row_count"], note)
