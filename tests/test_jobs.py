@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, connect
-from tests.rows import frame, line, order, session, write_json
+from tests.rows import event, frame, line, order, session, write_json
 from tests.small_shop import DATASETS
 from tillscope import cli
 from tillscope.jobs import (
+    audience,
     batch,
     entity_store,
     export,
@@ -20,6 +21,7 @@ from tillscope.jobs import (
     serving_tables,
     sql_analytics,
 )
+from tillscope.operators.traffic import approx_active_users
 from tillscope.queries import sql_parts as sql
 from tillscope.queries.index import QUERIES
 from tillscope.sources.keyed_table import KeyedTable
@@ -211,6 +213,13 @@ def test_the_purchase_summary_survives_corrections_repeats_and_a_crash(spark, ou
     assert_summary(("u1", 1, 1), ("u3", 2, 9))
 
 
+def test_daily_sketches_take_late_and_repeated_events(spark, output):
+    for users in (["a", "b"], ["b", "c"], ["b", "c"]):
+        events = [event(number, "s", "2026-03-01T10:00:00", user_id=user) for number, user in enumerate(users)]
+        sketches = audience.add_events(frame(spark, "page_events", events), output)
+    assert column(approx_active_users(sketches), "users_1d") == [3]
+
+
 def test_the_command_line_runs_a_job_and_prints_its_reports(spark, sent, output, capsys):
     cli.main(["lifetime-value", str(sent), output, "--window-days", "365", "--show", "3"])
     assert "237.60" in capsys.readouterr().out

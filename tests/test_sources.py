@@ -1,5 +1,6 @@
 """Reading and writing files and tables."""
 
+from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -39,6 +40,17 @@ def test_json_lines_under_an_entity_name_are_read_whole(spark, tmp_path):
     assert json_files.read_entity(spark, str(tmp_path), "users").count() == 2
 
 
+def test_a_sent_file_may_have_a_bad_field_but_may_not_be_cut_off(spark, tmp_path):
+    # The damage is made up for the test.
+    sent = tmp_path / "transactions.json"
+    write_json(sent, [{"transaction_id": "a", "total": "n/a", "status": "x"}, {"transaction_id": "b", "total": 2}])
+    read = json_files.read_entity(spark, str(tmp_path), "transactions")
+    assert_same_rows(read.select("total", "status"), [(None, "x"), (Decimal("2.00"), None)])
+    sent.write_text(sent.read_text()[:-9])
+    with pytest.raises(SparkRuntimeException, match="Unreadable JSON in .*transactions.json"):
+        json_files.read_entity(spark, str(tmp_path), "transactions").filter("total >= 0").count()
+
+
 def test_a_missing_or_doubled_entity_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         json_files.read_entity(spark, str(tmp_path), "users")

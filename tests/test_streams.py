@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, connect
 from tests.rows import event, frame, line, order, write_json
 from tillscope.functions.money import money_as_double
 from tillscope.jobs.entity_store import store_entities
-from tillscope.jobs.serving_tables import metrics_table
+from tillscope.jobs.serving_tables import metrics_table, upsert_metrics
 from tillscope.queries.index import sql_of
 from tillscope.sources.json_files import write_json_chunks
 from tillscope.sources.tables import parquet_shop
@@ -102,3 +102,11 @@ def test_a_lateness_bounds_the_state_and_drops_what_comes_later(spark, tmp_path)
     assert [sell_on(day) for day in ("2026-01-01", "2026-03-01", "2026-02-27", "2026-01-01")] == [1, 1, 2, 2]
     stored = metrics_table(spark, str(tmp_path)).read().select("row_key", "purchases")
     assert_same_rows(stored, [("p_20260101", 1), ("p_20260227", 1), ("p_20260301", 1)])
+
+
+def test_a_stream_carries_on_from_a_batch_backfill(spark, tmp_path):
+    history = frame(spark, "transactions", [order("old", "u", "2026-01-01T12:00:00", line("p"))])
+    upsert_metrics(frame(spark, "sessions", []), history, str(tmp_path))
+    orders = deliver(spark, tmp_path, "transactions", order("new", "u", "2026-03-01T12:00:00", line("p")))
+    counters.start_product_daily_metrics(deliver(spark, tmp_path, "sessions"), orders, str(tmp_path)).awaitTermination()
+    assert_same_rows(metrics_table(spark, str(tmp_path)).read().select("row_key"), [["p_20260101"], ["p_20260301"]])

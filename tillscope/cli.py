@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from tillscope.jobs import (
     Reports,
+    audience,
     batch,
     chart_data,
     entity_store,
@@ -37,6 +38,7 @@ COMMANDS: dict[str, Callable[..., Reports]] = {
     "validate-orders": intake.run_order_validation,
     "merge-profiles": intake.run_profile_merge,
     "purchase-summary": purchase_summary.run,
+    "audience": audience.run,
     "stream": launch.run,
     "model": modelling.run,
     "query": index.run,

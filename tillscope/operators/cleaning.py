@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import count_elements, holds, or_zero, present
 from tillscope.functions.times import parse_time
 from tillscope.plans.combine import stack
+from tillscope.schemas import ENTITY_TIMES
 
 
 def is_well_formed_order() -> Column:
@@ -50,15 +51,15 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
 
 def cleaning_counts(entity: str) -> list[Column]:
     """Aggregates over raw 'transactions' or 'sessions' that say what cleaning does to them."""
-    kept, time, fillable = {
-        "transactions": (is_well_formed_order(), "timestamp", ["discount", "status"]),
-        "sessions": (is_well_formed_session(), "start_time", ["conversion_status"]),
+    kept, fillable = {
+        "transactions": (is_well_formed_order(), ["discount", "status"]),
+        "sessions": (is_well_formed_session(), ["conversion_status"]),
     }[entity]
     return [
         F.count("*").alias("raw_rows"),
         F.count_if(kept).alias("clean_rows"),
         F.count_if(~holds(kept)).alias("dropped_rows"),
-        F.count_if(kept & parse_time(time).isNull()).alias("untimed_rows"),
+        F.count_if(kept & parse_time(ENTITY_TIMES[entity]).isNull()).alias("untimed_rows"),
         F.count_if(kept & ~present(*fillable)).alias("defaulted_rows"),
     ]
 

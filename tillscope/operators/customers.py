@@ -11,12 +11,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import or_zero, present, sum_or_zero
+from tillscope.functions.columns import holds, or_zero, present, sum_or_zero
 from tillscope.functions.money import exact, rounded_mean
 from tillscope.functions.shop import is_converted
-from tillscope.functions.times import epoch_seconds
+from tillscope.functions.times import DAY, epoch_seconds, parse_time, time_text, whole_seconds_between
 from tillscope.plans.combine import label_rows, stack
-from tillscope.plans.ordered import exact_quantiles
+from tillscope.plans.ordered import exact_quantiles, scan_by_time
 from tillscope.plans.ranking import top
 from tillscope.sources.scratch import materialize
 
@@ -73,6 +73,37 @@ def users_with_purchase_summary(users: DataFrame, orders: DataFrame) -> DataFram
     return joined.select(*users.drop("purchase_summary").columns, summary.alias("purchase_summary"))
 
 
+def refresh_last_active(users: DataFrame, orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Whole profiles whose ``last_active`` is moved up to the user's latest order or session start.
+
+    The shop does not keep that field in step with activity. ``was_stale`` tells whether it changed.
+    """
+    deeds = orders.select("user_id", "timestamp").union(sessions.select("user_id", "start_time"))
+    latest = deeds.groupBy("user_id").agg(F.max(parse_time("timestamp")).alias("seen"))
+    stale = present("seen") & ~holds(parse_time("last_active") >= F.col("seen"))
+    last_active = F.when(stale, time_text("seen")).otherwise(F.col("last_active"))
+    refreshed = users.join(latest, "user_id", "left").withColumns({"last_active": last_active, "was_stale": stale})
+    return refreshed.drop("seen")
+
+
+def repurchase_intervals(cleaned_orders: DataFrame, last_step: int = 10) -> DataFrame:
+    """How many first, second, third ... orders there are, and the mean days since the buyer's order before.
+
+    Orders from a buyer's ``last_step``-th on share a row. Those without a buyer or a time are left out.
+    """
+    history = scan_by_time(
+        cleaned_orders.filter(present("user_id", "event_ts")).select("user_id", "event_ts", "transaction_id"),
+        ["user_id"],
+        ["event_ts", "transaction_id"],
+        running={"order_no": F.lit(1)},
+        previous={"previous_ts": F.col("event_ts")},
+    )
+    return history.groupBy(F.least("order_no", F.lit(last_step)).alias("order_no")).agg(
+        F.count("*").alias("order_count"),
+        (F.avg(whole_seconds_between("previous_ts", "event_ts")) / DAY).alias("mean_days_since_previous"),
+    )
+
+
 def top_spenders(users: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` known users who spent the most, with their city and state."""
     spenders = users.join(user_purchase_stats(orders), "user_id").select(

@@ -1,10 +1,12 @@
-"""Undoing repeats and corrections: a record may be delivered twice, or again with changes."""
+"""Repeats, corrections and delays: a record may be delivered twice, again with changes, or days late."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import present
+from tillscope.functions.times import day_of, parse_time
 from tillscope.plans.combine import stack
 from tillscope.plans.ranking import first_per_key
 
@@ -40,3 +42,48 @@ def upsert_by_key(
     """One row per key: an update beats a base row, and of several the greatest in ``order`` wins."""
     rows = stack([base.withColumn("_update", F.lit(False)), updates.withColumn("_update", F.lit(True))])
     return first_per_key(rows, keys, *map(F.desc, ["_update", *order])).drop("_update")
+
+
+def order_corrections(orders: DataFrame) -> DataFrame:
+    """Each delivered version of an order that differs from the one before, with its ``changed_fields``.
+
+    These are the restatements behind any change in past figures. Repeats are dropped first, so an order's window
+    holds at most one row per delivery.
+    """
+    fields = [name for name in orders.columns if name not in ("transaction_id", "chunk_no")]
+    earlier = F.lag(F.struct("chunk_no", *fields)).over(Window.partitionBy("transaction_id").orderBy("chunk_no"))
+    changed = F.array(*(F.when(~F.col(name).eqNullSafe(F.col("earlier")[name]), name) for name in fields))
+    return (
+        first_per_key(orders, ["transaction_id", "chunk_no"], "chunk_no")
+        .withColumn("earlier", earlier)
+        .filter(present("earlier") & (F.struct(*fields) != F.col("earlier").dropFields("chunk_no")))
+        .select(
+            "transaction_id",
+            "chunk_no",
+            F.col("earlier.chunk_no").alias("previous_chunk_no"),
+            F.array_join(changed, ",").alias("changed_fields"),
+            F.col("earlier.status").alias("previous_status"),
+            "status",
+            (F.col("total") - F.col("earlier.total")).alias("total_change"),
+        )
+    )
+
+
+def delivery_lateness(rows: DataFrame, time: str) -> DataFrame:
+    """How many rows are how many ``days_late``: behind the newest day in any earlier delivery.
+
+    That is how a stream's watermark sees them, so ``share_within`` tells what a given lateness would keep.
+    ``time`` names the column with the time text. The windows run over counts per delivery and day.
+    """
+    earlier_deliveries = Window.orderBy("chunk_no").rangeBetween(Window.unboundedPreceding, -1)
+    days_late = F.greatest(F.datediff(F.max("day").over(earlier_deliveries), "day"), F.lit(0))
+    rows_within = F.sum("row_count").over(Window.orderBy("days_late"))
+    return (
+        rows.groupBy("chunk_no", day_of(parse_time(time)).alias("day"))
+        .count()
+        .filter(present("day"))
+        .withColumn("days_late", days_late)
+        .groupBy("days_late")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("share_within", rows_within / F.sum("row_count").over(Window.partitionBy()))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import holds, or_zero, present, sum_elements, sum_or_zero
-from tillscope.functions.times import parse_time
+from tillscope.functions.times import day_of, parse_time
 from tillscope.operators.sales import order_lines
 from tillscope.plans.combine import lookup, roll_up, stack
 from tillscope.plans.ordered import scan_by_time
@@ -125,3 +125,25 @@ def remaining_stock(allocations: DataFrame, opening: DataFrame) -> DataFrame:
     measures = ("opening_stock", "allocated_units", "rejected_units", "closing_stock")
     totals = [sum_or_zero(measure).alias(measure) for measure in measures]
     return roll_up(closing, {"product": "product_id"}, *totals).drop("level")
+
+
+def stock_cover(orders: DataFrame, opening: DataFrame, days: int = 28) -> DataFrame:
+    """How many days each product's stock would last at its rate of sale over the shop's last ``days`` days.
+
+    ``days_of_cover`` is null for a product that sold nothing in that time.
+    """
+    daily = (
+        order_lines(orders, day_of(parse_time("timestamp")).alias("day"))
+        .filter(F.col("quantity") > 0)
+        .groupBy("product_id", "day")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    daily, sold = materialize_measured(daily, "sales", last_day=F.max("day"))
+    recent = daily.filter(F.datediff(F.lit(sold["last_day"]), "day") < days)
+    covered = opening.join(recent.groupBy("product_id").agg(F.sum("units").alias("units")), "product_id", "left")
+    return covered.select(
+        "product_id",
+        F.col("opening_stock").alias("stock"),
+        or_zero("units").alias("recent_units"),
+        (F.greatest("opening_stock", F.lit(0)) / F.col("units") * days).alias("days_of_cover"),
+    )

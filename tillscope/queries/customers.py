@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.money import money_as_double
+from tillscope.functions.times import parse_time
 from tillscope.operators import cohorts, customers, lifetime_value
 from tillscope.operators.cleaning import clean_transactions
 from tillscope.operators.deliveries import latest_orders
@@ -56,6 +57,39 @@ USERS_WITH_PURCHASE_SUMMARY_SQL = f"""
 """
 
 
+def refresh_last_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's last activity, brought in step with their orders and sessions."""
+    shop = parquet_shop(spark, data_dir)
+    profiles = customers.refresh_last_active(shop.users, shop.orders, shop.sessions)
+    return profiles.select("user_id", parse_time("last_active").alias("last_active_ts"), "was_stale")
+
+
+REFRESH_LAST_ACTIVE_SQL = f"""
+    SELECT user_id, greatest(stated, ordered, visited) AS last_active_ts,
+           last_active_ts IS DISTINCT FROM stated AS was_stale
+    FROM (SELECT user_id, {sql.time("last_active")} AS stated FROM shop_users)
+    NATURAL LEFT JOIN (SELECT user_id, max({sql.time("timestamp")}) AS ordered FROM shop_transactions GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT user_id, max({sql.time("start_time")}) AS visited FROM shop_sessions GROUP BY ALL)
+"""
+
+
+def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers get to a second, third ... order, and how soon, from cleaned last versions."""
+    return customers.repurchase_intervals(clean_transactions(latest_orders(parquet_shop(spark, data_dir).orders)))
+
+
+REPURCHASE_INTERVALS_SQL = f"""
+    SELECT least(nth, 10) AS order_no, count(*) AS order_count, avg(pause) / 86400 AS mean_days_since_previous
+    FROM (
+        SELECT row_number() OVER history AS nth, (epoch_us(ts) - epoch_us(lag(ts) OVER history)) // 1000000 AS pause
+        FROM (SELECT *, {sql.time("timestamp")} AS ts FROM {sql.LATEST_ORDERS})
+        WHERE user_id IS NOT NULL AND ts IS NOT NULL AND total >= 0 AND len(items) > 0
+        WINDOW history AS (PARTITION BY user_id ORDER BY ts, transaction_id)
+    )
+    GROUP BY ALL
+"""
+
+
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users who spent the most."""
     shop = parquet_shop(spark, data_dir)

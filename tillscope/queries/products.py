@@ -202,3 +202,21 @@ REMAINING_STOCK_SQL = f"""
     WHERE is_active AND current_stock IS NOT NULL
     GROUP BY ROLLUP (product_id)
 """
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's stock would last at its rate of sale over the last four weeks."""
+    shop = parquet_shop(spark, data_dir)
+    return inventory.stock_cover(latest_orders(shop.orders), inventory.opening_stock(shop.products))
+
+
+STOCK_COVER_SQL = f"""
+    WITH recent AS (
+        SELECT * FROM {sql.lines(sql.LATEST_ORDERS)} WHERE quantity > 0
+        QUALIFY order_ts::date > max(order_ts::date) OVER () - 28
+    )
+    SELECT product_id, current_stock AS stock, {sql.total("quantity", "bigint")} AS recent_units,
+           greatest(current_stock, 0) / sum(quantity) * 28 AS days_of_cover
+    FROM shop_products LEFT JOIN recent USING (product_id)
+    WHERE is_active AND current_stock IS NOT NULL GROUP BY product_id, current_stock
+"""

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import count_elements
 from tillscope.functions.money import money_as_double
 from tillscope.jobs.intake import quarantine_orders
-from tillscope.operators import cleaning, quality
-from tillscope.operators.deliveries import latest_orders, latest_sessions
+from tillscope.operators import cleaning, deliveries, quality
 from tillscope.plans.combine import stack
 from tillscope.queries import sql_parts as sql
-from tillscope.schemas import ENTITY_IDS
+from tillscope.schemas import ENTITY_IDS, ENTITY_TIMES
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import parquet_shop
 
@@ -174,7 +173,8 @@ ORPHAN_REFERENCES_SQL = "UNION ALL".join(
 def reconcile_sessions_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the last versions of sessions and orders agree with each other, and where not."""
     shop = parquet_shop(spark, data_dir)
-    return quality.reconcile_sessions_orders(latest_sessions(shop.sessions), latest_orders(shop.orders))
+    sessions, orders = deliveries.latest_sessions(shop.sessions), deliveries.latest_orders(shop.orders)
+    return quality.reconcile_sessions_orders(sessions, orders)
 
 
 RECONCILE_SESSIONS_ORDERS_SQL = f"""
@@ -200,3 +200,47 @@ RECONCILE_SESSIONS_ORDERS_SQL = f"""
     LEFT JOIN compared USING (session_id)
     WHERE session_id IS NOT NULL AND (conversion_status = 'converted' OR orders > 0)
 """
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later delivery that changed an order, and what it changed."""
+    return money_as_double(deliveries.order_corrections(parquet_shop(spark, data_dir).orders))
+
+
+_CHANGED_FIELDS = ", ".join(
+    f"if(new.{field} IS DISTINCT FROM old.{field}, '{field}', NULL)"
+    for field in "session_id user_id timestamp items subtotal discount total payment_method status".split()
+)
+
+ORDER_CORRECTIONS_SQL = f"""
+    WITH versions AS (SELECT DISTINCT * FROM shop_transactions)
+    SELECT new.transaction_id, new.chunk_no, old.chunk_no AS previous_chunk_no,
+           concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields, old.status AS previous_status, new.status,
+           (new.total - old.total)::double AS total_change
+    FROM versions new ASOF JOIN versions old ON new.transaction_id = old.transaction_id AND new.chunk_no > old.chunk_no
+    WHERE changed_fields <> ''
+"""
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late orders and sessions are delivered, as a guide to a stream's lateness."""
+    shop = parquet_shop(spark, data_dir)
+    return stack(
+        deliveries.delivery_lateness(shop.dataset(entity), time).select(F.lit(entity).alias("entity"), "*")
+        for entity, time in ENTITY_TIMES.items()
+    )
+
+
+DELIVERY_LATENESS_SQL = "UNION ALL".join(
+    f"""(
+    WITH dated AS (SELECT chunk_no, {sql.time(time)}::date AS day FROM shop_{entity} WHERE day IS NOT NULL)
+    SELECT '{entity}' AS entity, days_late, count(*) AS row_count,
+           sum(count(*)) OVER (ORDER BY days_late) / sum(count(*)) OVER () AS share_within
+    FROM (
+        SELECT greatest((SELECT max(day) FROM dated WHERE chunk_no < own.chunk_no) - day, 0)::int AS days_late
+        FROM dated own
+    )
+    GROUP BY days_late
+    )"""
+    for entity, time in ENTITY_TIMES.items()
+)

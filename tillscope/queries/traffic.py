@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.money import money_as_double
+from tillscope.jobs import audience
 from tillscope.operators import conversion, traffic
 from tillscope.operators.deliveries import latest_orders, latest_sessions
 from tillscope.queries import sql_parts as sql
-from tillscope.sources.parquet import write_parquet
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import parquet_shop
 
@@ -144,9 +144,8 @@ PEAK_CONCURRENT_SESSIONS_SQL = f"""
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, trailing weekly and trailing monthly active users, from stored daily sketches."""
-    sketches = traffic.daily_user_sketches(parquet_shop(spark, data_dir).page_events)
-    stored = write_parquet(sketches, f"{scratch_folder(spark, 'audience')}/daily_user_sketches")
-    return traffic.approx_active_users(stored)
+    sketches = audience.add_events(parquet_shop(spark, data_dir).page_events, scratch_folder(spark, "audience"))
+    return traffic.approx_active_users(sketches)
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,6 @@ ENTITY_IDS = {
     "transactions": "transaction_id",
     "sessions": "session_id",
 }
+
+# The entities that come in deliveries, each with the column that says when a record happened.
+ENTITY_TIMES = {"transactions": "timestamp", "sessions": "start_time"}

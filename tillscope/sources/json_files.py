@@ -9,7 +9,9 @@ A folder may hold an entity in either of two layouts:
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillscope.functions.columns import any_of, present
 from tillscope.schemas import SCHEMAS
 from tillscope.sources import filesystem
 from tillscope.sources.tables import Shop
@@ -38,13 +40,20 @@ def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
 
 
 def read_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """Read every file of an entity in ``folder`` as one table, in whichever layout it is there."""
+    """Read every file of an entity in ``folder`` as one table, in whichever layout it is there.
+
+    A sent file that is cut off or not JSON fails the job, rather than passing for an almost empty one.
+    """
     files = entity_files(spark, folder, entity)
+    if not files.endswith(".json"):
+        return read_entity_json(spark, files, entity)
     # The multi-line reader takes any array, but would stop after the first record of JSON Lines.
-    opening = ""
-    if files.endswith(".json"):
-        opening = filesystem.read_text(spark, filesystem.last_match(spark, files), max_bytes=1024)
-    return read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("["))
+    opening = filesystem.read_text(spark, filesystem.last_match(spark, files), max_bytes=1024)
+    records = read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("["))
+    # Spark turns text that it cannot parse into a row of nulls.
+    parsed = any_of(present(name) for name, kind in records.dtypes if kind == "string")
+    complaint = F.concat(F.lit("Unreadable JSON in "), "_metadata.file_path")
+    return records.filter(F.assert_true(parsed, complaint).isNull())
 
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:

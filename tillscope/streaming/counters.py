@@ -57,12 +57,12 @@ def start_category_revenue(
     )
     totals = [sum_or_zero(measure).alias(measure) for measure in ("revenue", "units_sold")]
 
-    def changed_windows(batch: DataFrame, batch_no: int) -> DataFrame:
+    def changed_windows(batch: DataFrame, stored: DataFrame) -> DataFrame:
         per_product = batch.groupBy(F.window("order_ts", slide)["start"].alias("slot"), "product_id").agg(*totals)
         added = with_category_name(per_product, products, categories).withColumns(
             {"window_start": F.window("slot", window, slide)["start"], "is_new": F.lit(True)}
         )
-        combined = stack([added, table.read(before_load=batch_no)]).groupBy(*table.keys)
+        combined = stack([added, stored]).groupBy(*table.keys)
         return combined.agg(*totals, F.bool_or("is_new").alias("is_new")).filter("is_new")
 
     return start_upserts(lines, table, interval, changed_windows)

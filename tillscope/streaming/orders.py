@@ -10,7 +10,7 @@ from tillscope.functions.times import HOUR, parse_time, seconds, time_slot, whol
 from tillscope.operators.cleaning import is_well_formed_order, standardize_orders
 from tillscope.schemas import TRANSACTIONS
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start
+from tillscope.streaming.runtime import start, upsert_batch
 
 
 def ingested_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -40,7 +40,7 @@ def start_order_ingest(orders: DataFrame, folder: str, interval: str | None = No
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(batch, load=batch_no)
+        upsert_batch(table, batch_no, lambda stored: batch)
 
     return start(table.spark, routed.writeStream.foreachBatch(store), table.path, interval)
 

@@ -1,14 +1,15 @@
 """What the streaming jobs share: file sources, triggers, saved progress and the upserting sink.
 
 Each job keeps its progress in ``_checkpoint`` inside the table it writes, so starting it again on the same
-folder resumes it. A batch is stored as the load with the batch's number. If a stop makes Spark repeat the
-batch, the load is replaced, and nothing is lost or counted twice.
+folder resumes it. A batch is stored together with its number. If a stop makes Spark repeat the
+batch, what it stored is replaced, and nothing is lost or counted twice.
 
 By default no row is too late, so Spark's state is never evicted. It is kept on disk, in RocksDB.
 """
 
 import threading
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,19 +61,33 @@ def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: st
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
 
 
+def upsert_batch(
+    table: KeyedTable,
+    batch_no: int,
+    to_rows: Callable[[DataFrame], DataFrame],
+    remove_where: Column | None = None,
+) -> None:
+    """Upsert ``to_rows(the table before this batch)``, in place of an earlier attempt at the same batch."""
+    stored_batch = (table.last_note() or {}).get("batch", -1)
+    if stored_batch > batch_no:
+        raise ValueError(f"{table.path} holds batch {stored_batch}, but its saved progress is at batch {batch_no}.")
+    load = table.next_load() - 1 if stored_batch == batch_no else table.next_load()
+    table.upsert(to_rows(table.read(before_load=load)), remove_where=remove_where, load=load, note={"batch": batch_no})
+
+
 def start_upserts(
     stream: DataFrame,
     table: KeyedTable,
     interval: str | None,
-    to_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    to_rows: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, stored: batch,
     remove_where: Column | None = None,
 ) -> StreamingQuery:
-    """After each batch, upsert ``to_rows(changed rows, batch number)`` into ``table``."""
+    """After each batch, upsert ``to_rows(the batch's changed rows, the table so far)`` into ``table``."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
         # Staging runs the stateful part once, and lets the rest run with adaptive execution.
         with staged(batch, table.spark) as changed:
-            table.upsert(to_rows(changed, batch_no), remove_where=remove_where, load=batch_no)
+            upsert_batch(table, batch_no, partial(to_rows, changed), remove_where)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
     return start(table.spark, writer, table.path, interval)

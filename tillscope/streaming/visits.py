@@ -76,10 +76,9 @@ def start_user_visits(
     events = page_events.filter(present("user_id", "ts")).select("event_id", "user_id", "ts", "page_type", "paid")
     new_events = with_event_time(events, "ts", lateness).dropDuplicates(["event_id", "event_time"])
 
-    def changed_visits(batch: DataFrame, batch_no: int) -> DataFrame:
-        active_users = batch.select("user_id").distinct()
-        stored = table.read(before_load=batch_no).join(active_users, "user_id", "left_semi")
-        return _merge_visits(_bursts(batch, idle), stored, idle)
+    def changed_visits(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        of_active_users = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        return _merge_visits(_bursts(batch, idle), of_active_users, idle)
 
     return start_upserts(new_events.drop("event_time"), table, interval, changed_visits, F.col("merged_away"))
 
