@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import present
 from tillscope.functions.money import MONEY_SUM
 from tillscope.jobs import Reports
 from tillscope.operators.products import product_daily_metrics
-from tillscope.operators.serving import SESSION_PRECEDENCE, product_metrics_range, recent_sessions, user_sessions
+from tillscope.operators.serving import SESSION_PRECEDENCE, keyed_sessions, product_metrics_range, recent_sessions
 from tillscope.plans.concurrency import side_by_side
 from tillscope.sources.json_files import json_shop
 from tillscope.sources.keyed_table import KeyedTable
@@ -35,8 +34,7 @@ def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def upsert_sessions(sessions: DataFrame, folder: str) -> int:
     """Apply sessions to ``user_sessions``, and return the keys written. Sessions without a key are skipped."""
-    keyed = user_sessions(sessions).filter(present("row_key"))
-    return sessions_table(sessions.sparkSession, folder).upsert(keyed)
+    return sessions_table(sessions.sparkSession, folder).upsert(keyed_sessions(sessions))
 
 
 def upsert_metrics(sessions: DataFrame, orders: DataFrame, folder: str) -> int:

@@ -123,10 +123,11 @@ def spend_buckets(users_with_summary: DataFrame, bounds: Sequence[float] = SPEND
     """
     beyond = f"{bounds[-1]}+"
     names = F.lit([beyond, *map(str, bounds[:-1]), beyond])
-    bucket = F.get(names, _bounds_reached(F.col("purchase_summary.total_spent"), bounds))
+    bucket = F.get(names, _bounds_reached(F.col("total_spent"), bounds))
     return (
-        users_with_summary.groupBy(bucket.alias("bucket"))
-        .agg(F.count("*").alias("user_count"), F.avg("purchase_summary.order_count").alias("avg_orders"))
+        users_with_summary.select("purchase_summary.total_spent", "purchase_summary.order_count")
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("user_count"), F.avg("order_count").alias("avg_orders"))
         .orderBy(F.col("bucket").try_cast("double").asc_nulls_last())
     )
 

@@ -38,10 +38,14 @@ def user_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def served_sessions(flat_sessions: DataFrame) -> DataFrame:
+def keyed_sessions(sessions: DataFrame) -> DataFrame:
+    """The rows of `user_sessions` that have a row key."""
+    return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))))
+
+
+def served_sessions(sessions: DataFrame) -> DataFrame:
     """The rows of `user_sessions` that a keyed table would serve: one per row key."""
-    keyed = flat_sessions.filter(present("row_key"))
-    return first_per_key(keyed, ["row_key", "user_id"], *map(F.desc, SESSION_PRECEDENCE))
+    return first_per_key(keyed_sessions(sessions), ["row_key", "user_id"], *map(F.desc, SESSION_PRECEDENCE))
 
 
 def recent_sessions(served: DataFrame, user_id: str | None = None, limit: int = 10) -> DataFrame:

@@ -19,10 +19,13 @@ _MOVING_PERCENT = 70
 _WEIGHT_UNITS = 1_000_000
 
 
-def communities(links: DataFrame, restless_share: float = 0.02, max_sweeps: int = 12) -> DataFrame:
+def communities(
+    links: DataFrame, resolution: float = 2.5, restless_share: float = 0.02, max_sweeps: int = 12
+) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by its least node.
 
-    ``links`` has ``first``, ``second`` and ``weight``. Sweeps end once at most ``restless_share`` of the nodes
+    ``links`` has ``first``, ``second`` and ``weight``. A tie counts only beyond ``resolution`` times its chance
+    weight, so a higher one gives tighter communities. Sweeps end once at most ``restless_share`` of the nodes
     would still gain by moving. A few nodes may waver for good, so they also end after ``max_sweeps``.
     """
     whole_weight = F.round(F.col("weight") * _WEIGHT_UNITS).cast("bigint")
@@ -30,15 +33,17 @@ def communities(links: DataFrame, restless_share: float = 0.02, max_sweeps: int
     alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
     passes = Passes("labels")
     nodes, network = passes.store(alone, nodes=F.count("*"), weight=F.sum("degree"))
-    for sweep in range(max_sweeps):
-        nodes, measured = passes.store(_sweep(nodes, ties, network["weight"], sweep), restless=F.count_if("restless"))
+    for sweep in range(max_sweeps if network["nodes"] else 0):
+        moved = _sweep(nodes, ties, resolution / network["weight"], sweep)
+        nodes, measured = passes.store(moved, restless=F.count_if("restless"))
         if measured["restless"] <= restless_share * network["nodes"]:
             break
     names = nodes.groupBy("label").agg(F.min("member").alias("community"))
     return lookup(nodes, names, "label").select(F.col("member").alias("node"), "community")
 
 
-def _sweep(nodes: DataFrame, ties: DataFrame, network_weight: int, sweep: int) -> DataFrame:
+def _sweep(nodes: DataFrame, ties: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """Let every node pick its best community, and move most of them there."""
     labels = nodes.select(F.col("member").alias("partner"), F.col("label").alias("option"))
     staying = nodes.select("member", F.col("label").alias("option"), F.lit(0).alias("weight"))
     volumes = nodes.groupBy(F.col("label").alias("option")).agg(
@@ -53,7 +58,7 @@ def _sweep(nodes: DataFrame, ties: DataFrame, network_weight: int, sweep: int) -
 
     label, option, degree = F.col("label"), F.col("option"), F.col("degree")
     others_volume = F.col("volume") - F.when(option == label, degree).otherwise(0)
-    gain = F.col("weight") - others_volume * (degree / F.lit(network_weight))
+    gain = F.col("weight") - others_volume * (degree * discount)
     # Of two nodes that are still alone, only one may join the other.
     would_swap = (label == F.col("member")) & (F.col("size") == 1) & (option > label)
     chosen = (

@@ -94,7 +94,8 @@ def scan_by_time(
 
     No task sees more of a key than ``slice_seconds`` of its rows, or one summary for each such span.
     """
-    sliced = rows.withColumn("_slice", time_slot(order[0], slice_seconds))
+    # With an explicit shuffle, the scan and the summaries share it whenever they need the same columns.
+    sliced = rows.withColumn("_slice", time_slot(order[0], slice_seconds)).repartition(*keys, "_slice")
     return _scan_slices(sliced, keys, order, running=running, previous=previous, following=following)
 
 

@@ -57,8 +57,7 @@ UPSERT_USER_SESSIONS_SQL = f"""
 
 def recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent sessions of every user."""
-    flat = serving.user_sessions(parquet_shop(spark, data_dir).sessions)
-    return serving.recent_sessions(serving.served_sessions(flat))
+    return serving.recent_sessions(serving.served_sessions(parquet_shop(spark, data_dir).sessions))
 
 
 RECENT_SESSIONS_SQL = f"""
