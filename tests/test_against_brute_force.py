@@ -247,3 +247,9 @@ def test_communities_stay_apart_despite_a_shared_bestseller(spark):
     community = {row.product_id: row.community_id for row in found if row.product_id != "star"}
     assert community == {product: group[0] for group in groups for product in group} | {"alone": "alone"}
     assert [row.product_id for row in found if row.out_of_place] == ["a4"]
+
+
+def test_a_community_may_be_half_of_a_small_network(spark):
+    shop = shop_of(spark, {"transactions": [basket("t1", *"abcdef"), basket("t2", *"uvwxyz")]})
+    found = networks.product_communities(shop.orders, shop.products).collect()
+    assert Counter(row.community_id for row in found) == {"a": 6, "u": 6}

@@ -208,6 +208,13 @@ def test_events_assemble_into_a_whole_session_record(spark):
     ]
 
 
+def test_only_oversized_visits_are_split(spark):
+    hits = [("stuck", "10:00:01"), ("stuck", "10:00:59"), ("stuck", "10:01:00"), ("s", "10:00:00"), ("s", "11:00:00")]
+    events = frame(spark, "page_events", [event(n, visit, f"2026-03-01T{at}") for n, (visit, at) in enumerate(hits)])
+    sizes = visits.split_oversized_visits(events, max_events=2).groupBy("session_id").count()
+    assert dict(rows(sizes)) == {"stuck#2026-03-01T10:00": 2, "stuck#2026-03-01T10:01": 1, "s": 2}
+
+
 def test_a_cart_becomes_a_whole_order_at_its_own_discount(spark, shop):
     cart = {"p0": {"quantity": 3, "price": 0.35}, "p1": {"quantity": 0, "price": 5}, "p2": {"quantity": 1}}
     converted = session("s", "u1", None, cart_contents=cart, conversion_status="converted", referrer="email")

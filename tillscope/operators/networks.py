@@ -80,14 +80,15 @@ def _community_links(baskets: DataFrame) -> DataFrame:
     return pairs.union(baskets.filter(is_bulk).select("node", F.concat(F.lit("t"), "transaction_id"), F.lit(1.0)))
 
 
-def product_communities(orders: DataFrame, products: DataFrame) -> DataFrame:
+def product_communities(orders: DataFrame, products: DataFrame, resolution: float | None = None) -> DataFrame:
     """Split the purchased products into tightly knit communities, and hold each against the category tree.
 
     A community is named by its least product, and ``main_category_id`` is its commonest category. A product
     that is ``out_of_place`` sits in another one although most of its community agrees, and may be misfiled.
+    ``resolution`` is as for `communities`.
     """
     baskets = materialize(_with_companions(products_bought(orders)), "baskets")
-    found = communities(_community_links(baskets)).filter(F.col("node").startswith("p"))
+    found = communities(_community_links(baskets), resolution).filter(F.col("node").startswith("p"))
     found = found.select(F.substr("node", F.lit(2)), F.substr("community", F.lit(2))).toDF("product_id", "community_id")
     members = (
         baskets.select("product_id")

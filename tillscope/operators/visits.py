@@ -83,6 +83,18 @@ def classify_conversion(page_events: DataFrame) -> DataFrame:
     )
 
 
+def split_oversized_visits(page_events: DataFrame, max_events: int = 1_000_000) -> DataFrame:
+    """Give each minute of a visit with more than ``max_events`` events an id of its own, ``<id>#<minute>``.
+
+    An assembled session is one row, which a stuck or default session id can outgrow. Put this in front of
+    `assemble_sessions` for a feed that has such ids. No event is lost.
+    """
+    oversized = page_events.groupBy("session_id").count().filter(F.col("count") > max_events)
+    minute = F.when(present("count"), F.substring(time_text("ts"), 1, len("yyyy-MM-ddTHH:mm")))
+    own_id = F.coalesce(F.concat("session_id", F.lit("#"), minute), "session_id")
+    return lookup(page_events, oversized, "session_id", "left").withColumn("session_id", own_id).drop("count")
+
+
 def _visit_stretches(page_events: DataFrame) -> DataFrame:
     """Sort and summarize each short stretch of a visit on its own, so that a long visit spreads over tasks.
 

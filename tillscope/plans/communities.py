@@ -5,6 +5,8 @@ chance would give (Barber and Clark, "Detecting Network Communities by Propagati
 Constraints", 2009). That discount keeps a hub from pulling the whole network into one community.
 """
 
+from math import log10
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +22,23 @@ _WEIGHT_UNITS = 1_000_000
 
 
 def communities(
-    links: DataFrame, resolution: float = 2.5, restless_share: float = 0.02, max_sweeps: int = 12
+    links: DataFrame, resolution: float | None = None, restless_share: float = 0.02, max_sweeps: int = 12
 ) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by its least node.
 
     ``links`` has ``first``, ``second`` and ``weight``. A tie counts only beyond ``resolution`` times its chance
-    weight, so a higher one gives tighter communities. Sweeps end once at most ``restless_share`` of the nodes
-    would still gain by moving. A few nodes may waver for good, so they also end after ``max_sweeps``.
+    weight, so a higher one gives tighter communities. By default it is 1 up to a hundred nodes and rises by 1
+    with every tenfold of that, since chance alone holds a hub back less and less as a network grows.
+
+    Sweeps end once at most ``restless_share`` of the nodes would still gain by moving. A few nodes may waver for
+    good, so they also end after ``max_sweeps``.
     """
     whole_weight = F.round(F.col("weight") * _WEIGHT_UNITS).cast("bigint")
     ties = materialize(both_ways(links.withColumn("weight", whole_weight)), "ties")
     alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
     passes = Passes("labels")
     nodes, network = passes.store(alone, nodes=F.count("*"), weight=F.sum("degree"))
+    resolution = resolution or log10(max(network["nodes"], 100)) - 1
     for sweep in range(max_sweeps if network["nodes"] else 0):
         moved = _sweep(nodes, ties, resolution / network["weight"], sweep)
         nodes, measured = passes.store(moved, restless=F.count_if("restless"))
