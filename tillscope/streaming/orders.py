@@ -10,7 +10,7 @@ from tillscope.functions.times import HOUR, parse_time, seconds, time_slot, whol
 from tillscope.operators.cleaning import is_well_formed_order, standardize_orders
 from tillscope.schemas import TRANSACTIONS
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start, upsert_batch
+from tillscope.streaming.runtime import start, thin_repeats, upsert_batch
 
 
 def ingested_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -66,6 +66,7 @@ def start_session_order_match(
     placed = (
         orders.select("transaction_id", "session_id", parse_time("timestamp").alias("order_ts"))
         .filter(present("session_id", "order_ts"))
+        .transform(thin_repeats)
         .dropDuplicates()
         .withColumn("period", time_slot("order_ts", wait))
     )
@@ -73,6 +74,7 @@ def start_session_order_match(
     begun = (
         sessions.select("session_id", parse_time("start_time").alias("start_ts"), device_type(), "referrer")
         .filter(present("session_id", "start_ts"))
+        .transform(thin_repeats)
         .dropDuplicates()
         .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
     )

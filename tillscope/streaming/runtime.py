@@ -8,9 +8,10 @@ By default no row is too late, so Spark's state is never evicted. It is kept on
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,6 +39,19 @@ def read_file_stream(
     return reader.option("recursiveFileLookup", True).format(file_format).load(folder)
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop most exact repeats of flat rows inside each task, ahead of ``dropDuplicates``.
+
+    On a stream, that shuffles every copy of a row to one task, which a sender stuck in a loop would swamp.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def with_event_time(rows: DataFrame, time: Column | str, lateness: str | None) -> DataFrame:
     """Add ``event_time``, a zoned copy of ``time``, with a watermark if a ``lateness`` like '7 days' is given."""
     rows = rows.withColumn("event_time", F.timestamp_seconds(epoch_seconds(time)))

@@ -11,7 +11,7 @@ from tillscope.functions.times import MINUTE, seconds, time_slot
 from tillscope.operators.visits import VISIT_ORDER
 from tillscope.plans.combine import salted_lookup, stack
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start_upserts, with_event_time
+from tillscope.streaming.runtime import start_upserts, thin_repeats, with_event_time
 
 _VISIT_COUNTS = ("event_count", "product_views", "payments")
 
@@ -33,10 +33,10 @@ def start_abandoned_carts(
     events = page_events.filter(present("session_id", "ts")).select(
         "event_id", "session_id", "user_id", "ts", "page_type", "product_id", "cart_quantity", "paid"
     )
-    adds = events.filter(is_cart_add()).dropDuplicates(["event_id"]).withColumn("units", F.col("cart_quantity"))
+    adds = thin_repeats(events.filter(is_cart_add())).dropDuplicates(["event_id"])
     priced_adds = salted_lookup(adds, products.select("product_id", "base_price"), "product_id", "event_id", "left")
     visits = (
-        stack([priced_adds, events.filter(~is_cart_add())])
+        stack([priced_adds.withColumn("units", F.col("cart_quantity")), events.filter(~is_cart_add())])
         .groupBy("session_id")
         .agg(
             first_present("user_id", *VISIT_ORDER).alias("user_id"),
@@ -74,7 +74,7 @@ def start_user_visits(
     idle = idle_minutes * MINUTE
     table = user_visits_table(page_events.sparkSession, folder)
     events = page_events.filter(present("user_id", "ts")).select("event_id", "user_id", "ts", "page_type", "paid")
-    new_events = with_event_time(events, "ts", lateness).dropDuplicates(["event_id", "event_time"])
+    new_events = with_event_time(thin_repeats(events), "ts", lateness).dropDuplicates(["event_id", "event_time"])
 
     def changed_visits(batch: DataFrame, stored: DataFrame) -> DataFrame:
         of_active_users = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi")
