@@ -150,15 +150,17 @@ def test_a_refresh_resumes_after_a_crash_and_starts_over_for_new_input(spark, se
         "product_daily_metrics": 7,
     }
 
-    write_json(sent / "sessions_2.json", [session("s9", "u1", "2026-03-15T00:00:00")])
-    assert {"sessions", "users", "clv_results"} < set(refresh.Refresh(spark, str(sent), output).open_steps())
+    write_json(sent / "sessions_1.json", [])
+    counts = dict(refresh.run(spark, str(sent), output)["table_counts"].collect())
+    assert (counts["cleaned_sessions"], counts["user_sessions"], counts["product_daily_metrics"]) == (1, 1, 6)
 
 
 def test_malformed_files_are_quarantined_with_their_text(spark, sent, output):
     cut_off = '[{"user_id": "made up for the te'
     (sent / "users.json").write_text(cut_off)
+    (sent / "notes.txt").write_text("export finished")
     reports = intake.run_file_audit(spark, str(sent), output)
-    assert sorted(column(reports["file_audit"], "verdict")) == ["malformed", *["ok"] * 5]
+    assert sorted(column(reports["file_audit"], "verdict")) == ["ignored", "malformed", *["ok"] * 5]
     assert column(reports["quarantined_files"], "content") == [cut_off]
 
 

@@ -1,6 +1,7 @@
 """The models on held-out time: they beat simple baselines, never see the future, and score once saved."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import groupby
 
 import numpy as np
@@ -147,12 +148,22 @@ def test_demand(spark, data_dir, has_patterns):
         assert (found.forecast_units - found.actual_units).abs().sum() < 0.85 * repeating_error
 
 
+def forecast_after(spark, units_on) -> dict:
+    """The forecast by day, after twelve weeks of selling ``units_on(day, days ago)``."""
+    history = [(FORECAST_START - timedelta(ago), ago) for ago in range(1, 85)]
+    sold = [("c", str(day), units_on(day, ago)) for day, ago in history]
+    found = demand.forecast(table(spark, "category_id string, day date, units long", sold), FORECAST_START)
+    return {row.day: row.forecast_units for row in found.collect()}
+
+
 def test_demand_keeps_the_weekly_rhythm_and_ignores_a_promotion(spark):
-    history = pd.date_range(end="2026-03-31", periods=56).date
-    units = {day: 30 if day.weekday() == 5 else 10 for day in history} | {history[-2]: 500}
-    sold = table(spark, "category_id string, day date, units long", [("c", str(day), n) for day, n in units.items()])
-    for row in demand.forecast(sold, FORECAST_START).collect():
-        assert row.forecast_units == pytest.approx(30 if row.day.weekday() == 5 else 10)
+    found = forecast_after(spark, lambda day, ago: 500 if ago == 2 else 30 if day.weekday() == 5 else 10)
+    assert found == pytest.approx({day: 30 if day.weekday() == 5 else 10 for day in found}) and len(found) == 14
+
+
+def test_demand_follows_a_lasting_rise_and_sporadic_sales(spark):
+    assert min(forecast_after(spark, lambda _, ago: 200 if ago <= 35 else 100).values()) > 170
+    assert sum(forecast_after(spark, lambda _, ago: 0 if ago % 3 else 30).values()) == pytest.approx(140, rel=0.1)
 
 
 def test_similar_products_tend_to_share_a_category_that_the_model_never_saw(spark, sample_dir):

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect
@@ -104,9 +105,23 @@ def test_a_lateness_bounds_the_state_and_drops_what_comes_later(spark, tmp_path)
     assert_same_rows(stored, [("p_20260101", 1), ("p_20260227", 1), ("p_20260301", 1)])
 
 
-def test_a_stream_carries_on_from_a_batch_backfill(spark, tmp_path):
-    history = frame(spark, "transactions", [order("old", "u", "2026-01-01T12:00:00", line("p"))])
-    upsert_metrics(frame(spark, "sessions", []), history, str(tmp_path))
-    orders = deliver(spark, tmp_path, "transactions", order("new", "u", "2026-03-01T12:00:00", line("p")))
-    counters.start_product_daily_metrics(deliver(spark, tmp_path, "sessions"), orders, str(tmp_path)).awaitTermination()
-    assert_same_rows(metrics_table(spark, str(tmp_path)).read().select("row_key"), [["p_20260101"], ["p_20260301"]])
+def test_a_stream_leaves_the_table_of_a_batch_job_alone(spark, tmp_path):
+    sale = order("t", "u", "2026-01-01T12:00:00", line("p"))
+    upsert_metrics(frame(spark, "sessions", []), frame(spark, "transactions", [sale] * 100), str(tmp_path))
+    streams = deliver(spark, tmp_path, "sessions"), deliver(spark, tmp_path, "transactions", sale)
+    with pytest.raises(StreamingQueryException, match="loaded by a batch job"):
+        counters.start_product_daily_metrics(*streams, str(tmp_path)).awaitTermination()
+    assert metrics_table(spark, str(tmp_path)).read().first().purchases == 100
+
+
+def test_a_stream_skips_stray_files_and_waits_for_a_broken_one_to_be_repaired(spark, store, tmp_path):
+    def ingest():
+        return launch.run(spark, "order-ingest", str(tmp_path), store, f"{tmp_path}/out", indented=True)["order-ingest"]
+
+    # The damage is made up for the test.
+    write_json(tmp_path / "transactions" / "0.json.tmp", [order("unfinished", "u", None)])
+    (tmp_path / "transactions" / "1.json").write_text('[{"transaction_id": "a"}, {"transa')
+    with pytest.raises(StreamingQueryException, match="Unreadable JSON in .*1.json"):
+        ingest()
+    (tmp_path / "transactions" / "1.json").write_text('[\n{"transaction_id": "a"},\n{"transaction_id": "b"}\n]')
+    assert_same_rows(ingest().select("transaction_id"), [["a"], ["b"]])

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs import Reports, batch, entity_store, lifetime_value, serving_tables
+from tillscope.operators.products import product_daily_metrics
 from tillscope.operators.quality import table_counts
+from tillscope.operators.serving import keyed_sessions
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS
 from tillscope.sources import journal
@@ -31,8 +33,11 @@ def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps
     def store_cleaned(entity: str) -> None:
         batch.store_cleaned(store.dataset(entity).drop("month"), entity, output_dir)
 
-    def upsert_metrics() -> None:
-        serving_tables.upsert_metrics(store.sessions, store.orders, output_dir)
+    def store_user_sessions() -> None:
+        serving_tables.sessions_table(spark, output_dir).replace(keyed_sessions(store.sessions))
+
+    def store_metrics() -> None:
+        serving_tables.metrics_table(spark, output_dir).replace(product_daily_metrics(store.sessions, store.orders))
 
     def store_order_reports() -> None:
         cleaned_orders = spark.read.parquet(f"{output_dir}/cleaned_transactions")
@@ -45,8 +50,8 @@ def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps
             "users": copies["users"],
             "cleaned_transactions": partial(store_cleaned, "transactions"),
             "cleaned_sessions": partial(store_cleaned, "sessions"),
-            "user_sessions": lambda: serving_tables.upsert_sessions(store.sessions, output_dir),
-            "product_daily_metrics": upsert_metrics,
+            "user_sessions": store_user_sessions,
+            "product_daily_metrics": store_metrics,
         },
         {
             "clv_results": partial(lifetime_value.store_values, store, output_dir),

@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import or_zero, present
+from tillscope.functions.columns import holds, or_zero, present, sum_or_zero
 from tillscope.functions.times import day_of, parse_time
 from tillscope.operators.sales import order_lines
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize_measured
 
-# A day on which the shop sells this many times its typical units is a promotion, and teaches nothing.
+# A day on which the shop sells this many times as much as on comparable days is a promotion, and teaches nothing.
 _PROMOTION_FACTOR = 1.75
 
 # A day loses about two thirds of its weight in this many days.
@@ -41,37 +41,45 @@ def _days_from(first: Column, last: date) -> Column:
     return F.explode(F.sequence(first, F.lit(last))).alias("day")
 
 
+def _ordinary_days(recent: DataFrame, start: date) -> DataFrame:
+    """The days before ``start`` that were no promotion, with their ``weight`` and their weekday's ``typical`` units.
+
+    A promotion stands out against the same weekday both a week before and a week after. A lasting rise does not.
+    """
+    calendar = recent.agg(F.min("day").alias("first")).select(_days_from(F.col("first"), start - timedelta(1)))
+    same_weekday = Window.partitionBy("weekday")
+    nearby = F.greatest(*(shift("shop_units").over(same_weekday.orderBy("day")) for shift in (F.lag, F.lead)))
+    return (
+        calendar.join(recent, "day", "left")
+        .groupBy("day", F.weekday("day").alias("weekday"))
+        .agg(sum_or_zero("units").alias("shop_units"))
+        .withColumn("promotion", holds((nearby > 0) & (F.col("shop_units") > _PROMOTION_FACTOR * nearby)))
+        .filter(~F.col("promotion"))
+        .withColumn("typical", F.avg("shop_units").over(same_weekday))
+        .withColumn("weight", F.exp(F.datediff("day", F.lit(start)) / _MEMORY_DAYS))
+    )
+
+
 def forecast(daily_units: DataFrame, start: date, days: int = 14, history_days: int = 84) -> DataFrame:
     """``forecast_units`` for ``days`` days from ``start``, for each category that sold anything before it.
 
     Only the last ``history_days`` before ``start`` shape the forecast.
     """
     history = daily_units.filter(F.col("day") < start)
-    recent = history.filter(F.col("day") >= start - timedelta(history_days))
-    calendar = recent.agg(F.min("day").alias("first")).select(_days_from(F.col("first"), start - timedelta(1)))
-    shop_days = materialize(
-        calendar.join(recent, "day", "left")
-        .groupBy("day")
-        .agg(or_zero(F.sum("units")).alias("shop_units"))
-        .withColumn("weekday", F.weekday("day"))
-        .withColumn("typical", F.greatest(F.median("shop_units").over(Window.partitionBy("weekday")), F.lit(1.0))),
+    ordinary_days, shop = materialize_measured(
+        _ordinary_days(history.filter(F.col("day") >= start - timedelta(history_days)), start),
         "calendar",
+        weighted_typical=F.sum(F.col("weight") * F.col("typical")),
+        any_weekday=F.avg("typical"),
     )
-    ordinary_days = shop_days.filter(F.col("shop_units") <= _PROMOTION_FACTOR * F.col("typical")).withColumn(
-        "weight", F.exp(F.datediff("day", F.lit(start)) / _MEMORY_DAYS)
-    )
-    typical_units = ordinary_days.agg(F.sum(F.col("weight") * F.col("typical"))).scalar()
+    ratio = F.try_divide(F.sum(F.col("weight") * F.col("units")), F.lit(shop["weighted_typical"]))
+    typical = F.coalesce("typical", F.lit(shop["any_weekday"]))
     return (
         history.join(ordinary_days, "day", "left")
         .groupBy("category_id")
-        .agg(F.sum(F.col("weight") * F.col("units")).alias("weighted_units"))
+        .agg(ratio.alias("ratio"))
         .select("*", _days_from(F.lit(start), start + timedelta(days - 1)))
         .withColumn("weekday", F.weekday("day"))
-        .join(shop_days.select("weekday", "typical").distinct(), "weekday", "left")
-        .withColumn("typical", F.coalesce("typical", shop_days.agg(F.avg("typical")).scalar()))
-        .select(
-            "category_id",
-            "day",
-            or_zero(F.col("typical") * F.col("weighted_units") / typical_units).alias("forecast_units"),
-        )
+        .join(ordinary_days.select("weekday", "typical").distinct(), "weekday", "left")
+        .select("category_id", "day", or_zero(typical * F.col("ratio")).alias("forecast_units"))
     )

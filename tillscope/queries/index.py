@@ -26,8 +26,19 @@ from tillscope.sources.parquet import write_parquet
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(sales, customers, products, baskets, visits, traffic, lookups),
-    *(quality, landing, storage, jobs, streams, models),
+    sales,
+    customers,
+    products,
+    baskets,
+    visits,
+    traffic,
+    lookups,
+    quality,
+    landing,
+    storage,
+    jobs,
+    streams,
+    models,
 )
 
 QUERIES: dict[str, Query] = {

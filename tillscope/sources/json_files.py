@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillscope.functions.columns import any_of, present
 from tillscope.schemas import SCHEMAS
@@ -39,21 +40,26 @@ def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
     return found[0]
 
 
+def require_readable(records: DataFrame) -> DataFrame:
+    """Make a JSON scan fail on text that it cannot parse, which Spark would turn into a row of nulls."""
+    parsed = any_of(present(field.name) for field in records.schema if isinstance(field.dataType, AtomicType))
+    # No later filter is moved ahead of one that uses input_file_name, so none can drop the row unseen.
+    complaint = F.concat(F.lit("Unreadable JSON in "), F.input_file_name())
+    return records.filter(F.assert_true(parsed, complaint).isNull())
+
+
 def read_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Read every file of an entity in ``folder`` as one table, in whichever layout it is there.
 
-    A sent file that is cut off or not JSON fails the job, rather than passing for an almost empty one.
+    Sent files must be all arrays or all JSON Lines. One that is cut off or not JSON fails the job, rather than
+    passing for an almost empty one.
     """
     files = entity_files(spark, folder, entity)
     if not files.endswith(".json"):
         return read_entity_json(spark, files, entity)
     # The multi-line reader takes any array, but would stop after the first record of JSON Lines.
     opening = filesystem.read_text(spark, filesystem.last_match(spark, files), max_bytes=1024)
-    records = read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("["))
-    # Spark turns text that it cannot parse into a row of nulls.
-    parsed = any_of(present(name) for name, kind in records.dtypes if kind == "string")
-    complaint = F.concat(F.lit("Unreadable JSON in "), "_metadata.file_path")
-    return records.filter(F.assert_true(parsed, complaint).isNull())
+    return require_readable(read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("[")))
 
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,13 +72,11 @@ class KeyedTable:
         load = next_load if load is None else load
         if load < next_load - 1:
             raise ValueError(f"Cannot repeat load {load}: {self.path} already holds load {next_load - 1}.")
-        earlier = self._with_room(self._folders(before_load=load))
-        if self.precedence:
-            rows = first_per_key(rows, self.keys, *map(F.desc, self.precedence))
-        removed = F.lit(False) if remove_where is None else holds(remove_where)
-        written = self._write(rows.withColumns({"_removed": removed, "_load": F.lit(load)}), load, note)
-        journal.record(self.spark, f"{self.path}/_journal", [asdict(folder) for folder in [*earlier, written]])
-        return written.row_count
+        return self._add(self._with_room(self._folders(before_load=load)), rows, load, remove_where, note)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make the rows the whole table, and return the number of keys written."""
+        return self._add([], rows, self.next_load())
 
     def superseded_paths(self) -> list[str]:
         """Folders that no longer count. A retention job may clear them while no load is running."""
@@ -86,6 +84,16 @@ class KeyedTable:
         stored = filesystem.matching_paths(self.spark, f"{self.path}/load-*")
         return [path for path in stored if not path.endswith(in_use)]
 
+    def _add(
+        self, earlier: list[_Folder], rows: DataFrame, load: int, remove_where: Column | None = None, note: Any = None
+    ) -> int:
+        if self.precedence:
+            rows = first_per_key(rows, self.keys, *map(F.desc, self.precedence))
+        removed = F.lit(False) if remove_where is None else holds(remove_where)
+        written = self._write(rows.withColumns({"_removed": removed, "_load": F.lit(load)}), load, note)
+        journal.record(self.spark, f"{self.path}/_journal", [asdict(folder) for folder in [*earlier, written]])
+        return written.row_count
+
     def _folders(self, before_load: int | None = None) -> list[_Folder]:
         folders = [_Folder(**fields) for fields in journal.last_entry(self.spark, f"{self.path}/_journal") or []]
         return [folder for folder in folders if before_load is None or folder.load < before_load]

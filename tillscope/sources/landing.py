@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.times import utc_time
+from tillscope.plans.combine import stack
 from tillscope.schemas import ENTITY_IDS, SCHEMAS
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder`` as a landing table."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.col("path").alias("file_path"),
-        utc_time("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+    """The files under ``folder`` as a landing table. Spark does not list files of 0 bytes.
+
+    Only ``.json`` files are opened, so a huge stray archive costs nothing.
+    """
+
+    def files(pattern: str) -> DataFrame:
+        listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        landed_at = utc_time("modificationTime").alias("landed_at")
+        return listed.select(F.col("path").alias("file_path"), landed_at, F.col("content").cast("string"))
+
+    return stack([files("*.json"), files("*").filter(~F.col("file_path").endswith(".json")).drop("content")])
 
 
 def _entity() -> Column:

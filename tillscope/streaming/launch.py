@@ -13,16 +13,23 @@ from tillscope.streaming.runtime import read_file_stream
 
 
 def run(
-    spark: SparkSession, job: str, incoming_dir: str, store_dir: str, output_dir: str, interval: str = ""
+    spark: SparkSession,
+    job: str,
+    incoming_dir: str,
+    store_dir: str,
+    output_dir: str,
+    interval: str = "",
+    indented: bool = False,
 ) -> Reports:
     """Run one streaming job on the JSON files that arrive in a folder, resuming where it last stopped.
 
     The jobs are product-metrics, category-revenue, customer-value, order-ingest, session-match,
     abandoned-carts and user-visits. Files arrive in the subfolders transactions, sessions and page_events of
-    ``incoming_dir``; users and the catalogue come from the entity store. With an ``interval`` like '1 minute'
-    the job keeps running. Without one it catches up and ends.
+    ``incoming_dir``, as JSON Lines or one-line arrays, or with ``indented`` as arrays of any form. With an
+    ``interval`` like '1 minute' the job keeps running. Without one it catches up and ends. Users and the catalogue
+    come from the entity store as it is at the start, so restart the job after the store has been reloaded.
     """
-    live = Shop(lambda name: read_file_stream(spark, f"{incoming_dir}/{name}", name))
+    live = Shop(lambda name: read_file_stream(spark, f"{incoming_dir}/{name}", name, indented=indented))
     store = stored_shop(spark, store_dir)
     match job:
         case "product-metrics":

@@ -4,7 +4,8 @@ Each job keeps its progress in ``_checkpoint`` inside the table it writes, so st
 folder resumes it. A batch is stored together with its number. If a stop makes Spark repeat the
 batch, what it stored is replaced, and nothing is lost or counted twice.
 
-By default no row is too late, so Spark's state is never evicted. It is kept on disk, in RocksDB.
+By default no row is too late, so history can be fed in like any other files. Spark's state is then never
+evicted, and is kept on disk, in RocksDB.
 """
 
 import threading
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillscope.functions.times import epoch_seconds
 from tillscope.schemas import SCHEMAS
 from tillscope.session import temporary_settings
+from tillscope.sources.json_files import require_readable
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.scratch import staged
 
@@ -29,14 +31,27 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_STREAMED = "streamed"
 
 
 def read_file_stream(
-    spark: SparkSession, folder: str, dataset: str, file_format: str = "json", files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    dataset: str,
+    file_format: str = "json",
+    files_per_batch: int = 1000,
+    indented: bool = False,
 ) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream with the dataset's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[dataset]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).format(file_format).load(folder)
+    """The files ``*.<file_format>`` that arrive in ``folder``, as a stream with the dataset's declared schema.
+
+    ``indented`` is as for `read_entity_json`. Unreadable JSON stops the stream until the file is repaired.
+    """
+    reader = spark.readStream.schema(SCHEMAS[dataset]).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}"
+    )
+    if file_format == "json":
+        return require_readable(reader.json(folder, multiLine=indented))
+    return reader.format(file_format).load(folder)
 
 
 def thin_repeats(rows: DataFrame) -> DataFrame:
@@ -81,12 +96,13 @@ def upsert_batch(
     to_rows: Callable[[DataFrame], DataFrame],
     remove_where: Column | None = None,
 ) -> None:
-    """Upsert ``to_rows(the table before this batch)``, in place of an earlier attempt at the same batch."""
-    stored_batch = (table.last_note() or {}).get("batch", -1)
-    if stored_batch > batch_no:
-        raise ValueError(f"{table.path} holds batch {stored_batch}, but its saved progress is at batch {batch_no}.")
-    load = table.next_load() - 1 if stored_batch == batch_no else table.next_load()
-    table.upsert(to_rows(table.read(before_load=load)), remove_where=remove_where, load=load, note={"batch": batch_no})
+    """Upsert ``to_rows(the table before this batch)``, in place of an earlier attempt at the same batch.
+
+    A stream knows only the rows that it has read itself, so its totals would wipe out those of any other writer.
+    """
+    if table.next_load() and table.last_note() != _STREAMED:
+        raise ValueError(f"{table.path} was loaded by a batch job. Give the stream a folder of its own.")
+    table.upsert(to_rows(table.read(before_load=batch_no)), remove_where=remove_where, load=batch_no, note=_STREAMED)
 
 
 def start_upserts(
