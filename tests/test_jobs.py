@@ -16,6 +16,7 @@ from tillscope.jobs import (
     export,
     intake,
     lifetime_value,
+    modelling,
     purchase_summary,
     refresh,
     serving_tables,
@@ -227,6 +228,16 @@ def test_the_command_line_runs_a_job_and_prints_its_reports(spark, sent, output,
     assert "237.60" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("model", ["segments", "recommender", "unusual-orders"])
+def test_a_saved_model_scores_the_store_again_without_training(spark, sent, output, model):
+    entity_store.run_load(spark, str(sent), output)
+    with pytest.raises(FileNotFoundError, match="No model"):
+        modelling.run(spark, model, output, output, "2026-04-15", score_only=True)
+    trained = modelling.run(spark, model, output, output, "2026-04-15")["scores"].collect()
+    assert_same_rows(modelling.run(spark, model, output, output, "2026-04-15", score_only=True)["scores"], trained)
+    assert trained and len(list(Path(output, model, "model").glob("2*"))) == 1
+
+
 def test_the_command_line_explains_missing_input(spark, tmp_path, output, capsys):
     with pytest.raises(SystemExit):
         cli.main(["charts", str(tmp_path), output])

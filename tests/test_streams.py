@@ -105,6 +105,16 @@ def test_a_lateness_bounds_the_state_and_drops_what_comes_later(spark, tmp_path)
     assert_same_rows(stored, [("p_20260101", 1), ("p_20260227", 1), ("p_20260301", 1)])
 
 
+def test_a_lateness_lets_the_visit_stream_forget_old_event_ids(spark, tmp_path):
+    january, march = (event(n, None, f"2026-0{n}-01T12:00:00", user_id="u") for n in (1, 3))
+    for arrival in (january, march, january):
+        stream = deliver(spark, tmp_path, "page_events", arrival)
+        query = visits.start_user_visits(stream, str(tmp_path), lateness="7 days")
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert_same_rows(visits.user_visits_table(spark, str(tmp_path)).read().select("event_count"), [[1], [1]])
+
+
 def test_a_stream_leaves_the_table_of_a_batch_job_alone(spark, tmp_path):
     sale = order("t", "u", "2026-01-01T12:00:00", line("p"))
     upsert_metrics(frame(spark, "sessions", []), frame(spark, "transactions", [sale] * 100), str(tmp_path))
