@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import present
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.pairs import both_ways, frequent_members, frequent_pairs, member_pairs, top_partners
+from tillscope.plans.pairs import both_ways, frequent_members, frequent_pairs, member_pairs, sets_holding, top_partners
 from tillscope.sources.scratch import materialize
 
 
@@ -73,21 +73,22 @@ def basket_rules(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
 def frequent_bundles(orders: DataFrame, min_baskets: int = 5, max_size: int = 4) -> DataFrame:
     """All sets of 2 to ``max_size`` products that at least ``min_baskets`` baskets contain.
 
-    Bundles grow one product at a time. Within a basket, two frequent bundles that differ only in their last
-    product are joined, so a large basket contributes only what is frequent so far. Products are taken rarest
-    first, which leaves each stem few ways to grow.
+    Bundles grow from the frequent pairs, one product at a time. Within a basket, two frequent bundles that differ
+    only in their last product are joined, so a large basket contributes only what is frequent so far. Products are
+    taken rarest first, which leaves each stem few ways to grow.
     """
-    occurrences = frequent_members(products_bought(orders), "product_id", min_baskets).select(
-        "transaction_id",
-        F.array().cast("array<string>").alias("stem"),
-        F.struct("support", "product_id").alias("last"),
+    items = frequent_members(products_bought(orders), "product_id", min_baskets)
+    items = materialize(items.select("transaction_id", F.struct("support", "product_id").alias("item")), "baskets")
+    pairs = materialize(frequent_pairs(items, "transaction_id", "item", min_baskets), "bundles")
+
+    first, last = F.col("first.product_id"), F.col("second").alias("last")
+    found = [pairs.select(F.array(first).alias("stem"), last, F.col("shared").alias("basket_count"))]
+    occurrences = sets_holding(pairs, items, "transaction_id", "item").select(
+        "transaction_id", F.array(first).alias("stem"), last
     )
-    found = []
-    for _ in range(2, max_size + 1):
+    for _ in range(3, max_size + 1):
         candidates = member_pairs(materialize(occurrences, "bundles"), ["transaction_id", "stem"], "last").select(
-            "transaction_id",
-            F.array_append("stem", F.col("first.product_id")).alias("stem"),
-            F.col("second").alias("last"),
+            "transaction_id", F.array_append("stem", first).alias("stem"), last
         )
         counts = candidates.groupBy("stem", "last").agg(F.count("*").alias("basket_count"))
         found.append(materialize(counts.filter(F.col("basket_count") >= min_baskets), "bundles"))

@@ -125,6 +125,21 @@ def frequent_pairs(
     return _shared_counts(members, set_id, member, min_count, held_out, tile_size)[0]
 
 
+def sets_holding(
+    pairs: DataFrame, members: DataFrame, set_id: str, member: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """One row per set and each of the given pairs ``first``, ``second`` that it holds.
+
+    An oversized set is not expanded. It is asked about each pair whose first member it has.
+    """
+    pairs, members = pairs.select("first", "second"), members.select(set_id, member)
+    oversized = members.groupBy(set_id).count().filter(F.col("count") > tile_size)
+    small, large = (lookup(members, oversized, set_id, how) for how in ("left_anti", "left_semi"))
+    expanded = lookup(member_pairs(small, [set_id], member, tile_size), pairs, ["first", "second"], "left_semi")
+    asked = large.toDF(set_id, "first").join(pairs, "first")
+    return stack([expanded, asked.join(large.toDF(set_id, "second"), [set_id, "second"], "left_semi")])
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair ``first``, ``second`` as two rows of ``member`` and ``partner``."""
     directions = F.array(
