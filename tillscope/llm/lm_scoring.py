@@ -27,8 +27,7 @@ from tillscope.llm.elias_fano import Trie
 from tillscope.llm.lm_blocks import MESSAGES, Block, messages, rows_of, unpack_all
 from tillscope.llm.packed_arrays import map_arrays, pack, unpack, write_arrays
 from tillscope.llm.workers import run_starts, slices
-from tillscope.models import versions
-from tillscope.sources import filesystem
+from tillscope.sources import filesystem, versions
 from tillscope.sources.scratch import materialize, staged
 
 BLOCK_BYTES = 10 << 20
