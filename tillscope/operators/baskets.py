@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import present
+from tillscope.functions.columns import count_elements, present
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.pairs import both_ways, frequent_members, frequent_pairs, member_pairs, sets_holding, top_partners
+from tillscope.plans.pairs import (
+    both_ways,
+    frequent_members,
+    frequent_pairs,
+    member_pairs,
+    pairs_in_list,
+    sets_holding,
+    top_partners,
+)
 from tillscope.sources.scratch import materialize
 
 
@@ -19,21 +27,34 @@ def products_bought(orders: DataFrame, owner: str = "transaction_id") -> DataFra
     return _purchases(orders.filter(F.col("total") >= 0), owner).distinct()
 
 
-def product_affinity(orders: DataFrame) -> DataFrame:
+def product_affinity(orders: DataFrame, lines_per_task: int = 1000) -> DataFrame:
     """How often each two products are bought in the same order, with ``product_a`` before ``product_b``.
 
-    Lines count, not products: the basket [A, A, B] adds 2. Repeats are folded into a weight before pairing.
+    Lines count, not products: the basket [A, A, B] adds 2. A basket is gathered and paired in one task, unless it
+    has more than ``lines_per_task`` lines. Then its repeats are folded into weights and it is tiled over tasks.
     """
-    weighted = (
-        _purchases(orders, "transaction_id")
-        .groupBy("transaction_id", "product_id")
-        .agg(F.count("*").alias("lines"))
-        .select("transaction_id", F.struct("product_id", "lines").alias("item"))
-    )
+    orders = orders.filter(present("transaction_id"))
+    listed = orders.select("transaction_id", F.array_compact("items.product_id").alias("products"))
+    oversized = listed.groupBy("transaction_id").agg(F.sum(count_elements("products")).alias("lines"))
+    oversized, tiled = oversized.filter(F.col("lines") > lines_per_task), []
+    if not oversized.isEmpty():
+        oversized = materialize(oversized, "baskets")
+        listed = lookup(listed, oversized, "transaction_id", "left_anti")
+        tiled = [_weighted_pairs(lookup(orders, oversized, "transaction_id", "left_semi"))]
+    whole = listed.groupBy("transaction_id").agg(F.sort_array(F.flatten(F.collect_list("products"))).alias("products"))
     return (
-        member_pairs(weighted, ["transaction_id"], "item")
-        .groupBy(F.col("first.product_id").alias("product_a"), F.col("second.product_id").alias("product_b"))
-        .agg(F.sum(F.col("first.lines") * F.col("second.lines")).alias("co_purchase_count"))
+        stack([pairs_in_list(whole, "products").filter("first != second").withColumn("weight", F.lit(1)), *tiled])
+        .groupBy(F.col("first").alias("product_a"), F.col("second").alias("product_b"))
+        .agg(F.sum("weight").alias("co_purchase_count"))
+    )
+
+
+def _weighted_pairs(orders: DataFrame) -> DataFrame:
+    lines = _purchases(orders, "transaction_id").groupBy("transaction_id", "product_id").count()
+    items = lines.select("transaction_id", F.struct("product_id", "count").alias("item"))
+    return member_pairs(items, ["transaction_id"], "item").select(
+        *(F.col(side)["product_id"].alias(side) for side in ("first", "second")),
+        (F.col("first.count") * F.col("second.count")).alias("weight"),
     )
 
 

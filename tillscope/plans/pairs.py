@@ -5,19 +5,26 @@ or a top list allows it, the largest sets are never expanded into pairs at all.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import or_zero
+from tillscope.functions.columns import holds, or_zero
 from tillscope.plans.combine import lookup, stack
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize
 
 TILE_SIZE = 200
 
-# Members are classed by which of the largest sets hold them, so this allows at most 1,024 classes.
-_SETS_HELD_AS_BITS = 10
+# A mask with a bit for each of the largest sets travels with every counted pair, so it is kept to 64 bytes.
+_SETS_HELD_AS_BITS = 512
+_WORD_BITS = 64
+
+# Comparing two masks costs far less than counting a pair, so their tiles are larger.
+_MASK_TILE_SIZE = 2000
+_SEEDS_PER_PLACE = 8
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,6 +32,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def pairs_in_list(rows: DataFrame, members: str, *kept: str) -> DataFrame:
+    """The columns ``kept``, with each element of a short list as ``first`` and each later one as ``second``."""
+    later = F.slice(members, F.col("_position") + 2, F.size(members))
+    firsts = rows.select(*kept, members, F.posexplode(members).alias("_position", "first"))
+    return firsts.select(*kept, "first", F.explode(later).alias("second"))
+
+
 def member_pairs(members: DataFrame, sets: Sequence[str], member: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """One row per set and pair of its members, with ``first`` less than ``second``.
 
@@ -33,32 +47,27 @@ def member_pairs(members: DataFrame, sets: Sequence[str], member: str, tile_size
     sizes = members.groupBy(*sets).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
     tiled = lookup(members, sizes.filter(F.col("_tiles") > 1), sets, "left")
 
-    small_pairs = (
-        tiled.filter(F.col("_tiles").isNull())
-        .groupBy(*sets)
-        .agg(F.collect_list(member).alias("_members"))
-        .select(*sets, "_members", F.explode("_members").alias("first"))
-        .select(*sets, "first", F.explode("_members").alias("second"))
-    )
+    listed = F.sort_array(F.collect_list(member)).alias("_members")
+    small_pairs = pairs_in_list(tiled.filter(F.col("_tiles").isNull()).groupBy(*sets).agg(listed), "_members", *sets)
 
     tiles = (
         tiled.filter(F.col("_tiles").isNotNull())
         .groupBy(*sets, "_tiles", F.pmod(F.xxhash64(member), "_tiles").alias("_tile"))
         .agg(F.collect_list(member).alias("_members"))
     )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    cell = [*sets, "_row", "_column"]
-    rows = tiles.select(*sets, F.col("_tile").alias("_row"), every_tile.alias("_column"), "_members")
-    columns = tiles.select(
-        *sets, every_tile.alias("_row"), F.col("_tile").alias("_column"), F.col("_members").alias("_others")
-    )
+    tile, cell = F.col("_tile"), [*sets, "_row", "_column"]
+    from_tile, up_to_tile = F.explode(F.sequence(tile, F.col("_tiles") - 1)), F.explode(F.sequence(F.lit(0), tile))
+    rows = tiles.select(*sets, tile.alias("_row"), from_tile.alias("_column"), "_members")
+    columns = tiles.select(*sets, up_to_tile.alias("_row"), tile.alias("_column"), F.col("_members").alias("_others"))
     large_pairs = (
         spread(rows, *cell)
         .join(spread(columns, *cell), cell)
-        .select(*sets, "_others", F.explode("_members").alias("first"))
-        .select(*sets, "first", F.explode("_others").alias("second"))
+        .select(*cell, "_others", F.explode("_members").alias("one"))
+        .select(*cell, "one", F.explode("_others").alias("other"))
+        .filter("_row < _column OR one < other")
+        .select(*sets, F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
     )
-    return stack([small_pairs, large_pairs]).filter(F.col("first") < F.col("second"))
+    return stack([small_pairs, large_pairs])
 
 
 def nearby_pairs(rows: DataFrame, sequence: Column | str, window: int) -> DataFrame:
@@ -83,35 +92,57 @@ def frequent_members(members: DataFrame, member: str, min_count: int) -> DataFra
     return lookup(members, support.filter(F.col("support") >= min_count), member)
 
 
+@dataclass(frozen=True)
+class _HeldOut:
+    """Large sets that are not expanded: their ``sizes``, and each ``member``'s ``mask`` with a bit for each."""
+
+    sizes: list[int]
+    masks: DataFrame
+
+    def in_common(self, left: str, right: str) -> Column:
+        """The number of these sets that two masks share; 0 if either is null."""
+        words = range(ceil(len(self.sizes) / _WORD_BITS))
+        return or_zero(sum(F.bit_count(F.col(left)[at].bitwiseAND(F.col(right)[at])) for at in words)).cast("bigint")
+
+    def bits(self, mask: str) -> Column:
+        """The numbers of a mask's sets, from the smallest set up."""
+        numbers = F.sequence(F.lit(len(self.sizes) - 1), F.lit(0))
+        return F.filter(numbers, lambda bit: F.getbit(F.col(mask)[F.floor(bit / _WORD_BITS)], bit % _WORD_BITS) == 1)
+
+
 def _shared_counts(
-    members: DataFrame, set_id: str, member: str, min_count: int, held_out: int, tile_size: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Count the sets that pairs share, without expanding the ``held_out`` largest of the oversized sets.
+    members: DataFrame, set_id: str, member: str, min_count: int, most_held: int, tile_size: int
+) -> tuple[DataFrame, _HeldOut | None]:
+    """Count the sets that pairs share, without expanding the ``most_held`` largest of the oversized sets.
 
-    Each of those is one bit in a mask on its members. Returns the full counts of the pairs that share some
-    other set, and the masks, or None if no set was held out.
+    Returns the full counts of the pairs that share some other set, and the held-out sets if there are any.
     """
     members = materialize(frequent_members(members, member, min_count).select(set_id, member), "members")
     oversized = members.groupBy(set_id).count().filter(F.col("count") > tile_size)
-    largest = [row[set_id] for row in oversized.orderBy(F.desc("count"), set_id).take(held_out)]
+    largest = dict(oversized.orderBy(F.desc("count"), set_id).take(most_held))
     counts = (
-        member_pairs(members.filter(~F.col(set_id).isin(largest)), [set_id], member, tile_size)
+        member_pairs(members.filter(~F.col(set_id).isin(list(largest))), [set_id], member, tile_size)
         .groupBy("first", "second")
         .agg(F.count("*").alias("shared"))
     )
-    masks = None
+    held = None
     if largest:
-        bits = F.map_from_arrays(F.lit(largest), F.lit([1 << place for place in range(len(largest))]))
+        words = [
+            F.expr(f"bit_or(if(bit div {_WORD_BITS} = {word}, shiftleft(1L, bit % {_WORD_BITS}), 0))")
+            for word in range(ceil(len(largest) / _WORD_BITS))
+        ]
         masks = (
-            members.filter(F.col(set_id).isin(largest))
+            members.filter(F.col(set_id).isin(list(largest)))
+            .withColumn("bit", F.array_position(F.lit(list(largest)), F.col(set_id)).cast("int") - 1)
             .groupBy(F.col(member).alias("member"))
-            .agg(F.bit_or(bits[F.col(set_id)]).alias("mask"))
+            .agg(F.array(*words).alias("mask"))
         )
+        held = _HeldOut(list(largest.values()), masks)
         for side in ("first", "second"):
             counts = lookup(counts, masks.toDF(side, f"{side}_mask"), side, "left")
-        shared_largest = or_zero(F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask"))))
-        counts = counts.select("first", "second", (F.col("shared") + shared_largest).alias("shared"))
-    return counts.filter(F.col("shared") >= min_count), masks
+        shared = F.col("shared") + held.in_common("first_mask", "second_mask")
+        counts = counts.select("first", "second", shared.alias("shared"))
+    return counts.filter(F.col("shared") >= min_count), held
 
 
 def frequent_pairs(
@@ -153,44 +184,65 @@ def top_partners(
     members: DataFrame, set_id: str, member: str, count: int, min_count: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Per ``member``, the ``count`` partners with most ``shared`` sets, ties to the lesser ``partner``."""
-    best_first = (F.desc("shared"), "partner")
-    counts, masks = _shared_counts(members, set_id, member, min_count, _SETS_HELD_AS_BITS, tile_size)
-    best = top_per_key(both_ways(counts), ["member"], count, *best_first)
-    if masks is None:
+    counts, held = _shared_counts(members, set_id, member, min_count, _SETS_HELD_AS_BITS, tile_size)
+    best = _best(both_ways(counts), "member", count)
+    if held is None or len(held.sizes) < min_count:
         return best
-    candidates = (
-        stack([best, _partners_by_mask(masks, count, min_count)])
-        .groupBy("member", "partner")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return top_per_key(candidates, ["member"], count, *best_first)
+    best = materialize(best, "partners")
+    candidates = stack([best, _partners_by_mask(held, best, count, min_count)])
+    return _best(candidates.groupBy("member", "partner").agg(F.max("shared").alias("shared")), "member", count)
 
 
-def _partners_by_mask(masks: DataFrame, count: int, min_count: int) -> DataFrame:
-    """Each member's best partners if only the held-out sets are counted.
+def _best(partners: DataFrame, owner: str, count: int) -> DataFrame:
+    return top_per_key(partners, [owner], count, F.desc("shared"), "partner")
 
-    Members with equal masks differ only by id here, so the first few of each mask stand for all of them.
-    A partner that shares no other set and is not among these cannot reach the top list. One more than
-    ``count`` is kept, since a member is no partner of itself.
+
+def _partners_by_mask(held: _HeldOut, known: DataFrame, count: int, min_count: int) -> DataFrame:
+    """The partners that could enter the ``known`` top lists by the held-out sets alone.
+
+    Members with equal masks differ only by id here, so the first few of each mask stand for all of them: one more
+    than ``count``, since a member is no partner of itself. Each mask has a ``bar`` that a partner must clear, at first
+    the weakest last place among its members. A trial against the members of most sets raises it before the search.
     """
-    masks = masks.filter(F.bit_count("mask") >= min_count)
-    every_bit = F.lit([1 << place for place in range(_SETS_HELD_AS_BITS)])
-    own_bit = F.explode(F.filter(every_bit, lambda bit: F.col("mask").bitwiseAND(bit) > 0)).alias("bit")
-    classes = masks.select("mask").distinct().select("mask", own_bit)
+    masks = materialize(held.masks.filter(held.in_common("mask", "mask") >= min_count), "masks")
+    weakness = F.struct((-F.col("shared")).alias("lack"), "partner")
+    last_places = known.filter(F.col("place") == count).select("member", weakness.alias("bar"))
+    all_full = F.count("bar") == F.count("*")
+    bars = masks.join(last_places, "member", "left").groupBy("mask").agg(F.when(all_full, F.max("bar")).alias("bar"))
     leaders = top_per_key(masks, ["mask"], count + 1, "member").select(
-        F.col("member").alias("partner"), F.col("mask").alias("partner_mask"), own_bit
-    )
-    common = F.col("mask").bitwiseAND(F.col("partner_mask"))
-    matches = (
-        classes.join(leaders, "bit")
-        .filter(F.col("bit") == common.bitwiseAND(-common))
-        .select("mask", "partner", F.bit_count(common).cast("bigint").alias("shared"))
-        .filter(F.col("shared") >= min_count)
-    )
-    lists = (
-        top_per_key(matches, ["mask"], count + 1, F.desc("shared"), "partner")
-        .groupBy("mask")
-        .agg(F.collect_list(F.struct("partner", "shared")).alias("partners"))
+        F.col("member").alias("partner"),
+        F.col("mask").alias("partner_mask"),
+        held.in_common("mask", "mask").alias("sets"),
+        F.explode(held.bits("mask")).alias("bit"),
     )
+    seeds = top_per_key(leaders, ["bit"], _SEEDS_PER_PLACE * (count + 1), F.desc("sets"), "partner")
+
+    def search(bars: DataFrame, partners: DataFrame) -> DataFrame:
+        found = _meet(held, bars.withColumn("needed", F.coalesce(-F.col("bar.lack"), F.lit(min_count))), partners)
+        clearing = found.filter(~holds(weakness > F.col("bar"))).select("mask", "partner", "shared")
+        return _best(clearing.distinct(), "mask", count + 1)
+
+    raised = search(bars, seeds).filter(F.col("place") == count + 1).select("mask", weakness.alias("bar"))
+    bars = materialize(stack([bars, raised]).groupBy("mask").agg(F.min("bar").alias("bar")), "bars")
+    lists = search(bars, leaders).groupBy("mask").agg(F.collect_list(F.struct("partner", "shared")).alias("partners"))
     listed = lookup(masks, lists, "mask").select("member", F.inline("partners"))
     return listed.filter(F.col("member") != F.col("partner"))
+
+
+def _meet(held: _HeldOut, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each seeker with the partners that share at least its ``needed`` number of sets, some of them repeatedly.
+
+    Such a partner shares a set even without the seeker's ``needed - 1`` largest, so those are not searched.
+    """
+    bits = held.bits("mask")
+    searched = F.slice(bits, 1, F.greatest(F.size(bits) - F.col("needed") + 1, F.lit(0)))
+    tiles = F.lit([ceil(size / _MASK_TILE_SIZE) for size in held.sizes])[F.col("bit")]
+    every_tile, cell = F.explode(F.sequence(F.lit(0), tiles - 1)), ["bit", "_row", "_column"]
+    rows = seekers.withColumn("bit", F.explode(searched)).withColumn("_row", F.pmod(F.hash("mask"), tiles))
+    columns = partners.withColumn("_column", F.pmod(F.hash("partner"), tiles))
+    return (
+        spread(rows.withColumn("_column", every_tile), *cell)
+        .join(spread(columns.withColumn("_row", every_tile), *cell), cell)
+        .withColumn("shared", held.in_common("mask", "partner_mask"))
+        .filter(F.col("shared") >= F.col("needed"))
+    )
