@@ -30,6 +30,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark) -> SparkSession:
+    """A session that keeps even a few rows in many partitions, as a cluster would a large input."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Raw tables of a shop with some thousands of orders."""

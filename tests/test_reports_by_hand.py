@@ -192,7 +192,10 @@ def test_events_assemble_into_a_whole_session_record(spark):
             "products": [{"product_id": "p0", "base_price": 9.99}],
         },
     )
-    assembled = visits.assemble_sessions(shop.page_events, shop.users, shop.products).drop("page_path")
+    assembled = visits.assemble_sessions(shop.page_events, shop.users, shop.products)
+    assert rows(assembled, "viewed_count", "cart_item_count") == [(1, 1)]
+    assert rows(visits.build_carts(shop.page_events, shop.products)) == rows(assembled, "session_id", "cart_contents")
+    assembled = assembled.drop("page_path", "viewed_count", "cart_item_count")
     assert assembled.dtypes == shop.sessions.dtypes
     assert rows(assembled) == [
         (

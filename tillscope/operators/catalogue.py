@@ -7,7 +7,6 @@ from tillscope.functions.columns import count_elements, present
 from tillscope.functions.times import parse_time
 from tillscope.operators.sales import order_lines
 from tillscope.plans.combine import lookup
-from tillscope.plans.ordered import latest_at_or_before
 
 
 def available_products(products: DataFrame, categories: DataFrame, category_id: str | None = None) -> DataFrame:
@@ -54,10 +53,9 @@ def price_at_purchase(orders: DataFrame, products: DataFrame) -> DataFrame:
     lines = order_lines(orders, "transaction_id", parse_time("timestamp").alias("at")).select(
         "transaction_id", "line_no", "product_id", "unit_price", "at"
     )
-    changes = products.select("product_id", F.explode(_usable_prices()).alias("listed"))
-    priced = latest_at_or_before(
-        lines, changes.withColumn("at", F.col("listed.since")), ["product_id"], "at", "listed"
-    )
+    histories = products.select("product_id", _usable_prices().alias("prices"))
+    in_force = F.array_max(F.filter("prices", lambda entry: entry["since"] <= F.col("at")))
+    priced = lookup(lines, histories, "product_id", "left").withColumn("listed", in_force)
     return priced.select(
         "transaction_id",
         "line_no",

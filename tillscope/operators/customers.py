@@ -16,7 +16,7 @@ from tillscope.functions.money import exact, rounded_mean
 from tillscope.functions.shop import is_converted
 from tillscope.functions.times import DAY, epoch_seconds, parse_time, time_text, whole_seconds_between
 from tillscope.plans.combine import label_rows, stack
-from tillscope.plans.ordered import exact_quantiles, scan_by_time
+from tillscope.plans.ordered import exact_quantiles, scan_by_range
 from tillscope.plans.ranking import top
 from tillscope.sources.scratch import materialize
 
@@ -87,18 +87,20 @@ def refresh_last_active(users: DataFrame, orders: DataFrame, sessions: DataFrame
 
 
 def repurchase_intervals(cleaned_orders: DataFrame, last_step: int = 10) -> DataFrame:
-    """How many first, second, third ... orders there are, and the mean days since the buyer's order before.
+    """How many buyers reach a first, second, third ... order, and the mean days since their order before.
 
-    Orders from a buyer's ``last_step``-th on share a row. Those without a buyer or a time are left out.
+    Orders from a buyer's ``last_step``-th on share a row, the only one with more orders than buyers. Orders
+    without a buyer or a time are left out.
     """
-    history = scan_by_time(
+    history = scan_by_range(
         cleaned_orders.filter(present("user_id", "event_ts")).select("user_id", "event_ts", "transaction_id"),
         ["user_id"],
         ["event_ts", "transaction_id"],
-        running={"order_no": F.lit(1)},
+        running={"nth": F.lit(1)},
         previous={"previous_ts": F.col("event_ts")},
     )
-    return history.groupBy(F.least("order_no", F.lit(last_step)).alias("order_no")).agg(
+    return history.groupBy(F.least("nth", F.lit(last_step)).alias("order_no")).agg(
+        F.count_if(F.col("nth") <= last_step).alias("buyer_count"),
         F.count("*").alias("order_count"),
         (F.avg(whole_seconds_between("previous_ts", "event_ts")) / DAY).alias("mean_days_since_previous"),
     )

@@ -10,6 +10,8 @@ that both spread a product over many tasks:
 2. Only a handful of lines can win those last units, and just these are walked in order.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from tillscope.functions.columns import holds, or_zero, present, sum_elements, s
 from tillscope.functions.times import day_of, parse_time
 from tillscope.operators.sales import order_lines
 from tillscope.plans.combine import lookup, roll_up, stack
-from tillscope.plans.ordered import scan_by_time
+from tillscope.plans.ordered import scan_by_range
 from tillscope.plans.ranking import top_per_key
-from tillscope.sources.scratch import materialize_measured
+from tillscope.sources.scratch import Passes, materialize
 
 _QUEUE_ORDER = ("order_ts", "transaction_id", "line_no", "quantity")
 _REQUEST = ("transaction_id", "order_ts", "line_no", "product_id", "quantity")
@@ -43,24 +45,22 @@ def allocate_stock(requests: DataFrame, opening: DataFrame) -> DataFrame:
 
     A product without a row in ``opening`` has all its requests rejected, and a null stock.
     """
-    plenty = holds(F.col("stock") > _LAST_UNITS)
     undecided = F.col("accepted").isNull()
+    has_plenty = undecided & holds(F.col("stock") > _LAST_UNITS)
     stock = opening.select("product_id", F.col("opening_stock").alias("stock"))
-    waiting, measured = materialize_measured(
-        lookup(requests.select(*_REQUEST), stock, "product_id", "left"), "requests", plenty=F.count_if(plenty)
-    )
-    decided, running_out = [], [waiting.filter(~plenty)]
-    while measured["plenty"]:
-        served, measured = materialize_measured(
-            _serve_until_halved(waiting.filter(plenty)), "requests", plenty=F.count_if(undecided & plenty)
-        )
-        waiting = served.filter(undecided).drop("accepted")
-        decided.append(served.filter(~undecided))
-        running_out.append(waiting.filter(~plenty))
-    return stack([*decided, _serve_last_units(stack(running_out))]).withColumnRenamed("stock", "stock_after")
-
-
-def _serve_until_halved(waiting: DataFrame) -> DataFrame:
+    waiting, passes, settled = lookup(requests.select(*_REQUEST), stock, "product_id", "left"), Passes("requests"), []
+    while True:
+        served, measured = passes.store(_serve_until_halved(waiting, passes), waiting=F.count_if(has_plenty))
+        if not measured["waiting"]:
+            break
+        settled.append(materialize(served.filter(~has_plenty), "requests"))
+        waiting = served.filter(has_plenty).drop("accepted")
+    served = stack([*settled, served])
+    decided = [served.filter(~undecided), _serve_last_units(served.filter(undecided))]
+    return stack(decided).withColumnRenamed("stock", "stock_after")
+
+
+def _serve_until_halved(waiting: DataFrame, passes: Passes) -> DataFrame:
     """Decide each product's requests up to its turning point, and leave ``accepted`` null after it.
 
     A request is small if it wants at most half of the stock. The turning point is the first small request
@@ -70,7 +70,7 @@ def _serve_until_halved(waiting: DataFrame) -> DataFrame:
     quantity, stock, turn = F.col("quantity"), F.col("stock"), F.struct(*_QUEUE_ORDER)
     small = quantity <= F.shiftright(stock, 1)
     small_quantity = F.when(small, quantity).otherwise(0)
-    scanned = scan_by_time(waiting, ["product_id"], _QUEUE_ORDER, running={"taken": small_quantity})
+    scanned = scan_by_range(waiting, ["product_id"], _QUEUE_ORDER, running={"taken": small_quantity}, passes=passes)
 
     left_before = stock - F.col("taken") + small_quantity
     fits = quantity <= left_before
@@ -83,7 +83,7 @@ def _serve_until_halved(waiting: DataFrame) -> DataFrame:
     beyond = holds(turn > F.col("turning_point"))
     return lookup(scanned, turning_points, "product_id", "left").select(
         *_REQUEST,
-        F.when(~beyond, fits).alias("accepted"),
+        F.when(~beyond, holds(fits)).alias("accepted"),
         F.when(beyond, F.col("left_at_turn")).otherwise(left_after).alias("stock"),
     )
 
@@ -127,23 +127,25 @@ def remaining_stock(allocations: DataFrame, opening: DataFrame) -> DataFrame:
     return roll_up(closing, {"product": "product_id"}, *totals).drop("level")
 
 
-def stock_cover(orders: DataFrame, opening: DataFrame, days: int = 28) -> DataFrame:
-    """How many days each product's stock would last at its rate of sale over the shop's last ``days`` days.
+def stock_cover(orders: DataFrame, opening: DataFrame, as_of: date, days: int = 28) -> DataFrame:
+    """How many days each product's stock would last at its rate of sale over the ``days`` days before ``as_of``.
 
-    ``days_of_cover`` is null for a product that sold nothing in that time.
+    A product that was first sold more recently is measured over the days since. ``days_of_cover`` is null for a
+    product that sold nothing in that time. No product's figures depend on the orders for another.
     """
-    daily = (
-        order_lines(orders, day_of(parse_time("timestamp")).alias("day"))
-        .filter(F.col("quantity") > 0)
-        .groupBy("product_id", "day")
-        .agg(F.sum("quantity").alias("units"))
+    age = F.datediff(F.lit(as_of), day_of(parse_time("timestamp"))).alias("age")
+    sales = (
+        order_lines(orders, age)
+        .filter("quantity > 0 AND age > 0")
+        .groupBy("product_id")
+        .agg(
+            F.sum(F.when(F.col("age") <= days, F.col("quantity"))).alias("units"),
+            F.least(F.max("age"), F.lit(days)).alias("days_on_sale"),
+        )
     )
-    daily, sold = materialize_measured(daily, "sales", last_day=F.max("day"))
-    recent = daily.filter(F.datediff(F.lit(sold["last_day"]), "day") < days)
-    covered = opening.join(recent.groupBy("product_id").agg(F.sum("units").alias("units")), "product_id", "left")
-    return covered.select(
+    return opening.join(sales, "product_id", "left").select(
         "product_id",
         F.col("opening_stock").alias("stock"),
         or_zero("units").alias("recent_units"),
-        (F.greatest("opening_stock", F.lit(0)) / F.col("units") * days).alias("days_of_cover"),
+        (F.greatest("opening_stock", F.lit(0)) / F.col("units") * F.col("days_on_sale")).alias("days_of_cover"),
     )

@@ -8,7 +8,7 @@ from tillscope.functions.shop import CONFIRMATION_PAGE
 from tillscope.operators.visits import VISIT_ORDER, visit_events
 from tillscope.plans.combine import lookup
 from tillscope.plans.fixed_point import solve_fixed_point
-from tillscope.plans.ordered import scan_by_time
+from tillscope.plans.ordered import scan_by_range
 from tillscope.sources.scratch import Passes, materialize
 
 ENTRY = "(start)"
@@ -21,7 +21,7 @@ def page_transitions(page_events: DataFrame) -> DataFrame:
     """
     pages = visit_events(page_events.filter(present("page_type")), F.col("page_type").alias("to_page"))
     moves = (
-        scan_by_time(pages, ["session_id"], VISIT_ORDER, previous={"from_page": F.col("to_page")})
+        scan_by_range(pages, ["session_id"], VISIT_ORDER, previous={"from_page": F.col("to_page")})
         .groupBy(F.coalesce("from_page", F.lit(ENTRY)).alias("from_page"), "to_page")
         .agg(F.count("*").alias("transitions"))
     )
@@ -36,7 +36,7 @@ def _moves_until_confirmation(page_events: DataFrame) -> DataFrame:
     pages = visit_events(
         page_events.filter(present("page_type")), F.struct("page_type", "product_id").alias("page")
     )
-    scanned = scan_by_time(
+    scanned = scan_by_range(
         pages,
         ["session_id"],
         VISIT_ORDER,

@@ -11,7 +11,7 @@ from tillscope.functions.columns import or_zero, present, sum_or_zero
 from tillscope.functions.shop import PRODUCT_PAGE, device_type
 from tillscope.functions.times import day_of, moment, parse_time, week_of
 from tillscope.plans.combine import roll_up
-from tillscope.plans.ordered import scan_by_time
+from tillscope.plans.ordered import scan_by_range
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in about 8 kB.
 _SKETCH_BITS = 14
@@ -30,7 +30,7 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("side") == 0).alias("starts"), F.count_if(F.col("side") == 1).alias("ends"))
     )
     return (
-        scan_by_time(instants, [], ["at"], running={"open": F.col("starts") - F.col("ends")})
+        scan_by_range(instants, [], ["at"], running={"open": F.col("starts") - F.col("ends")})
         .filter(F.col("starts") > 0)
         .groupBy(day_of("at").alias("day"))
         .agg(

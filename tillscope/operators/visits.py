@@ -17,10 +17,10 @@ from tillscope.functions.shop import (
     visit_milestones,
     visit_outcome,
 )
-from tillscope.functions.times import time_slot, time_text, whole_seconds_between
+from tillscope.functions.times import time_text, whole_seconds_between
 from tillscope.operators.deliveries import distinct_events
 from tillscope.plans.combine import lookup
-from tillscope.plans.ordered import SLICE_SECONDS, scan_by_time
+from tillscope.plans.ordered import scan_by_range
 from tillscope.schemas import CART, MONEY
 
 VISIT_ORDER = ("ts", "event_id")
@@ -38,7 +38,7 @@ def page_dwell(page_events: DataFrame, end_col: str | None = None) -> DataFrame:
     The last page lasts until the time in the column ``end_col``, or for 0 seconds if there is none.
     """
     visit_end = [end_col] if end_col else []
-    pages = scan_by_time(
+    pages = scan_by_range(
         visit_events(page_events, "page_type", *visit_end),
         ["session_id"],
         VISIT_ORDER,
@@ -56,21 +56,44 @@ def page_dwell(page_events: DataFrame, end_col: str | None = None) -> DataFrame:
     )
 
 
+def _visit_products(page_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per visit and product: whether it was ``viewed``, and its ``entry`` in the cart or null."""
+    on_product_page = F.col("page_type") == PRODUCT_PAGE
+    relevant = page_events.filter(present("session_id", "product_id") & (on_product_page | is_cart_add()))
+    # Only adds keep their event id, so all views of a product fold into one row before the shuffle.
+    touched = (
+        relevant.groupBy("session_id", "product_id", F.when(is_cart_add(), F.col("event_id")), "cart_quantity")
+        .agg(F.bool_or(on_product_page).alias("viewed"))
+        .groupBy("session_id", "product_id")
+        .agg(F.sum("cart_quantity").alias("quantity"), F.bool_or("viewed").alias("viewed"))
+    )
+    catalogue = products.select("product_id", F.col("base_price").alias("price"), F.lit(True).alias("listed"))
+    entry = F.when(F.col("listed") & (F.col("quantity") > 0), F.struct("quantity", "price")).alias("entry")
+    return lookup(touched, catalogue, "product_id", "left").select("session_id", "product_id", "viewed", entry)
+
+
+def _cart_contents() -> Column:
+    entries = F.collect_list(F.when(present("entry"), F.struct("product_id", "entry")))
+    return F.map_from_entries(F.sort_array(entries)).alias("cart_contents")
+
+
+def _cart_entries(page_events: DataFrame, products: DataFrame) -> DataFrame:
+    return _visit_products(page_events.filter(is_cart_add()), products).filter(present("entry"))
+
+
 def build_carts(page_events: DataFrame, products: DataFrame) -> DataFrame:
     """Per visit with a cart, ``cart_contents``: a map from product to summed quantity and catalogue price.
 
     Unknown products, and those whose quantities do not add up to more than 0, are left out.
     """
-    adds = page_events.filter(present("session_id") & is_cart_add())
-    quantities = (
-        distinct_events(adds, "session_id", "product_id", "cart_quantity")
-        .groupBy("session_id", "product_id")
-        .agg(F.sum("cart_quantity").alias("quantity"))
-        .filter(F.col("quantity") > 0)
-    )
-    priced = lookup(quantities, products.select("product_id", F.col("base_price").alias("price")), "product_id")
-    entries = F.sort_array(F.collect_list(F.struct("product_id", F.struct("quantity", "price"))))
-    return priced.groupBy("session_id").agg(F.map_from_entries(entries).alias("cart_contents"))
+    return _cart_entries(page_events, products).groupBy("session_id").agg(_cart_contents())
+
+
+def cart_lines(page_events: DataFrame, products: DataFrame) -> DataFrame:
+    """`build_carts` with one row per product and the cart's ``cart_item_count``. No cart is gathered in one place."""
+    lines = _cart_entries(page_events, products).select("session_id", "product_id", "entry.*")
+    sizes = lines.groupBy("session_id").agg(F.count("*").cast("int").alias("cart_item_count"))
+    return lookup(lines, sizes, "session_id")
 
 
 def classify_conversion(page_events: DataFrame) -> DataFrame:
@@ -96,23 +119,23 @@ def split_oversized_visits(page_events: DataFrame, max_events: int = 1_000_000)
 
 
 def _visit_stretches(page_events: DataFrame) -> DataFrame:
-    """Sort and summarize each short stretch of a visit on its own, so that a long visit spreads over tasks.
+    """Sort and summarize stretches of equally many events on their own, so that a huge visit spreads over tasks.
 
-    Pages are gathered as sets, which drops repeated events without a shuffle of its own.
+    Repeats of an event fall in one stretch, where gathering the pages as a set drops them.
     """
 
     def in_visit_order(*details: str) -> Column:
         return F.sort_array(F.collect_set(F.struct(*VISIT_ORDER, *details)))
 
     page_types = F.array_compact(in_visit_order("page_type")["page_type"])
-    return page_events.groupBy("session_id", time_slot("ts", SLICE_SECONDS).alias("stretch")).agg(
+    stretches = page_events.repartitionByRange("session_id", *VISIT_ORDER).withColumn("stretch", F.spark_partition_id())
+    return stretches.groupBy("session_id", "stretch").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         first_present("user_id", *VISIT_ORDER).alias("user_id"),
         first_present(F.struct("device_profile", "referrer", "ip_address"), *VISIT_ORDER).alias("origin"),
         in_visit_order(*_PAGE_DETAILS).alias("pages"),
         F.when(F.size(page_types) > 0, F.array_join(page_types, ">")).alias("path"),
-        F.collect_set(F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))).alias("viewed"),
         *visit_milestones(),
     )
 
@@ -131,13 +154,19 @@ def _page_view(page: Column, position: Column) -> Column:
 
 
 def assemble_sessions(page_events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Build one nested session record per visit, plus ``page_path``, its page types joined by '>'.
+    """Build one nested session record per visit, plus ``page_path``, ``viewed_count`` and ``cart_item_count``.
 
     The device, referrer and address are those of the first event, the user is the first one who signs in,
-    and the place is that user's home. ``page_views`` and ``page_path`` are as long as the visit; they are
-    joined from ready-sorted stretches, and only if the caller selects them.
+    and the place is that user's home. ``page_path`` is the page types joined by '>'. It and the lists grow with
+    the visit, and each is gathered only if the caller selects it. The two counts need no list.
     """
     page_events = page_events.filter(present("session_id", "ts"))
+    touched = _visit_products(page_events, products).groupBy("session_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("viewed"), F.col("product_id")))).alias("viewed_products"),
+        _cart_contents(),
+        F.count_if("viewed").alias("viewed_count"),
+        F.count("entry").alias("cart_item_count"),
+    )
     visits = (
         _visit_stretches(page_events)
         .groupBy("session_id")
@@ -148,9 +177,8 @@ def assemble_sessions(page_events: DataFrame, users: DataFrame, products: DataFr
             *(F.bool_or(name).alias(name) for name in ("has_cart", "reached_checkout", "paid")),
             F.flatten(_in_stretch_order("pages")).alias("pages"),
             F.array_join(_in_stretch_order("path"), ">").alias("page_path"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("viewed")))).alias("viewed_products"),
         )
-        .join(build_carts(page_events, products), "session_id", "left")
+        .join(touched, "session_id", "left")
     )
     return lookup(visits, users.select("user_id", "geo_data.*"), "user_id", "left").select(
         "session_id",
@@ -160,13 +188,14 @@ def assemble_sessions(page_events: DataFrame, users: DataFrame, products: DataFr
         whole_seconds_between("start_ts", "end_ts").alias("duration_seconds"),
         F.struct("city", "state", "country", "origin.ip_address").alias("geo_data"),
         "origin.device_profile",
-        "viewed_products",
+        F.coalesce("viewed_products", F.array()).alias("viewed_products"),
         F.transform("pages", _page_view).alias("page_views"),
         F.coalesce("cart_contents", F.create_map().cast(CART)).alias("cart_contents"),
         visit_outcome().alias("conversion_status"),
         "origin.referrer",
         F.lit(None).cast("int").alias("chunk_no"),
         "page_path",
+        *(or_zero(name).cast("int").alias(name) for name in ("viewed_count", "cart_item_count")),
     )
 
 

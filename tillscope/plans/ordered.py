@@ -1,8 +1,8 @@
 """Running totals, neighbours and as-of matches that split a hot key over many tasks.
 
-A plain window sends all rows of a key to one task. Here the rows of a key are cut into *slices* along their
-order. Each slice is scanned on its own and reduced to one summary row. Only those summaries pass through a
-window per key, and they tell each slice what came before and after it.
+A plain window sends all rows of a key to one task. Here all rows are cut into *slices* of equal row count along
+their keys and order, and each slice is scanned on its own. Only the first and the last key of a slice can go on in
+another. Their summaries pass through a window per key, and tell each slice what came before and after it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,32 +11,52 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import any_of, first_present, last_present, or_zero, present
-from tillscope.functions.times import MINUTE, time_slot
+from tillscope.functions.columns import first_present, last_present, or_zero, present
 from tillscope.plans.combine import stack
-from tillscope.sources.scratch import materialize
-
-SLICE_SECONDS = 15 * MINUTE
+from tillscope.sources.scratch import Passes
 
 Measures = Mapping[str, Column] | None
 
 
-def _scan_slices(
-    sliced: DataFrame,
+def even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal the rows into partitions of equal size, whose ranges along ``order`` overlap only at their ends.
+
+    Rows that tie are cut further by the task they come from, so even they fill several partitions.
+    """
+    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+
+
+def scan_by_range(
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    *,
     running: Measures = None,
     overall: Measures = None,
     previous: Measures = None,
     following: Measures = None,
+    passes: Passes | None = None,
 ) -> DataFrame:
-    """Scan rows whose ``_slice`` never decreases along ``order``."""
+    """Add columns that look along each key's rows, however many of them fall on one key or one instant.
+
+    ``order`` names ascending columns that, together with ``keys``, identify a row. Keys must not be null. Each
+    mapping gives the name of a new column and the value it is computed from:
+
+    * ``running``: the sum over this row and all earlier ones;
+    * ``overall``: the sum over all rows of the key;
+    * ``previous``: the last non-null value among the earlier rows;
+    * ``following``: the first non-null value among the later rows.
+
+    The bounds of the slices come from a sample, so the sliced rows are stored and every later stage sees the same
+    bounds. An iterative job can have them stored as the next of its ``passes``.
+    """
     running, overall, previous, following = (dict(m or {}) for m in (running, overall, previous, following))
     measures = running | overall | previous | following
-    sliced = sliced.withColumns(measures)
+    sliced = even_ranges(rows, [*keys, *order]).withColumn("_slice", F.spark_partition_id())
+    sliced = (passes or Passes("ranges")).store(sliced)[0].withColumns(measures)
     group = [*keys, "_slice"]
 
-    summaries = sliced.groupBy(*group).agg(
+    summaries = _at_slice_edges(sliced, keys).groupBy(*group).agg(
         *(F.sum(name).alias(name) for name in running | overall),
         *(last_present(name, *order).alias(name) for name in previous),
         *(first_present(name, *order).alias(name) for name in following),
@@ -51,69 +71,41 @@ def _scan_slices(
         *(F.sum(name).over(everywhere).alias(carried[name]) for name in overall),
         *(_nearest("lag", name).over(across).alias(carried[name]) for name in previous),
         *(_nearest("lead", name).over(across).alias(carried[name]) for name in following),
-    ).filter(any_of(present(name) for name in carried.values()))
+    )
 
     within = Window.partitionBy(*group).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = sliced.withColumns(
+    scanned = sliced.repartitionById(_slice_count(rows), "_slice").withColumns(
         {name: F.sum(name).over(so_far) for name in running}
+        | {name: F.sum(name).over(Window.partitionBy(*group)) for name in overall}
         | {name: _nearest("lag", name).over(within) for name in previous}
         | {name: _nearest("lead", name).over(within) for name in following}
     )
-    completed = scanned.join(carries, group, "left").withColumns(
+    # There are at most two carries for each shuffle partition, whatever the size of the input.
+    completed = scanned.join(F.broadcast(carries), group, "left").withColumns(
         {name: or_zero(name) + or_zero(carried[name]) for name in running}
-        | {name: or_zero(carried[name]) for name in overall}
+        | {name: or_zero(F.coalesce(carried[name], name)) for name in overall}
         | {name: F.coalesce(name, carried[name]) for name in previous | following}
     )
     return completed.select(*(name for name in sliced.columns if name != "_slice"))
 
 
-def _nearest(direction: str, name: str) -> Column:
-    """The closest non-null value. ``first`` over an open-ended frame would take quadratic time."""
-    return F.expr(f"{direction}(`{name}`) IGNORE NULLS")
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scan_by_time(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    running: Measures = None,
-    previous: Measures = None,
-    following: Measures = None,
-    slice_seconds: int = SLICE_SECONDS,
-) -> DataFrame:
-    """Add columns that look along each key's rows in time order.
-
-    ``order`` names ascending columns, a time first, and together with ``keys`` they identify a row. Keys and
-    times must not be null. Each mapping gives the name of a new column and the value it is computed from:
-
-    * ``running``: the sum over this row and all earlier ones;
-    * ``previous``: the last non-null value among the earlier rows;
-    * ``following``: the first non-null value among the later rows.
-
-    No task sees more of a key than ``slice_seconds`` of its rows, or one summary for each such span.
-    """
-    # With an explicit shuffle, the scan and the summaries share it whenever they need the same columns.
-    sliced = rows.withColumn("_slice", time_slot(order[0], slice_seconds)).repartition(*keys, "_slice")
-    return _scan_slices(sliced, keys, order, running=running, previous=previous, following=following)
+def _at_slice_edges(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is the first or the last of their slice."""
+    if not keys:
+        return sliced
+    key = F.struct(*keys)
+    edges = sliced.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("_keys"))
+    return sliced.join(F.broadcast(edges.select("_slice", F.inline("_keys"))), [*keys, "_slice"], "left_semi")
 
 
-def scan_by_range(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    running: Measures = None,
-    overall: Measures = None,
-) -> DataFrame:
-    """`scan_by_time` for any ascending order; ``overall`` adds sums over all rows of the key.
-
-    The slices are the partitions of a range shuffle, so they are even whatever the values are. Their bounds
-    come from a sample, so the sliced rows are stored first and every later stage sees the same bounds.
-    """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return _scan_slices(materialize(sliced, "ranges"), keys, order, running=running, overall=overall)
+def _nearest(direction: str, name: str) -> Column:
+    """The closest non-null value. ``first`` over an open-ended frame would take quadratic time."""
+    return F.expr(f"{direction}(`{name}`) IGNORE NULLS")
 
 
 def _as_of(
@@ -127,7 +119,7 @@ def _as_of(
             events.filter(usable).select(*keys, time, match, F.lit(False).alias("_is_probe")),
         ]
     )
-    scanned = scan_by_time(timeline, keys, [time, "_is_probe", match], **{direction: {"_match": F.col(match)}})
+    scanned = scan_by_range(timeline, keys, [time, "_is_probe", match], **{direction: {"_match": F.col(match)}})
     matched = scanned.filter("_is_probe").select(*probes.columns, F.col("_match").alias(match))
     return stack([matched, probes.filter(~usable)])
 

@@ -79,9 +79,11 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPURCHASE_INTERVALS_SQL = f"""
-    SELECT least(nth, 10) AS order_no, count(*) AS order_count, avg(pause) / 86400 AS mean_days_since_previous
+    SELECT least(nth, 10) AS order_no, count(DISTINCT user_id) AS buyer_count, count(*) AS order_count,
+           avg(pause) / 86400 AS mean_days_since_previous
     FROM (
-        SELECT row_number() OVER history AS nth, (epoch_us(ts) - epoch_us(lag(ts) OVER history)) // 1000000 AS pause
+        SELECT user_id, row_number() OVER history AS nth,
+               (epoch_us(ts) - epoch_us(lag(ts) OVER history)) // 1000000 AS pause
         FROM (SELECT *, {sql.time("timestamp")} AS ts FROM {sql.LATEST_ORDERS})
         WHERE user_id IS NOT NULL AND ts IS NOT NULL AND total >= 0 AND len(items) > 0
         WINDOW history AS (PARTITION BY user_id ORDER BY ts, transaction_id)

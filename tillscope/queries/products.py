@@ -1,5 +1,7 @@
 """Queries on the catalogue: popularity, prices and stock."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.money import money_as_double
@@ -8,6 +10,8 @@ from tillscope.operators.deliveries import latest_orders
 from tillscope.queries import sql_parts as sql
 from tillscope.sources.tables import parquet_shop
 
+STOCKTAKING_DAY = date(2026, 4, 15)
+
 _SALES = f"""(
     SELECT product_id, {sql.total("quantity", "bigint")} AS total_quantity_sold,
            {sql.total("subtotal")} AS total_revenue, count(*) AS times_purchased
@@ -205,18 +209,18 @@ REMAINING_STOCK_SQL = f"""
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each product's stock would last at its rate of sale over the last four weeks."""
+    """How long each product's stock would last at its rate of sale over the four weeks before stocktaking."""
     shop = parquet_shop(spark, data_dir)
-    return inventory.stock_cover(latest_orders(shop.orders), inventory.opening_stock(shop.products))
+    return inventory.stock_cover(latest_orders(shop.orders), inventory.opening_stock(shop.products), STOCKTAKING_DAY)
 
 
 STOCK_COVER_SQL = f"""
-    WITH recent AS (
-        SELECT * FROM {sql.lines(sql.LATEST_ORDERS)} WHERE quantity > 0
-        QUALIFY order_ts::date > max(order_ts::date) OVER () - 28
+    WITH sold AS (
+        SELECT *, DATE '{STOCKTAKING_DAY}' - order_ts::date AS age, if(age <= 28, quantity, NULL) AS recent
+        FROM {sql.lines(sql.LATEST_ORDERS)} WHERE quantity > 0 AND age > 0
     )
-    SELECT product_id, current_stock AS stock, {sql.total("quantity", "bigint")} AS recent_units,
-           greatest(current_stock, 0) / sum(quantity) * 28 AS days_of_cover
-    FROM shop_products LEFT JOIN recent USING (product_id)
+    SELECT product_id, current_stock AS stock, {sql.total("recent", "bigint")} AS recent_units,
+           greatest(current_stock, 0) / sum(recent) * least(max(age), 28) AS days_of_cover
+    FROM shop_products LEFT JOIN sold USING (product_id)
     WHERE is_active AND current_stock IS NOT NULL GROUP BY product_id, current_stock
 """

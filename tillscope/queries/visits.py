@@ -71,12 +71,7 @@ def page_success_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's cart, with one row per product in it."""
     shop = parquet_shop(spark, data_dir)
-    return money_as_double(
-        visits.build_carts(shop.page_events, shop.products)
-        .withColumn("cart_item_count", F.size("cart_contents"))
-        .select("session_id", F.explode("cart_contents").alias("product_id", "entry"), "cart_item_count")
-        .select("session_id", "product_id", "entry.*", "cart_item_count")
-    )
+    return money_as_double(visits.cart_lines(shop.page_events, shop.products))
 
 
 BUILD_CARTS_SQL = f"""
@@ -107,8 +102,8 @@ def assemble_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "referrer",
         "geo_data.ip_address",
         "page_path",
-        F.size("viewed_products").alias("viewed_count"),
-        F.size("cart_contents").alias("cart_item_count"),
+        "viewed_count",
+        "cart_item_count",
         "conversion_status",
     )
 
