@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, connect
 from tests.rows import basket, event, frame, session, shop_of, table
 from tillscope.operators import baskets, inventory, navigation, networks, similarity
-from tillscope.plans import ordered, pairs
+from tillscope.plans import communities, ordered, pairs
 from tillscope.plans.components import connected_components
 from tillscope.plans.ranking import top_per_key
 from tillscope.queries import sql_parts
@@ -24,15 +24,17 @@ def at(minutes: float) -> str:
     return (datetime(2026, 3, 8) + timedelta(minutes=minutes)).isoformat()
 
 
-def test_scans_carry_values_across_slices(spark):
+def test_scans_carry_values_across_slices(uncoalesced):
     draw = random.Random(0)
     events = [(draw.choice("aaabc"), at(draw.randrange(300)), n, draw.choice([None] * 9 + [1, -4])) for n in range(300)]
+    events += [(f"a{n % 20}", at(n), n, draw.choice([None, 2])) for n in range(300, 360)]
     value = F.col("value")
-    scanned = ordered.scan_by_time(
-        table(spark, "key string, ts timestamp_ntz, id int, value int", events),
+    scanned = ordered.scan_by_range(
+        table(uncoalesced, "key string, ts timestamp_ntz, id int, value int", events),
         ["key"],
         ["ts", "id"],
         running={"total": value},
+        overall={"whole": value},
         previous={"before": value},
         following={"after": value},
     )
@@ -42,11 +44,12 @@ def test_scans_carry_values_across_slices(spark):
         for position, event_id in enumerate(ids):
             before = next(filter(None, reversed(values[:position])), None)
             after = next(filter(None, values[position + 1 :]), None)
-            expected.append((event_id, sum(filter(None, values[: position + 1])), before, after))
-    assert_same_rows(scanned.select("id", "total", "before", "after"), expected)
+            total, whole = (sum(filter(None, part)) for part in (values[: position + 1], values))
+            expected.append((event_id, total, whole, before, after))
+    assert_same_rows(scanned.select("id", "total", "whole", "before", "after"), expected)
 
 
-def test_as_of_matches(spark):
+def test_as_of_matches(uncoalesced):
     draw = random.Random(1)
 
     def timeline(count: int) -> list[tuple]:
@@ -55,8 +58,8 @@ def test_as_of_matches(spark):
 
     probes, events = timeline(200), timeline(60)
     arguments = (
-        table(spark, "key string, ts timestamp_ntz, probe int", probes),
-        table(spark, "key string, ts timestamp_ntz, event int", events),
+        table(uncoalesced, "key string, ts timestamp_ntz, probe int", probes),
+        table(uncoalesced, "key string, ts timestamp_ntz, event int", events),
         *(["key"], "ts", "event"),
     )
     earlier, later = [], []
@@ -98,14 +101,41 @@ def test_pair_counts_with_tiled_and_held_out_sets(spark, sets, min_count):
     assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= min_count])
 
 
-@pytest.mark.parametrize("min_count", [1, 2])
-def test_top_partners_include_those_known_only_from_held_out_sets(spark, sets, min_count):
+def top_three(sets: list[list[int]], min_count: int) -> list[tuple]:
     expected = []
-    for item in range(60):
+    for item in set().union(*sets):
         counts = Counter(other for items in sets if item in items for other in items if other != item)
         best = sorted((-count, other) for other, count in counts.items() if count >= min_count)[:3]
         expected += [(item, other, -count, place) for place, (count, other) in enumerate(best, 1)]
-    assert_same_rows(pairs.top_partners(members_of(spark, sets), "set_id", "item", 3, min_count, tile_size=4), expected)
+    return expected
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_top_partners_include_those_known_only_from_held_out_sets(spark, sets, min_count, monkeypatch):
+    monkeypatch.setattr(pairs, "_SETS_HELD_AS_BITS", 10)
+    found = pairs.top_partners(members_of(spark, sets), "set_id", "item", 3, min_count, tile_size=4)
+    assert_same_rows(found, top_three(sets, min_count))
+
+
+def test_seventy_large_sets_are_never_expanded_into_pairs(spark, monkeypatch):
+    draw, expand = random.Random(7), pairs.member_pairs
+    sets = [draw.sample(range(300), size) for size in [3] * 200 + [20, 120] * 35]
+
+    def expand_only_small_sets(members, *arguments):
+        assert members.filter("set_id >= 200").isEmpty()
+        return expand(members, *arguments)
+
+    monkeypatch.setattr(pairs, "member_pairs", expand_only_small_sets)
+    monkeypatch.setattr(pairs, "_MASK_TILE_SIZE", 50)
+    assert_same_rows(pairs.top_partners(members_of(spark, sets), "set_id", "item", 3, 2, 10), top_three(sets, 2))
+
+
+def test_affinity_is_the_same_for_gathered_and_tiled_baskets(spark):
+    draw = random.Random(8)
+    bought = [[f"p{draw.randrange(400)}" for _ in range(size)] for size in [1, 2, 5, 9, 30, 400]]
+    counts = Counter(pair for items in bought for pair in combinations(sorted(items), 2) if pair[0] != pair[1])
+    orders = frame(spark, "transactions", [basket(f"t{n}", *items) for n, items in enumerate(bought)])
+    assert_same_rows(baskets.product_affinity(orders, lines_per_task=10), [(*pair, n) for pair, n in counts.items()])
 
 
 def test_nearby_pairs_skip_nulls_and_repeats(spark):
@@ -253,3 +283,18 @@ def test_a_community_may_be_half_of_a_small_network(spark):
     shop = shop_of(spark, {"transactions": [basket("t1", *"abcdef"), basket("t2", *"uvwxyz")]})
     found = networks.product_communities(shop.orders, shop.products).collect()
     assert Counter(row.community_id for row in found) == {"a": 6, "u": 6}
+
+
+def test_a_bulk_order_links_its_products_like_any_other(spark):
+    bulk = [f"p{number:02}" for number in range(30)]
+    shop = shop_of(spark, {"transactions": [basket("t1", *bulk), basket("t2", *(name.upper() for name in bulk))]})
+    links = communities.links_within(baskets.products_bought(shop.orders), "transaction_id", "product_id")
+    assert [row.weight for row in links.collect()] == pytest.approx([1 / 29] * 30 * 29, abs=1e-6)
+    found = networks.product_communities(shop.orders, shop.products).collect()
+    assert Counter(row.community_id for row in found) == {"p00": 30, "P00": 30}
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    ring = table(spark, "first int, second int, weight double", [(n, (n + 1) % 40, 1) for n in range(40)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities.communities(ring, max_sweeps=1)

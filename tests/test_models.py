@@ -14,7 +14,7 @@ from tests.rows import frame, line, order, shop_of, table
 from tillscope.functions.columns import holds
 from tillscope.functions.times import moment, parse_time
 from tillscope.jobs import modelling
-from tillscope.models import demand
+from tillscope.models import anomalies, demand
 from tillscope.queries import sql_parts as sql
 from tillscope.queries.customers import CUSTOMER_LIFETIME_VALUE_SQL
 from tillscope.queries.index import QUERIES
@@ -166,6 +166,26 @@ def test_demand_follows_a_lasting_rise_and_sporadic_sales(spark):
     assert sum(forecast_after(spark, lambda _, ago: 0 if ago % 3 else 30).values()) == pytest.approx(140, rel=0.1)
 
 
+def test_old_sales_still_count_for_a_little(spark):
+    sold = [("old" if ago > 84 else "new", str(FORECAST_START - timedelta(ago)), 100) for ago in range(1, 200)]
+    found = demand.forecast(table(spark, "category_id string, day date, units long", sold), FORECAST_START).collect()
+    assert [3 < row.forecast_units < 7 for row in found if row.category_id == "old"] == [True] * 14
+
+
+def test_a_greater_burst_scores_higher_however_great_both_are(spark):
+    signals = spark.range(1000).withColumns(dict.fromkeys(anomalies.SIGNALS, F.lit(0)))
+    bursts = signals.withColumn("burst_of_orders", F.expr("if(id IN (70, 700), id, 0)"))
+    scores = dict(anomalies.score(anomalies.fit(signals), bursts).select("id", "anomaly_score").collect())
+    assert scores[700] > scores[70] > scores[7] == 0
+
+
+def test_the_order_within_lists_changes_no_recommendation(spark, odd_dir, tmp_path):
+    shop, lists = parquet_shop(spark, odd_dir), {"transactions": "items", "sessions": "viewed_products"}
+    shuffled = Shop(lambda name: shop.dataset(name).withColumn(lists[name], F.sort_array(lists[name])))
+    found = (modelling.recommend_products(each, f"{tmp_path}/model", CUTOFF).collect() for each in (shop, shuffled))
+    assert_same_rows(*found)
+
+
 def test_similar_products_tend_to_share_a_category_that_the_model_never_saw(spark, sample_dir):
     category = dict(connect(sample_dir).sql("SELECT product_id, category_id FROM shop_products").fetchall())
     found = QUERIES["product_embeddings"](spark, sample_dir).collect()
@@ -174,6 +194,10 @@ def test_similar_products_tend_to_share_a_category_that_the_model_never_saw(spar
     for row in found:
         assert np.linalg.norm(row.embedding) == pytest.approx(1)
         assert row.similarities == pytest.approx([vectors[other] @ row.embedding for other in row.similar_products])
+    matrix = np.array(list(vectors.values()))
+    fifth_best = {product: np.sort(matrix @ vector)[-6] for product, vector in vectors.items()}
+    true_finds = sum(cosine >= fifth_best[row.product_id] - 1e-9 for row in found for cosine in row.similarities)
+    assert true_finds >= 0.9 * 5 * len(found)
     by_chance = sum((count / len(category)) ** 2 for count in Counter(category.values()).values())
     agreeing = [category.get(row.product_id) == category.get(other) for row in found for other in row.similar_products]
     assert np.mean(agreeing) > 4 * by_chance

@@ -1,23 +1,23 @@
 """Scoring orders by how unusual they are, for the shop and for their buyer.
 
-Each order is measured on several signals, each a small whole number that rises as the order gets stranger.
+Each order is measured on several signals, each a whole number that rises as the order gets stranger.
 The model is the share of all orders that reach each level of each signal, and the rarer a level, the greater
 the surprise (Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
 Functions", 2022). That needs no labels, and it tells which signal is the reason. The score is the root of
 the summed squares of the surprises, so one extreme signal outweighs several mild ones.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import count_elements, or_zero, sum_elements
+from tillscope.functions.columns import count_elements, or_zero, sum_elements, sum_or_zero
 from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.times import HOUR, parse_time, time_slot, whole_seconds_between
-from tillscope.plans.combine import lookup
-from tillscope.sources.scratch import materialize_measured
+from tillscope.plans.combine import lookup, stack
+from tillscope.sources.scratch import materialize, materialize_measured
 
-_TOP_LEVEL = 63
 _TAIL_SHARE = 0.01
 
 # A buyer's own habits count as much as the shop's once they have this many other orders.
@@ -104,32 +104,40 @@ def order_signals(orders: DataFrame, sessions: DataFrame, users: DataFrame) -> D
 
 
 def _level(measure: Column) -> Column:
-    return F.least(F.greatest(F.floor(measure), F.lit(0)), F.lit(_TOP_LEVEL)).cast("int")
+    return F.greatest(F.floor(measure), F.lit(0)).cast("bigint")
 
 
 def fit(signals: DataFrame) -> DataFrame:
-    """The model: how many ``orders`` are at each ``level`` of each ``signal``, in a few hundred rows at most."""
+    """The model: how many ``orders`` are at each ``level`` that occurs of each ``signal``."""
     levels = signals.unpivot([], list(SIGNALS), "signal", "level")
     return levels.groupBy("signal", "level").agg(F.count("*").alias("orders"))
 
 
-def _surprises(orders_at_level: np.ndarray) -> list[float]:
-    """Per level, minus the logarithm of the share of orders that get at least that far.
+def _surprises(model: DataFrame, signals: DataFrame) -> DataFrame:
+    """For each level in the model or the signals, minus the logarithm of the share of orders that get that far.
 
     That share cannot tell an order just beyond the rest from one far beyond, so out in the tail it is halved
-    for every level on the way at which there is no order at all.
+    for every level on the way at which the model has no order at all. The windows run over counts per level.
     """
-    reaching = np.cumsum(orders_at_level[::-1])[::-1] + 1
-    gaps_crossed = np.cumsum((orders_at_level == 0) & (reaching <= _TAIL_SHARE * reaching[0]))
-    return (np.log(reaching[0] / reaching) + gaps_crossed * np.log(2)).tolist()
+    levels = stack([model, fit(signals).drop("orders")]).groupBy("signal", "level")
+    of_signal = Window.partitionBy("signal")
+    rising, falling = of_signal.orderBy("level"), of_signal.orderBy(F.desc("level"))
+    empty_levels = F.col("level") - F.lag("level", 1, -1).over(rising) - (F.col("orders") > 0).cast("int")
+    surprise = F.sum("gaps").over(rising) * log(2) - F.log("share")
+    return (
+        levels.agg(sum_or_zero("orders").alias("orders"))
+        .withColumn("share", (F.sum("orders").over(falling) + 1) / (F.sum("orders").over(of_signal) + 1))
+        .withColumn("gaps", F.when(F.col("share") <= _TAIL_SHARE, empty_levels).otherwise(0))
+        .select("signal", "level", surprise.alias("surprise"))
+    )
 
 
 def score(model: DataFrame, signals: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     """Each order's ``anomaly_score`` and ``main_reason``. About ``flagged_share`` of them are ``flagged``."""
-    counts = {signal: np.zeros(_TOP_LEVEL + 1) for signal in SIGNALS}
-    for signal, level, orders in model.take(len(SIGNALS) * (_TOP_LEVEL + 1)):
-        counts[signal][level] = orders
-    surprises = {signal: F.get(F.lit(_surprises(counts[signal])), signal) for signal in SIGNALS}
+    table, surprises = materialize(_surprises(model, signals), "surprises"), {}
+    for signal in SIGNALS:
+        own = table.filter(F.col("signal") == signal).drop("signal").toDF(signal, f"{signal}_surprise")
+        signals, surprises[signal] = lookup(signals, own, signal), F.col(f"{signal}_surprise")
     strongest = F.greatest(
         *(F.struct(surprises[signal].alias("surprise"), F.lit(signal).alias("signal")) for signal in SIGNALS)
     )
@@ -138,6 +146,6 @@ def score(model: DataFrame, signals: DataFrame, flagged_share: float = 0.01) ->
             "anomaly_score": F.sqrt(sum(surprise**2 for surprise in surprises.values())),
             "main_reason": F.when(strongest["surprise"] > 0, strongest["signal"]),
         }
-    ).drop(*SIGNALS)
+    ).drop(*SIGNALS, *surprises.values())
     threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - flagged_share)).scalar()
     return scored.withColumn("flagged", F.col("anomaly_score") > threshold)

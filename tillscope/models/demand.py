@@ -41,33 +41,34 @@ def _days_from(first: Column, last: date) -> Column:
     return F.explode(F.sequence(first, F.lit(last))).alias("day")
 
 
-def _ordinary_days(recent: DataFrame, start: date) -> DataFrame:
+def _ordinary_days(history: DataFrame, start: date) -> DataFrame:
     """The days before ``start`` that were no promotion, with their ``weight`` and their weekday's ``typical`` units.
 
     A promotion stands out against the same weekday both a week before and a week after. A lasting rise does not.
     """
-    calendar = recent.agg(F.min("day").alias("first")).select(_days_from(F.col("first"), start - timedelta(1)))
+    calendar = history.agg(F.min("day").alias("first")).select(_days_from(F.col("first"), start - timedelta(1)))
     same_weekday = Window.partitionBy("weekday")
     nearby = F.greatest(*(shift("shop_units").over(same_weekday.orderBy("day")) for shift in (F.lag, F.lead)))
+    weighted_units = F.sum(F.col("weight") * F.col("shop_units"))
     return (
-        calendar.join(recent, "day", "left")
+        calendar.join(history, "day", "left")
         .groupBy("day", F.weekday("day").alias("weekday"))
         .agg(sum_or_zero("units").alias("shop_units"))
         .withColumn("promotion", holds((nearby > 0) & (F.col("shop_units") > _PROMOTION_FACTOR * nearby)))
         .filter(~F.col("promotion"))
-        .withColumn("typical", F.avg("shop_units").over(same_weekday))
         .withColumn("weight", F.exp(F.datediff("day", F.lit(start)) / _MEMORY_DAYS))
+        .withColumn("typical", weighted_units.over(same_weekday) / F.sum("weight").over(same_weekday))
     )
 
 
-def forecast(daily_units: DataFrame, start: date, days: int = 14, history_days: int = 84) -> DataFrame:
+def forecast(daily_units: DataFrame, start: date, days: int = 14) -> DataFrame:
     """``forecast_units`` for ``days`` days from ``start``, for each category that sold anything before it.
 
-    Only the last ``history_days`` before ``start`` shape the forecast.
+    Every earlier day shapes the forecast, with a weight that falls with its age.
     """
     history = daily_units.filter(F.col("day") < start)
     ordinary_days, shop = materialize_measured(
-        _ordinary_days(history.filter(F.col("day") >= start - timedelta(history_days)), start),
+        _ordinary_days(history, start),
         "calendar",
         weighted_typical=F.sum(F.col("weight") * F.col("typical")),
         any_weekday=F.avg("typical"),

@@ -19,7 +19,9 @@ from tillscope.plans.pairs import both_ways, nearby_pairs
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize, materialize_measured
 
+# The blocks decide the starting vectors, so their number depends on the data and never on the cluster.
 _CELLS_PER_BLOCK = 5_000_000
+_FEWEST_BLOCKS = 4
 
 
 def co_views(sessions: DataFrame, window: int = 3) -> DataFrame:
@@ -55,7 +57,7 @@ def fit(pairs: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int =
     if not size["cells"]:
         return numbered.select(F.col("member").alias("product_id"), F.array().cast("array<double>").alias("embedding"))
 
-    blocks = max(pairs.sparkSession.sparkContext.defaultParallelism // 2, size["cells"] // _CELLS_PER_BLOCK, 1)
+    blocks = max(size["cells"] // _CELLS_PER_BLOCK, _FEWEST_BLOCKS)
     factorization = ALS(
         userCol="number",
         itemCol="partner_number",

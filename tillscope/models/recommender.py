@@ -1,12 +1,13 @@
 """Which products each buyer is likely to buy for the first time.
 
-The model knows how popular each product is, and which products tend to turn up beside it in sessions and
-baskets. Every product that somebody has bought has a score for every buyer:
+The model knows how popular each product is, and its *theme*: a community of products that turn up together in
+whole sessions and baskets. Every product that somebody has bought has a score for every buyer:
 
-    (mean link from the buyer's own products + popularity / 2) * (1 + ln(1 + the buyer's views of it))
+    (the theme's share of the buyer's products * the product's share of the theme + popularity / 2)
+        * (1 + ln(1 + the buyer's views of it))
 
-The best scores are found without trying all products. One that the buyer neither viewed nor has a link to
-scores by popularity alone, so of those only the most popular need a look.
+The best scores are found exactly, without trying all products. Among those of a theme that the buyer never viewed,
+the more popular scores higher. So only the leaders of the buyer's own themes and of the whole shop need a look.
 """
 
 from dataclasses import dataclass
@@ -14,37 +15,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import holds, present, sum_or_zero
+from tillscope.functions.columns import holds, or_zero, present, sum_or_zero
 from tillscope.plans.combine import lookup, stack
+from tillscope.plans.communities import communities, links_within
 from tillscope.plans.ordered import scan_by_range
-from tillscope.plans.pairs import both_ways, nearby_pairs, spread
+from tillscope.plans.pairs import spread
 from tillscope.plans.ranking import top_per_key
-from tillscope.sources.parquet import replace_tables
+from tillscope.sources.scratch import materialize
 
-_WINDOW = 5
 _POPULARITY_WEIGHT = 0.5
-
-# A product's links reach half their full strength once it has been seen beside others this many times.
-_SIGHTINGS_TO_TRUST = 10
-
+_THEME_RESOLUTION = 4.0
 _RANKS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model. Both parts are tables, since they grow with the catalogue."""
+    """A fitted model: a table with each product's theme, and its rank and share in that and in the shop."""
 
-    popularity: DataFrame
-    links: DataFrame
+    products: DataFrame
 
     def save(self, path: str) -> None:
-        """Replace the model at ``path``."""
-        replace_tables(vars(self), path)
+        """Store the model in a new folder."""
+        self.products.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":
         """The model saved at ``path``."""
-        return cls(spark.read.parquet(f"{path}/popularity"), spark.read.parquet(f"{path}/links"))
+        return cls(spark.read.parquet(path))
 
 
 def interests(orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -59,66 +56,53 @@ def interests(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def fit(user_interests: DataFrame, orders: DataFrame, sessions: DataFrame, neighbours: int = 20) -> Recommender:
-    """Learn popularity from `interests`, and each product's nearest ``neighbours`` from baskets and sessions."""
-    audiences = (
+def fit(user_interests: DataFrame, orders: DataFrame, sessions: DataFrame) -> Recommender:
+    """Learn popularity from `interests`, and themes from baskets and sessions, whatever the order within them."""
+    lists = [
+        orders.select(F.concat(F.lit("order "), "transaction_id"), F.explode("items.product_id")),
+        sessions.select(F.concat(F.lit("session "), "session_id"), F.explode("viewed_products")),
+    ]
+    occasions = stack(rows.toDF("occasion", "product_id") for rows in lists).dropna().distinct()
+    links = links_within(materialize(occasions, "occasions"), "occasion", "product_id")
+    products = (
         user_interests.groupBy("product_id")
         .agg(F.count("*").alias("users"), F.bool_or("bought").alias("sold"))
         .filter("sold")
+        .join(communities(links, _THEME_RESOLUTION).toDF("product_id", "theme"), "product_id", "left")
+        .withColumns({"theme": F.coalesce("theme", "product_id"), "most_first": -F.col("users")})
     )
-    popularity = scan_by_range(
-        audiences.withColumn("most_first", -F.col("users")),
-        keys=[],
-        order=["most_first", "product_id"],
-        running={"rank": F.lit(1)},
-        overall={"all_users": F.col("users")},
-    ).select("product_id", "rank", (F.col("users") / F.col("all_users")).alias("popularity"))
-
-    lists = orders.select("items.product_id").union(sessions.select("viewed_products"))
-    sightings = both_ways(nearby_pairs(lists, "product_id", _WINDOW))
-    totals = sightings.groupBy("member").agg(F.sum("count").alias("sightings"))
-    for_sale = lookup(sightings, popularity.select(F.col("product_id").alias("partner"), "rank"), "partner")
-    strength = F.col("count") / (F.col("sightings") + _SIGHTINGS_TO_TRUST)
-    links = (
-        top_per_key(for_sale, ["member"], neighbours, F.desc("count"), "rank")
-        .join(totals, "member")
-        .groupBy(F.col("member").alias("product_id"))
-        .agg(F.collect_list(F.struct(F.col("partner").alias("product_id"), strength.alias("link"))).alias("links"))
-    )
-    return Recommender(popularity, links)
+    for scope, keys in (("shop", []), ("theme", ["theme"])):
+        rank, all_users = {f"{scope}_rank": F.lit(1)}, {"all_users": F.col("users")}
+        products = scan_by_range(products, keys, ["most_first", "product_id"], running=rank, overall=all_users)
+        products = products.withColumn(f"{scope}_share", F.col("users") / F.col("all_users"))
+    return Recommender(products.drop("users", "sold", "most_first", "all_users"))
 
 
 def recommend(model: Recommender, user_interests: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in `interests`, the ``k`` best-scoring products that they have not bought yet."""
-    buyers = (
-        user_interests.groupBy("user_id")
-        .agg(F.count("*").alias("interests"), F.count_if("bought").alias("purchases"))
-        .filter(F.col("purchases") > 0)
-    )
-    own = lookup(user_interests, buyers, "user_id")
-    linked = (
-        lookup(own, model.links, "product_id")
-        .select("user_id", "interests", F.inline("links"))
-        .select("user_id", "product_id", (F.col("link") / F.col("interests")).alias("link"))
-    )
+    counts = F.count("*").alias("interests"), F.count_if("bought").alias("purchases")
+    buyers = user_interests.groupBy("user_id").agg(*counts).filter(F.col("purchases") > 0)
+    own = lookup(user_interests, buyers.select("user_id", F.col("interests").alias("all_interests")), "user_id")
+    tastes = lookup(own, model.products, "product_id").groupBy("user_id", "theme", "all_interests").agg(*counts)
+    tastes = materialize(tastes.withColumn("taste", F.col("interests") / F.col("all_interests")), "tastes")
     candidates = (
-        stack([own.select("user_id", "product_id", "views", "bought"), linked, _most_popular(model, buyers, k)])
+        stack([own, _leaders(model, buyers, k, "shop_rank"), _leaders(model, tastes, k, "theme_rank", "theme")])
         .groupBy("user_id", "product_id")
-        .agg(*(sum_or_zero(name).alias(name) for name in ("link", "views")), F.bool_or("bought").alias("bought"))
+        .agg(sum_or_zero("views").alias("views"), F.bool_or("bought").alias("bought"))
         .filter(~holds("bought"))
     )
-    score = (F.col("link") + _POPULARITY_WEIGHT * F.col("popularity")) * (1 + F.log1p("views"))
-    # Dropping the last digits keeps the order in which links were summed from deciding a tie.
-    scored = lookup(candidates, model.popularity, "product_id").withColumn("score", F.round(score, 12))
-    best = top_per_key(scored, ["user_id"], k, F.desc("score"), "rank")
+    described = lookup(lookup(candidates, model.products, "product_id"), tastes, ["user_id", "theme"], "left")
+    appeal = or_zero("taste") * F.col("theme_share") + _POPULARITY_WEIGHT * F.col("shop_share")
+    scored = described.withColumn("score", appeal * (1 + F.log1p("views")))
+    best = top_per_key(scored, ["user_id"], k, F.desc("score"), "shop_rank")
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _most_popular(model: Recommender, buyers: DataFrame, k: int) -> DataFrame:
-    """For each buyer, enough of the most popular products that ``k`` are left whatever they have bought."""
+def _leaders(model: Recommender, buyers: DataFrame, k: int, rank: str, *scope: str) -> DataFrame:
+    """For each row, enough of the leading products of its scope that ``k`` are left besides its ``purchases``."""
     depth, first = F.col("purchases") + k, F.col("first_rank")
     stretches = buyers.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-    ranks = spread(stretches, "user_id", "first_rank").select(
-        "user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))).alias("rank")
+    ranks = spread(stretches, "user_id", *scope, "first_rank").select(
+        "user_id", *scope, F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))).alias(rank)
     )
-    return lookup(ranks, model.popularity, "rank").select("user_id", "product_id")
+    return lookup(ranks, model.products, [*scope, rank]).select("user_id", "product_id")

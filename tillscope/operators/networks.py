@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import first_present, holds, present
 from tillscope.operators.baskets import products_bought
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.communities import communities
+from tillscope.plans.communities import RESOLUTION, communities, links_within
 from tillscope.plans.components import connected_components
 from tillscope.plans.fixed_point import solve_fixed_point
-from tillscope.plans.pairs import frequent_pairs, member_pairs
+from tillscope.plans.pairs import frequent_pairs
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize
 
-_BULK_ORDER_SIZE = 20
-
 
 def product_families(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Group products that chains of repeated co-purchases connect. A family is named by its least product."""
@@ -64,32 +62,16 @@ def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e
     return ranked.select("product_id", "link_weight", score.alias("score"))
 
 
-def _community_links(baskets: DataFrame) -> DataFrame:
-    """Links of weight 1 in all for each product and basket, between nodes named 'p<product>' and 't<order>'.
-
-    A bulk order says little about any two of its products. It becomes a node of its own with a link to each,
-    rather than links between all of them.
-    """
-    baskets = baskets.withColumn("node", F.concat(F.lit("p"), "product_id"))
-    is_bulk = F.col("companions") >= _BULK_ORDER_SIZE
-    pairs = (
-        member_pairs(baskets.filter(~is_bulk), ["transaction_id", "companions"], "node")
-        .groupBy("first", "second")
-        .agg(F.sum(1 / F.col("companions")).alias("weight"))
-    )
-    return pairs.union(baskets.filter(is_bulk).select("node", F.concat(F.lit("t"), "transaction_id"), F.lit(1.0)))
-
-
-def product_communities(orders: DataFrame, products: DataFrame, resolution: float | None = None) -> DataFrame:
+def product_communities(orders: DataFrame, products: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Split the purchased products into tightly knit communities, and hold each against the category tree.
 
     A community is named by its least product, and ``main_category_id`` is its commonest category. A product
     that is ``out_of_place`` sits in another one although most of its community agrees, and may be misfiled.
     ``resolution`` is as for `communities`.
     """
-    baskets = materialize(_with_companions(products_bought(orders)), "baskets")
-    found = communities(_community_links(baskets), resolution).filter(F.col("node").startswith("p"))
-    found = found.select(F.substr("node", F.lit(2)), F.substr("community", F.lit(2))).toDF("product_id", "community_id")
+    baskets = materialize(products_bought(orders), "baskets")
+    links = links_within(baskets, "transaction_id", "product_id")
+    found = communities(links, resolution).toDF("product_id", "community_id")
     members = (
         baskets.select("product_id")
         .distinct()

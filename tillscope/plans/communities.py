@@ -5,15 +5,17 @@ chance would give (Barber and Clark, "Detecting Network Communities by Propagati
 Constraints", 2009). That discount keeps a hub from pulling the whole network into one community.
 """
 
-from math import log10
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import sum_or_zero
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.pairs import both_ways
+from tillscope.plans.pairs import both_ways, member_pairs
 from tillscope.sources.scratch import Passes, materialize
 
+# Above 1, so that hubs do not glue groups together, and below 2, so that a community may be half of a network.
+RESOLUTION = 1.5
+
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 70
 
@@ -21,35 +23,40 @@ _MOVING_PERCENT = 70
 _WEIGHT_UNITS = 1_000_000
 
 
+def links_within(members: DataFrame, set_id: str, member: str) -> DataFrame:
+    """Link each two members of a set. Whatever its size, a set gives each of its members a ``weight`` of 1 in all."""
+    sized = lookup(members, members.groupBy(set_id).agg((F.count("*") - 1).alias("companions")), set_id)
+    pairs = member_pairs(sized, [set_id, "companions"], member)
+    units = F.sum(F.ceil(_WEIGHT_UNITS / F.col("companions")))
+    return pairs.groupBy("first", "second").agg((units / _WEIGHT_UNITS).alias("weight"))
+
+
 def communities(
-    links: DataFrame, resolution: float | None = None, restless_share: float = 0.02, max_sweeps: int = 12
+    links: DataFrame, resolution: float = RESOLUTION, tolerance: float = 1e-3, max_sweeps: int = 1000
 ) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by its least node.
 
     ``links`` has ``first``, ``second`` and ``weight``. A tie counts only beyond ``resolution`` times its chance
-    weight, so a higher one gives tighter communities. By default it is 1 up to a hundred nodes and rises by 1
-    with every tenfold of that, since chance alone holds a hub back less and less as a network grows.
-
-    Sweeps end once at most ``restless_share`` of the nodes would still gain by moving. A few nodes may waver for
-    good, so they also end after ``max_sweeps``.
+    weight, so a higher one gives tighter communities. Sweeps end once modularity has stopped rising: when no node
+    wants to move, or two sweeps have gained no more than ``tolerance``. Raises RuntimeError if that never happens.
     """
     whole_weight = F.round(F.col("weight") * _WEIGHT_UNITS).cast("bigint")
     ties = materialize(both_ways(links.withColumn("weight", whole_weight)), "ties")
     alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
-    passes = Passes("labels")
-    nodes, network = passes.store(alone, nodes=F.count("*"), weight=F.sum("degree"))
-    resolution = resolution or log10(max(network["nodes"], 100)) - 1
-    for sweep in range(max_sweeps if network["nodes"] else 0):
+    passes, modularity = Passes("labels"), []
+    nodes, network = passes.store(alone, weight=F.greatest(F.sum("degree"), F.lit(1)))
+    for sweep in range(max_sweeps):
         moved = _sweep(nodes, ties, resolution / network["weight"], sweep)
-        nodes, measured = passes.store(moved, restless=F.count_if("restless"))
-        if measured["restless"] <= restless_share * network["nodes"]:
-            break
-    names = nodes.groupBy("label").agg(F.min("member").alias("community"))
-    return lookup(nodes, names, "label").select(F.col("member").alias("node"), "community")
+        nodes, measured = passes.store(moved, restless=F.count_if("restless"), held=sum_or_zero("held"))
+        modularity.append(measured["held"] / network["weight"])
+        if not measured["restless"] or (sweep >= 2 and modularity[-1] <= max(modularity[:-2]) + tolerance):
+            names = nodes.groupBy("label").agg(F.min("member").alias("community"))
+            return lookup(nodes, names, "label").select(F.col("member").alias("node"), "community")
+    raise RuntimeError(f"The communities did not settle within {max_sweeps} sweeps.")
 
 
 def _sweep(nodes: DataFrame, ties: DataFrame, discount: float, sweep: int) -> DataFrame:
-    """Let every node pick its best community, and move most of them there."""
+    """Let every node pick its best community, and move most of them there. ``held`` is its gain from the old one."""
     labels = nodes.select(F.col("member").alias("partner"), F.col("label").alias("option"))
     staying = nodes.select("member", F.col("label").alias("option"), F.lit(0).alias("weight"))
     volumes = nodes.groupBy(F.col("label").alias("option")).agg(
@@ -70,8 +77,11 @@ def _sweep(nodes: DataFrame, ties: DataFrame, discount: float, sweep: int) -> Da
     chosen = (
         options.filter(~would_swap)
         .groupBy("member", "degree", "label")
-        .agg(F.min_by(option, F.struct(-gain, option != label, option)).alias("option"))
+        .agg(
+            F.min_by(option, F.struct(-gain, option != label, option)).alias("option"),
+            F.max(F.when(option == label, gain)).alias("held"),
+        )
     )
     moves_now = F.pmod(F.xxhash64("member", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
     next_label = F.when(moves_now, option).otherwise(label)
-    return chosen.select("member", "degree", next_label.alias("label"), (option != label).alias("restless"))
+    return chosen.select("member", "degree", "held", next_label.alias("label"), (option != label).alias("restless"))
