@@ -4,6 +4,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect
 from tests.rows import event, frame, line, order, session, write_json
@@ -19,12 +21,15 @@ from tillscope.jobs import (
     modelling,
     purchase_summary,
     refresh,
+    retention,
     serving_tables,
     sql_analytics,
 )
+from tillscope.operators.deliveries import latest_orders
 from tillscope.operators.traffic import approx_active_users
 from tillscope.queries import sql_parts as sql
 from tillscope.queries.index import QUERIES
+from tillscope.sources import parquet
 from tillscope.sources.keyed_table import KeyedTable
 
 
@@ -54,7 +59,7 @@ def test_the_batch_job_replaces_its_tables_when_run_again(spark, sent, output):
         assert_same_rows(reports["cleaning_report"], [("transactions", 4, 3, 1, 0, 1), ("sessions", 3, 2, 1, 0, 0)])
     assert reports["top_pairs"].first() == (1, "p0", "p1", 2)
     assert column(reports["cohort_analysis"], "txn_month") == ["2026-03", "2026-04"]
-    stored = spark.read.parquet(f"{output}/cleaned_transactions")
+    stored = parquet.read_table(spark, f"{output}/cleaned_transactions")
     assert sorted(column(stored, "items.quantity")) == [[1], [2, 1], [4, 2, 1]]
 
 
@@ -67,7 +72,7 @@ def test_the_sql_job_answers_ad_hoc_queries(spark, sent):
 
 def test_the_value_job_stores_nested_profiles_and_ranks_them(spark, sent, output):
     reports = lifetime_value.run(spark, str(sent), output)
-    assert "geo_data" in spark.read.parquet(f"{output}/clv_results").columns
+    assert "geo_data" in parquet.read_table(spark, f"{output}/clv_results").columns
     assert column(reports["top_clv"], "user_id") == ["u1", "u2", "u3"]
     assert reports["clv_summary"].first().user_count == 3
 
@@ -90,6 +95,54 @@ def test_the_store_is_replaced_whole_but_not_by_repeated_users(spark, sent, outp
     assert (audit["transactions"], audit["users"]) == ((0, 0, 0), (3, 3, 0))
 
 
+def test_a_failed_write_leaves_the_previous_table_to_its_readers(spark, sent, output, monkeypatch):
+    def load_and_fail():
+        with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="disk full"):
+            patch.setattr(parquet, "even_ranges", lambda rows, _: rows.filter(F.raise_error("disk full").isNull()))
+            entity_store.run_load(spark, str(sent), output)
+
+    load_and_fail()
+    with pytest.raises(FileNotFoundError):
+        entity_store.run_reports(spark, output)
+    entity_store.run_load(spark, str(sent), output)
+    load_and_fail()
+    assert entity_store.run_reports(spark, output)["top_purchased_products"].count() == 3
+    superseded = column(retention.run(spark, output)["superseded"], "path")
+    [in_use] = {Path(file).parents[1].name for file in entity_store.stored_shop(spark, output).orders.inputFiles()}
+    assert sum("/transactions/" in path for path in superseded) == 2 and in_use not in str(superseded)
+
+
+def test_a_load_parses_each_record_once(spark, sent, output, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), entity_store.read_entity
+    tally = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(entity_store, "read_entity", lambda *arguments: read(*arguments).filter(tally()))
+    entity_store.run_load(spark, str(sent), output)
+    assert parsed.value == sum(map(len, DATASETS.values()))
+
+
+def test_without_delivery_numbers_the_later_file_and_record_win(spark, sent, output):
+    def versions(*totals: int) -> list[dict]:
+        return [order("t1", "u9", "2026-03-01T10:00:00", total=total, chunk_no=None) for total in totals]
+
+    write_json(sent / "transactions_2.json", versions(1, 2))
+    write_json(sent / "transactions_10.json", versions(5, 3, 4))
+    visits = [session("s9", "u9", "2026-03-01T10:00:00", referrer=name, chunk_no=None) for name in "acb"]
+    write_json(sent / "sessions_2.json", visits)
+    entity_store.run_load(spark, str(sent), output)
+    latest = latest_orders(entity_store.stored_shop(spark, output).orders, "total")
+    assert_same_rows(latest.filter("transaction_id = 't1'"), [("t1", 10, 4)])
+    summary = purchase_summary.run(spark, str(sent), output)["purchase_summary"]
+    assert_same_rows(summary.filter("user_id = 'u9'").select("order_count", "total_spent"), [(1, 4)])
+    serving_tables.run_load(spark, str(sent), output)
+    assert column(serving_tables.sessions_table(spark, output).read().filter("user_id = 'u9'"), "referrer") == ["b"]
+
+
+def test_the_store_is_searched_with_the_values_of_the_caller(spark, sent, output):
+    entity_store.run_load(spark, str(sent), output)
+    found = entity_store.run_search(spark, output, user_id="u1", product_id="p1", end="2026-03-31T09:00:00")
+    assert (column(found["orders"], "transaction_id"), column(found["sessions"], "session_id")) == (["t1"], ["s1"])
+
+
 def test_serving_loads_count_nothing_twice_and_keep_other_keys(spark, sent, output):
     for _ in range(2):
         assert serving_tables.run_load(spark, str(sent), output)["load_counts"].first() == (3, 3, 7)
@@ -167,7 +220,8 @@ def test_malformed_files_are_quarantined_with_their_text(spark, sent, output):
 
 def test_every_order_is_stored_whole_as_sound_or_quarantined(spark, sent, output):
     reports = intake.run_order_validation(spark, str(sent), output)
-    assert_same_rows(reports["sound_orders"], frame(spark, "transactions", DATASETS["transactions"][:3]))
+    sound = reports["sound_orders"].drop("record_no")
+    assert_same_rows(sound, frame(spark, "transactions", DATASETS["transactions"][:3]))
     quarantined = reports["quarantined_orders"].select("transaction_id", "broken_rules")
     assert_same_rows(quarantined, [("t4", ["no_items", "order_total"])])
 
@@ -214,6 +268,7 @@ def test_the_purchase_summary_survives_corrections_repeats_and_a_crash(spark, ou
     assert purchase_summary.apply_deliveries(corrections, output) == []
     assert purchase_summary.apply_deliveries(delivery(1, ("t2", "outdated", 20)), output) == [1]
     assert_summary(("u1", 1, 1), ("u3", 2, 9))
+    assert purchase_summary.summary_table(spark, output).last_note() == [[0, 2]]
 
 
 def test_daily_sketches_take_late_and_repeated_events(spark, output):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillscope.jobs import entity_store, serving_tables
-from tillscope.operators import serving
+from tillscope.operators import visits
 from tillscope.plans.combine import lookup
 from tillscope.plans.pairs import member_pairs
 from tillscope.queries.index import QUERIES
+from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.tables import parquet_shop
 
 
@@ -85,8 +86,10 @@ def test_scans_skip_unneeded_fields(large, sample_dir, name, unneeded):
 
 
 def test_order_lookups_reach_the_folders_and_files_of_the_store(large, sample_dir, tmp_path):
-    stored = entity_store.store_entity(parquet_shop(large, sample_dir), "transactions", str(tmp_path))
-    plan = plan_of(serving.find_transactions(stored, user_id="u", start="2026-03-01", end="2026-03-31"))
+    entity_store.store_entities(parquet_shop(large, sample_dir), str(tmp_path))
+    found = entity_store.run_search(large, str(tmp_path), user_id="u", start="2026-03-01", end="2026-03-31")
+    assert "EqualTo(user_id,u)" in details(plan_of(found["sessions"]), "PushedFilters")[0]
+    plan = plan_of(found["orders"])
     [folders], [files] = details(plan, "PartitionFilters"), details(plan, "PushedFilters")
     assert ">= 2026-03" in folders and "<= 2026-03" in folders
     assert "EqualTo(user_id,u)" in files and "LessThan(timestamp,2026-03-31T00:00:00)" in files
@@ -100,3 +103,33 @@ def test_keyed_lookups_reach_the_files_of_every_load(large, odd_dir, tmp_path):
     [by_user], [by_product] = (details(plan_of(rows), "PushedFilters") for rows in found.values())
     assert "EqualTo(user_id,u)" in by_user
     assert "EqualTo(product_id,p)" in by_product and "GreaterThanOrEqual(day,2026-03-01)" in by_product
+
+
+def test_a_burst_on_one_visit_is_scanned_by_many_tasks(uncoalesced):
+    events = uncoalesced.range(24_000, numPartitions=8).selectExpr(
+        "id AS event_id",
+        "if(id % 3 = 0, 'stuck', string(id div 10)) AS session_id",
+        "timestamp_ntz '2026-03-01 10:00:00' AS ts",
+        "'home' AS page_type",
+    )
+    tasks = visits.page_dwell(events).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("page_no")).collect()
+    assert max(last_page for _, _, last_page in tasks) == 8000
+    assert max(rows for _, rows, _ in tasks) < 1.5 * 24_000 / 8
+
+
+@pytest.mark.parametrize(("name", "lists"), [("build_carts", 0), ("assemble_sessions", 2)])
+def test_only_a_visits_path_is_gathered_where_counts_will_do(large, sample_dir, name, lists):
+    assert plan_of(QUERIES[name](large, sample_dir)).count("partial_collect_") == lists
+
+
+def test_a_tiny_batch_reads_a_small_part_of_a_large_keyed_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    keyed = KeyedTable(session, str(tmp_path), "id string, amount bigint", ["id"])
+    rows = session.range(1_000_000).selectExpr("md5(string(id)) AS id", "id AS amount")
+    keyed.upsert(rows)
+    touched = keyed.read_touched(rows.filter("amount < 4"))
+    assert sorted(row.amount for row in touched.collect()) == [0, 1, 2, 3]
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    assert keyed.read_touched(rows.filter("amount < 1000")).count() == 1000

@@ -3,6 +3,7 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql
 from tillscope.queries.index import QUERIES, sql_of
@@ -14,13 +15,17 @@ CASES = [
     if sql_of(name) or shop == "empty_dir"
 ]
 
-_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow")
+
+
+def _assert_scalable(rows) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
 
 
 def _check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark.newSession(), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+    _assert_scalable(result)
     if sql_of(name):
         assert_matches_sql(result, sql_of(name), data_dir)
     else:
@@ -28,7 +33,21 @@ def _check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark) -> dict[tuple[str, str], Future]:
+def guarded_writes():
+    """Hold every table that a query stores on its way to the same standard as its final plan."""
+    write = DataFrameWriter.parquet
+
+    def guarded(writer, *arguments, **options):
+        _assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, guarded_writes) -> dict[tuple[str, str], Future]:
     """The selected cases, run several at a time, since on small tables a query mostly waits for Spark."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     folders = {case["shop"]: request.getfixturevalue(case["shop"]) for case in selected}

@@ -11,10 +11,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import session, table, write_json
+from tests.rows import frame, session, table, write_json
 from tillscope.schemas import ENTITY_IDS
-from tillscope.sources import json_files, landing, parquet, scratch
-from tillscope.sources.keyed_table import KeyedTable
+from tillscope.sources import journal, json_files, landing, parquet, scratch
+from tillscope.sources.keyed_table import KeyedTable, superseded_paths
 from tillscope.sources.tables import parquet_shop
 
 
@@ -51,6 +51,64 @@ def test_a_sent_file_may_have_a_bad_field_but_may_not_be_cut_off(spark, tmp_path
         json_files.read_entity(spark, str(tmp_path), "transactions").filter("total >= 0").count()
 
 
+def test_arrays_and_json_lines_may_be_mixed(spark, tmp_path):
+    (tmp_path / "sessions_0.json").write_text("".join(f'{{"session_id": "s{n}"}}\r\n\n' for n in range(1000)))
+    write_json(tmp_path / "sessions_1.json", [session("last", "u", None)], indent=2)
+    assert json_files.read_session_chunks(spark, str(tmp_path)).count() == 1001
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("users.json", '[{"user_id": "a"}]\n[{"user_id": "b"}]'),
+        ("users.json", '{"user_id": "a"} {"user_id": "b"}'),
+        ("users.json", " \n"),
+        ("users.json", ""),
+        ("users/part-0.json", '{"user_id": "a"}\n{"user_id": "b", "last_ac'),
+    ],
+)
+def test_a_doubled_blank_or_cut_off_file_fails_in_either_layout(spark, tmp_path, name, content):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text(content)
+    with pytest.raises((SparkRuntimeException, ValueError), match="Unreadable JSON|0 bytes"):
+        json_files.read_entity(spark, str(tmp_path), "users").count()
+
+
+@pytest.mark.parametrize("layout", ["{}_0.json", "{}/part-0.json", "landing"])
+def test_a_bad_amount_or_element_costs_only_itself(spark, tmp_path, layout):
+    def read(entity: str, record: dict):
+        if layout == "landing":
+            write_json(tmp_path / f"{entity.replace('sessions', 'sessions_0')}.json", [record])
+            return landing.landed_records(landing.read_landing_folder(spark, str(tmp_path)), entity)
+        write_json(tmp_path / layout.format(entity), [record])
+        return json_files.read_entity(spark, str(tmp_path), entity)
+
+    # The damage is made up for the test.
+    items = [{"quantity": 2, "subtotal": "1,5", "unit_price": 0.125}, 3]
+    orders = read("transactions", {"total": "12,50", "discount": True, "subtotal": 2.675, "items": items})
+    assert_same_rows(
+        orders.select("total", "discount", "subtotal", "items.quantity", "items.subtotal", "items.unit_price"),
+        [(None, None, Decimal("2.68"), [2, None], [None, None], [Decimal("0.13"), None])],
+    )
+    sessions = read("sessions", {"session_id": "s", "cart_contents": {"p1": "x", "p2": {"quantity": 2}}})
+    assert_same_rows(sessions.select(F.map_keys("cart_contents"), "cart_contents.p2.quantity"), [(["p1", "p2"], 2)])
+
+
+def test_an_audit_accepts_neither_nan_nor_anything_after_the_array(spark):
+    # The damage is made up for the test.
+    contents = ['[{"total": NaN}]', '[{}], [{"end of file": true}]] junk', "[{}, null]", "[{}] "]
+    files = frame(spark, "export_files", [{"file_path": "drop/users.json", "content": text} for text in contents])
+    assert_same_rows(landing.audit_files(files).select("content", "verdict"), zip(contents, ["malformed"] * 3 + ["ok"]))
+
+
+def test_a_journal_of_any_length_gives_its_last_entry(spark, tmp_path):
+    assert journal.last_entry(spark, str(tmp_path)) is None
+    for number in range(20):
+        journal.record(spark, str(tmp_path), number)
+        assert journal.last_entry(spark, str(tmp_path)) == number
+
+
 def test_a_missing_or_doubled_entity_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         json_files.read_entity(spark, str(tmp_path), "users")
@@ -69,12 +127,12 @@ def test_a_wrongly_typed_field_costs_only_itself(spark, tmp_path):
     assert_same_rows(records.select("position", "total", "items.quantity", "status"), expected)
 
 
-def test_clustered_files_are_sorted_and_share_out_a_hot_key(spark, tmp_path):
-    uncoalesced = spark.newSession()
-    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_clustered_files_are_sorted_and_share_out_a_hot_key(uncoalesced, tmp_path):
     rows = uncoalesced.range(8000, numPartitions=16).selectExpr("if(id % 3 = 0, id, 4000) AS key", "id % 2 AS part")
     assert_same_rows(parquet.write_clustered(rows, f"{tmp_path}/table", ["key"], ["part"]), rows)
-    for folder in tmp_path.glob("table/part=*"):
+    folders = list(tmp_path.glob("table/*/part=*"))
+    assert len(folders) == 2
+    for folder in folders:
         files = sorted(pq.ParquetFile(file).read()["key"].to_pylist() for file in folder.glob("*.parquet"))
         assert all(keys == sorted(keys) and len(keys) < 2000 for keys in files)
         ranges = sorted((keys[0], keys[-1]) for keys in files)
@@ -169,5 +227,5 @@ class TestKeyedTable:
             del expected[f"k{load}"]
             assert dict(keyed.read().collect()) == expected
             assert len(live_folders()) <= 3 and (base in live_folders()) == (load <= 6)
-        superseded = [Path(path).name for path in keyed.superseded_paths()]
+        superseded = [Path(path).name for path in superseded_paths(self.spark, keyed.path)]
         assert sorted(superseded + live_folders()) == sorted(folder.name for folder in self.path.glob("load-*"))

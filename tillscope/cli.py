@@ -16,6 +16,7 @@ from tillscope.jobs import (
     modelling,
     purchase_summary,
     refresh,
+    retention,
     serving_tables,
     sql_analytics,
 )
@@ -31,6 +32,7 @@ COMMANDS: dict[str, Callable[..., Reports]] = {
     "charts": chart_data.run,
     "load-store": entity_store.run_load,
     "store-reports": entity_store.run_reports,
+    "find": entity_store.run_search,
     "load-serving": serving_tables.run_load,
     "look-up": serving_tables.run_lookups,
     "refresh": refresh.run,
@@ -39,6 +41,7 @@ COMMANDS: dict[str, Callable[..., Reports]] = {
     "merge-profiles": intake.run_profile_merge,
     "purchase-summary": purchase_summary.run,
     "audience": audience.run,
+    "superseded": retention.run,
     "stream": launch.run,
     "model": modelling.run,
     "query": index.run,
@@ -85,4 +88,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if rows_shown:
         for name, report in reports.items():
             print(name)
-            report.show(rows_shown, truncate=60)
+            report.show(rows_shown, truncate=0 if len(report.columns) == 1 else 60)

@@ -1,8 +1,9 @@
 """Small helpers for nullable and nested columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,14 +14,22 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if it is used for each element of a list."""
+    return F.transform(F.array(value), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and when there is none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition holds."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    """True where at least one condition holds. They are paired up, so that hundreds still make a shallow tree."""
+    conditions = list(conditions) or [F.lit(False)]
+    while len(conditions) > 1:
+        conditions = [reduce(operator.or_, pair) for pair in batched(conditions, 2)]
+    return conditions[0]
 
 
 def present(*values: Column | str) -> Column:

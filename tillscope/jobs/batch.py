@@ -13,7 +13,7 @@ from tillscope.plans.combine import stack
 from tillscope.plans.concurrency import side_by_side
 from tillscope.plans.ranking import top
 from tillscope.sources.json_files import json_shop
-from tillscope.sources.parquet import replace_tables, write_parquet
+from tillscope.sources.parquet import publish_table, replace_tables
 
 PAIRS_SHOWN = 15
 
@@ -27,7 +27,7 @@ def store_cleaned(rows: DataFrame, entity: str, output_dir: str) -> tuple[DataFr
     """
     raw = Observation()
     cleaned = _CLEANERS[entity](rows.observe(raw, *cleaning_counts(entity)))
-    stored = write_parquet(cleaned, f"{output_dir}/cleaned_{entity}")
+    stored = publish_table(cleaned, f"{output_dir}/cleaned_{entity}")
     counts = {name: F.lit(count).cast("bigint") for name, count in raw.get.items()}
     counts |= {"clean_rows": F.count("*"), "dropped_rows": counts["raw_rows"] - F.count("*")}
     report = stored.agg(F.lit(entity).alias("entity"), *(count.alias(name) for name, count in counts.items()))

@@ -1,5 +1,7 @@
 """The entity store: the five entities as nested Parquet tables, laid out for the usual lookups."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,13 @@ from tillscope.operators.customers import spend_buckets, users_with_purchase_sum
 from tillscope.operators.products import top_purchased_products, top_viewed_products
 from tillscope.operators.quality import duplicate_keys
 from tillscope.operators.sales import order_month, revenue_by_category_month
+from tillscope.operators.serving import find_sessions, find_transactions
 from tillscope.plans.combine import stack
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS, SCHEMAS
-from tillscope.sources.json_files import json_shop
-from tillscope.sources.parquet import write_clustered
+from tillscope.sources.json_files import read_entity
+from tillscope.sources.parquet import read_table, write_clustered
+from tillscope.sources.scratch import staged
 from tillscope.sources.tables import Shop
 
 _LOOKUP_KEYS = {
@@ -30,13 +34,21 @@ _LOOKUP_KEYS = {
 _PURCHASE_SUMMARY = f"struct<total_spent: {MONEY_SUM}, order_count: bigint, last_purchase_date: string>"
 _STORED_SCHEMAS = SCHEMAS | {
     "users": f"{SCHEMAS['users']}, purchase_summary {_PURCHASE_SUMMARY}",
-    "transactions": f"{SCHEMAS['transactions']}, month string",
+    "transactions": f"{SCHEMAS['transactions']}, record_no int, month string",
+    "sessions": f"{SCHEMAS['sessions']}, record_no int",
 }
 
 
 def stored_shop(spark: SparkSession, store_dir: str) -> Shop:
     """The entities as stored: users with their ``purchase_summary``, and orders with their ``month``."""
-    return Shop(lambda entity: spark.read.schema(_STORED_SCHEMAS[entity]).parquet(f"{store_dir}/{entity}"))
+    return Shop(lambda entity: read_table(spark, f"{store_dir}/{entity}", _STORED_SCHEMAS[entity]))
+
+
+@contextmanager
+def parsed_once(spark: SparkSession, input_dir: str) -> Iterator[Shop]:
+    """The entities in a folder of JSON files, each staged as Parquet on first use, since a load reads it again."""
+    with ExitStack() as tables:
+        yield Shop(lambda entity: tables.enter_context(staged(read_entity(spark, input_dir, entity), spark)))
 
 
 def require_unique_users(users: DataFrame) -> None:
@@ -94,7 +106,8 @@ def load_audit(store: Shop) -> DataFrame:
 
 def run_load(spark: SparkSession, input_dir: str, store_dir: str) -> Reports:
     """Fully refresh the entity store from JSON files, uncleaned, and audit what it then holds."""
-    store_entities(json_shop(spark, input_dir), store_dir)
+    with parsed_once(spark, input_dir) as shop:
+        store_entities(shop, store_dir)
     return {"load_audit": load_audit(stored_shop(spark, store_dir))}
 
 
@@ -107,3 +120,17 @@ def run_reports(spark: SparkSession, store_dir: str) -> Reports:
         "revenue_by_category_month": revenue_by_category_month(store.orders, store.products, store.categories),
         "spend_buckets": spend_buckets(store.users),
     }
+
+
+def run_search(
+    spark: SparkSession, store_dir: str, user_id: str = "", product_id: str = "", start: str = "", end: str = ""
+) -> Reports:
+    """Find the stored orders and sessions of a user, with a product, or both.
+
+    ``start`` and ``end`` are ISO-8601 dates or times that limit the orders; ``end`` is excluded.
+    """
+    store, user_id, product_id = stored_shop(spark, store_dir), user_id or None, product_id or None
+    return {
+        "orders": find_transactions(store.orders, user_id, start or None, end or None, product_id),
+        "sessions": find_sessions(store.sessions, user_id, product_id),
+    }

@@ -11,14 +11,14 @@ from tillscope.operators.lifetime_value import (
     top_clv,
 )
 from tillscope.sources.json_files import json_shop
-from tillscope.sources.parquet import write_parquet
+from tillscope.sources.parquet import publish_table
 from tillscope.sources.tables import Shop
 
 
 def store_values(shop: Shop, output_dir: str, formula: ValueFormula = STANDARD_FORMULA) -> DataFrame:
     """Replace the table ``clv_results``, and return it."""
     values = customer_lifetime_value(shop.users, shop.orders, shop.sessions, formula)
-    return write_parquet(values, f"{output_dir}/clv_results")
+    return publish_table(values, f"{output_dir}/clv_results")
 
 
 def run(

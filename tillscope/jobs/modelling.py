@@ -16,10 +16,11 @@ from tillscope.functions.columns import or_zero
 from tillscope.functions.times import moment, parse_time
 from tillscope.jobs import Reports
 from tillscope.jobs.entity_store import stored_shop
-from tillscope.models import anomalies, buyers, conversion, demand, embeddings, recommender, segments, versions
+from tillscope.models import anomalies, buyers, conversion, demand, embeddings, recommender, segments
 from tillscope.operators.customers import user_activity
 from tillscope.operators.deliveries import latest_orders, latest_sessions
-from tillscope.sources.parquet import write_parquet
+from tillscope.sources import versions
+from tillscope.sources.parquet import publish_table
 from tillscope.sources.scratch import materialize
 from tillscope.sources.tables import Shop
 
@@ -128,4 +129,4 @@ def run(
     }
     if model not in scorers:
         raise ValueError(f"Unknown model {model!r}; choose from {', '.join(scorers)}.")
-    return {"scores": write_parquet(scorers[model](), f"{output_dir}/{model}/scores")}
+    return {"scores": publish_table(scorers[model](), f"{output_dir}/{model}/scores")}

@@ -11,7 +11,7 @@ until then the ledger is read as it was before, and its part is simply written a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import holds, present, sum_or_zero
+from tillscope.functions.columns import any_of, holds, present, sum_or_zero
 from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.times import parse_time
 from tillscope.jobs import Reports
@@ -21,7 +21,7 @@ from tillscope.plans.ranking import first_per_key
 from tillscope.schemas import MONEY
 from tillscope.sources.json_files import json_shop
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.sources.scratch import materialize, materialize_measured
+from tillscope.sources.scratch import staged
 
 
 def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -41,28 +41,40 @@ def apply_deliveries(orders: DataFrame, folder: str) -> list[int]:
     summary, ledger = summary_table(orders.sparkSession, folder), _ledger_table(orders.sparkSession, folder)
     load, applied = summary.next_load(), summary.last_note() or []
     unnumbered = F.col("chunk_no").isNull()
-    orders = orders.filter(unnumbered | ~F.col("chunk_no").isin(applied))
+    orders = orders.filter(unnumbered | ~any_of(F.col("chunk_no").between(*span) for span in applied))
     deliveries, strays = orders.agg(F.collect_set("chunk_no"), F.count_if(unnumbered)).first()
     if strays:
         raise ValueError(f"{strays} orders have no chunk_no, so there is no telling whether they are new.")
     if not deliveries:
         return []
 
+    spark = orders.sparkSession
     arrived = latest_orders(orders, "user_id", "total", parse_time("timestamp").alias("order_ts"))
-    changes = materialize(_signed_changes(arrived, ledger.read(before_load=load)), "changes")
-    ledger.upsert(first_per_key(changes, ledger.keys, F.desc("sign")), remove_where=F.col("sign") < 0, load=load)
-    totals = _updated_totals(changes.filter(present("user_id")), summary.read(), ledger.read())
-    summary.upsert(totals, remove_where=F.col("order_count") == 0, note=sorted(applied + deliveries))
+    with staged(_signed_changes(arrived, ledger.read_touched(orders, before_load=load)), spark) as changes:
+        ledger.upsert(first_per_key(changes, ledger.keys, F.desc("sign")), remove_where=F.col("sign") < 0, load=load)
+        changes = changes.filter(present("user_id"))
+        with staged(_updated_totals(changes, summary.read_touched(changes)), spark) as totals:
+            totals = _with_latest_found_again(totals, ledger)
+            summary.upsert(totals, remove_where=F.col("order_count") == 0, note=_spans(applied, deliveries))
     return sorted(deliveries)
 
 
+def _spans(spans: list[list[int]], numbers: list[int]) -> list[list[int]]:
+    """The first and last of each run of consecutive numbers, which stays one pair while no delivery is missing."""
+    joined = []
+    for first, last in sorted([*spans, *([number, number] for number in numbers)]):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined
+
+
 def _signed_changes(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
     """The order versions that come into force, with ``sign`` 1, and those that they replace, with -1."""
     fields = F.struct("chunk_no", "user_id", "total", "order_ts")
     new = arrived.select("transaction_id", fields.withField("sign", F.lit(1)).alias("new"))
-    old = ledger.join(arrived, "transaction_id", "left_semi").select(
-        "transaction_id", fields.withField("sign", F.lit(-1)).alias("old")
-    )
+    old = ledger.select("transaction_id", fields.withField("sign", F.lit(-1)).alias("old"))
     return (
         new.join(old, "transaction_id", "left")
         .filter(~holds(F.col("old.chunk_no") > F.col("new.chunk_no")))
@@ -70,7 +82,7 @@ def _signed_changes(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _updated_totals(changes: DataFrame, summary: DataFrame, ledger: DataFrame) -> DataFrame:
+def _updated_totals(changes: DataFrame, summary: DataFrame) -> DataFrame:
     """The new summary rows of the users whom the changes touch."""
     sign, order_ts = F.col("sign"), F.col("order_ts")
     differences = changes.select(
@@ -83,22 +95,23 @@ def _updated_totals(changes: DataFrame, summary: DataFrame, ledger: DataFrame) -
     )
     withdrawn = F.max("withdrawn_ts")
     lost_latest = holds(withdrawn == F.max("last_purchase_ts")) & ~withdrawn.eqNullSafe(F.max("added_ts"))
-    totals, measured = materialize_measured(
-        stack([summary.join(changes.select("user_id").distinct(), "user_id", "left_semi"), differences])
+    return (
+        stack([summary, differences])
         .groupBy("user_id")
         .agg(
             F.sum("order_count").alias("order_count"),
             sum_or_zero("total_spent").alias("total_spent"),
             F.when(~lost_latest, F.max("last_purchase_ts")).alias("last_purchase_ts"),
             lost_latest.alias("lost_latest"),
-        ),
-        "totals",
-        lost_latest=F.count_if("lost_latest"),
+        )
     )
-    if not measured["lost_latest"]:
+
+
+def _with_latest_found_again(totals: DataFrame, ledger: KeyedTable) -> DataFrame:
+    if totals.filter("lost_latest").isEmpty():
         return totals
     found_again = (
-        lookup(ledger, totals.filter("lost_latest"), "user_id", "left_semi")
+        lookup(ledger.read(), totals.filter("lost_latest"), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.max("order_ts").alias("found_ts"))
     )
@@ -107,6 +120,9 @@ def _updated_totals(changes: DataFrame, summary: DataFrame, ledger: DataFrame) -
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:
-    """Bring the stored purchase summary up to date with the order deliveries that it has not seen."""
+    """Bring the stored purchase summary up to date with the order deliveries that it has not seen.
+
+    Orders without a ``chunk_no`` belong to the delivery that their file's name numbers, so new ones need a new file.
+    """
     apply_deliveries(json_shop(spark, input_dir).orders, output_dir)
     return {"purchase_summary": summary_table(spark, output_dir).read()}

@@ -1,10 +1,12 @@
 """One refresh of all stored tables, which can stop at any point and be resumed.
 
-Each step records in ``_progress/`` when it starts and when it is complete, and for which input. So a half-written
-table never counts as complete. A rerun on the same input does only the open steps, and new input opens them all.
+Each step records in ``_progress/`` when it starts and when it is complete, and for which input. A rerun on the same
+input does only the open steps, and new input opens them all. Every table is published whole, so whoever reads it
+in the meantime gets its previous version.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -17,17 +19,19 @@ from tillscope.operators.serving import keyed_sessions
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS
 from tillscope.sources import journal
-from tillscope.sources.json_files import entity_files, json_shop
+from tillscope.sources.json_files import entity_files
+from tillscope.sources.parquet import read_table
+from tillscope.sources.tables import Shop
 
 _Steps = dict[str, Callable[[], object]]
 
 
-def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps]:
+def _stages(spark: SparkSession, source: Shop, output_dir: str) -> list[_Steps]:
     """The steps, in stages whose members need only earlier stages.
 
-    Only the entity store reads the JSON. Everything else is derived from the stored Parquet tables.
+    Only the entity store reads the source. Everything else is derived from the stored Parquet tables.
     """
-    source, store = json_shop(spark, input_dir), entity_store.stored_shop(spark, output_dir)
+    store = entity_store.stored_shop(spark, output_dir)
     copies = {entity: partial(entity_store.store_entity, source, entity, output_dir) for entity in ENTITY_IDS}
 
     def store_cleaned(entity: str) -> None:
@@ -40,7 +44,7 @@ def _stages(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Steps
         serving_tables.metrics_table(spark, output_dir).replace(product_daily_metrics(store.sessions, store.orders))
 
     def store_order_reports() -> None:
-        cleaned_orders = spark.read.parquet(f"{output_dir}/cleaned_transactions")
+        cleaned_orders = read_table(spark, f"{output_dir}/cleaned_transactions")
         batch.store_order_reports(cleaned_orders, store.users, output_dir)
 
     return [
@@ -72,19 +76,21 @@ class Refresh:
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         self._spark = spark
+        self._input_dir = input_dir
         self._output_dir = output_dir
-        self._stages = _stages(spark, input_dir, output_dir)
         self._input = input_fingerprint(spark, input_dir)
 
     def open_steps(self) -> list[str]:
         """The steps that are not complete for this input, in the order in which they will run."""
-        return [step for stage in self._stages for step in stage if not self._is_complete(step)]
+        with self._plan() as stages:
+            return [step for stage in stages for step in stage if not self._is_complete(step)]
 
     def advance(self, max_steps: int | None = None) -> list[str]:
         """Run the open steps, or only the first ``max_steps`` of them, and return their names."""
         due = self.open_steps()[:max_steps]
-        for stage in self._stages:
-            side_by_side({step: partial(self._run_step, step, work) for step, work in stage.items() if step in due})
+        with self._plan() as stages:
+            for stage in stages:
+                side_by_side({step: partial(self._run_step, step, work) for step, work in stage.items() if step in due})
         return due
 
     def report(self) -> Reports:
@@ -93,13 +99,18 @@ class Refresh:
             raise RuntimeError(f"The refresh is not complete; open steps: {', '.join(unfinished)}")
         spark, folder = self._spark, self._output_dir
         tables = {
-            name: spark.read.parquet(f"{folder}/{name}")
+            name: read_table(spark, f"{folder}/{name}")
             for name in ("cleaned_transactions", "cleaned_sessions", "users", "clv_results")
         }
         tables["user_sessions"] = serving_tables.sessions_table(spark, folder).read()
         tables["product_daily_metrics"] = serving_tables.metrics_table(spark, folder).read()
         return {"table_counts": table_counts(tables)}
 
+    @contextmanager
+    def _plan(self) -> Iterator[list[_Steps]]:
+        with entity_store.parsed_once(self._spark, self._input_dir) as source:
+            yield _stages(self._spark, source, self._output_dir)
+
     def _journal(self, step: str) -> str:
         return f"{self._output_dir}/_progress/{step}"
 

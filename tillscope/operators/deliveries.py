@@ -10,11 +10,15 @@ from tillscope.functions.times import day_of, parse_time
 from tillscope.plans.combine import stack
 from tillscope.plans.ranking import first_per_key
 
+# Only rows from sent files have a record_no. It decides between versions that came in the same file.
+_ARRIVAL = ("chunk_no", "record_no")
+
 
 def _latest(rows: DataFrame, key: str, columns: Sequence[Column | str]) -> DataFrame:
-    if columns:
-        rows = rows.select(key, "chunk_no", *columns)
-    return first_per_key(rows, [key], F.desc("chunk_no"))
+    arrival = [name for name in _ARRIVAL if name in rows.columns]
+    selected = rows.select(key, *arrival, *columns) if columns else rows
+    latest = first_per_key(selected, [key], *map(F.desc, arrival))
+    return latest.drop("record_no") if columns else latest
 
 
 def latest_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
@@ -50,11 +54,12 @@ def order_corrections(orders: DataFrame) -> DataFrame:
     These are the restatements behind any change in past figures. Repeats are dropped first, so an order's window
     holds at most one row per delivery.
     """
-    fields = [name for name in orders.columns if name not in ("transaction_id", "chunk_no")]
+    fields = [name for name in orders.columns if name not in ("transaction_id", *_ARRIVAL)]
+    last_first = [F.desc(name) for name in _ARRIVAL if name in orders.columns]
     earlier = F.lag(F.struct("chunk_no", *fields)).over(Window.partitionBy("transaction_id").orderBy("chunk_no"))
     changed = F.array(*(F.when(~F.col(name).eqNullSafe(F.col("earlier")[name]), name) for name in fields))
     return (
-        first_per_key(orders, ["transaction_id", "chunk_no"], "chunk_no")
+        first_per_key(orders, ["transaction_id", "chunk_no"], *last_first)
         .withColumn("earlier", earlier)
         .filter(present("earlier") & (F.struct(*fields) != F.col("earlier").dropFields("chunk_no")))
         .select(

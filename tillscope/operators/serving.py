@@ -39,7 +39,9 @@ def user_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def keyed_sessions(sessions: DataFrame) -> DataFrame:
-    """The rows of `user_sessions` that have a row key."""
+    """The rows of `user_sessions` that have a row key. Of a session's versions in one sent file, only the last."""
+    if "record_no" in sessions.columns:
+        sessions = first_per_key(sessions, ["session_id", "user_id", "start_time", "chunk_no"], F.desc("record_no"))
     return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))))
 
 

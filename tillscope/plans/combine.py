@@ -39,18 +39,6 @@ def lookup(
     return facts.join(dimension, same_key, how).drop(*twins.values())
 
 
-def salted_lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, salt: str, how: str = "inner", lanes: int = 16
-) -> DataFrame:
-    """`lookup` for stateful streams, in which adaptive execution is off.
-
-    The facts of each key are dealt into ``lanes`` by their ``salt`` column, and every lane gets the dimension.
-    """
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(salt), F.lit(lanes)))
-    copied = dimension.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
-
-
 def label_rows(spark: SparkSession, name: str, labels: Iterable) -> DataFrame:
     """One row per label. Stacked under rows that are then grouped, they make empty groups appear."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))

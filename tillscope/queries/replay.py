@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs.export import export_entities
+from tillscope.sources.filesystem import count_matches
 from tillscope.sources.json_files import RECORDS_PER_FILE
 from tillscope.sources.scratch import scratch_folder
 from tillscope.sources.tables import parquet_shop
@@ -42,5 +43,5 @@ def as_stream(spark: SparkSession, data_dir: str, dataset: str, batches: int = I
     folder = f"{scratch_folder(spark, 'stream')}/{dataset}"
     arrival = "chunk_no" if "chunk_no" in rows.columns else "event_id"
     rows.withColumn("batch", F.pmod(arrival, F.lit(batches))).write.partitionBy("batch").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = count_matches(spark, f"{folder}/*/*.parquet")
     return read_file_stream(spark, folder, dataset, "parquet", files_per_batch=max(ceil(files / batches), 1))

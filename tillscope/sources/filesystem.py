@@ -16,22 +16,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last of `matching_paths`, or None, without fetching the others."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of `matching_paths`, without fetching them."""
     system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    return len(system.globStatus(location) or [])
 
 
-def read_text(spark: SparkSession, path: str, max_bytes: int | None = None) -> str:
-    """The text of a small file, or of the first ``max_bytes`` of any file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-    return bytes(content).decode("utf-8", errors="replace")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

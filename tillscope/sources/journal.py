@@ -1,11 +1,11 @@
 """Recording that something is complete, in a way that no crash can tear.
 
-A journal is a folder of numbered JSON entries, of which the last one counts. Entries are only ever added, since
-replacing a file is not atomic on most file systems.
+A journal is a folder of JSON entries numbered from 0, of which the last one counts. Entries are only ever added,
+since replacing a file is not atomic on most file systems.
 """
 
 import json
-from pathlib import PurePosixPath
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,12 +15,27 @@ from tillscope.sources import filesystem
 
 def last_entry(spark: SparkSession, folder: str) -> Any:
     """The value that was recorded last, or None."""
-    path = filesystem.last_match(spark, f"{folder}/*.json")
-    return json.loads(filesystem.read_text(spark, path)) if path else None
+    length = _length(spark, folder)
+    return json.loads(filesystem.read_text(spark, folder + _entry(length - 1))) if length else None
 
 
 def record(spark: SparkSession, folder: str, value: Any) -> None:
     """Add an entry."""
-    last = filesystem.last_match(spark, f"{folder}/*.json")
-    number = int(PurePosixPath(last).stem) + 1 if last else 0
-    filesystem.create_text(spark, f"{folder}/{number:012d}.json", json.dumps(value))
+    filesystem.create_text(spark, folder + _entry(_length(spark, folder)), json.dumps(value))
+
+
+def _entry(number: int) -> str:
+    return f"/{number:012d}.json"
+
+
+def _length(spark: SparkSession, folder: str) -> int:
+    """Found by doubling and bisection, so the folder of a stream that has run for years is never listed."""
+    system, location = filesystem.locate(spark, folder)
+
+    def is_free(number: int) -> bool:
+        return not system.exists(location.suffix(_entry(number)))
+
+    bound = 1
+    while not is_free(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_free)

@@ -2,37 +2,76 @@
 
 A folder may hold an entity in either of two layouts:
 
-* as the shop sends it: ``<entity>.json``, with sessions split over ``sessions_<n>.json``;
+* as the shop sends it: ``<entity>.json``, or numbered chunks ``<entity>_<n>.json``. Each file is one array or JSON
+  Lines, whatever the others are, and one task parses it whole, so a large entity must come in chunks;
 * as `write_json_chunks` writes it: a folder ``<entity>/`` of JSON Lines, which Spark can split across tasks.
+
+Either every record is read or the job fails. Only ``[]`` is an empty file; a blank or cut-off one is an error.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import AtomicType, StructType
 
 from tillscope.functions.columns import any_of, present
-from tillscope.schemas import SCHEMAS
-from tillscope.sources import filesystem
+from tillscope.schemas import ENTITY_TIMES, SCHEMAS
+from tillscope.sources import filesystem, json_text
 from tillscope.sources.tables import Shop
 
 RECORDS_PER_FILE = 100_000
 
+Reader = DataFrameReader | DataStreamReader
+
+
+def read_json_lines(reader: Reader, path: str | list[str], dataset: str) -> DataFrame:
+    """Read files with a record, or an array of records, on each line. A value of the wrong type becomes null."""
+    schema = StructType.fromDDL(SCHEMAS[dataset])
+    records = reader.schema(json_text.loosen(schema)).json(path)
+    # Spark turns text that it cannot parse into a row of nulls. No later filter is moved ahead of one that uses
+    # input_file_name, so none can drop that row unseen.
+    parsed = any_of(present(field.name) for field in schema if isinstance(field.dataType, AtomicType))
+    readable = records.filter(F.assert_true(parsed, _complaint(F.input_file_name())).isNull())
+    return json_text.tighten(readable, schema)
 
-def read_entity_json(spark: SparkSession, path: str | list[str], entity: str, indented: bool = False) -> DataFrame:
-    """Read JSON Lines or one-line JSON arrays as typed rows; a field of the wrong type becomes null.
 
-    With ``indented``, each file is one array that may run over many lines.
+def read_whole_files(reader: Reader, path: str | list[str], dataset: str) -> DataFrame:
+    """Read files of which each is one array, on any number of lines, or else JSON Lines.
+
+    Orders and sessions keep their ``record_no`` in the file. Those without a ``chunk_no`` get the number in the
+    file's name, or 0. So of several versions, that in the later file and then the later record is the latest.
     """
-    return spark.read.schema(SCHEMAS[entity]).json(path, multiLine=indented)
+    files = reader.text(path, wholetext=True).select("value", "_metadata.file_path")
+    lines_as_array = F.concat(F.lit("["), F.regexp_replace("value", r"\}[ \t\r]*\n\s*(?=\{)", "},"), F.lit("]"))
+    files = files.withColumn("value", F.when(F.col("value").rlike(r"^\s*\{"), lines_as_array).otherwise(F.col("value")))
+    complete = present(json_text.record_count(F.col("value")))
+    array_text = F.when(complete, F.col("value")).otherwise(F.raise_error(_complaint(F.col("file_path"))))
+    records = json_text.parse_records(files, array_text, StructType.fromDDL(SCHEMAS[dataset]), "file_path")
+    if dataset not in ENTITY_TIMES:
+        return records.drop("file_path", "record_no")
+    file_no = F.regexp_extract("file_path", r"(\d+)\.json$", 1).try_cast("int")
+    return records.withColumn("chunk_no", F.coalesce("chunk_no", file_no, F.lit(0))).drop("file_path")
+
+
+def _complaint(file_path: Column) -> Column:
+    return F.concat(F.lit("Unreadable JSON in "), file_path)
+
+
+def read_entity_json(spark: SparkSession, pattern: str, entity: str) -> DataFrame:
+    """`read_whole_files` for the files that match a glob pattern."""
+    # Spark passes over files of 0 bytes without a word.
+    if spark.read.format("binaryFile").load(pattern).count() < filesystem.count_matches(spark, pattern):
+        raise ValueError(f"A file among {pattern} has 0 bytes; one without records must hold [].")
+    return read_whole_files(spark.read, pattern, entity)
 
 
 def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
     """The folder or glob pattern under which ``folder`` holds an entity."""
-    exported = f"{folder}/{entity}"
-    sent = f"{folder}/sessions_*.json" if entity == "sessions" else f"{folder}/{entity}.json"
-    found = [layout for layout in (exported, sent) if filesystem.last_match(spark, layout)]
+    exported, sent = f"{folder}/{entity}", f"{folder}/{{{entity}.json,{entity}_*.json}}"
+    found = [layout for layout in (exported, sent) if filesystem.count_matches(spark, layout)]
     if not found:
         raise FileNotFoundError(f"Found neither {exported}/ nor {sent}.")
     if len(found) > 1:
@@ -40,26 +79,12 @@ def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
     return found[0]
 
 
-def require_readable(records: DataFrame) -> DataFrame:
-    """Make a JSON scan fail on text that it cannot parse, which Spark would turn into a row of nulls."""
-    parsed = any_of(present(field.name) for field in records.schema if isinstance(field.dataType, AtomicType))
-    # No later filter is moved ahead of one that uses input_file_name, so none can drop the row unseen.
-    complaint = F.concat(F.lit("Unreadable JSON in "), F.input_file_name())
-    return records.filter(F.assert_true(parsed, complaint).isNull())
-
-
 def read_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """Read every file of an entity in ``folder`` as one table, in whichever layout it is there.
-
-    Sent files must be all arrays or all JSON Lines. One that is cut off or not JSON fails the job, rather than
-    passing for an almost empty one.
-    """
+    """Read every file of an entity in ``folder`` as one table, in whichever layout it is there."""
     files = entity_files(spark, folder, entity)
-    if not files.endswith(".json"):
-        return read_entity_json(spark, files, entity)
-    # The multi-line reader takes any array, but would stop after the first record of JSON Lines.
-    opening = filesystem.read_text(spark, filesystem.last_match(spark, files), max_bytes=1024)
-    return require_readable(read_entity_json(spark, files, entity, indented=opening.lstrip().startswith("[")))
+    if files == f"{folder}/{entity}":
+        return read_json_lines(spark.read, files, entity)
+    return read_entity_json(spark, files, entity)
 
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:

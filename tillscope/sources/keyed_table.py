@@ -8,17 +8,20 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import holds
+from tillscope.functions.columns import any_of, holds
+from tillscope.plans.combine import lookup
 from tillscope.plans.ranking import first_per_key
 from tillscope.sources import filesystem, journal
 
+_MOST_SOUGHT_KEYS = 256
+
 
 @dataclass(frozen=True)
 class _Folder:
@@ -30,6 +33,16 @@ class _Folder:
     note: Any
 
 
+def _live_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    return [_Folder(**fields) for fields in journal.last_entry(spark, f"{path}/_journal") or []]
+
+
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a keyed table that no longer count. A retention job may clear them while no load is running."""
+    in_use = tuple(folder.name for folder in _live_folders(spark, path))
+    return [found for found in filesystem.matching_paths(spark, f"{path}/load-*") if not found.endswith(in_use)]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table at ``path`` with one row per value of ``keys``.
@@ -57,7 +70,25 @@ class KeyedTable:
 
     def read(self, before_load: int | None = None) -> DataFrame:
         """The current rows. A job that may be repeating the last load reads them as they were before it."""
-        return self._winners(self._folders(before_load)).filter(~F.col("_removed")).drop("_removed", "_load")
+        return self._visible(self._winners(self._folders(before_load)))
+
+    def read_touched(self, batch: DataFrame, before_load: int | None = None, where: Column | None = None) -> DataFrame:
+        """`read`, for the rows whose first key column has a value that ``batch`` has too.
+
+        A few values are sought one by one, which skips every page of the files that has none of them. Many would be
+        on most pages anyway. ``where`` skips pages too. If it holds for a row, it must for each later one of its key.
+        """
+        key = self.keys[0]
+        wanted = batch.select(key).distinct()
+        few = wanted.take(_MOST_SOUGHT_KEYS + 1)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.filter(where)
+            if len(few) > _MOST_SOUGHT_KEYS:
+                return lookup(rows, wanted, key, "left_semi")
+            return rows.filter(any_of(F.col(key) == value for (value,) in few))
+
+        return self._visible(self._winners(self._folders(before_load), narrow))
 
     def upsert(
         self, rows: DataFrame, *, remove_where: Column | None = None, load: int | None = None, note: Any = None
@@ -78,12 +109,6 @@ class KeyedTable:
         """Make the rows the whole table, and return the number of keys written."""
         return self._add([], rows, self.next_load())
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that no longer count. A retention job may clear them while no load is running."""
-        in_use = tuple(folder.name for folder in self._folders())
-        stored = filesystem.matching_paths(self.spark, f"{self.path}/load-*")
-        return [path for path in stored if not path.endswith(in_use)]
-
     def _add(
         self, earlier: list[_Folder], rows: DataFrame, load: int, remove_where: Column | None = None, note: Any = None
     ) -> int:
@@ -95,15 +120,21 @@ class KeyedTable:
         return written.row_count
 
     def _folders(self, before_load: int | None = None) -> list[_Folder]:
-        folders = [_Folder(**fields) for fields in journal.last_entry(self.spark, f"{self.path}/_journal") or []]
+        folders = _live_folders(self.spark, self.path)
         return [folder for folder in folders if before_load is None or folder.load < before_load]
 
     def _stored_rows(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _load bigint")
         return reader.parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
-    def _winners(self, folders: Sequence[_Folder]) -> DataFrame:
-        rows = self._stored_rows(folders)
+    @staticmethod
+    def _visible(winners: DataFrame) -> DataFrame:
+        return winners.filter(~F.col("_removed")).drop("_removed", "_load")
+
+    def _winners(
+        self, folders: Sequence[_Folder], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows = narrow(self._stored_rows(folders))
         if len(folders) < 2:
             return rows
         return first_per_key(rows, self.keys, *map(F.desc, [*self.precedence, "_load"]))

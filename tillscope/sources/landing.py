@@ -6,12 +6,12 @@ A file is used only if it is one complete JSON array of objects, and no file mak
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscope.functions.times import utc_time
 from tillscope.plans.combine import stack
 from tillscope.schemas import ENTITY_IDS, SCHEMAS
-
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+from tillscope.sources.json_text import parse_records, record_count
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,31 +37,10 @@ def _entity() -> Column:
     )
 
 
-def _with_record_count(files: DataFrame, content: Column) -> DataFrame:
-    """Add ``record_count``, which is null unless ``content`` is one complete JSON array of objects.
-
-    Spark's JSON reader ignores whatever follows the first value. So the content is put in an outer array,
-    followed by an end mark that the reader reaches only if nothing else is in between.
-    """
-    framed = F.concat(F.lit("["), content, F.lit(', [{"end of file": true}]]'))
-    outline = F.from_json(framed, "array<array<struct<`end of file`: boolean>>>", _STRICT_JSON)
-    records, end = F.get("_outline", 0), F.get("_outline", 1)
-    complete = (
-        (F.size("_outline") == 2)
-        & F.get(end, 0)["end of file"]
-        & F.forall(records, lambda record: record.isNotNull())
-    )
-    return (
-        files.withColumn("_outline", outline)
-        .withColumn("record_count", F.when(complete, F.size(records)).cast("bigint"))
-        .drop("_outline")
-    )
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """Add each file's ``entity``, ``record_count`` and ``verdict``: ignored, malformed, empty or ok."""
     named = files.withColumn("entity", _entity())
-    counted = _with_record_count(named, F.when(F.col("entity").isNotNull(), F.col("content")))
+    counted = named.withColumn("record_count", record_count(F.when(F.col("entity").isNotNull(), F.col("content"))))
     return counted.withColumn(
         "verdict",
         F.when(F.col("entity").isNull(), "ignored")
@@ -74,15 +53,9 @@ def audit_files(files: DataFrame) -> DataFrame:
 def landed_records(files: DataFrame, entity: str) -> DataFrame:
     """The typed records of an entity's sound files, with ``file_path``, ``landed_at`` and ``position``.
 
-    Each record is parsed on its own, so a field of the wrong type costs that field and nothing else.
+    A value of the wrong type costs that value and nothing else.
     """
     wanted = _entity() == entity if entity == "sessions" else F.col("file_path").endswith(f"/{entity}.json")
-    counted = _with_record_count(files.filter(wanted), F.col("content"))
-    texts = F.when(F.col("record_count") > 0, F.from_json("content", "array<string>"))
-    # An outer explode keeps the optimizer from deriving filters that would parse every file again.
-    records = counted.select("file_path", "landed_at", F.posexplode_outer(texts).alias("position", "text"))
-    return (
-        records.filter(F.col("position").isNotNull())
-        .withColumn("record", F.from_json("text", SCHEMAS[entity]))
-        .select("file_path", "landed_at", "position", "record.*")
-    )
+    sound = F.when(record_count(F.col("content")) > 0, F.col("content"))
+    records = parse_records(files.filter(wanted), sound, StructType.fromDDL(SCHEMAS[entity]), "file_path", "landed_at")
+    return records.withColumnRenamed("record_no", "position")

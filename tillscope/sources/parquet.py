@@ -1,45 +1,45 @@
-"""Writing Parquet tables, plain or laid out for lookups."""
+"""Writing Parquet tables: plain, published as versions, or laid out for lookups."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.plans.concurrency import side_by_side
+from tillscope.plans.ordered import even_ranges
+from tillscope.sources import versions
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path``, partial output of a stopped run included, and return it as stored."""
+    """Overwrite a plain folder of Parquet files, and return it as stored. Jobs use `publish_table` instead."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """`write_parquet` for several tables at once, each in the subfolder of its name."""
-    return side_by_side({name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in tables.items()})
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store the rows as a table's new version, and return it. If the write fails, the old version stays current."""
+    folder = versions.publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort the rows into partitions whose key ranges overlap only at their ends.
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The version of a table that was published last. Raises FileNotFoundError if there is none."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(versions.current(spark, path))
 
-    Rows with equal keys are cut further by the task they come from, so a hot key fills several partitions.
-    """
-    return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, "_source")
-        .drop("_source")
-        .sortWithinPartitions(*keys)
-    )
+
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`publish_table` for several tables at once, each in the subfolder of its name."""
+    return side_by_side({name: partial(publish_table, rows, f"{folder}/{name}") for name, rows in tables.items()})
 
 
 def write_clustered(
     rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """`write_parquet`, laid out so that lookups need no index.
+    """`publish_table`, laid out so that lookups need no index. The rows are read twice, once for a sample.
 
     A filter on ``partition_by`` skips folders, and a filter on ``keys`` skips files and row groups by
     their Parquet statistics.
     """
-    return write_parquet(cluster(rows, [*partition_by, *keys]), path, partition_by)
+    order = [*partition_by, *keys]
+    return publish_table(even_ranges(rows, order).sortWithinPartitions(*order), path, partition_by)

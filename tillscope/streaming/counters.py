@@ -16,7 +16,7 @@ from tillscope.operators.products import daily_totals, product_activity, with_me
 from tillscope.operators.sales import order_lines, with_category_name
 from tillscope.plans.combine import stack
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start_upserts, with_event_time
+from tillscope.streaming.runtime import start_batches, start_upserts, upsert_batch, with_event_time
 
 
 def start_product_daily_metrics(
@@ -57,15 +57,15 @@ def start_category_revenue(
     )
     totals = [sum_or_zero(measure).alias(measure) for measure in ("revenue", "units_sold")]
 
-    def changed_windows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def update(batch: DataFrame, batch_no: int) -> None:
         per_product = batch.groupBy(F.window("order_ts", slide)["start"].alias("slot"), "product_id").agg(*totals)
         added = with_category_name(per_product, products, categories).withColumns(
             {"window_start": F.window("slot", window, slide)["start"], "is_new": F.lit(True)}
         )
-        combined = stack([added, stored]).groupBy(*table.keys)
-        return combined.agg(*totals, F.bool_or("is_new").alias("is_new")).filter("is_new")
+        combined = stack([added, table.read(before_load=batch_no)]).groupBy(*table.keys)
+        upsert_batch(table, batch_no, combined.agg(*totals, F.bool_or("is_new").alias("is_new")).filter("is_new"))
 
-    return start_upserts(lines, table, interval, changed_windows)
+    return start_batches(lines, table, interval, update)
 
 
 def customer_value_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -104,4 +104,4 @@ def start_customer_value(
         .withColumns(formula.columns())
     )
     table = customer_value_table(orders.sparkSession, folder)
-    return start_upserts(values, table, interval, lambda changed, _: changed.join(users, "user_id", "left_semi"))
+    return start_upserts(values, table, interval, lambda changed: changed.join(users, "user_id", "left_semi"))

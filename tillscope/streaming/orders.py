@@ -8,9 +8,20 @@ from tillscope.functions.columns import present
 from tillscope.functions.shop import device_type
 from tillscope.functions.times import HOUR, parse_time, seconds, time_slot, whole_seconds_between
 from tillscope.operators.cleaning import is_well_formed_order, standardize_orders
+from tillscope.plans.combine import stack
 from tillscope.schemas import TRANSACTIONS
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start, thin_repeats, upsert_batch
+from tillscope.sources.scratch import staged
+from tillscope.streaming.runtime import start_batches, start_upserts, upsert_batch
+
+_MATCH_COLUMNS = {
+    "session_id": "string",
+    "transaction_id": "string",
+    "order_ts": "timestamp_ntz",
+    "start_ts": "timestamp_ntz",
+    "device_type": "string",
+    "referrer": "string",
+}
 
 
 def ingested_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -38,20 +49,20 @@ def start_order_ingest(orders: DataFrame, folder: str, interval: str | None = No
     routed = standardize_orders(orders).withColumn(
         "destination", F.when(is_well_formed_order(), "clean").otherwise("quarantine")
     )
+    return start_upserts(routed, table, interval)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        upsert_batch(table, batch_no, lambda stored: batch)
 
-    return start(table.spark, routed.writeStream.foreachBatch(store), table.path, interval)
+def _match_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A set of rows: every column is part of the key, so a row that is stored again still counts once."""
+    schema = ", ".join(f"{column} {kind}" for column, kind in _MATCH_COLUMNS.items())
+    return KeyedTable(spark, f"{folder}/{name}", schema, list(_MATCH_COLUMNS))
 
 
 def session_order_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that `start_session_order_match` has stored."""
-    schema = """
-        transaction_id string, session_id string, order_ts timestamp_ntz, start_ts timestamp_ntz,
-        seconds_to_order bigint, device_type string, referrer string
-    """
-    return spark.read.schema(schema).parquet(f"{folder}/session_order_matches")
+    waited = whole_seconds_between("start_ts", "order_ts").alias("seconds_to_order")
+    matches = _match_table(spark, folder, "session_order_matches").read()
+    return matches.select("transaction_id", "session_id", "order_ts", "start_ts", waited, "device_type", "referrer")
 
 
 def start_session_order_match(
@@ -59,30 +70,40 @@ def start_session_order_match(
 ) -> StreamingQuery:
     """Give each order the device and referrer of its session, if that began at most ``within_hours`` before.
 
-    Either side may come first. Repeats are dropped before the join, so each match is stored once. The join
-    key includes the period of the order, which spreads a session id that very many orders carry.
+    Either side may come first, by any delay. So both wait in a table and not in Spark's state, and each batch is
+    joined with the rows of its sessions there. That is an ordinary join, in which Spark splits a hot session id.
     """
-    wait = within_hours * HOUR
-    placed = (
-        orders.select("transaction_id", "session_id", parse_time("timestamp").alias("order_ts"))
-        .filter(present("session_id", "order_ts"))
-        .transform(thin_repeats)
-        .dropDuplicates()
-        .withColumn("period", time_slot("order_ts", wait))
-    )
+    spark = orders.sparkSession
+    sides, matches = (_match_table(spark, folder, name) for name in ("session_order_sides", "session_order_matches"))
+    placed = orders.select("session_id", "transaction_id", parse_time("timestamp").alias("order_ts"))
+    begun = sessions.select("session_id", parse_time("start_time").alias("start_ts"), device_type(), "referrer")
+    either = stack([placed, begun]).filter(present("session_id", F.coalesce("order_ts", "start_ts")))
+
+    def match(batch: DataFrame, batch_no: int) -> None:
+        new, waiting = batch.distinct(), sides.read_touched(batch, before_load=batch_no)
+        known = stack([new.withColumn("is_new", F.lit(True)), waiting])
+        with staged(_new_matches(known, within_hours * HOUR), spark) as found:
+            upsert_batch(matches, batch_no, found)
+        upsert_batch(sides, batch_no, new)
+
+    return start_batches(either, matches, interval, match)
+
+
+def _new_matches(sides: DataFrame, wait: int) -> DataFrame:
+    """The matches in which at least one side ``is_new``. An order meets only the starts of two periods."""
     own_period = time_slot("start_ts", wait)
+    placed = sides.filter(present("order_ts")).select(
+        "session_id", "transaction_id", "order_ts", "is_new", time_slot("order_ts", wait).alias("period")
+    )
     begun = (
-        sessions.select("session_id", parse_time("start_time").alias("start_ts"), device_type(), "referrer")
-        .filter(present("session_id", "start_ts"))
-        .transform(thin_repeats)
-        .dropDuplicates()
+        sides.filter(present("start_ts"))
+        .select("session_id", "start_ts", "device_type", "referrer", F.col("is_new").alias("is_new_session"))
         .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
     )
-    matches = (
+    return (
         placed.join(begun, ["session_id", "period"])
         .filter(F.col("order_ts").between(F.col("start_ts"), F.col("start_ts") + seconds(wait)))
-        .withColumn("seconds_to_order", whole_seconds_between("start_ts", "order_ts"))
-        .drop("period")
+        .filter("is_new OR is_new_session")
+        .select(*_MATCH_COLUMNS)
+        .distinct()
     )
-    path = f"{folder}/session_order_matches"
-    return start(orders.sparkSession, matches.writeStream.format("parquet").option("path", path), path, interval)

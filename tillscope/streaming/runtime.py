@@ -9,10 +9,8 @@ evicted, and is kept on disk, in RocksDB.
 """
 
 import threading
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillscope.functions.times import epoch_seconds
 from tillscope.schemas import SCHEMAS
 from tillscope.session import temporary_settings
-from tillscope.sources.json_files import require_readable
+from tillscope.sources.json_files import read_json_lines, read_whole_files
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.sources.scratch import staged
 
@@ -44,27 +42,26 @@ def read_file_stream(
 ) -> DataFrame:
     """The files ``*.<file_format>`` that arrive in ``folder``, as a stream with the dataset's declared schema.
 
-    ``indented`` is as for `read_entity_json`. Unreadable JSON stops the stream until the file is repaired.
+    JSON is read by `read_json_lines`, or with ``indented`` by `read_whole_files`. Unreadable JSON stops the stream
+    until the file is repaired.
     """
-    reader = spark.readStream.schema(SCHEMAS[dataset]).options(
+    reader = spark.readStream.options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}"
     )
     if file_format == "json":
-        return require_readable(reader.json(folder, multiLine=indented))
-    return reader.format(file_format).load(folder)
+        return (read_whole_files if indented else read_json_lines)(reader, folder, dataset)
+    return reader.schema(SCHEMAS[dataset]).format(file_format).load(folder)
 
 
-def thin_repeats(rows: DataFrame) -> DataFrame:
-    """Drop most exact repeats of flat rows inside each task, ahead of ``dropDuplicates``.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, in the batch that first brings it.
 
-    On a stream, that shuffles every copy of a row to one task, which a sender stuck in a loop would swamp.
+    ``dropDuplicates`` would shuffle every copy of a row to one task, which a sender stuck in a loop would swamp.
+    An aggregation folds the copies before the shuffle. The clock it reads is the batch's, also when that is repeated.
     """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_first"))
+    return seen.filter("_first").drop("_first")
 
 
 def with_event_time(rows: DataFrame, time: Column | str, lateness: str | None) -> DataFrame:
@@ -73,51 +70,43 @@ def with_event_time(rows: DataFrame, time: Column | str, lateness: str | None) -
     return rows.withWatermark("event_time", lateness) if lateness else rows
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings in which a stream differs from its session."""
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    if spark.sparkContext.master.startswith("local"):
-        # Every partition is a database of its own, and one machine gains nothing from more than one per core.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Start a stream that runs every ``interval``, or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     # A stream takes a copy of the settings when it starts, so the session is left as it was found.
-    with _STARTING, temporary_settings(spark, _stream_settings(spark)):
+    with _STARTING, temporary_settings(spark, settings):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
 
 
-def upsert_batch(
-    table: KeyedTable,
-    batch_no: int,
-    to_rows: Callable[[DataFrame], DataFrame],
-    remove_where: Column | None = None,
-) -> None:
-    """Upsert ``to_rows(the table before this batch)``, in place of an earlier attempt at the same batch.
+def upsert_batch(table: KeyedTable, batch_no: int, rows: DataFrame, remove_where: Column | None = None) -> None:
+    """Upsert the rows, in place of an earlier attempt at the same batch.
 
     A stream knows only the rows that it has read itself, so its totals would wipe out those of any other writer.
     """
-    if table.next_load() and table.last_note() != _STREAMED:
+    if table.last_note() != _STREAMED and table.next_load():
         raise ValueError(f"{table.path} was loaded by a batch job. Give the stream a folder of its own.")
-    table.upsert(to_rows(table.read(before_load=batch_no)), remove_where=remove_where, load=batch_no, note=_STREAMED)
+    table.upsert(rows, remove_where=remove_where, load=batch_no, note=_STREAMED)
+
+
+def start_batches(
+    stream: DataFrame, table: KeyedTable, interval: str | None, apply: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Keep ``table`` current by calling ``apply`` with each batch's new or changed rows and its number."""
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        # Staging reads the source and runs any stateful part once, and lets the rest run with adaptive execution.
+        with staged(batch, table.spark) as rows:
+            apply(rows, batch_no)
+
+    return start(table.spark, stream.writeStream.outputMode("update").foreachBatch(store), table.path, interval)
 
 
 def start_upserts(
     stream: DataFrame,
     table: KeyedTable,
     interval: str | None,
-    to_rows: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, stored: batch,
-    remove_where: Column | None = None,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
-    """After each batch, upsert ``to_rows(the batch's changed rows, the table so far)`` into ``table``."""
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        # Staging runs the stateful part once, and lets the rest run with adaptive execution.
-        with staged(batch, table.spark) as changed:
-            upsert_batch(table, batch_no, partial(to_rows, changed), remove_where)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return start(table.spark, writer, table.path, interval)
+    """After each batch, upsert ``to_rows(the batch's changed rows)`` into ``table``."""
+    return start_batches(stream, table, interval, lambda rows, batch_no: upsert_batch(table, batch_no, to_rows(rows)))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.functions.columns import first_present, holds, present, sum_or_zero
+from tillscope.functions.columns import holds, present, sum_or_zero
 from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.shop import PRODUCT_PAGE, is_cart_add, visit_milestones, visit_outcome
-from tillscope.functions.times import MINUTE, seconds, time_slot
+from tillscope.functions.times import MINUTE, moment, seconds, time_slot
 from tillscope.operators.visits import VISIT_ORDER
-from tillscope.plans.combine import salted_lookup, stack
+from tillscope.plans.combine import lookup, stack
 from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.runtime import start_upserts, thin_repeats, with_event_time
+from tillscope.sources.scratch import staged
+from tillscope.streaming.runtime import first_arrivals, start_batches, upsert_batch, with_event_time
 
 _VISIT_COUNTS = ("event_count", "product_views", "payments")
 
@@ -22,32 +23,53 @@ def abandoned_carts_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/abandoned_carts", schema, ["session_id"])
 
 
+def _visit_parts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Per visit, a row for each add-to-cart event, and one with a null ``add_id`` that sums up all other events."""
+    schema = """
+        session_id string, add_id bigint, product_id string, units bigint, last_ts timestamp_ntz,
+        first_user struct<ts: timestamp_ntz, event_id: bigint, user_id: string>,
+        has_cart boolean, reached_checkout boolean, paid boolean
+    """
+    return KeyedTable(spark, f"{folder}/visit_parts", schema, ["session_id", "add_id"])
+
+
 def start_abandoned_carts(
     page_events: DataFrame, products: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the list of abandoned carts current; a payment removes its visit, however late it comes.
 
-    The state is one small row per visit plus the ids of the add-to-cart events. Other events need not be
-    remembered, as a repeat of one changes nothing.
+    Spark keeps no state. What is known of each visit waits in a table, in a form that a repeated event does not
+    change. Only the visits that a batch touches are read from it and priced.
     """
+    spark = page_events.sparkSession
+    carts, parts = abandoned_carts_table(spark, folder), _visit_parts_table(spark, folder)
     events = page_events.filter(present("session_id", "ts")).select(
         "event_id", "session_id", "user_id", "ts", "page_type", "product_id", "cart_quantity", "paid"
     )
-    adds = thin_repeats(events.filter(is_cart_add())).dropDuplicates(["event_id"])
-    priced_adds = salted_lookup(adds, products.select("product_id", "base_price"), "product_id", "event_id", "left")
-    visits = (
-        stack([priced_adds.withColumn("units", F.col("cart_quantity")), events.filter(~is_cart_add())])
-        .groupBy("session_id")
-        .agg(
-            first_present("user_id", *VISIT_ORDER).alias("user_id"),
+    add = {"add_id": "event_id", "product_id": "product_id", "units": "cart_quantity"}
+    merged = [
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_user").alias("first_user"),
+        *(F.bool_or(name).alias(name) for name in ("has_cart", "reached_checkout", "paid")),
+    ]
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        add_columns = (F.when(is_cart_add(), F.col(source)).alias(name) for name, source in add.items())
+        arrived = batch.groupBy("session_id", *add_columns).agg(
             F.max("ts").alias("last_ts"),
-            F.sum("units").alias("cart_units"),
-            sum_or_zero(F.col("units") * F.col("base_price")).alias("cart_value"),
+            F.min(F.when(present("user_id"), F.struct(*VISIT_ORDER, "user_id"))).alias("first_user"),
             *visit_milestones(),
         )
-    )
-    table = abandoned_carts_table(page_events.sparkSession, folder)
-    return start_upserts(visits.filter("has_cart"), table, interval, remove_where=visit_outcome() == "converted")
+        known = stack([arrived, parts.read_touched(batch, before_load=batch_no)])
+        with staged(known.groupBy("session_id", *add).agg(*merged), spark) as touched:
+            upsert_batch(parts, batch_no, touched)
+            priced = lookup(touched, products.select("product_id", "base_price"), "product_id", "left")
+            value = sum_or_zero(F.col("units") * F.col("base_price")).alias("cart_value")
+            visits = priced.groupBy("session_id").agg(*merged, F.sum("units").alias("cart_units"), value)
+            listed = visits.filter("has_cart").withColumn("user_id", F.col("first_user.user_id"))
+            upsert_batch(carts, batch_no, listed, remove_where=visit_outcome() == "converted")
+
+    return start_batches(events, carts, interval, update)
 
 
 def user_visits_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -69,18 +91,21 @@ def start_user_visits(
     """Group each user's events into visits that end after more than ``idle_minutes`` without one.
 
     Open visits are stored at once, and a late event can extend a stored visit or join two. The visits live in
-    the table; the stream's state holds only event ids, and a ``lateness`` bounds how long.
+    the table, of which a batch reads only its own users' visits that reach to its earliest event. The stream's
+    state serves only to spot repeated events, and a ``lateness`` bounds how long it holds them.
     """
     idle = idle_minutes * MINUTE
     table = user_visits_table(page_events.sparkSession, folder)
     events = page_events.filter(present("user_id", "ts")).select("event_id", "user_id", "ts", "page_type", "paid")
-    new_events = with_event_time(thin_repeats(events), "ts", lateness).dropDuplicates(["event_id", "event_time"])
+    new_events = first_arrivals(with_event_time(events, "ts", lateness)).drop("event_time")
 
-    def changed_visits(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        of_active_users = stored.join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        return _merge_visits(_bursts(batch, idle), of_active_users, idle)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        earliest = batch.agg(F.min("ts").cast("string")).first()[0]
+        in_reach = F.col("visit_end") >= moment(earliest) - seconds(idle) if earliest else None
+        stored = table.read_touched(batch, before_load=batch_no, where=in_reach)
+        upsert_batch(table, batch_no, _merge_visits(_bursts(batch, idle), stored, idle), F.col("merged_away"))
 
-    return start_upserts(new_events.drop("event_time"), table, interval, changed_visits, F.col("merged_away"))
+    return start_batches(new_events, table, interval, update)
 
 
 def _bursts(events: DataFrame, idle: int) -> DataFrame:
