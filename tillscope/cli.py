@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tillscope.jobs import (
     Reports,
@@ -24,7 +24,9 @@ from tillscope.queries import index
 from tillscope.session import build_session
 from tillscope.streaming import launch
 
-COMMANDS: dict[str, Callable[..., Reports]] = {
+Commands = Mapping[str, Callable[..., Reports]]
+
+COMMANDS: Commands = {
     "export": export.run,
     "batch": batch.run,
     "sql": sql_analytics.run,
@@ -52,11 +54,12 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillscope", description="Analytics for an online shop, on Spark.")
+def _parser(program: str, description: str, jobs: Commands, has_list: bool) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
-    for name, job in COMMANDS.items():
+    if has_list:
+        commands.add_parser("list", help="List the ready-made queries.")
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -73,8 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print the first rows of its reports."""
-    parser = _parser()
+    """The shop's command line."""
+    run_command("tillscope", "Analytics for an online shop, on Spark.", COMMANDS, argv)
+
+
+def run_command(program: str, description: str, jobs: Commands, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the first rows of its reports."""
+    parser = _parser(program, description, jobs, has_list="query" in jobs)
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
@@ -82,9 +90,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     rows_shown = arguments.pop("show")
     try:
-        reports = COMMANDS[command](build_session(f"tillscope {command}"), **arguments)
+        reports = jobs[command](build_session(f"{program} {command}"), **arguments)
     except (FileNotFoundError, ValueError) as problem:
-        parser.exit(1, f"tillscope {command}: {problem}\n")
+        parser.exit(1, f"{program} {command}: {problem}\n")
     if rows_shown:
         for name, report in reports.items():
             print(name)
