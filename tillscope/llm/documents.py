@@ -1,7 +1,6 @@
 """Column expressions and small plans over documents that the operators share."""
 
 import uuid
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +35,6 @@ def draw(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - DRAW_BITS)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if it is used for each element of a list."""
-    return F.transform(F.array(value), use)[0]
-
-
 def unused_name() -> str:
     """A name for a working column that no column of the caller has."""
     return f"_{uuid.uuid4().hex}"

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillscope.functions.columns import holds
+from tillscope.functions.columns import holds, let
 from tillscope.llm import bwt
-from tillscope.llm.documents import attach, digest, freeing_shuffles, let
+from tillscope.llm.documents import attach, digest, freeing_shuffles
 from tillscope.llm.workers import BATCH_BYTES, buffers, run_starts, ship_library, slices
 from tillscope.plans.combine import lookup
 from tillscope.plans.ranking import first_per_key

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import present, sum_elements
-from tillscope.llm.documents import DRAW_BITS, draw, let, whole_text
+from tillscope.functions.columns import let, present, sum_elements
+from tillscope.llm.documents import DRAW_BITS, draw, whole_text
 from tillscope.plans.combine import stack
 from tillscope.sources.scratch import materialize
 
