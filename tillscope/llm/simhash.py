@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", row_key.alias("key"))
     best = fingerprint_documents(docs, shingle_words).groupBy("fingerprint").agg(F.min(rank).alias("best"))
     leaders = _components(best, max_distance).groupBy("component").agg(F.min("best")["key"].alias("key"))
-    return one_per_key(docs, row_key, F.col("doc_id")).join(leaders, "key", "left_semi").select("document.*")
+    return one_per_key(docs, row_key, F.col("doc_id")).join(leaders, "key").select("document.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -76,6 +76,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_size: int
     rows = fingerprints.select(F.lit(0).cast("bigint").alias("cell"), "fingerprint", table.alias("distances"))
     searchable = []
     while True:
+        rows = materialize(rows, "pivot-table")
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         cells = rows.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
         crowded = cells.filter(F.col("size") > cell_size).select("cell", _deal_bits("varying", max_distance + 1))
@@ -84,9 +85,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_size: int
             break
         marked = lookup(rows, crowded, "cell", "left")
         searchable.append(marked.filter(F.col("parts").isNull()).drop("parts"))
-        inner_cell = F.xxhash64("cell", "part", F.col("fingerprint").bitwiseAND(F.col("part")))
-        split = marked.withColumn("part", F.explode("parts"))
-        rows = materialize(split.select(inner_cell.alias("cell"), "fingerprint", "distances"), "pivot-table")
+        inner_cell = F.xxhash64("cell", "part", F.col("fingerprint").bitwiseAND(F.col("part"))).alias("cell")
+        rows = marked.withColumn("part", F.explode("parts")).select(inner_cell, "fingerprint", "distances")
     ship_library(fingerprints.sparkSession)
     return (
         stack([*searchable, rows])
