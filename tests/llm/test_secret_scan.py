@@ -74,6 +74,11 @@ def test_ordinary_identifiers_and_prose_are_left_alone(spark, model, sample_dir)
     assert not [row.secrets for row in scanned if row.secrets and not rule_spans(row.text)]
 
 
+def test_samples_are_drawn_from_words_between_endless_marks_and_spaces(spark):
+    samples = secret_scan.label_samples(numbered(spark, ["one" + "\u0301" * 500_000 + "two" + " " * 500_000])).collect()
+    assert [re.sub(r"[\W\d_]", "", token).lower() for token, is_random in samples if not is_random] == ["onetwo"]
+
+
 def test_the_labels_decide_what_looks_random(spark):
     samples = [("xq" * count, True) for count in range(1, 30)] + [("ab" * count, False) for count in range(1, 30)]
     table = spark.createDataFrame([*samples, (None, True), ("", False), ("é", None)], "token string, is_random boolean")

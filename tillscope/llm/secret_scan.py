@@ -66,8 +66,8 @@ def label_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     the rules find, and digests of those runs in the encodings that key generators use.
     """
     texts = materialize(_bounded(docs.select(whole_text().alias("text")), max_documents), "sample-texts")
-    word = "(?:[A-Za-z]{1,15}|[0-9]{1,20})"
-    phrases = texts.select(F.explode(_matches(F.col("text"), rf"\b{word}(?:\W+{word}){{0,3}}\b")).alias("phrase"))
+    word = "(?<![A-Za-z0-9])(?:[A-Za-z]{1,15}|[0-9]{1,20})(?![A-Za-z0-9])"
+    phrases = texts.select(F.explode(_matches(F.col("text"), rf"{word}(?:\W++{word}){{0,3}}")).alias("phrase"))
     spaced, hashed = F.lower(F.regexp_replace("phrase", r"\W+", " ")), F.sha2("phrase", 256)
     camel, number = F.replace(F.initcap(spaced), F.lit(" ")), F.crc32("phrase").cast("string")
     joined = [F.replace(spaced, F.lit(" "), F.lit(joint)) for joint in ("_", "-", "/", "")]
