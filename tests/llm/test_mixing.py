@@ -58,6 +58,13 @@ def test_budgets_are_met_closely_and_nested_however_rows_are_partitioned(many, w
     assert planned.exceptAll(mixing.plan_mixes(many.repartition(5), weights, budgets)).isEmpty()
 
 
+def test_a_source_of_one_repeated_row_still_meets_its_targets(uncoalesced):
+    docs = uncoalesced.range(1000).selectExpr("7L AS doc_id", "'two words' AS text", "'only' AS source")
+    planned = mixing.plan_mixes(docs, mixing.cycle_weights(docs, [1]), {"small": 0.3, "large": 1.5})
+    outcomes = planned.groupBy(F.col("small.copies").alias("few"), "large.copies").count()
+    assert_same_rows(outcomes, [(1, 2, 300), (0, 2, 200), (0, 1, 500)])
+
+
 def test_a_budget_beyond_all_caps_repeats_the_weighted_sources_and_drops_the_others(many, weights):
     docs = many.filter("text != ''")
     mixed = mixing.mix_documents(docs, weights.filter("source = 'tiny'"), share=5.0, max_epochs=2)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import or_zero
+from tillscope.functions.columns import any_of, holds, or_zero
 from tillscope.llm.documents import DRAW_BITS, attach, draw, unused_name, whole_text, word_count
 from tillscope.plans.combine import lookup, stack
 from tillscope.plans.ordered import scan_by_range
@@ -42,27 +42,37 @@ def plan_mixes(
     source without a positive weight gets nothing. No target exceeds ``max_epochs`` times its source's size: the
     excess is shared among the others by weight.
 
-    What a source gives misses its target by at most half a document. Rows that repeat both id and text count as
-    one document for that, and get equally many copies. Empty documents are drawn like the others. A smaller budget
-    never takes more copies of a row than a larger one, and no result depends on order or partitioning.
+    What a source gives misses its target by at most half a document, even if all its rows are repeats of one. Empty
+    documents and null ids are drawn like any others. A smaller budget never takes more copies of a row than a larger
+    one. Order and partitioning decide only which of the rows with the same id, source and text get one copy more.
     """
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-    position, drawn = draw(F.lit(seed), "doc_id", whole_text()), unused_name()
+    position, drawn, ahead = draw(F.lit(seed), "doc_id", "source", whole_text()), unused_name(), unused_name()
     with staged(docs.select("source", size.alias("size"), position.alias("position")), docs.sparkSession) as rows:
         quotas = materialize(_quotas(rows, weights, budgets, max_epochs), "quotas")
         rules = lookup(quotas, _thresholds(rows, quotas), _QUOTA, "left", match_nulls=True)
-        rule = F.struct("target", "epochs", or_zero("threshold").alias("threshold"))
+        rule = F.struct("target", "epochs", "threshold", "room")
         by_source = rules.groupBy("source", "source_size").agg(
-            *(F.max(F.when(F.col("budget") == name, rule)).alias(name) for name in budgets)
+            F.bool_or("tied").alias("tied"),
+            *(F.max(F.when(F.col("budget") == name, rule)).alias(name) for name in budgets),
         )
-        by_source = materialize(by_source, "mix")
+        by_source, found = materialize_measured(by_source, "mix", ties=F.count_if("tied"))
+
+    def on_threshold(name: str) -> Column:
+        return holds(F.col(drawn) == F.col(name)["threshold"])
 
     def outcome(name: str) -> Column:
-        copies = F.col(name)["epochs"] + (F.col(drawn) < F.col(name)["threshold"]).cast("int")
-        return F.struct(F.col(name)["target"].alias("target"), copies.alias("copies"))
+        rule = F.col(name)
+        fits = on_threshold(name) & (F.col(ahead) + F.col("size") / 2 <= rule["room"])
+        copies = rule["epochs"] + holds((F.col(drawn) < rule["threshold"]) | fits).cast("int")
+        return F.struct(rule["target"].alias("target"), copies.alias("copies"))
 
-    ruled = attach(docs.withColumns({"size": size, drawn: position}), F.col("source"), by_source, "source")
-    return ruled.withColumns({name: outcome(name) for name in budgets}).drop(drawn)
+    sized = docs.withColumns({"size": size, drawn: position, ahead: F.lit(0)})
+    ruled = attach(sized, F.col("source"), by_source.drop("tied"), "source")
+    if found["ties"]:
+        tied = any_of(map(on_threshold, budgets))
+        ruled = ruled.filter(~tied).union(_queue_up(ruled.filter(tied), drawn, ahead))
+    return ruled.withColumns({name: outcome(name) for name in budgets}).drop(drawn, ahead)
 
 
 def mix_documents(
@@ -80,6 +90,13 @@ def mix_documents(
     return planned.select(F.inline(F.array_repeat("document", F.col(name)["copies"])))
 
 
+def _queue_up(rows: DataFrame, position: str, ahead: str) -> DataFrame:
+    """Repeated rows share a position, which no threshold can part. Give each the size of those ``ahead`` of it."""
+    wrapped = rows.select(F.col(position).alias("position"), "size", F.struct("*").alias("document"))
+    queued = scan_by_range(wrapped, ["position"], ["size"], running={"through": F.col("size")})
+    return queued.select(F.inline(F.array(F.col("document").withField(ahead, F.col("through") - F.col("size")))))
+
+
 def _quotas(rows: DataFrame, weights: DataFrame, budgets: Mapping[str, float], max_epochs: int) -> DataFrame:
     """Per source and budget: the ``target``, as whole ``epochs`` and a ``remainder``.
 
@@ -110,13 +127,19 @@ def _quotas(rows: DataFrame, weights: DataFrame, budgets: Mapping[str, float], m
 
 
 def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per source and budget, the ``threshold`` below which the positions hold the size nearest to the remainder."""
+    """Per source and budget: the ``threshold`` position, at which the remainder runs out with ``room`` still left.
+
+    ``tied`` says whether several rows lie on it.
+    """
     boundaries = quotas.filter("remainder > 0").select(*_QUOTA, "remainder", F.lit(0).cast("bigint").alias("parent"))
     rows, settled, alone = rows.filter("size > 0"), [], F.col("least") == F.col("greatest")
     for shift in range(DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         rows = rows.withColumn("bucket", F.shiftright("position", shift))
         histogram = rows.groupBy("source", "bucket").agg(
-            F.sum("size").alias("size"), F.min("position").alias("least"), F.max("position").alias("greatest")
+            F.sum("size").alias("size"),
+            F.min("position").alias("least"),
+            F.max("position").alias("greatest"),
+            (F.count("*") > 1).alias("tied"),
         )
         histogram = histogram.withColumn("parent", F.shiftright("bucket", _BUCKET_BITS))
         before = F.sum("size").over(Window.partitionBy(*_QUOTA).orderBy("bucket")) - F.col("size")
@@ -126,8 +149,7 @@ def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
             .filter("remainder >= 0 AND remainder < size")
         )
         crossing, found = materialize_measured(crossing, "boundaries", unsettled=F.count_if(~alone))
-        threshold = F.col("least") + (2 * F.col("remainder") >= F.col("size")).cast("int")
-        settled.append(crossing.filter(alone).select(*_QUOTA, threshold.alias("threshold")))
+        settled.append(crossing.filter(alone).selectExpr(*_QUOTA, "least AS threshold", "remainder AS room", "tied"))
         if not found["unsettled"]:
             break
         crossing = crossing.filter(~alone)
