@@ -10,11 +10,16 @@ import zstandard
 from pyarrow import fs
 
 _SHAPE = struct.Struct("<BB")
+# With very many shards most messages hold an n-gram or two, and starting a compressor would be all of their cost.
+_FEWEST_COMPRESSED = 32
+_UNCOMPRESSED = 0
 
 
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a few long rows of non-negative integers, with bytes of equal significance side by side."""
-    width = max((int(matrix.max(initial=0)).bit_length() + 7) // 8, 1)
+    if matrix.size < _FEWEST_COMPRESSED:
+        return _SHAPE.pack(_UNCOMPRESSED, len(matrix)) + matrix.astype("<i8").tobytes()
+    width = max((int(matrix.max()).bit_length() + 7) // 8, 1)
     stream = zstandard.ZstdCompressor(1).compressobj(width * matrix.size)
     parts = [_SHAPE.pack(width, len(matrix))]
     for place in range(width):
@@ -26,6 +31,8 @@ def pack(matrix: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The matrix that `pack` was given."""
     width, rows = _SHAPE.unpack_from(packed)
+    if width == _UNCOMPRESSED:
+        return np.frombuffer(packed, "<i8", offset=_SHAPE.size).reshape(rows, -1)
     planes = np.frombuffer(zstandard.decompress(packed[_SHAPE.size :]), np.uint8).reshape(width, rows, -1)
     matrix = planes[-1].astype(np.int64)
     for plane in planes[-2::-1]:
