@@ -49,7 +49,7 @@ ODD_ROWS = [
     (None, prose(4, 70, "cc"), "cc", "émile"),
     (None, None, None, None),
     (5, prose(1, 120).replace(" ", "  "), None, "books"),
-    (6, "ΟΔΟΣ İi ǅ é 한 😀👩‍👩‍👧 a b c\x1cd\x85e \x00 ½ ٣", "aa", "😀"),
+    (6, "ΟΔΟΣ İi ǅ e\u0301 \u1112\u1161\u11ab 😀👩\u200d👩\u200d👧 a\u00a0b\u2003c\x1cd\x85e \x00 ½ ٣", "aa", "😀"),
     (7, "It's <|endoftext|>they'LL<|startoftext|> <|ENDOFTEXT|> <s> ▁x", "bb", "web"),
     (8, "One", "aa", "web"),
     (9, "two Words", "aa", "books"),

@@ -18,7 +18,7 @@ from tillscope.llm.bpe_transducer import Decoder, Encoder, Vocabulary, sufficien
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 AWKWARD = [
-    *"aesZ09!' \n\t\x00\x1c\x85  　̸̣́éàΣİ中😀한",
+    *"aesZ09!' \n\t\x00\x1c\x85\u00a0\u2003\u3000\u0301\u0323\u0338éàΣİ中😀\u1112\u1161\u11ab",
     *["'ll", "'re", "<|endoftext|>", "<|endof", "the", "internationalisation", "!" * 12, " " * 11],
 ]
 awkward_texts = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=40).map("".join)

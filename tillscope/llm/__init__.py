@@ -1,5 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes *documents*: a DataFrame with an integer ``doc_id`` and a string ``text``. A null text counts as empty.
-Ids may be null or repeated. Where an operator adds columns, they replace any columns of the same name.
+Each takes *documents*: a DataFrame with an integer ``doc_id`` and a string ``text``. This holds for all of them:
+
+* a null text counts as empty, and a text of any length is processed whole;
+* ids may be null or repeated, and each operator says what it makes of ties and repeated rows;
+* an empty table gives an empty result with the usual columns;
+* columns that an operator adds replace any of the same name. Others pass through, whatever they are called.
 """

@@ -140,7 +140,7 @@ class Merger:
 
 def _joins_previous(character: str) -> bool:
     """Whether normalising may combine the character with the one before: marks, and Hangul vowels and finals."""
-    return unicodedata.category(character).startswith("M") or "ᅠ" <= character <= "ᇿ"
+    return unicodedata.category(character).startswith("M") or "\u1160" <= character <= "\u11ff"
 
 
 class Encoder:
