@@ -26,7 +26,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+    system, location = locate(spark, tempfile.mkdtemp(prefix="tillscope-"))
+    system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
