@@ -13,8 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ascii_lower, numbered, prose, words_of
 from tillscope.llm import lm_scoring, queries
-from tillscope.llm.elias_fano import EliasFano, Trie
-from tillscope.llm.lm_blocks import distinct_grams
+from tillscope.llm.elias_fano import EliasFano, Trie, distinct_pairs
 from tillscope.llm.packed_arrays import map_arrays, pack, unpack, write_arrays
 
 numbers = st.integers(0, 40) | st.integers(0, 2**50)
@@ -102,7 +101,8 @@ def test_packing_loses_nothing(pairs):
     assert np.array_equal(unpack(pack(matrix)), matrix)
 
 
-def test_grams_too_wide_for_one_key_are_still_told_apart():
-    grams = np.random.default_rng(2).integers(0, 2, (5, 500)) * (2**20 - 1)
-    distinct, places = distinct_grams(grams)
-    assert distinct.shape[1] == 32 and np.array_equal(distinct[:, places], grams)
+@pytest.mark.parametrize("bits", [3, 30])
+def test_pairs_are_told_apart_even_if_their_keys_have_no_room_for_places(bits):
+    pairs = np.random.default_rng(2).integers(0, 2, (2, 500)) * (2**bits - 1)
+    parents, words, places = distinct_pairs(*pairs)
+    assert len(words) == 4 and np.array_equal([parents[places], words[places]], pairs)

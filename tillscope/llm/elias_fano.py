@@ -3,14 +3,19 @@
 The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets" (2017). Each level
 has the words of its nodes and, for each node of the level above, a pointer to its first child. Pointers rise by
 nature. Words are made to rise by counting each context's words on from the last value of the context before.
-All operations take arrays of queries.
+All operations take arrays of one or more queries.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
+from tillscope.llm.workers import run_starts
+
 _HEADER_BYTES = 24
+# Few enough for the arrays of a search to stay in the processor's cache.
+_QUERIES_AT_ONCE = 1 << 13
+_STEPS_AT_ONCE = 2
 _NTH_SET_BIT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), kind="stable").ravel()
 
 
@@ -22,7 +27,8 @@ class _Select:
         self._before = np.cumulative_sum(np.bitwise_count(bits), dtype=np.int64, include_initial=True)
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, "right") - 1
+        low, high = self._before.searchsorted([ranks.min(), ranks.max()], "right")
+        byte = self._before[low:high].searchsorted(ranks, "right") + (low - 1)
         return 8 * byte + _NTH_SET_BIT[8 * self._bits[byte].astype(np.int64) + ranks - self._before[byte]]
 
 
@@ -60,29 +66,44 @@ class EliasFano:
         values = np.minimum(values, self._greatest + 1)
         highs, lows = values >> self._width, values & (1 << self._width) - 1
         begin, end = self._nth_zero(highs) - highs, self._nth_zero(highs + 1) - highs - 1
-        equal, searching = np.zeros(len(values), bool), np.flatnonzero(begin < end)
+        # Bisect among the elements with the same high bits, until the answer is the one at ``begin`` or the next.
+        searching = np.flatnonzero(end - begin > 1)
+        left, size, wanted = begin.take(searching), (end - begin).take(searching), lows.take(searching)
         while len(searching):
-            left, right = begin[searching], end[searching]
-            middle = (left + right) >> 1
-            difference = self._lows(middle) - lows[searching]
-            equal[searching[difference == 0]] = True
-            begin[searching] = left = np.where(difference < 0, middle + 1, left)
-            end[searching] = right = np.where(difference < 0, right, middle)
-            searching = searching[left < right]
-        return begin, equal
+            for _ in range(_STEPS_AT_ONCE):
+                half = size >> 1
+                left += half * (self._lows(left + half) < wanted)
+                size -= half
+            begin[searching], still = left, np.flatnonzero(size > 1)
+            searching, left, size, wanted = (part.take(still) for part in (searching, left, size, wanted))
+        begin += (begin < end) & (self._lows(begin) < lows)
+        return begin, (begin < end) & (self._lows(begin) == lows)
 
     def _lows(self, indexes: np.ndarray) -> np.ndarray:
         starts = indexes * self._width
         words, shifts = starts >> 6, (starts & 63).view(np.uint64)
-        joined = self._words[words] >> shifts | self._words[words + 1] << 1 << 63 - shifts
+        joined = self._words.take(words) >> shifts | self._words[1:].take(words) << 1 << 63 - shifts
         return joined.view(np.int64) & (1 << self._width) - 1
 
 
-def _children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_pairs(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs in order, and each given pair's number among them."""
-    keys = parents * (int(words.max(initial=0)) + 1) + words
-    _, examples, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    return parents[examples], words[examples], numbers
+    word_bits, place_bits = int(words.max(initial=0)).bit_length(), len(words).bit_length()
+    keys = parents.astype(np.int64) << word_bits | words
+    if int(keys.max(initial=0)).bit_length() + place_bits < 64:
+        # Sorting keys that carry their places is several times faster than sorting places by key.
+        keys <<= place_bits
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & (1 << place_bits) - 1
+        keys >>= place_bits
+    else:
+        order = keys.argsort(kind="stable")
+        keys = keys[order]
+    starts, numbers = run_starts(keys), np.empty(len(keys), np.int32)
+    numbers[order] = starts.cumsum(dtype=np.int32) - 1
+    keys = keys.compress(starts)
+    return keys >> word_bits, keys & (1 << word_bits) - 1, numbers
 
 
 class Trie:
@@ -93,7 +114,7 @@ class Trie:
         """The encoded sequences for one or more n-grams, and what `find` would give for those n-grams."""
         sequences, paths, nodes = [], [], np.zeros(grams.shape[1], np.int64)
         for row in grams:
-            parents, words, nodes = _children(nodes, row)
+            parents, words, nodes = distinct_pairs(nodes, row)
             pointers = np.cumulative_sum(np.bincount(parents), include_initial=True)
             bases = np.cumulative_sum(words[pointers[1:] - 1] + 1, include_initial=True)
             sequences += [EliasFano.encode(pointers), EliasFano.encode(bases[parents] + words)]
@@ -108,11 +129,22 @@ class Trie:
         paths, nodes = [], np.zeros(grams.shape[1], np.int64)
         for (pointers, stored), row in zip(self._levels, grams):
             alive = np.flatnonzero(nodes >= 0)
-            parents, words, numbers = _children(nodes[alive], row[alive])
-            begin, end = pointers[parents], pointers[parents + 1]
-            bases = np.where(begin > 0, stored[np.maximum(begin - 1, 0)] + 1, 0)
-            found, equal = stored.successor(bases + words)
-            nodes = np.full(len(nodes), -1)
-            nodes[alive] = np.where(equal & (found < end), found, -1)[numbers]
+            parents, words, numbers = distinct_pairs(nodes[alive], row[alive])
+            children = np.empty(len(words), np.int32)
+            for start in range(0, len(words), _QUERIES_AT_ONCE):
+                part = slice(start, start + _QUERIES_AT_ONCE)
+                children[part] = _find_children(pointers, stored, parents[part], words[part])
+            nodes = np.full(len(nodes), -1, np.int32)
+            nodes[alive] = children[numbers]
             paths.append(nodes)
         return paths
+
+
+def _find_children(pointers: EliasFano, stored: EliasFano, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Search for each word relative to its parent's context. A hit beyond the parent's children is another's."""
+    starts = run_starts(parents)
+    contexts, context_of = parents[starts], starts.cumsum() - 1
+    begin, end = pointers[contexts], pointers[contexts + 1]
+    bases = np.where(begin > 0, stored[np.maximum(begin - 1, 0)] + 1, 0)
+    found, equal = stored.successor(bases[context_of] + words)
+    return np.where(equal & (found < end[context_of]), found, -1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillscope.llm.documents import whole_text
+from tillscope.llm.elias_fano import distinct_pairs
 from tillscope.llm.packed_arrays import pack, unpack
 from tillscope.llm.workers import run_starts, ship_library, slices
 
@@ -47,10 +48,19 @@ def unpack_all(payloads: Sequence[bytes]) -> np.ndarray:
 
 
 def messages(block: int, shards: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-    """One row of `MESSAGES` for each shard, with its columns of the matrix. ``shards`` must be sorted."""
-    starts = np.flatnonzero(run_starts(shards))
-    payloads = [pack(part) for part in np.hsplit(matrix, starts[1:])]
-    return pa.record_batch({"block": np.full(len(starts), block), "shard": shards[starts], "payload": payloads})
+    """One row of `MESSAGES` for each shard, with the columns of the matrix that are bound for it."""
+    order = shards.argsort(kind="stable")
+    starts = np.flatnonzero(run_starts(shards[order]))
+    payloads = [pack(matrix.take(columns, axis=1)) for columns in np.split(order, starts[1:])]
+    targets = shards[order[starts]].astype(np.int64)
+    return pa.record_batch({"block": np.full(len(starts), block), "shard": targets, "payload": payloads})
+
+
+def in_asking_order(replies: Sequence[bytes], shards: np.ndarray) -> np.ndarray:
+    """The byte codes in the replies to `messages`, which come sorted by shard, in the order of the matrix sent."""
+    places = np.empty(len(shards), np.intp)
+    places[shards.argsort(kind="stable")] = np.arange(len(shards))
+    return unpack_all(replies).astype(np.uint8).take(places, axis=1)
 
 
 def word_shards(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -64,7 +74,7 @@ class Block:
     def __init__(self, row: dict):
         (codes,), (ids, counts) = unpack(row["codes"]), unpack_all(row["words"])
         self.ids, examples, ranks = np.unique(ids, return_index=True, return_inverse=True)
-        self.counts, self.tokens, self._end = counts[examples], ranks[codes], ranks[_END]
+        self.counts, self.tokens, self._end = counts[examples], ranks.astype(np.int32)[codes], int(ranks[_END])
         self._opens_text = np.roll(codes == _END, 1)
         self.text_starts = np.flatnonzero(self._opens_text)
 
@@ -81,25 +91,21 @@ class Block:
         return by_word[grams[:-1]].min(axis=0)
 
     def route(self, length: int, shards: int, shard_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams as word ids, sorted by shard; their shards; and each token's n-gram by number."""
+        """The distinct n-grams as word ids, their shards, and each token's n-gram by number."""
         grams, numbers = distinct_grams(self.grams(length))
         lanes, grams = self.lanes(grams, shards, shard_tokens), self.ids[grams]
-        targets = (spread(grams[:-1]) + spread(grams[-1:]) % lanes) % shards
-        order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return grams.take(order, axis=1), targets[order], places[numbers]
+        targets, split = spread(grams[:-1]), np.flatnonzero(lanes > 1)
+        targets[split] += spread(grams[-1:, split]) % lanes[split]
+        return grams, (targets % shards).astype(np.min_scalar_type(shards)), numbers
 
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in order, and each given column's number among them."""
-    keys, radix = grams[0], int(grams.max(initial=0)) + 1
+    prefixes, numbers = np.arange(grams.max(initial=0) + 1, dtype=grams.dtype)[None], grams[0]
     for row in grams[1:]:
-        if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * radix + row
-    _, examples, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    return grams.take(examples, axis=1), numbers
+        parents, words, numbers = distinct_pairs(numbers, row)
+        prefixes = np.vstack([prefixes.take(parents, axis=1), words], dtype=grams.dtype)
+    return prefixes, numbers
 
 
 def spread(grams: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ from tillscope.sources.scratch import materialize, staged
 BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 1_500_000
 _ADDED_COUNT = 0.1
-_REQUEST_BYTES_AT_ONCE = 4 << 20
+_REQUEST_BYTES_AT_ONCE = 2 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 # A probability p is stored as round(_SCALE * sqrt(-ln p)), which is finest near 1. The last code means 0.
@@ -81,7 +81,7 @@ def train_model(
                 tokens = blocks.agg(sum_or_zero("n_tokens")).first()[0]
                 model = NgramModel(_address(spark, folder), order, discount, shard_tokens, tokens)
                 model = replace(model, words=_build_vocabulary(blocks, model))
-                blocks = tables.enter_context(staged(_with_words(blocks, model), spark))
+                blocks = _with_words(blocks, model, tables)
             for length in range(2, order + 1):
                 _build_tries(blocks, model, length)
         filesystem.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
@@ -107,7 +107,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     spark = docs.sparkSession
     with freeing_shuffles(spark), ExitStack() as tables:
         with staged(lm_blocks.tokenise(docs, BLOCK_BYTES), spark) as blocks:
-            answered = blocks = tables.enter_context(staged(_with_words(blocks, model), spark))
+            answered = blocks = _with_words(blocks, model, tables)
         # One length at a time, so that only one length's requests take up disk.
         for length in range(model.order, 1, -1):
             requests = blocks.mapInArrow(partial(_send_grams, model=model, length=length, counted=False), MESSAGES)
@@ -156,7 +156,8 @@ def _build_vocabulary(blocks: DataFrame, model: NgramModel) -> int:
         counts = np.bincount(numbers, counts).astype(np.int64)
         ids = np.empty_like(counts)
         ids[np.argsort(-counts, kind="stable")] = 1 + shard + model.shards * np.arange(len(counts))
-        write_arrays(model.file(1, shard), [hashes, ids, counts])
+        narrowed = [values.astype(np.min_scalar_type(values.max())) for values in (ids, counts)]
+        write_arrays(model.file(1, shard), [hashes, *narrowed])
         return pa.table({"words": [np.count_nonzero(counts)]})
 
     sent = _to_every_shard(blocks.mapInArrow(partial(_send_words, model=model, counted=True), MESSAGES), model, 1)
@@ -244,9 +245,12 @@ def _by_block(replies: DataFrame, name: str) -> DataFrame:
     return replies.groupBy("block").agg(in_shard_order["payload"].alias(name))
 
 
-def _with_words(blocks: DataFrame, model: NgramModel) -> DataFrame:
+def _with_words(blocks: DataFrame, model: NgramModel, tables: ExitStack) -> DataFrame:
+    """The blocks with the vocabulary's replies in place of their hashes, stored for as long as ``tables`` is open."""
     requests = blocks.select("block", "hashes").mapInArrow(partial(_send_words, model=model, counted=False), MESSAGES)
-    return blocks.drop("hashes").join(_by_block(_ask(requests, partial(_look_up_words, model)), "words"), "block")
+    with staged(_ask(requests, partial(_look_up_words, model)), blocks.sparkSession) as replies:
+        answered = blocks.drop("hashes").join(_by_block(replies, "words"), "block")
+        return tables.enter_context(staged(answered, blocks.sparkSession))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
@@ -255,9 +259,9 @@ def _score(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.
         counts = block.counts[block.tokens]
         probabilities = base = (counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.words + 1))
         for length in range(2, model.order + 1):
-            numbers = block.route(length, model.shards, model.shard_tokens)[2]
-            own, left_over = _PROBABILITIES[unpack_all(row[f"replies_{length}"])]
-            probabilities = own[numbers] + left_over[numbers] * probabilities
+            shards, numbers = block.route(length, model.shards, model.shard_tokens)[1:]
+            own, left_over = lm_blocks.in_asking_order(row[f"replies_{length}"], shards).take(numbers, axis=1)
+            probabilities = _PROBABILITIES[own] + _PROBABILITIES[left_over] * probabilities
         per_text = partial(np.add.reduceat, indices=block.text_starts)
         yield pa.record_batch(
             {
