@@ -49,10 +49,13 @@ class DigestIndex:
         """The rows whose ``digest`` is not stored yet."""
         return texts.join(self.entries(), "digest", "left_anti")
 
-    def append(self, texts: DataFrame, batch: str) -> None:
-        """Store the `unseen` of some rows with distinct ``digest`` and a ``keep_id``."""
+    def append(self, texts: DataFrame, batch: str) -> DataFrame:
+        """Store the `unseen` of some rows with distinct ``digest`` and a ``keep_id``, and return all those rows."""
+        # Without this cut, Spark would move the anti-join ahead of any grouping, and a hot text would fill one task.
+        texts = materialize(texts, "batch-digests")
         new = self.unseen(texts).select("digest", "keep_id", F.lit(batch))
         new.repartition(self._buckets, "digest").write.insertInto(self._table)
+        return texts
 
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
@@ -66,7 +69,7 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> Da
     rank = F.struct(*_preference(), F.monotonically_increasing_id().alias("row"))
     rows = materialize(docs.select(_text_digest().alias("digest"), rank.alias("rank")), "digests")
     groups = rows.groupBy("digest").agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
-    index.append(groups.select("digest", F.col("best.doc_id").alias("keep_id")), batch)
+    groups = index.append(groups.withColumn("keep_id", F.col("best.doc_id")), batch).drop("keep_id")
     return lookup(rows, groups.join(index.entries(), "digest"), "digest").select(
         "rank.doc_id",
         "keep_id",
