@@ -16,6 +16,8 @@ from tillscope.llm.workers import run_starts
 
 TERMINATOR = 0
 _POSITION_BITS = 21
+_SYMBOL_BITS = 9
+_SYMBOLS_IN_KEY = 4
 
 
 class Shard(NamedTuple):
@@ -30,16 +32,19 @@ class Shard(NamedTuple):
         if len(symbols) >> _POSITION_BITS:
             raise ValueError(f"A shard must have fewer than {1 << _POSITION_BITS} symbols.")
         slots = tied = np.arange(len(symbols))
-        positions, ranks, depth = np.empty_like(slots), np.empty_like(slots), 1
-        keys = np.where(symbols == TERMINATOR, slots, len(symbols) + symbols.astype(np.int64))
+        positions, ranks, depth = np.empty_like(slots), np.empty_like(slots), _SYMBOLS_IN_KEY
+        keys = _opening_symbols(symbols)
         while len(tied):
             packed = np.sort(keys << _POSITION_BITS | tied)
             positions[slots] = tied = packed & (1 << _POSITION_BITS) - 1
-            starts = run_starts(packed >> _POSITION_BITS)
+            packed >>= _POSITION_BITS
+            starts = run_starts(packed)
+            if depth == _SYMBOLS_IN_KEY:
+                starts |= packed & (1 << _SYMBOL_BITS) - 1 == TERMINATOR
             ranks[tied] = _latest(starts, slots)
-            still_tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
-            slots, tied = slots[still_tied], tied[still_tied]
-            keys, depth = ranks[tied] << _POSITION_BITS | ranks[tied + depth], 2 * depth
+            still_tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))
+            slots, tied = slots.take(still_tied), tied.take(still_tied)
+            keys, depth = ranks.take(tied) << _POSITION_BITS | ranks[depth:].take(tied), 2 * depth
         return cls(symbols[positions - 1], positions)
 
 
@@ -62,21 +67,21 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     rows, new_blocks = interleave.copy(), _latest(starts, counter)
     blocks[rows] = new_blocks
     for length in range(1, depth):
-        symbols = preceding[rows]
-        order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
+        symbols = preceding.take(rows)
+        order = symbols.argsort(kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
         if not len(order):
             break
-        rows, places = longer[rows[order]], counter[: len(order)]
-        old_blocks = blocks[rows]
+        rows, places = longer.take(rows.take(order)), counter[: len(order)]
+        old_blocks = blocks.take(rows)
         starts = run_starts(old_blocks)
-        splits = run_starts(new_blocks[order]) & ~starts
-        heads = _latest(starts, places)
+        new_starts = starts | run_starts(new_blocks.take(order))
+        splits, heads = np.flatnonzero(new_starts ^ starts), _latest(starts, places)
         slots = old_blocks + places - heads
-        interleave[slots], common[slots[splits]] = rows, length
+        interleave[slots], common[slots.take(splits)] = rows, length
         was_split = np.zeros(len(rows), bool)
-        was_split[heads[splits]] = True
-        changed = np.flatnonzero(was_split[heads])
-        rows, new_blocks = rows[changed], _latest(starts | splits, slots)[changed]
+        was_split[heads.take(splits)] = True
+        changed = np.flatnonzero(was_split.take(heads))
+        rows, new_blocks = rows.take(changed), _latest(new_starts, slots).take(changed)
         blocks[rows] = new_blocks
     return interleave, common
 
@@ -97,6 +102,15 @@ def repeated_starts(shards: Sequence[np.ndarray], weights: np.ndarray, length: i
     return repeated & (room >= length)
 
 
+def _opening_symbols(symbols: np.ndarray) -> np.ndarray:
+    """The first symbols of each suffix as one number, with terminators in place of any beyond its string."""
+    keys, ahead = symbols.astype(np.int64), symbols
+    for _ in range(1, _SYMBOLS_IN_KEY):
+        ahead = np.roll(ahead, -1) * (symbols != TERMINATOR)
+        keys = keys << _SYMBOL_BITS | ahead
+    return keys
+
+
 def _latest(marks: np.ndarray, rising: np.ndarray) -> np.ndarray:
     """At each place, the value at the last marked place so far."""
     return np.maximum.accumulate(rising * marks)

@@ -29,10 +29,10 @@ from tillscope.sources.scratch import materialize, staged
 
 LONGEST_WINDOW = 4096
 # The anchor's length at each level, as a share of the window. A short one makes few segments; a long one, small groups.
-_ANCHOR_SHARES = (0.16, 0.64, 0.92, 1.0)
+_ANCHOR_SHARES = (0.25, 0.64, 0.92, 1.0)
 _SEGMENT_WINDOWS = 256
 _WINDOWS_AT_ONCE = 1 << 16
-_MERGED_BYTES = 1 << 17
+_MERGED_BYTES = 1 << 16
 _SHARDS = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CUTS = "key binary, weight long, anchor long, recurs boolean, start int, length int, segment binary"
