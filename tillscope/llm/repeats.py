@@ -38,7 +38,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CUTS = "key binary, weight long, anchor long, recurs boolean, start int, length int, segment binary"
 
 
-def remove_repeats(docs: DataFrame, window: int = 200, max_group_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 200, max_group_bytes: int = 1 << 15) -> DataFrame:
     """Remove each byte that lies in ``window`` bytes which also start anywhere else, in any text or the same one.
 
     Adds ``repeats``, the maximal removed runs as ``start`` and ``end`` in bytes of UTF-8 from 0, and ``kept_bytes``,
