@@ -6,7 +6,6 @@ memory. `id_list` turns them into an array.
 
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +19,7 @@ from tillscope.llm.documents import WHITESPACE, whole_text
 from tillscope.llm.workers import BatchFunction, buffers, from_buffers, with_computed
 
 _FEED_SIZE = 1 << 14
-_REMEMBERED_SEGMENTS = 1 << 19
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 8 << 20
 # In UTF-8, one of these is the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 
@@ -94,21 +92,22 @@ def _rest_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _encoding(vocabulary: Vocabulary) -> BatchFunction:
     """The encoder's output between two rest points depends only on that segment, so it is remembered."""
     encoder = Encoder(vocabulary)
+    known = outputs = nothing = pa.array([], pa.binary())
 
     def transduce(segment: bytes) -> bytes:
         return b"".join([array("I", ids) for ids in _stream(encoder.feed, segment.decode())])
 
-    remembered = lru_cache(_REMEMBERED_SEGMENTS)(transduce)
-
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        nonlocal known, outputs
+        if known.nbytes > _REMEMBERED_BYTES:
+            known = outputs = nothing
         data, offsets = buffers(texts)
-        rests = _rest_points(data, offsets)
-        segments = from_buffers(data, rests).dictionary_encode()
-        outputs = [
-            remembered(segment) if len(segment) <= _LONGEST_REMEMBERED else transduce(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, segment_offsets = buffers(pa.array(outputs, pa.binary()).take(segments.indices))
+        rests, old = _rest_points(data, offsets), len(known)
+        segments = pa.concat_arrays([known, from_buffers(data, rests)]).dictionary_encode()
+        known = segments.dictionary
+        new_outputs = [transduce(segment) for segment in known[old:].to_numpy(zero_copy_only=False)]
+        outputs = pa.concat_arrays([outputs, pa.array(new_outputs, pa.binary())])
+        ids, segment_offsets = buffers(outputs.take(segments.indices[old:]))
         text_offsets = segment_offsets[np.searchsorted(rests, offsets)]
         return {"token_ids": from_buffers(ids, text_offsets), "n_tokens": pa.array(np.diff(text_offsets) // 4)}
 

@@ -23,7 +23,7 @@ from tillscope.llm.workers import buffers
 
 # Word splitters settle a word's end within this many characters; the longest case is the suffix "'ll".
 _SPLIT_LOOKAHEAD = 4
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 1 << 17
 _NO_MERGE = sys.maxsize
 
 
