@@ -6,6 +6,8 @@ cart for one bad element.
 """
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +44,10 @@ def parse_records(files: DataFrame, array_text: Column, schema: StructType, *kep
 
 
 def loosen(declared: DataType) -> DataType:
-    """What to ask the parser for: amounts, and the objects in lists and maps, as text."""
+    """What to ask the parser for: amounts, and lists and maps of objects, as text."""
     match declared:
-        case DecimalType():
+        case DecimalType() | ArrayType(elementType=StructType()) | MapType():
             return StringType()
-        case ArrayType(elementType=StructType()):
-            return ArrayType(StringType())
-        case MapType():
-            return MapType(StringType(), StringType())
         case StructType():
             return StructType([StructField(field.name, loosen(field.dataType)) for field in declared])
     return declared
@@ -66,15 +64,22 @@ def _tighten(value: Column, declared: DataType) -> Column:
         case DecimalType():
             return value.try_cast(declared)
         case ArrayType(elementType=StructType() as element):
-            return F.transform(value, lambda text: _parse(text, element))
-        case MapType(valueType=entry):
-            return F.transform_values(value, lambda _, text: _parse(text, entry))
+            return F.when(value.startswith("["), _parse_collection(value, element, ArrayType, F.transform))
+        case MapType(keyType=key, valueType=entry):
+            return _parse_collection(value, entry, partial(MapType, key), _transform_entries)
         case StructType():
             fields = (_tighten(value[field.name], field.dataType).alias(field.name) for field in declared)
             return F.when(value.isNotNull(), F.struct(*fields))
     return value
 
 
-def _parse(text: Column, declared: StructType) -> Column:
-    parsed = F.from_json(text, loosen(declared))
-    return parsed if loosen(declared) == declared else let(parsed, lambda value: _tighten(value, declared))
+def _transform_entries(entries: Column, change: Callable[[Column], Column]) -> Column:
+    return F.transform_values(entries, lambda _, entry: change(entry))
+
+
+def _parse_collection(text: Column, member: StructType, collection_of: Callable, for_each: Callable) -> Column:
+    """Parse a list or map in one go, and member by member only if one of them is no object."""
+    loose = loosen(member)
+    one_by_one = for_each(F.from_json(text, collection_of(StringType())), lambda part: F.from_json(part, loose))
+    parsed = F.coalesce(F.from_json(text, collection_of(loose)), one_by_one)
+    return parsed if loose == member else for_each(parsed, lambda value: _tighten(value, member))
