@@ -127,6 +127,7 @@ def test_seventy_large_sets_are_never_expanded_into_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(pairs, "member_pairs", expand_only_small_sets)
     monkeypatch.setattr(pairs, "_MASK_TILE_SIZE", 50)
+    monkeypatch.setattr(pairs, "_FEW_MASKS", 100)
     assert_same_rows(pairs.top_partners(members_of(spark, sets), "set_id", "item", 3, 2, 10), top_three(sets, 2))
 
 

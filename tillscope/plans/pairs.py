@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import holds, or_zero
 from tillscope.plans.combine import lookup, stack
 from tillscope.plans.ranking import top_per_key
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, materialize_measured
 
 TILE_SIZE = 200
 
@@ -26,6 +26,9 @@ _WORD_BITS = 64
 _MASK_TILE_SIZE = 2000
 _SEEDS_PER_PLACE = 8
 
+# Up to this many different masks, comparing them all is quicker than working out which need not be.
+_FEW_MASKS = 1024
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle at full width. Adaptive execution would merge rows that are small but expand a great deal."""
@@ -188,8 +191,11 @@ def top_partners(
     best = _best(both_ways(counts), "member", count)
     if held is None or len(held.sizes) < min_count:
         return best
-    best = materialize(best, "partners")
-    candidates = stack([best, _partners_by_mask(held, best, count, min_count)])
+    masks = held.masks.filter(held.in_common("mask", "mask") >= min_count)
+    masks, found = materialize_measured(masks, "masks", kinds=F.approx_count_distinct("mask"))
+    prune = found["kinds"] > _FEW_MASKS
+    best = materialize(best, "partners") if prune else best
+    candidates = stack([best, _partners_by_mask(_HeldOut(held.sizes, masks), best, count, min_count, prune)])
     return _best(candidates.groupBy("member", "partner").agg(F.max("shared").alias("shared")), "member", count)
 
 
@@ -197,33 +203,35 @@ def _best(partners: DataFrame, owner: str, count: int) -> DataFrame:
     return top_per_key(partners, [owner], count, F.desc("shared"), "partner")
 
 
-def _partners_by_mask(held: _HeldOut, known: DataFrame, count: int, min_count: int) -> DataFrame:
+def _partners_by_mask(held: _HeldOut, known: DataFrame, count: int, min_count: int, prune: bool) -> DataFrame:
     """The partners that could enter the ``known`` top lists by the held-out sets alone.
 
     Members with equal masks differ only by id here, so the first few of each mask stand for all of them: one more
-    than ``count``, since a member is no partner of itself. Each mask has a ``bar`` that a partner must clear, at first
-    the weakest last place among its members. A trial against the members of most sets raises it before the search.
+    than ``count``, since a member is no partner of itself. To ``prune``, each mask gets a ``bar`` that a partner must
+    clear: the weakest last place among its members, raised by a trial against the members of most sets.
     """
-    masks = materialize(held.masks.filter(held.in_common("mask", "mask") >= min_count), "masks")
-    weakness = F.struct((-F.col("shared")).alias("lack"), "partner")
-    last_places = known.filter(F.col("place") == count).select("member", weakness.alias("bar"))
-    all_full = F.count("bar") == F.count("*")
-    bars = masks.join(last_places, "member", "left").groupBy("mask").agg(F.when(all_full, F.max("bar")).alias("bar"))
+    masks, weakness = held.masks, F.struct((-F.col("shared")).alias("lack"), "partner")
     leaders = top_per_key(masks, ["mask"], count + 1, "member").select(
         F.col("member").alias("partner"),
         F.col("mask").alias("partner_mask"),
         held.in_common("mask", "mask").alias("sets"),
         F.explode(held.bits("mask")).alias("bit"),
     )
-    seeds = top_per_key(leaders, ["bit"], _SEEDS_PER_PLACE * (count + 1), F.desc("sets"), "partner")
 
     def search(bars: DataFrame, partners: DataFrame) -> DataFrame:
-        found = _meet(held, bars.withColumn("needed", F.coalesce(-F.col("bar.lack"), F.lit(min_count))), partners)
-        clearing = found.filter(~holds(weakness > F.col("bar"))).select("mask", "partner", "shared")
-        return _best(clearing.distinct(), "mask", count + 1)
-
-    raised = search(bars, seeds).filter(F.col("place") == count + 1).select("mask", weakness.alias("bar"))
-    bars = materialize(stack([bars, raised]).groupBy("mask").agg(F.min("bar").alias("bar")), "bars")
+        needed = F.coalesce(-F.col("bar.lack"), F.lit(min_count)) if prune else F.lit(min_count)
+        found = _meet(held, bars.withColumn("needed", needed), partners)
+        clearing = found.filter(~holds(weakness > F.col("bar"))) if prune else found
+        return _best(clearing.select("mask", "partner", "shared").distinct(), "mask", count + 1)
+
+    bars = masks.select("mask").distinct()
+    if prune:
+        last_places = known.filter(F.col("place") == count).select("member", weakness.alias("bar"))
+        weakest = F.when(F.count("bar") == F.count("*"), F.max("bar")).alias("bar")
+        bars = masks.join(last_places, "member", "left").groupBy("mask").agg(weakest)
+        seeds = top_per_key(leaders, ["bit"], _SEEDS_PER_PLACE * (count + 1), F.desc("sets"), "partner")
+        raised = search(bars, seeds).filter(F.col("place") == count + 1).select("mask", weakness.alias("bar"))
+        bars = materialize(stack([bars, raised]).groupBy("mask").agg(F.min("bar").alias("bar")), "bars")
     lists = search(bars, leaders).groupBy("mask").agg(F.collect_list(F.struct("partner", "shared")).alias("partners"))
     listed = lookup(masks, lists, "mask").select("member", F.inline("partners"))
     return listed.filter(F.col("member") != F.col("partner"))
