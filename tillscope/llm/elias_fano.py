@@ -13,8 +13,8 @@ import numpy as np
 from tillscope.llm.workers import run_starts
 
 _HEADER_BYTES = 24
-# Few enough for the arrays of a search to stay in the processor's cache.
-_QUERIES_AT_ONCE = 1 << 13
+# Few enough for the working arrays to stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 13
 _STEPS_AT_ONCE = 2
 _NTH_SET_BIT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), kind="stable").ravel()
 
@@ -43,12 +43,16 @@ class EliasFano:
         """The bytes for one or more values, none of them negative."""
         count = len(values)
         width = max((int(values[-1]) // count).bit_length() - 1, 0)
-        starts, lows = np.arange(count) * width, (values & (1 << width) - 1).astype(np.uint64)
-        words, shifts = np.zeros(count * width // 64 + 2, np.uint64), (starts & 63).astype(np.uint64)
-        np.add.at(words, starts >> 6, lows << shifts)
-        np.add.at(words, (starts >> 6) + 1, lows >> 1 >> 63 - shifts)
+        words = np.zeros(count * width // 64 + 2, np.uint64)
         unary = np.zeros((int(values[-1]) >> width) + count + 3, bool)
-        unary[(values >> width) + np.arange(1, count + 1)] = True
+        for first in range(0, count, _VALUES_AT_ONCE):
+            part = values[first : first + _VALUES_AT_ONCE]
+            indexes = np.arange(first, first + len(part))
+            starts, lows = indexes * width, (part & (1 << width) - 1).astype(np.uint64)
+            shifts = (starts & 63).astype(np.uint64)
+            np.add.at(words, starts >> 6, lows << shifts)
+            np.add.at(words, (starts >> 6) + 1, lows >> 1 >> 63 - shifts)
+            unary[(part >> width) + indexes + 1] = True
         header = np.array([width, words.nbytes, values[-1]], np.int64)
         return np.concatenate([header.view(np.uint8), words.view(np.uint8), np.packbits(unary)])
 
@@ -112,7 +116,7 @@ class Trie:
     @staticmethod
     def encode(grams: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The encoded sequences for one or more n-grams, and what `find` would give for those n-grams."""
-        sequences, paths, nodes = [], [], np.zeros(grams.shape[1], np.int64)
+        sequences, paths, nodes = [], [], np.zeros(grams.shape[1], np.int32)
         for row in grams:
             parents, words, nodes = distinct_pairs(nodes, row)
             pointers = np.cumulative_sum(np.bincount(parents), include_initial=True)
@@ -126,13 +130,13 @@ class Trie:
 
     def find(self, grams: np.ndarray) -> list[np.ndarray]:
         """For each level, the number of the node that each n-gram's prefix leads to, or -1."""
-        paths, nodes = [], np.zeros(grams.shape[1], np.int64)
+        paths, nodes = [], np.zeros(grams.shape[1], np.int32)
         for (pointers, stored), row in zip(self._levels, grams):
             alive = np.flatnonzero(nodes >= 0)
             parents, words, numbers = distinct_pairs(nodes[alive], row[alive])
             children = np.empty(len(words), np.int32)
-            for start in range(0, len(words), _QUERIES_AT_ONCE):
-                part = slice(start, start + _QUERIES_AT_ONCE)
+            for start in range(0, len(words), _VALUES_AT_ONCE):
+                part = slice(start, start + _VALUES_AT_ONCE)
                 children[part] = _find_children(pointers, stored, parents[part], words[part])
             nodes = np.full(len(nodes), -1, np.int32)
             nodes[alive] = children[numbers]

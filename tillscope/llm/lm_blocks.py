@@ -5,36 +5,49 @@ passages and copies from making any shard hot.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillscope.llm.documents import whole_text
+from tillscope.llm.documents import freeing_shuffles, whole_text
 from tillscope.llm.elias_fano import distinct_pairs
 from tillscope.llm.packed_arrays import pack, unpack
-from tillscope.llm.workers import run_starts, ship_library, slices
+from tillscope.llm.workers import run_starts, ship_library
+from tillscope.session import temporary_settings
 
 MESSAGES = "block long, shard long, payload binary"
 _BLOCKS = "doc_ids array<long>, n_tokens long, codes binary, hashes binary"
 _END = 0
+_BLOCK_BYTES = 8 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokenise(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per ``block`` of whole texts. The numbering is arbitrary, so store the rows before using them.
+@contextmanager
+def block_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings for all work on blocks. An Arrow batch is the size of one, however long its rows are."""
+    batches = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(_BLOCK_BYTES // 100),
+        "spark.sql.parquet.columnarReaderBatchSize": "64",
+    }
+    with freeing_shuffles(spark), temporary_settings(spark, batches):
+        yield
+
+
+def tokenise(docs: DataFrame) -> DataFrame:
+    """One row per Arrow batch of texts. Their ``block`` numbers are arbitrary, so store the rows before using them.
 
     ``hashes`` are the sorted 63-bit hashes of its distinct words, with A-Z in lower case, and ``codes`` index them
     token by token. Each text closes with an end token, whose hash and code are 0.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    blocks = texts.mapInArrow(partial(_tokenise, block_bytes=block_bytes), _BLOCKS)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return texts.mapInArrow(_tokenise, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -116,15 +129,14 @@ def spread(grams: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.int64)
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, done = batch["text"].nbytes, 0
-        for texts in slices(batch["text"], size // -(-size // block_bytes) + 1):
-            codes, hashes = _encode_words(texts)
-            doc_ids = pa.ListArray.from_arrays([0, len(texts)], batch["doc_id"][done : done + len(texts)])
-            done += len(texts)
-            columns = [doc_ids, [len(codes)], [pack(codes[None])], [pack(hashes[None])]]
-            yield pa.record_batch(columns, ["doc_ids", "n_tokens", "codes", "hashes"])
+        codes, hashes = _encode_words(batch["text"])
+        # Arrow would keep its working memory, which the numpy steps that this worker runs next cannot use.
+        pa.default_memory_pool().release_unused()
+        doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+        columns = [doc_ids, [len(codes)], [pack(codes[None])], [pack(hashes[None])]]
+        yield pa.record_batch(columns, ["doc_ids", "n_tokens", "codes", "hashes"])
 
 
 def _encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

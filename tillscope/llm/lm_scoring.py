@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import sum_or_zero
 from tillscope.llm import lm_blocks
-from tillscope.llm.documents import freeing_shuffles
 from tillscope.llm.elias_fano import Trie
 from tillscope.llm.lm_blocks import MESSAGES, Block, messages, rows_of, unpack_all
 from tillscope.llm.packed_arrays import map_arrays, pack, unpack, write_arrays
@@ -30,7 +29,6 @@ from tillscope.llm.workers import run_starts, slices
 from tillscope.sources import filesystem, versions
 from tillscope.sources.scratch import materialize, staged
 
-BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 1_500_000
 _ADDED_COUNT = 0.1
 _REQUEST_BYTES_AT_ONCE = 2 << 20
@@ -76,8 +74,8 @@ def train_model(
     def save(folder: str) -> None:
         system, location = filesystem.locate(spark, folder)
         system.mkdirs(location)
-        with freeing_shuffles(spark), ExitStack() as tables:
-            with staged(lm_blocks.tokenise(docs, BLOCK_BYTES), spark) as blocks:
+        with lm_blocks.block_settings(spark), ExitStack() as tables:
+            with staged(lm_blocks.tokenise(docs), spark) as blocks:
                 tokens = blocks.agg(sum_or_zero("n_tokens")).first()[0]
                 model = NgramModel(_address(spark, folder), order, discount, shard_tokens, tokens)
                 model = replace(model, words=_build_vocabulary(blocks, model))
@@ -105,8 +103,8 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     so one task needs some thirty times the size of the longest.
     """
     spark = docs.sparkSession
-    with freeing_shuffles(spark), ExitStack() as tables:
-        with staged(lm_blocks.tokenise(docs, BLOCK_BYTES), spark) as blocks:
+    with lm_blocks.block_settings(spark), ExitStack() as tables:
+        with staged(lm_blocks.tokenise(docs), spark) as blocks:
             answered = blocks = _with_words(blocks, model, tables)
         # One length at a time, so that only one length's requests take up disk.
         for length in range(model.order, 1, -1):
@@ -172,9 +170,9 @@ def _split_contexts(blocks: DataFrame, model: NgramModel, length: int) -> DataFr
             lanes = partial(block.lanes, shards=model.shards, shard_tokens=model.shard_tokens)
             grams = block.grams(length)
             grams, numbers = lm_blocks.distinct_grams(grams[:, lanes(grams) > 1])
-            ids = block.ids[grams]
+            ids = block.ids[grams].astype(np.int64)
             contexts = pa.ListArray.from_arrays(np.arange(ids.shape[1] + 1) * (length - 1), ids[:-1].T.ravel())
-            columns = [contexts, lm_blocks.spread(ids[:-1]), lanes(grams), ids[-1], np.bincount(numbers)]
+            columns = [contexts, lm_blocks.spread(ids[:-1]), np.int64(lanes(grams)), ids[-1], np.bincount(numbers)]
             yield pa.record_batch(columns, ["context", "home", "lanes", "word", "count"])
 
     return (
@@ -254,21 +252,25 @@ def _with_words(blocks: DataFrame, model: NgramModel, tables: ExitStack) -> Data
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    for row in rows_of(batches):
-        block = Block(row)
-        counts = block.counts[block.tokens]
-        probabilities = base = (counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.words + 1))
-        for length in range(2, model.order + 1):
-            shards, numbers = block.route(length, model.shards, model.shard_tokens)[1:]
-            own, left_over = lm_blocks.in_asking_order(row[f"replies_{length}"], shards).take(numbers, axis=1)
-            probabilities = _PROBABILITIES[own] + _PROBABILITIES[left_over] * probabilities
-        per_text = partial(np.add.reduceat, indices=block.text_starts)
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "n_tokens": np.diff(block.text_starts, append=len(counts)),
-                "n_known": per_text(np.minimum(counts, 1)),
-                "base_score": per_text(np.log10(base)),
-                "score": per_text(np.log10(np.minimum(probabilities, 1))),
-            }
-        )
+    return (_score_block(row, model) for row in rows_of(batches))
+
+
+def _score_block(row: dict, model: NgramModel) -> pa.RecordBatch:
+    block = Block(row)
+    per_text = partial(np.add.reduceat, indices=block.text_starts)
+    probabilities = ((block.counts + _ADDED_COUNT) / (model.tokens + _ADDED_COUNT * (model.words + 1)))[block.tokens]
+    base_scores = per_text(np.log10(probabilities))
+    for length in range(2, model.order + 1):
+        shards, numbers = block.route(length, model.shards, model.shard_tokens)[1:]
+        own, left_over = lm_blocks.in_asking_order(row[f"replies_{length}"], shards).take(numbers, axis=1)
+        probabilities *= _PROBABILITIES[left_over]
+        probabilities += _PROBABILITIES[own]
+    return pa.record_batch(
+        {
+            "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "n_tokens": np.diff(block.text_starts, append=len(block.tokens)),
+            "n_known": per_text((block.counts > 0)[block.tokens], dtype=np.int64),
+            "base_score": base_scores,
+            "score": per_text(np.log10(np.minimum(probabilities, 1))),
+        }
+    )

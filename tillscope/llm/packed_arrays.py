@@ -29,12 +29,12 @@ def pack(matrix: np.ndarray) -> bytes:
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The matrix that `pack` was given."""
+    """The matrix that `pack` was given, in 32 bits where that is sure to be enough."""
     width, rows = _SHAPE.unpack_from(packed)
     if width == _UNCOMPRESSED:
         return np.frombuffer(packed, "<i8", offset=_SHAPE.size).reshape(rows, -1)
     planes = np.frombuffer(zstandard.decompress(packed[_SHAPE.size :]), np.uint8).reshape(width, rows, -1)
-    matrix = planes[-1].astype(np.int64)
+    matrix = planes[-1].astype(np.int32 if width < 4 else np.int64)
     for plane in planes[-2::-1]:
         matrix <<= 8
         matrix |= plane
