@@ -89,7 +89,8 @@ def _repeated_ranges(
     )
     crowded = segments.filter("crowded").select("key", "data", "weight")
     if not crowded.isEmpty():
-        ranges = ranges.union(_repeated_ranges(crowded, window, longer_anchors, max_group_bytes, tables))
+        with ExitStack() as deeper:
+            ranges = ranges.union(store(_repeated_ranges(crowded, window, longer_anchors, max_group_bytes, deeper)))
     by_segment = store(_maximal_runs(ranges).withColumnRenamed("key", "segment"))
     placed = lookup(cuts, by_segment, "segment").select("key", F.col("start").alias("offset"), F.inline("repeats"))
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
@@ -130,9 +131,8 @@ def _between(data: Column, spans: Column) -> Column:
     return F.array_join(pieces, "").cast("binary")
 
 
-def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Combine each run of ``width`` values, from overlapping runs of doubling length."""
-    covered = 1
+def _slide(values: np.ndarray, covered: int, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """From values that each stand for ``covered`` places, those for ``width`` places, by doubling."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
@@ -145,15 +145,17 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.add(mixed, right, out=mixed)
 
 
-def _cut(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+def _cut(data: bytes, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     """For each segment: its anchor, whether the data has that twice, its start and its length."""
-    hashes = _slide(data.astype(np.uint64), anchor, _hash_pair).view(np.int64)
-    least = _slide(hashes, window - anchor + 1, np.minimum)
+    size = 8 if anchor > 8 else 1
+    overlapping = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=1).astype(np.uint64)
+    hashes = _slide(overlapping, size, anchor, _hash_pair).view(np.int64)
+    least = _slide(hashes, 1, window - anchor + 1, np.minimum)
     starts = np.flatnonzero(run_starts(least))
-    windows = np.diff(starts, append=len(least))
+    windows = np.append(starts[1:], len(least)) - starts
     if windows.max() > _SEGMENT_WINDOWS:
         starts = np.concatenate([np.arange(at, at + count, _SEGMENT_WINDOWS) for at, count in zip(starts, windows)])
-        windows = np.diff(starts, append=len(least))
+        windows = np.append(starts[1:], len(least)) - starts
     anchors = least[starts]
     low = np.sort(hashes[hashes <= anchors.max()])
     twice = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
@@ -168,7 +170,7 @@ def _cut_strings(batches: Iterator[pa.RecordBatch], window: int, anchor: int) ->
             for data in strings.to_pylist():
                 for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
                     piece = data[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-                    anchors, twice, starts, lengths = _cut(np.frombuffer(piece, np.uint8), window, anchor)
+                    anchors, twice, starts, lengths = _cut(piece, window, anchor)
                     parts.append((np.full(len(starts), row), anchors, twice, offset + starts, lengths))
                     edges = zip(starts.tolist(), (starts + lengths).tolist())
                     digests += [xxh3_128_digest(piece[start:end]) for start, end in edges]
@@ -207,7 +209,7 @@ def _search(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     hands = [np.arange(first, len(segments), _SHARDS) for first in range(min(_SHARDS, len(segments)))]
     segments = segments.take(np.concatenate(hands))
     data, offsets = buffers(segments["data"])
-    symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], bwt.TERMINATOR)
+    symbols = np.insert(data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1, offsets[1:], bwt.TERMINATOR)
     offsets += np.arange(len(offsets))
     shards = np.split(symbols, offsets[np.cumsum([len(hand) for hand in hands[:-1]], dtype=np.int64)])
     repeated = bwt.repeated_starts(shards, np.repeat(segments["weight"].to_numpy(), np.diff(offsets)), window)

@@ -89,6 +89,7 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True at the first of each run of equal values."""
-    starts = np.ones(len(values), bool)
+    starts = np.empty(len(values), bool)
+    starts[:1] = True
     np.not_equal(values[1:], values[:-1], out=starts[1:])
     return starts
