@@ -2,11 +2,12 @@ import re
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, numbered
 from tillscope.llm import queries
-from tillscope.llm.exact_dedup import DigestIndex, drop_exact_duplicates, find_exact_duplicates
+from tillscope.llm.exact_dedup import DigestIndex, compact_index, drop_exact_duplicates, find_exact_duplicates
 
 
 def verdicts(spark, path, batch, rows) -> list[tuple]:
@@ -43,3 +44,16 @@ def test_the_index_is_bucketed_and_sorted_and_never_shuffled(spark, tmp_path, ca
     DigestIndex(spark, str(tmp_path), buckets=9).unseen(spark.createDataFrame([(b"new",)], "digest binary")).explain()
     plan = capsys.readouterr().out
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_a_compacted_index_has_the_same_entries_in_one_file_per_bucket(spark, tmp_path):
+    path = str(tmp_path / "old")
+    with pytest.raises(FileNotFoundError):
+        compact_index(spark, path, str(tmp_path / "new"))
+    old = DigestIndex(spark, path, buckets=2)
+    for size in (40, 80):
+        old.append(spark.range(size).selectExpr("binary(string(id)) AS digest", "id AS keep_id"), f"up to {size}")
+    for name, buckets, files in [("same", None, 2), ("wider", 3, 3), ("wider", 3, 3)]:
+        assert_same_rows(compact_index(spark, path, str(tmp_path / name), buckets).entries(), old.entries())
+        assert len(list(tmp_path.glob(f"{name}/digests/*.parquet"))) == files
+    assert old.entries().count() == 80 and len(list(tmp_path.glob("old/digests/*.parquet"))) == 4

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.corpus import numbered
 from tillscope.llm import queries
-from tillscope.llm.token_counts import count_tokens
+from tillscope.llm.token_counts import compact_cache, count_tokens
 
 
 @pytest.fixture
@@ -49,3 +49,13 @@ def test_texts_that_normalise_alike_share_an_entry(spark, tmp_path, pieces):
     counted = count_tokens(numbered(spark, ["one", "  one  "]), pieces, str(tmp_path), normalise=F.trim)
     assert_same_rows(counted.select("n_tokens"), [(1,), (1,)])
     assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
+def test_a_compacted_cache_holds_each_count_once_and_still_hits(spark, tmp_path, pieces):
+    docs, (cache, doubled, compact) = numbered(spark, ["one", "two"]), (str(tmp_path / name) for name in "abc")
+    count_tokens(docs, pieces, cache)
+    for _ in range(2):
+        spark.read.parquet(cache).write.mode("append").partitionBy("tokenizer_digest").parquet(doubled)
+    compact_cache(spark, doubled, compact)
+    assert_same_rows(count_tokens(docs, pieces, compact).select("n_tokens"), [(1,), (1,)])
+    assert_same_rows(spark.read.parquet(compact), spark.read.parquet(cache))

@@ -21,7 +21,7 @@ class DigestIndex:
 
     It is bucketed and sorted by digest, so a join shuffles the new batch and never the index. Files are only ever
     added. One job at a time may append. ``buckets`` is fixed when the index is made, by default to the number of
-    shuffle partitions; allow one for every few million texts that it will hold.
+    shuffle partitions; allow one for every few million texts that it will hold, or see `compact_index`.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -32,12 +32,12 @@ class DigestIndex:
         system, location = locate(spark, f"{path}/digests")
         system.mkdirs(location)
         address = system.makeQualified(location).toString()
-        self._spark, self._buckets = spark, layout["buckets"]
-        self._table = f"digest_index_{hashlib.sha256(address.encode()).hexdigest()[:16]}_{self._buckets}"
+        self._spark, self.buckets = spark, layout["buckets"]
+        self._table = f"digest_index_{hashlib.sha256(address.encode()).hexdigest()[:16]}_{self.buckets}"
         quoted = address.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{quoted}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
         )
 
     def entries(self) -> DataFrame:
@@ -53,10 +53,28 @@ class DigestIndex:
         """Store the `unseen` of some rows with distinct ``digest`` and a ``keep_id``, and return all those rows."""
         # Without this cut, Spark would move the anti-join ahead of any grouping, and a hot text would fill one task.
         texts = materialize(texts, "batch-digests")
-        new = self.unseen(texts).select("digest", "keep_id", F.lit(batch))
-        new.repartition(self._buckets, "digest").write.insertInto(self._table)
+        self.insert(texts.select("digest", "keep_id", F.lit(batch).alias("batch")))
         return texts
 
+    def insert(self, entries: DataFrame) -> None:
+        """Store the `unseen` of some whole entries, in at most one file per bucket."""
+        new = self.unseen(entries).select("digest", "keep_id", "batch")
+        new.repartition(self.buckets, "digest").write.insertInto(self._table)
+
+
+def compact_index(spark: SparkSession, path: str, new_path: str, buckets: int | None = None) -> DigestIndex:
+    """Copy an index, which gains a file per bucket with each batch, to a new one with a single file per bucket.
+
+    Give more ``buckets`` to an index that has outgrown its own. The old folder stays as it is, and a stopped copy is
+    completed by running it again.
+    """
+    if journal.last_entry(spark, f"{path}/_journal") is None:
+        raise FileNotFoundError(f"There is no digest index at {path}.")
+    old = DigestIndex(spark, path)
+    new = DigestIndex(spark, new_path, buckets or old.buckets)
+    new.insert(old.entries())
+    return new
+
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """Add a batch to the index, and judge each of its rows.

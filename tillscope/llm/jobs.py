@@ -38,6 +38,12 @@ def count_tokens(spark: SparkSession, documents: str, output: str, tokenizer: st
     return _store(token_counts.count_tokens(spark.read.parquet(documents), tokenizer, cache), output)
 
 
+def compact_cache(spark: SparkSession, cache: str, output: str) -> Reports:
+    """Copy a cache of token counts to a new folder with few files."""
+    token_counts.compact_cache(spark, cache, output)
+    return {}
+
+
 def identify_languages(spark: SparkSession, documents: str, output: str, labelled: str = "") -> Reports:
     """Add each text's language, learned from the column ``lang`` of the ``labelled`` table or of the documents."""
     languages = language_id.train_languages(spark.read.parquet(labelled or documents))
@@ -62,6 +68,12 @@ def drop_copies(spark: SparkSession, documents: str, output: str, index: str, ba
     return _store(exact_dedup.drop_exact_duplicates(spark.read.parquet(documents), digests, batch), output)
 
 
+def compact_index(spark: SparkSession, index: str, output: str, buckets: int = 0) -> Reports:
+    """Copy an index of texts to a new folder with one file per bucket, optionally with more buckets."""
+    exact_dedup.compact_index(spark, index, output, buckets)
+    return {}
+
+
 def drop_near_copies(
     spark: SparkSession, documents: str, output: str, shingle_words: int = 3, max_distance: int = 3
 ) -> Reports:
@@ -109,4 +121,6 @@ COMMANDS = {
     "count-tokens": count_tokens,
     "encode": encode,
     "decode": decode,
+    "compact-index": compact_index,
+    "compact-cache": compact_cache,
 }

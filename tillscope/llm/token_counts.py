@@ -22,6 +22,7 @@ from tillscope.llm.workers import BatchFunction, with_computed
 from tillscope.sources.filesystem import locate
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+_COUNTS = "content_digest binary, n_tokens long"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,16 @@ def count_tokens(
     return attach(docs, digest(content), counts, "content_digest")
 
 
+def compact_cache(spark: SparkSession, cache_path: str, new_path: str) -> None:
+    """Copy a cache, which gains files with each run, to a new folder with few files and one row for each count.
+
+    The old folder stays as it is.
+    """
+    stored = spark.read.schema(f"{_COUNTS}, tokenizer_digest string").parquet(cache_path)
+    stored.distinct().write.partitionBy("tokenizer_digest").parquet(new_path)
+
+
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     system, location = locate(spark, folder)
     system.mkdirs(location)
-    return spark.read.schema("content_digest binary, n_tokens long").parquet(folder)
+    return spark.read.schema(_COUNTS).parquet(folder)
