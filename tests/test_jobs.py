@@ -29,7 +29,7 @@ from tillscope.operators.deliveries import latest_orders
 from tillscope.operators.traffic import approx_active_users
 from tillscope.queries import sql_parts as sql
 from tillscope.queries.index import QUERIES
-from tillscope.sources import parquet
+from tillscope.sources import json_files, parquet
 from tillscope.sources.keyed_table import KeyedTable
 
 
@@ -156,7 +156,7 @@ def test_serving_loads_count_nothing_twice_and_keep_other_keys(spark, sent, outp
     assert days == [("p0_20260301", 1), ("p0_20260315", 1), ("p0_20260330", 1)]
 
 
-def test_an_export_leaves_no_stale_files_and_reports_control_totals(spark, odd_dir, output):
+def test_an_export_publishes_no_stale_files_and_reports_control_totals(spark, odd_dir, output):
     totals = connect(odd_dir).sql(
         f"""SELECT 'categories', count(*), {sql.total("len(subcategories)")} FROM shop_categories
             UNION ALL SELECT 'products', count(*), sum(current_stock) FROM shop_products
@@ -167,10 +167,27 @@ def test_an_export_leaves_no_stale_files_and_reports_control_totals(spark, odd_d
     )
     assert max(column(export.run(spark, odd_dir, output, chunk_size=7)["export_report"], "largest_file_rows")) == 7
     report = export.run(spark, odd_dir, output)["export_report"].collect()
-    assert sum(row.file_count for row in report) == len(list(Path(output).glob("*/*.json")))
+    for row in report:
+        current = Path(json_files.entity_files(spark, output, row.entity))
+        assert row.file_count == len(list(current.glob("*.json")))
+    assert retention.run(spark, output)["superseded"].count() == len(report)
     assert_same_rows([(row.entity, row.row_count, float(row.control_total)) for row in report], totals.fetchall())
 
 
+def test_a_stopped_export_is_never_read(spark, output):
+    def export_failing_users():
+        with pytest.raises(Exception, match="disk full"):
+            export.export_entities({"users": users.filter("assert_true(user_id = '0', 'disk full') IS NULL")}, output)
+
+    users = spark.range(2, numPartitions=2).selectExpr("string(id) AS user_id")
+    export_failing_users()
+    with pytest.raises(FileNotFoundError):
+        json_files.read_entity(spark, output, "users")
+    export.export_entities({"users": users}, output)
+    export_failing_users()
+    assert_same_rows(json_files.read_entity(spark, output, "users").select("user_id"), users)
+
+
 def test_stored_months_hold_every_order(spark, data_dir):
     months = connect(data_dir).sql(
         f"""SELECT coalesce({sql.month("timestamp")}, 'unknown'), count(*), {sql.total("len(items)", "bigint")},

@@ -139,12 +139,21 @@ def test_clustered_files_are_sorted_and_share_out_a_hot_key(uncoalesced, tmp_pat
         assert len(ranges) > 2 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
-def test_an_overwrite_leaves_no_old_folder_even_in_dynamic_mode(spark, tmp_path):
+def test_a_replaced_table_shows_no_old_partition_even_in_dynamic_mode(spark, tmp_path):
     dynamic = spark.newSession()
     dynamic.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for rows in ([(1, "old")], [(2, "new")], []):
-        stored = parquet.write_parquet(table(dynamic, "id int, part string", rows), f"{tmp_path}/table", ["part"])
+        stored = parquet.publish_table(table(dynamic, "id int, part string", rows), f"{tmp_path}/table", ["part"])
         assert_same_rows(stored, rows)
+        assert_same_rows(parquet.read_table(dynamic, f"{tmp_path}/table", "id int, part string"), rows)
+
+
+@pytest.mark.parametrize("write", [parquet.write_parquet, json_files.write_json_chunks])
+def test_a_plain_writer_leaves_an_existing_folder_alone(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write(spark.range(3), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
 
 
 def test_scratch_tables_go_to_the_configured_folder_and_staged_ones_do_not_stay(spark, tmp_path):

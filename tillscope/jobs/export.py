@@ -12,18 +12,23 @@ from tillscope.functions.shop import cart_units
 from tillscope.jobs import Reports
 from tillscope.plans.combine import stack
 from tillscope.plans.concurrency import side_by_side
+from tillscope.sources import versions
 from tillscope.sources.json_files import RECORDS_PER_FILE, json_shop, write_json_chunks
 from tillscope.sources.tables import Shop, parquet_shop
 
 
 def export_entities(entities: Mapping[str, DataFrame], output_dir: str, chunk_size: int = RECORDS_PER_FILE) -> None:
-    """Replace each entity's folder by its rows, unchanged, in files of at most ``chunk_size`` records."""
-    side_by_side(
-        {
-            entity: partial(write_json_chunks, rows, f"{output_dir}/{entity}", chunk_size)
-            for entity, rows in entities.items()
-        }
-    )
+    """Publish each entity's rows, unchanged, in files of at most ``chunk_size`` records.
+
+    The files go to a folder of their own, which replaces the earlier export only once it is complete. So a reader
+    never meets a stale file among the new ones, nor takes a stopped export for an entity without records.
+    """
+
+    def publish(entity: str, rows: DataFrame) -> None:
+        write = partial(write_json_chunks, rows, rows_per_file=chunk_size)
+        versions.publish(rows.sparkSession, f"{output_dir}/{entity}", write)
+
+    side_by_side({entity: partial(publish, entity, rows) for entity, rows in entities.items()})
 
 
 def export_report(exported: Shop) -> DataFrame:

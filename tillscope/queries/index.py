@@ -55,7 +55,7 @@ def sql_of(name: str) -> str | None:
 
 
 def run(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Reports:
-    """Run one ready-made query on a folder of raw Parquet tables. With ``output``, store its result there."""
+    """Run one ready-made query on a folder of raw Parquet tables. ``output`` may name a new folder for the result."""
     if name not in QUERIES:
         raise ValueError(f"Unknown query {name!r}; the command 'list' shows them all.")
     result = QUERIES[name](spark, data_dir)

@@ -5,6 +5,7 @@ A folder may hold an entity in either of two layouts:
 * as the shop sends it: ``<entity>.json``, or numbered chunks ``<entity>_<n>.json``. Each file is one array or JSON
   Lines, whatever the others are, and one task parses it whole, so a large entity must come in chunks;
 * as `write_json_chunks` writes it: a folder ``<entity>/`` of JSON Lines, which Spark can split across tasks.
+  The export job publishes versions in that folder, of which only the current one is read.
 
 Either every record is read or the job fails. Only ``[]`` is an empty file; a blank or cut-off one is an error.
 """
@@ -19,7 +20,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from tillscope.functions.columns import any_of, present
 from tillscope.schemas import ENTITY_TIMES, SCHEMAS
-from tillscope.sources import filesystem, json_text
+from tillscope.sources import filesystem, json_text, versions
 from tillscope.sources.tables import Shop
 
 RECORDS_PER_FILE = 100_000
@@ -76,13 +77,13 @@ def entity_files(spark: SparkSession, folder: str, entity: str) -> str:
         raise FileNotFoundError(f"Found neither {exported}/ nor {sent}.")
     if len(found) > 1:
         raise ValueError(f"The {entity} are there twice, as {exported}/ and as {sent}; keep one.")
-    return found[0]
+    return versions.current(spark, exported) if versions.is_versioned(spark, exported) else found[0]
 
 
 def read_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Read every file of an entity in ``folder`` as one table, in whichever layout it is there."""
     files = entity_files(spark, folder, entity)
-    if files == f"{folder}/{entity}":
+    if files.startswith(f"{folder}/{entity}"):
         return read_json_lines(spark.read, files, entity)
     return read_entity_json(spark, files, entity)
 
@@ -98,7 +99,5 @@ def json_shop(spark: SparkSession, folder: str) -> Shop:
 
 
 def write_json_chunks(rows: DataFrame, path: str, rows_per_file: int = RECORDS_PER_FILE) -> None:
-    """Replace ``path`` by JSON Lines files of at most ``rows_per_file`` records, with ISO-8601 times."""
-    rows.write.mode("overwrite").options(
-        maxRecordsPerFile=rows_per_file, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).json(path)
+    """Write a new folder of JSON Lines files of at most ``rows_per_file`` records, with ISO-8601 times."""
+    rows.write.options(maxRecordsPerFile=rows_per_file, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)

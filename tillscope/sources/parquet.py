@@ -11,9 +11,8 @@ from tillscope.sources import versions
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a plain folder of Parquet files, and return it as stored. Jobs use `publish_table` instead."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    """Write a new folder of Parquet files, and return it as stored. To replace a table, use `publish_table`."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from tillscope.sources import filesystem, journal
 
+_ANY_VERSION = "[0-9]*T*-*"
+
 
 def publish(spark: SparkSession, path: str, save: Callable[[str], object]) -> str:
     """Have ``save`` write to a new folder under ``path``, then make that the current one and return it."""
@@ -29,7 +31,13 @@ def current(spark: SparkSession, path: str) -> str:
     return f"{path}/{version}"
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a version has been begun under ``path``, finished or not."""
+    return filesystem.count_matches(spark, f"{path}/{_ANY_VERSION}") > 0
+
+
 def superseded_paths(spark: SparkSession, path: str) -> list[str]:
     """Older and unfinished versions. A retention job may clear them while nothing reads or writes them."""
     in_use = current(spark, path).removeprefix(path)
-    return [found for found in filesystem.matching_paths(spark, f"{path}/[0-9]*T*-*") if not found.endswith(in_use)]
+    folders = filesystem.matching_paths(spark, f"{path}/{_ANY_VERSION}")
+    return [folder for folder in folders if not folder.endswith(in_use)]
