@@ -4,10 +4,11 @@ The interleave says which shard each row of the merged transform comes from. As
 multi-string BWTs" (2014), each pass makes it right for one more symbol of every suffix, and no suffixes are
 compared. As in Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017), the pass in which
 two neighbours part is the length of their common prefix. A pass visits only the blocks that the one before split,
-so a long repeat costs no more than a short one.
+so a long repeat costs no more than a short one. The first few passes would visit every row, and are taken in one
+step: a merge of the shards' opening symbols, which each transform yields in order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,9 @@ from tillscope.llm.workers import run_starts
 TERMINATOR = 0
 _POSITION_BITS = 21
 _SYMBOL_BITS = 9
+_LAST_SYMBOL = (1 << _SYMBOL_BITS) - 1
 _SYMBOLS_IN_KEY = 4
+_PASSES_AT_ONCE = 63 // _SYMBOL_BITS
 
 
 class Shard(NamedTuple):
@@ -33,14 +36,14 @@ class Shard(NamedTuple):
             raise ValueError(f"A shard must have fewer than {1 << _POSITION_BITS} symbols.")
         slots = tied = np.arange(len(symbols))
         positions, ranks, depth = np.empty_like(slots), np.empty_like(slots), _SYMBOLS_IN_KEY
-        keys = _opening_symbols(symbols)
+        keys = _opening_symbols(symbols, lambda ahead: np.roll(ahead, -1), _SYMBOLS_IN_KEY)
         while len(tied):
             packed = np.sort(keys << _POSITION_BITS | tied)
             positions[slots] = tied = packed & (1 << _POSITION_BITS) - 1
             packed >>= _POSITION_BITS
             starts = run_starts(packed)
             if depth == _SYMBOLS_IN_KEY:
-                starts |= packed & (1 << _SYMBOL_BITS) - 1 == TERMINATOR
+                starts |= packed & _LAST_SYMBOL == TERMINATOR
             ranks[tied] = _latest(starts, slots)
             still_tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))
             slots, tied = slots.take(still_tied), tied.take(still_tied)
@@ -59,14 +62,17 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     counter, longer, blocks = np.arange(len(preceding)), np.empty_like(shorter), np.empty_like(shorter)
     longer[shorter] = counter
 
-    first = preceding[shorter]
-    interleave = np.argsort(first, kind="stable")
-    starts = run_starts(first[interleave]) | (first[interleave] == TERMINATOR)
-    common = np.where(starts, 0, depth)
+    known = min(depth, _PASSES_AT_ONCE)
+    openings = _opening_symbols(preceding.take(shorter), lambda ahead: ahead.take(shorter), known)
+    # A stable sort finds the sorted run of each shard, and only merges them.
+    interleave = openings.argsort(kind="stable")
+    common = _common_symbols(openings.take(interleave), known)
     # A block is a run of suffixes that agree so far, and is named by its first slot in the interleave.
-    rows, new_blocks = interleave.copy(), _latest(starts, counter)
-    blocks[rows] = new_blocks
-    for length in range(1, depth):
+    blocks[interleave] = new_blocks = _latest(common < known, counter)
+    changed = _in_split_blocks(_latest(common < known - 1, counter), np.flatnonzero(common == known - 1))
+    rows, new_blocks = interleave.take(changed), new_blocks.take(changed)
+    common = np.where(common < known, common, np.intp(depth))
+    for length in range(known, depth):
         symbols = preceding.take(rows)
         order = symbols.argsort(kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
         if not len(order):
@@ -78,9 +84,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
         splits, heads = np.flatnonzero(new_starts ^ starts), _latest(starts, places)
         slots = old_blocks + places - heads
         interleave[slots], common[slots.take(splits)] = rows, length
-        was_split = np.zeros(len(rows), bool)
-        was_split[heads.take(splits)] = True
-        changed = np.flatnonzero(was_split.take(heads))
+        changed = _in_split_blocks(heads, splits)
         rows, new_blocks = rows.take(changed), _latest(new_starts, slots).take(changed)
         blocks[rows] = new_blocks
     return interleave, common
@@ -102,15 +106,35 @@ def repeated_starts(shards: Sequence[np.ndarray], weights: np.ndarray, length: i
     return repeated & (room >= length)
 
 
-def _opening_symbols(symbols: np.ndarray) -> np.ndarray:
-    """The first symbols of each suffix as one number, with terminators in place of any beyond its string."""
-    keys, ahead = symbols.astype(np.int64), symbols
-    for _ in range(1, _SYMBOLS_IN_KEY):
-        ahead = np.roll(ahead, -1) * (symbols != TERMINATOR)
-        keys = keys << _SYMBOL_BITS | ahead
+def _opening_symbols(first: np.ndarray, advance: Callable[[np.ndarray], np.ndarray], count: int) -> np.ndarray:
+    """The first ``count`` symbols of each suffix as one number, with terminators in place of any beyond its string.
+
+    ``advance`` gives each suffix the value of the suffix that is one symbol shorter.
+    """
+    keys, ahead, goes_on = first.astype(np.int64), first, first != TERMINATOR
+    for _ in range(1, count):
+        ahead = advance(ahead) * goes_on
+        keys <<= _SYMBOL_BITS
+        keys |= ahead
     return keys
 
 
+def _common_symbols(openings: np.ndarray, count: int) -> np.ndarray:
+    """How many of its ``count`` opening symbols each suffix shares with the one before. Terminators all differ."""
+    common = np.zeros(len(openings), np.uint8)
+    for _ in range(count):
+        common += ~run_starts(openings) & (openings & _LAST_SYMBOL != TERMINATOR)
+        openings = openings >> _SYMBOL_BITS
+    return common
+
+
+def _in_split_blocks(heads: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The places whose block holds one of the ``splits``. ``heads`` has the first place of each one's block."""
+    was_split = np.zeros(len(heads), bool)
+    was_split[heads.take(splits)] = True
+    return np.flatnonzero(was_split.take(heads))
+
+
 def _latest(marks: np.ndarray, rising: np.ndarray) -> np.ndarray:
     """At each place, the value at the last marked place so far."""
     return np.maximum.accumulate(rising * marks)
