@@ -15,12 +15,12 @@ from tillscope.llm.workers import run_starts
 _HEADER_BYTES = 24
 # Few enough for the working arrays to stay in the processor's cache.
 _VALUES_AT_ONCE = 1 << 13
-_STEPS_AT_ONCE = 2
-_NTH_SET_BIT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), kind="stable").ravel()
+# Low bits are read as the eight bytes from the one in which they start.
+_MOST_LOW_BITS = 56
 
 
 class _Select:
-    """Finds the n-th set bit of a bit vector."""
+    """Finds the n-th set bits of a bit vector: it skips to the byte of the first, and scans to that of the last."""
 
     def __init__(self, bits: np.ndarray):
         self._bits = bits
@@ -28,8 +28,8 @@ class _Select:
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
         low, high = self._before.searchsorted([ranks.min(), ranks.max()], "right")
-        byte = self._before[low:high].searchsorted(ranks, "right") + (low - 1)
-        return 8 * byte + _NTH_SET_BIT[8 * self._bits[byte].astype(np.int64) + ranks - self._before[byte]]
+        places = np.flatnonzero(np.unpackbits(self._bits[low - 1 : high]).view(bool))
+        return places.take(ranks - self._before[low - 1]) + 8 * (low - 1)
 
 
 class EliasFano:
@@ -42,7 +42,7 @@ class EliasFano:
     def encode(values: np.ndarray) -> np.ndarray:
         """The bytes for one or more values, none of them negative."""
         count = len(values)
-        width = max((int(values[-1]) // count).bit_length() - 1, 0)
+        width = min(max((int(values[-1]) // count).bit_length() - 1, 0), _MOST_LOW_BITS)
         words = np.zeros(count * width // 64 + 2, np.uint64)
         unary = np.zeros((int(values[-1]) >> width) + count + 3, bool)
         for first in range(0, count, _VALUES_AT_ONCE):
@@ -58,7 +58,7 @@ class EliasFano:
 
     def __init__(self, encoded: np.ndarray):
         self._width, low_bytes, self._greatest = encoded[:_HEADER_BYTES].view(np.int64).tolist()
-        self._words = encoded[_HEADER_BYTES : _HEADER_BYTES + low_bytes].view(np.uint64)
+        self._word_at_byte = np.ndarray(low_bytes - 7, "<i8", encoded, _HEADER_BYTES, strides=1)
         unary = encoded[_HEADER_BYTES + low_bytes :]
         self._nth_one, self._nth_zero = _Select(unary), _Select(~unary)
 
@@ -66,28 +66,27 @@ class EliasFano:
         return self._nth_one(indexes) - indexes - 1 << self._width | self._lows(indexes)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first element that is at least each value, or the length; and whether it is equal."""
+        """The index of the first element that is at least each value, or the length; and whether it is equal.
+
+        Elements with the same high bits form a bucket. Only the buckets of the values are read, each of them once.
+        """
         values = np.minimum(values, self._greatest + 1)
-        highs, lows = values >> self._width, values & (1 << self._width) - 1
-        begin, end = self._nth_zero(highs) - highs, self._nth_zero(highs + 1) - highs - 1
-        # Bisect among the elements with the same high bits, until the answer is the one at ``begin`` or the next.
-        searching = np.flatnonzero(end - begin > 1)
-        left, size, wanted = begin.take(searching), (end - begin).take(searching), lows.take(searching)
-        while len(searching):
-            for _ in range(_STEPS_AT_ONCE):
-                half = size >> 1
-                left += half * (self._lows(left + half) < wanted)
-                size -= half
-            begin[searching], still = left, np.flatnonzero(size > 1)
-            searching, left, size, wanted = (part.take(still) for part in (searching, left, size, wanted))
-        begin += (begin < end) & (self._lows(begin) < lows)
-        return begin, (begin < end) & (self._lows(begin) == lows)
+        highs = np.sort(values >> self._width, kind="stable")
+        highs = highs.compress(run_starts(highs))
+        edges = np.stack([highs, highs + 1])
+        begin, end = self._nth_zero(edges) - edges
+        # Elements are doubled, so that an odd number can close each bucket and stand for the first element beyond.
+        closing = np.cumsum(end - begin + 1) - 1
+        bucket = np.bincount(closing + 1)[:-1].cumsum()
+        indexes = np.arange(len(bucket)) + (end - closing).take(bucket)
+        doubled = (highs.take(bucket) << self._width | self._lows(indexes)) << 1
+        doubled[closing] = (highs + 1 << self._width + 1) - 1
+        at = doubled.searchsorted(values << 1)
+        return indexes.take(at), doubled.take(at) == values << 1
 
     def _lows(self, indexes: np.ndarray) -> np.ndarray:
         starts = indexes * self._width
-        words, shifts = starts >> 6, (starts & 63).view(np.uint64)
-        joined = self._words.take(words) >> shifts | self._words[1:].take(words) << 1 << 63 - shifts
-        return joined.view(np.int64) & (1 << self._width) - 1
+        return self._word_at_byte[starts >> 3] >> (starts & 7) & (1 << self._width) - 1
 
 
 def distinct_pairs(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +147,7 @@ def _find_children(pointers: EliasFano, stored: EliasFano, parents: np.ndarray,
     """Search for each word relative to its parent's context. A hit beyond the parent's children is another's."""
     starts = run_starts(parents)
     contexts, context_of = parents[starts], starts.cumsum() - 1
-    begin, end = pointers[contexts], pointers[contexts + 1]
+    begin, end = pointers[np.stack([contexts, contexts + 1])]
     bases = np.where(begin > 0, stored[np.maximum(begin - 1, 0)] + 1, 0)
     found, equal = stored.successor(bases[context_of] + words)
     return np.where(equal & (found < end[context_of]), found, -1)
