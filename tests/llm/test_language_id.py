@@ -88,3 +88,11 @@ def test_training_ignores_order_and_is_bounded(labelled, languages):
     assert language_id.train_languages(labelled.repartition(7))["bb"].midpoint == languages["bb"].midpoint
     with pytest.raises(ValueError, match="more than 5 languages"):
         language_id.train_languages(labelled.withColumn("lang", F.col("doc_id").cast("string")), max_languages=5)
+
+
+def test_a_flood_of_copies_changes_no_model(spark, labelled):
+    notices = [(0, prose(0, 10, lang), lang) for lang in ("bb", "cc")]
+    corpora = (labelled.union(documents(spark, notices * copies)) for copies in (1, 3000))
+    plain, flooded = (language_id.train_languages(docs, max_passages=25) for docs in corpora)
+    assert list(flooded) == ["aa", "bb", "cc"]
+    assert [language.midpoint for language in flooded.values()] == [language.midpoint for language in plain.values()]

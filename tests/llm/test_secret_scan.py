@@ -8,7 +8,7 @@ import string
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import numbered
+from tests.llm.corpus import numbered, prose
 from tillscope.llm import queries, secret_scan
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -84,3 +84,9 @@ def test_the_labels_decide_what_looks_random(spark):
     table = spark.createDataFrame([*samples, (None, True), ("", False), ("é", None)], "token string, is_random boolean")
     assert scan(spark, secret_scan.train_model(table), ["xq" * 10, "ab" * 10]) == [[("random", 0, 20)], []]
     assert not any(secret_scan.train_model(table.limit(0)).centibits)
+
+
+def test_a_flood_of_copies_changes_no_sample(spark):
+    texts = [prose(seed, 8) for seed in range(20)]
+    plain, flooded = (numbered(spark, texts + texts[:1] * copies) for copies in (0, 600))
+    assert_same_rows(*(secret_scan.label_samples(docs, max_documents=10) for docs in (flooded, plain)))

@@ -13,6 +13,8 @@ from tillscope.session import temporary_settings
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 60
+# A sample that comes out short, as it does if most rows are copies, is drawn again from so many times more rows.
+SAMPLE_WIDENING = 32
 
 
 def whole_text() -> Column:

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.documents import DRAW_BITS, draw, whole_text
+from tillscope.llm.documents import DRAW_BITS, SAMPLE_WIDENING, draw, whole_text
 from tillscope.llm.workers import run_starts, ship_library, with_computed
 from tillscope.plans.ranking import top_per_key
 
@@ -154,29 +154,35 @@ def train_languages(docs: DataFrame, max_passages: int = 1000, max_languages: in
 
     Texts are cut into passages of `PASSAGE_LENGTH` characters, and each language uses at most ``max_passages``
     distinct ones with a letter, chosen by hash. With ``max_languages``, beyond which this raises, that bounds
-    the size of the models. Repeated rows count once.
+    the size of the models. Repeated rows count once, however many they are.
     """
     labelled = docs.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     sizes = labelled.groupBy("lang").agg(F.sum(F.ceil(F.length("text") / PASSAGE_LENGTH))).take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages.")
-    if not sizes:
-        return {}
-    # Enough for a full sample even where most passages are copies, and few enough to shuffle.
-    limits = {lang: 4 * max_passages / max(passages, 1) * 2**DRAW_BITS for lang, passages in sizes}
-    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("lang")]
+    languages, shares = {}, {lang: 4 * max_passages / max(passages, 1) for lang, passages in sizes}
+    while shares:
+        fitted = _fit_samples(labelled, shares, max_passages).collect()
+        languages |= {row.lang: pickle.loads(row.language) for row in fitted}
+        full = {row.lang for row in fitted if row.passages == max_passages}
+        shares = {lang: share * SAMPLE_WIDENING for lang, share in shares.items() if 0 < share < 1 and lang not in full}
+    return dict(sorted(languages.items()))
+
+
+def _fit_samples(labelled: DataFrame, shares: Mapping[str, float], max_passages: int) -> DataFrame:
+    """Fit each named ``lang`` to its ``passages`` of least hash. Only its share of all hashes reaches the shuffle."""
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
     cut = F.explode(F.regexp_extract_all("text", F.lit(rf"[\s\S]{{1,{PASSAGE_LENGTH}}}+"), 0))
-    passages = labelled.select("lang", cut.alias("passage")).filter(draw("passage") < limit)
-    legible = passages.filter(F.col("passage").rlike(r"\p{L}")).distinct()
-    sample = top_per_key(legible, ["lang"], max_passages, draw("passage"))
+    passages = labelled.filter(F.col("lang").isin(list(shares))).select("lang", cut.alias("passage"))
+    legible = passages.filter(draw("passage") < share * 2**DRAW_BITS).filter(F.col("passage").rlike(r"\p{L}"))
+    sample = top_per_key(legible.distinct(), ["lang"], max_passages, draw("passage"))
 
     def fit(rows: pa.Table) -> pa.Table:
-        language = Language.fit(rows.sort_by("place")["passage"].to_pylist())
-        return pa.table({"lang": [rows["lang"][0].as_py()], "language": [pickle.dumps(language)]})
+        lang, language = rows["lang"][0].as_py(), Language.fit(rows.sort_by("place")["passage"].to_pylist())
+        return pa.table({"lang": [lang], "passages": [len(rows)], "language": [pickle.dumps(language)]})
 
-    ship_library(docs.sparkSession)
-    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, language binary").collect()
-    return {lang: pickle.loads(language) for lang, language in sorted(fitted)}
+    ship_library(labelled.sparkSession)
+    return sample.groupBy("lang").applyInArrow(fit, "lang string, passages long, language binary")
 
 
 def identify_languages(docs: DataFrame, languages: Mapping[str, Language]) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import let, present, sum_elements
-from tillscope.llm.documents import DRAW_BITS, draw, whole_text
+from tillscope.llm.documents import DRAW_BITS, SAMPLE_WIDENING, draw, whole_text
 from tillscope.plans.combine import stack
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, materialize_measured
 
 RULE_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "random"
@@ -65,7 +65,7 @@ def label_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     Ordinary are runs of the texts' words and numbers, joined as programmers join them. Random are the keys that
     the rules find, and digests of those runs in the encodings that key generators use.
     """
-    texts = materialize(_bounded(docs.select(whole_text().alias("text")), max_documents), "sample-texts")
+    texts = _bounded(docs.select(whole_text().alias("text")), max_documents)
     word = "(?<![A-Za-z0-9])(?:[A-Za-z]{1,15}|[0-9]{1,20})(?![A-Za-z0-9])"
     phrases = texts.select(F.explode(_matches(F.col("text"), rf"{word}(?:\W++{word}){{0,3}}")).alias("phrase"))
     spaced, hashed = F.lower(F.regexp_replace("phrase", r"\W+", " ")), F.sha2("phrase", 256)
@@ -170,7 +170,11 @@ def _step_probabilities(counts: Mapping[int, int]) -> list[float]:
 
 
 def _bounded(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows, chosen by hash. Nearly all others are dropped before the shuffle."""
-    share = min(1.0, 2 * limit / max(rows.count(), 1))
-    order = draw(*rows.columns)
-    return rows.filter(order < share * 2**DRAW_BITS).distinct().orderBy(order).limit(limit)
+    """Store the ``limit`` distinct rows of least hash. Nearly all others are dropped before the shuffle."""
+    share, order = 2 * limit / max(rows.count(), 1), draw(*rows.columns)
+    while True:
+        least = rows.filter(order < share * 2**DRAW_BITS).distinct().orderBy(order).limit(limit)
+        sample, found = materialize_measured(least, "sample", size=F.count("*"))
+        if found["size"] == limit or share >= 1:
+            return sample
+        share *= SAMPLE_WIDENING
