@@ -17,7 +17,7 @@ def test_each_command_takes_the_output_of_the_one_before(spark, tmp_path):
         ["drop-near-copies"],
         ["remove-repeats"],
         ["languages"],
-        ["quality"],
+        ["quality", "--trusted", tmp_path / "raw"],
         ["secrets"],
         ["mix", weights, "--share", 2],
         ["count-tokens", tokenizer, tmp_path / "cache"],

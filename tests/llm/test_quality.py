@@ -50,3 +50,26 @@ def test_documents_labelled_good_are_kept_unless_they_fail_the_counts(spark, sam
     good = spark.read.parquet(f"{sample_dir}/labels.parquet").filter("quality = 1")
     judged = queries.quality_verdicts(spark, sample_dir).join(good, "doc_id").collect()
     assert judged and all(row.kept or row.base_failed for row in judged)
+
+
+def dense_script(seed: int, words: int) -> str:
+    """Made-up words in a script of thousands of characters, which compresses far worse than an alphabet."""
+    rng = random.Random(seed)
+    return " ".join("".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(4)) for _ in range(words))
+
+
+def test_fitted_bands_keep_unseen_text_of_the_trusted_kind_and_no_junk(spark):
+    trusted = [dense_script(seed, words) for seed in range(25) for words in (25, 80, 300, 1200)]
+    bands = quality.fit_bands(numbered(spark, [*trusted, None, "", "x" * 1024]))
+    assert [band.length for band in bands] == [256, 1024, 4096, 16384]
+
+    good = [dense_script(100, words) for words in (30, 200, 5000)]
+    junk = [" ".join(f"{dense_script(0, 3)} {number}" for number in range(200)), prose(1, 500)]
+    docs = numbered(spark, good + junk)
+    assert [row.kept for row in quality.judge_quality(docs, bands).orderBy("doc_id").collect()] == [1, 1, 1, 0, 0]
+    assert quality.judge_quality(docs).filter("doc_id = 2").first().reason == "incompressible"
+
+
+def test_too_few_trusted_texts_leave_the_bands_of_prose(spark):
+    docs = numbered(spark, [None, "", prose(1, 50)])
+    assert quality.fit_bands(docs) == quality.fit_bands(docs.limit(0)) == quality.PROSE_BANDS

@@ -50,9 +50,13 @@ def identify_languages(spark: SparkSession, documents: str, output: str, labelle
     return _store(language_id.identify_languages(spark.read.parquet(documents), languages), output)
 
 
-def judge_quality(spark: SparkSession, documents: str, output: str, min_words: int = 20) -> Reports:
-    """Add each text's quality measures, whether it is kept, and if not why."""
-    return _store(quality.judge_quality(spark.read.parquet(documents), min_words=min_words), output)
+def judge_quality(spark: SparkSession, documents: str, output: str, min_words: int = 20, trusted: str = "") -> Reports:
+    """Add each text's quality measures, whether it is kept, and if not why.
+
+    The compression bands are those of prose, or else learned from a ``trusted`` table of good documents.
+    """
+    bands = quality.fit_bands(spark.read.parquet(trusted)) if trusted else quality.PROSE_BANDS
+    return _store(quality.judge_quality(spark.read.parquet(documents), bands, min_words=min_words), output)
 
 
 def scan_secrets(spark: SparkSession, documents: str, output: str, samples: str = "") -> Reports:

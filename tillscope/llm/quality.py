@@ -2,13 +2,13 @@
 
 Repetitive text compresses too well, and encoded or random text too badly. Short texts compress worse than long
 ones, so the band depends on length. Fixed chunks are judged too, since a repetitive and a random part can add up
-to an ordinary ratio for the whole.
+to an ordinary ratio for the whole. The default bands suit prose in an alphabet; `fit_bands` learns others.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,8 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 8
 _LEVEL = 3
+_LENGTH_STEP = 4
+_RATIO_DIGITS = 3
 
 
 def judge_quality(
@@ -64,8 +66,7 @@ def judge_quality(
     ``max_bad_percent`` repeat words. Any other is kept unless its own ratio, or that of over ``max_bad_percent``
     of its chunks, is out of band. A ratio on a limit is in band. Every row is judged whole and on its own.
     """
-    columns = ", ".join([*(f"{name} long" for name in _COUNTS), "chunk_ratios array<double>"])
-    measured = with_computed(docs, whole_text().cast("binary"), lambda: _measuring(chunk_bytes), columns)
+    measured = _measure(docs, chunk_bytes)
     too_short = F.col("n_words") < min_words
     repeats = 100 * F.col("n_repeat_words") > max_bad_percent * F.col("n_words")
     ratio = F.try_divide("compressed_bytes", "n_bytes")
@@ -81,6 +82,41 @@ def judge_quality(
     return measured.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
+def fit_bands(
+    trusted: DataFrame, chunk_bytes: int = 1024, tail_percent: int = 1, margin: float = 0.1, min_texts: int = 20
+) -> tuple[Band, ...]:
+    """Bands for text like that of all ``trusted`` documents, such as source code or prose in another script.
+
+    Whole texts and their chunks are classed by length, in steps of four times from ``chunk_bytes``. A class's band
+    leaves out ``tail_percent`` of its ratios at each end, and is then widened by the share ``margin``. Repeated rows
+    count each time, and null and empty texts not at all. A class of under ``min_texts`` gives no band, and without
+    any other, as for an empty table, the result is `PROSE_BANDS`.
+    """
+
+    def piece(length: Column, ratio: Column) -> Column:
+        steps = F.round(F.log(float(_LENGTH_STEP), length / chunk_bytes))
+        nearest = F.ceil(chunk_bytes * F.pow(_LENGTH_STEP, steps))
+        return F.struct(nearest.alias("length"), F.round(ratio, _RATIO_DIGITS).alias("ratio"))
+
+    whole = piece(F.col("n_bytes"), F.try_divide("compressed_bytes", "n_bytes"))
+    chunks = F.transform("chunk_ratios", lambda ratio: piece(F.lit(chunk_bytes), ratio))
+    pieces = _measure(trusted.select("text"), chunk_bytes).select(F.inline(F.array_append(chunks, whole)))
+    # Rounding bounds the histogram at about a thousand ratios for each of some fifteen lengths.
+    histogram = sorted(pieces.dropna().groupBy("length", "ratio").count().collect())
+    bands = []
+    for length, cells in groupby(histogram, key=lambda cell: cell.length):
+        _, ratios, counts = zip(*cells)
+        if sum(counts) >= min_texts:
+            low, high = np.percentile(ratios, [tail_percent, 100 - tail_percent], weights=counts, method="inverted_cdf")
+            bands.append(Band(length, float(low) * (1 - margin), float(high) * (1 + margin)))
+    return tuple(bands) or PROSE_BANDS
+
+
+def _measure(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+    columns = ", ".join([*(f"{name} long" for name in _COUNTS), "chunk_ratios array<double>"])
+    return with_computed(docs, whole_text().cast("binary"), lambda: _measuring(chunk_bytes), columns)
+
+
 def _limits(bands: Sequence[Band], length: Column) -> tuple[Column, Column]:
     """The band at any length: linear in its logarithm between the given bands, and constant beyond them."""
     bands = sorted(bands)
