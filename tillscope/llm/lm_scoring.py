@@ -10,10 +10,10 @@ of documents send their distinct n-grams to tasks that map one shard's file at a
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +109,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         # One length at a time, so that only one length's requests take up disk.
         for length in range(model.order, 1, -1):
             requests = blocks.mapInArrow(partial(_send_grams, model=model, length=length, counted=False), MESSAGES)
-            replies = tables.enter_context(staged(_ask(requests, partial(_look_up_grams, model, length)), spark))
+            replies = tables.enter_context(staged(_ask(requests, model, length), spark))
             answered = answered.join(_by_block(replies, f"replies_{length}"), "block")
         return materialize(answered.mapInArrow(partial(_score, model=model), _SCORES), "scores")
 
@@ -208,34 +208,39 @@ def _build_tries(blocks: DataFrame, model: NgramModel, length: int) -> None:
         shards.applyInArrow(build, "shard long").write.format("noop").mode("append").save()
 
 
-def _look_up_words(model: NgramModel, shard: int, wanted: np.ndarray) -> np.ndarray:
-    hashes, ids, counts = map_arrays(model.file(1, shard))
+def _look_up_words(shard: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    hashes, ids, counts = shard
     at = np.minimum(np.searchsorted(hashes, wanted[0]), len(hashes) - 1)
     return np.stack([ids[at], counts[at]]) * (hashes[at] == wanted[0])
 
 
-def _look_up_grams(model: NgramModel, length: int, shard: int, wanted: np.ndarray) -> np.ndarray:
-    own, left_over, *sequences = map_arrays(model.file(length, shard))
+def _look_up_grams(shard: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    own, left_over, *sequences = shard
     *_, contexts, grams = Trie(sequences).find(wanted)
     return np.stack([np.where(grams >= 0, own[grams], _NEVER), np.where(contexts >= 0, left_over[contexts], 0)])
 
 
-def _ask(requests: DataFrame, look_up: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+def _ask(requests: DataFrame, model: NgramModel, length: int) -> DataFrame:
     """A reply to each request. Any task can map any shard, so the requests to a busy one are shared out."""
+    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(partial(_answer, model=model, length=length), MESSAGES)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], model: NgramModel, length: int) -> Iterator[pa.RecordBatch]:
+    """Requests come in shard order, so a task fetches each file once and need hold only one."""
+    open_shard = lru_cache(1)(lambda shard: map_arrays(model.file(length, shard)))
+    look_up = _look_up_words if length == 1 else _look_up_grams
 
     def reply(asked: pa.RecordBatch) -> pa.RecordBatch:
         wanted = [unpack(payload) for payload in asked["payload"].to_pylist()]
-        found = look_up(asked["shard"][0].as_py(), np.hstack(wanted))
+        found = look_up(open_shard(asked["shard"][0].as_py()), np.hstack(wanted))
         parts = np.hsplit(found, np.cumsum([matrix.shape[1] for matrix in wanted[:-1]], dtype=np.int64))
         return asked.drop_columns("payload").append_column("payload", pa.array([pack(part) for part in parts]))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = np.cumsum([len(part) for part in slices(batch["payload"], _REQUEST_BYTES_AT_ONCE)])
-            cuts = np.union1d(cuts, np.flatnonzero(run_starts(batch["shard"].to_numpy())))
-            yield from (reply(batch[start:end]) for start, end in zip(cuts, cuts[1:]))
-
-    return requests.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(answer, MESSAGES)
+    for batch in batches:
+        cuts = np.cumsum([len(part) for part in slices(batch["payload"], _REQUEST_BYTES_AT_ONCE)])
+        cuts = np.union1d(cuts, np.flatnonzero(run_starts(batch["shard"].to_numpy())))
+        yield from (reply(batch[start:end]) for start, end in zip(cuts, cuts[1:]))
 
 
 def _by_block(replies: DataFrame, name: str) -> DataFrame:
@@ -246,7 +251,7 @@ def _by_block(replies: DataFrame, name: str) -> DataFrame:
 def _with_words(blocks: DataFrame, model: NgramModel, tables: ExitStack) -> DataFrame:
     """The blocks with the vocabulary's replies in place of their hashes, stored for as long as ``tables`` is open."""
     requests = blocks.select("block", "hashes").mapInArrow(partial(_send_words, model=model, counted=False), MESSAGES)
-    with staged(_ask(requests, partial(_look_up_words, model)), blocks.sparkSession) as replies:
+    with staged(_ask(requests, model, 1), blocks.sparkSession) as replies:
         answered = blocks.drop("hashes").join(_by_block(replies, "words"), "block")
         return tables.enter_context(staged(answered, blocks.sparkSession))
 

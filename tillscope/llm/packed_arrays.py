@@ -1,5 +1,6 @@
 """Integer arrays as compact cells of a DataFrame, and as files that tasks map into memory."""
 
+import re
 import struct
 import uuid
 from collections.abc import Sequence
@@ -43,7 +44,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def write_arrays(address: str, arrays: Sequence[np.ndarray]) -> None:
     """Store arrays in one file of shared storage. It appears whole or not at all, so a task may be run again."""
-    system, path = fs.FileSystem.from_uri(address)
+    system, path = _locate(address)
     columns = [pa.LargeListArray.from_arrays([0, len(values)], values) for values in arrays]
     batch, draft = pa.record_batch(columns, list(map(str, range(len(columns))))), f"{path}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
@@ -53,6 +54,11 @@ def write_arrays(address: str, arrays: Sequence[np.ndarray]) -> None:
 
 def map_arrays(address: str) -> list[np.ndarray]:
     """The stored arrays as views of a memory map. A store that is not mounted cannot be mapped, and is read."""
-    system, path = fs.FileSystem.from_uri(address)
+    system, path = _locate(address)
     with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
         return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+
+
+def _locate(address: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop names S3 after its connectors, ``s3a`` and ``s3n``, which Arrow does not know."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
