@@ -112,6 +112,20 @@ def test_a_failed_write_leaves_the_previous_table_to_its_readers(spark, sent, ou
     assert sum("/transactions/" in path for path in superseded) == 2 and in_use not in str(superseded)
 
 
+@pytest.mark.parametrize(
+    ("job", "orders", "cut_off"),
+    [(entity_store.run_load, "transactions", "sessions_1.json"), (batch.run, "cleaned_transactions", "users.json")],
+)
+def test_a_job_that_fails_on_one_table_replaces_no_other(spark, sent, output, job, orders, cut_off):
+    parquet.publish_table(spark.sql("SELECT 'earlier' AS transaction_id"), f"{output}/{orders}")
+    # The cut-off upload is made up for the test.
+    (sent / cut_off).write_text('[{"user_id": "u')
+    with pytest.raises(SparkRuntimeException, match="Unreadable JSON"):
+        job(spark, str(sent), output)
+    assert column(parquet.read_table(spark, f"{output}/{orders}"), "transaction_id") == ["earlier"]
+    assert sum(f"/{orders}/" in path for path in column(retention.run(spark, output)["superseded"], "path")) == 1
+
+
 def test_a_load_parses_each_record_once(spark, sent, output, monkeypatch):
     parsed, read = spark.sparkContext.accumulator(0), entity_store.read_entity
     tally = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()

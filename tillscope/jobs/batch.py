@@ -12,44 +12,55 @@ from tillscope.operators.cohorts import cohort_analysis
 from tillscope.plans.combine import stack
 from tillscope.plans.concurrency import side_by_side
 from tillscope.plans.ranking import top
+from tillscope.sources import versions
 from tillscope.sources.json_files import json_shop
-from tillscope.sources.parquet import publish_table, replace_tables
+from tillscope.sources.parquet import publish_table, publish_tables
+from tillscope.sources.versions import Publisher
 
 PAIRS_SHOWN = 15
 
 _CLEANERS = {"transactions": clean_transactions, "sessions": clean_sessions}
 
 
-def store_cleaned(rows: DataFrame, entity: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_cleaned(
+    rows: DataFrame, entity: str, output_dir: str, publish: Publisher = versions.publish
+) -> tuple[DataFrame, DataFrame]:
     """Replace the table ``cleaned_<entity>``, and return it with its row of the cleaning report.
 
     The raw rows are counted on their way to the table, so the input is read once.
     """
     raw = Observation()
     cleaned = _CLEANERS[entity](rows.observe(raw, *cleaning_counts(entity)))
-    stored = publish_table(cleaned, f"{output_dir}/cleaned_{entity}")
+    stored = publish_table(cleaned, f"{output_dir}/cleaned_{entity}", publish=publish)
     counts = {name: F.lit(count).cast("bigint") for name, count in raw.get.items()}
     counts |= {"clean_rows": F.count("*"), "dropped_rows": counts["raw_rows"] - F.count("*")}
     report = stored.agg(F.lit(entity).alias("entity"), *(count.alias(name) for name, count in counts.items()))
     return stored, report
 
 
-def store_order_reports(cleaned_orders: DataFrame, users: DataFrame, output_dir: str) -> Reports:
+def store_order_reports(
+    cleaned_orders: DataFrame, users: DataFrame, output_dir: str, publish: Publisher = versions.publish
+) -> Reports:
     """Replace the tables ``product_affinity`` and ``cohort_analysis``."""
     reports = {
         "product_affinity": product_affinity(cleaned_orders),
         "cohort_analysis": cohort_analysis(cleaned_orders, users),
     }
-    return replace_tables(reports, output_dir)
+    return publish_tables(reports, output_dir, publish)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:
-    """Clean orders and sessions, store them, and report product affinity and cohorts."""
+    """Clean orders and sessions, store them, and report product affinity and cohorts.
+
+    No table is replaced unless all four can be written.
+    """
     shop = json_shop(spark, input_dir)
     raw = shop.entities(*_CLEANERS)
-    cleaned = side_by_side({entity: partial(store_cleaned, rows, entity, output_dir) for entity, rows in raw.items()})
-    orders, _ = cleaned["transactions"]
-    stored = store_order_reports(orders, shop.users, output_dir)
+    with versions.together() as publish:
+        clean = partial(store_cleaned, output_dir=output_dir, publish=publish)
+        cleaned = side_by_side({entity: partial(clean, rows, entity) for entity, rows in raw.items()})
+        orders, _ = cleaned["transactions"]
+        stored = store_order_reports(orders, shop.users, output_dir, publish)
     pairs = stored["product_affinity"]
     return {
         "cleaning_report": stack(report for _, report in cleaned.values()),

@@ -18,6 +18,7 @@ from tillscope.operators.serving import find_sessions, find_transactions
 from tillscope.plans.combine import stack
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS, SCHEMAS
+from tillscope.sources import versions
 from tillscope.sources.json_files import read_entity
 from tillscope.sources.parquet import read_table, write_clustered
 from tillscope.sources.scratch import staged
@@ -64,24 +65,32 @@ def store_entity(shop: Shop, entity: str, store_dir: str) -> DataFrame:
     Orders get a folder per month, 'unknown' if their time is unreadable. Users are summarized from the stored
     orders, so those must be there first.
     """
-    rows, folders = shop.dataset(entity), []
+    rows = shop.dataset(entity)
     if entity == "users":
         rows = users_with_purchase_summary(rows, stored_shop(rows.sparkSession, store_dir).orders)
-    if entity == "transactions":
-        rows, folders = rows.withColumn("month", F.coalesce(order_month(), F.lit("unknown"))), ["month"]
-    return write_clustered(rows, f"{store_dir}/{entity}", _LOOKUP_KEYS[entity], folders)
+    return _store(rows, entity, store_dir, versions.publish)
 
 
 def store_entities(shop: Shop, store_dir: str) -> None:
-    """Replace all five stored tables. Repeated user ids stop the load before anything is replaced."""
+    """Replace all five stored tables, or none if a user id repeats, a file is unreadable or a write fails."""
     require_unique_users(shop.users)
+    with versions.together() as publish:
+
+        def copy(entity: str) -> DataFrame:
+            return _store(shop.dataset(entity), entity, store_dir, publish)
+
+        def store_orders_and_users() -> None:
+            _store(users_with_purchase_summary(shop.users, copy("transactions")), "users", store_dir, publish)
 
-    def store_in_turn(*entities: str) -> None:
-        for entity in entities:
-            store_entity(shop, entity, store_dir)
+        copies = {entity: partial(copy, entity) for entity in ("sessions", "products", "categories")}
+        side_by_side({"users": store_orders_and_users} | copies)
 
-    chains = [("categories", "products"), ("transactions", "users"), ("sessions",)]
-    side_by_side({chain[0]: partial(store_in_turn, *chain) for chain in chains})
+
+def _store(rows: DataFrame, entity: str, store_dir: str, publish: versions.Publisher) -> DataFrame:
+    folders = []
+    if entity == "transactions":
+        rows, folders = rows.withColumn("month", F.coalesce(order_month(), F.lit("unknown"))), ["month"]
+    return write_clustered(rows, f"{store_dir}/{entity}", _LOOKUP_KEYS[entity], folders, publish)
 
 
 def load_audit(store: Shop) -> DataFrame:

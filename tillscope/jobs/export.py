@@ -20,15 +20,16 @@ from tillscope.sources.tables import Shop, parquet_shop
 def export_entities(entities: Mapping[str, DataFrame], output_dir: str, chunk_size: int = RECORDS_PER_FILE) -> None:
     """Publish each entity's rows, unchanged, in files of at most ``chunk_size`` records.
 
-    The files go to a folder of their own, which replaces the earlier export only once it is complete. So a reader
-    never meets a stale file among the new ones, nor takes a stopped export for an entity without records.
+    The files go to new folders, which replace the earlier export only once all are complete. So a reader never
+    meets a stale file among the new ones, nor takes a stopped export for an entity without records.
     """
+    with versions.together() as publish:
 
-    def publish(entity: str, rows: DataFrame) -> None:
-        write = partial(write_json_chunks, rows, rows_per_file=chunk_size)
-        versions.publish(rows.sparkSession, f"{output_dir}/{entity}", write)
+        def export(entity: str, rows: DataFrame) -> None:
+            write = partial(write_json_chunks, rows, rows_per_file=chunk_size)
+            publish(rows.sparkSession, f"{output_dir}/{entity}", write)
 
-    side_by_side({entity: partial(publish, entity, rows) for entity, rows in entities.items()})
+        side_by_side({entity: partial(export, entity, rows) for entity, rows in entities.items()})
 
 
 def export_report(exported: Shop) -> DataFrame:

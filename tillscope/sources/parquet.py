@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.plans.concurrency import side_by_side
 from tillscope.plans.ordered import even_ranges
 from tillscope.sources import versions
+from tillscope.sources.versions import Publisher
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -16,9 +17,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), publish: Publisher = versions.publish
+) -> DataFrame:
     """Store the rows as a table's new version, and return it. If the write fails, the old version stays current."""
-    folder = versions.publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
+    folder = publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -27,13 +30,24 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(versions.current(spark, path))
 
 
-def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def publish_tables(tables: Mapping[str, DataFrame], folder: str, publish: Publisher) -> dict[str, DataFrame]:
     """`publish_table` for several tables at once, each in the subfolder of its name."""
-    return side_by_side({name: partial(publish_table, rows, f"{folder}/{name}") for name, rows in tables.items()})
+    store = partial(publish_table, publish=publish)
+    return side_by_side({name: partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()})
+
+
+def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`publish_tables`, replacing none of them unless all can be written."""
+    with versions.together() as publish:
+        return publish_tables(tables, folder, publish)
 
 
 def write_clustered(
-    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    publish: Publisher = versions.publish,
 ) -> DataFrame:
     """`publish_table`, laid out so that lookups need no index. The rows are read twice, once for a sample.
 
@@ -41,4 +55,4 @@ def write_clustered(
     their Parquet statistics.
     """
     order = [*partition_by, *keys]
-    return publish_table(even_ranges(rows, order).sortWithinPartitions(*order), path, partition_by)
+    return publish_table(even_ranges(rows, order).sortWithinPartitions(*order), path, partition_by, publish)

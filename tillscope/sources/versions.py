@@ -5,7 +5,8 @@ readers get the version before, and a reader that is under way keeps its files.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -14,13 +15,34 @@ from tillscope.sources import filesystem, journal
 
 _ANY_VERSION = "[0-9]*T*-*"
 
+Save = Callable[[str], object]
+Publisher = Callable[[SparkSession, str, Save], str]
 
-def publish(spark: SparkSession, path: str, save: Callable[[str], object]) -> str:
+
+def publish(spark: SparkSession, path: str, save: Save) -> str:
     """Have ``save`` write to a new folder under ``path``, then make that the current one and return it."""
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    save(f"{path}/{version}")
-    journal.record(spark, f"{path}/_journal", version)
-    return f"{path}/{version}"
+    with together() as publisher:
+        return publisher(spark, path, save)
+
+
+@contextmanager
+def together() -> Iterator[Publisher]:
+    """A stand-in for `publish` whose versions become current only when the block ends without an error.
+
+    A job that fails in any of its writes thus replaces none of its tables. The journals are then written in turn,
+    one small file each; a crash in that moment leaves every table whole, but only some of them new.
+    """
+    written = []
+
+    def hold_back(spark: SparkSession, path: str, save: Save) -> str:
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        save(f"{path}/{version}")
+        written.append((spark, f"{path}/_journal", version))
+        return f"{path}/{version}"
+
+    yield hold_back
+    for spark, folder, version in written:
+        journal.record(spark, folder, version)
 
 
 def current(spark: SparkSession, path: str) -> str:
