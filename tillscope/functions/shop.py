@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import holds, present, sum_elements
+from tillscope.functions.money import MONEY_SUM
 from tillscope.functions.times import epoch_millis
 
 PRODUCT_PAGE = "product_detail"
@@ -57,6 +58,12 @@ def cart_units() -> Column:
     return sum_elements(F.map_values("cart_contents")["quantity"])
 
 
+def cart_value() -> Column:
+    """The worth of a session's `filled_cart` at the prices in it. An entry without a price adds nothing."""
+    amounts = F.transform(F.map_values(filled_cart()), lambda entry: entry["quantity"] * entry["price"])
+    return sum_elements(amounts, MONEY_SUM).alias("cart_value")
+
+
 def session_row_key(user_id: Column | str, start: Column | str) -> Column:
     """The serving key of a session: its user, then its start in reverse. Null if either is."""
     countdown = F.format_string("%013d", _LAST_MILLISECOND - epoch_millis(start))

@@ -15,10 +15,11 @@ from tillscope.sources.scratch import materialize_measured
 
 def sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table ``user_sessions``. The user is part of the key so that a lookup by user skips files."""
-    schema = """
+    schema = f"""
         row_key string, user_id string, session_id string, start_time string, end_time string,
         duration_seconds bigint, device_type string, referrer string, city string, state string,
-        country string, ip_address string, conversion_status string, cart_item_count int, chunk_no int
+        country string, ip_address string, conversion_status string, cart_item_count int, chunk_no int,
+        cart_value {MONEY_SUM}
     """
     return KeyedTable(spark, f"{folder}/user_sessions", schema, ["row_key", "user_id"], SESSION_PRECEDENCE)
 

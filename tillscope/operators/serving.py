@@ -5,11 +5,11 @@ Lookups filter on stored columns rather than on derived ones, so Parquet statist
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import all_of, count_elements, present
-from tillscope.functions.shop import device_type, session_row_key
+from tillscope.functions.shop import cart_value, device_type, session_row_key
 from tillscope.functions.times import day_of, moment, month_of, parse_time, time_text
 from tillscope.plans.ranking import first_per_key, top_per_key
 
@@ -17,10 +17,10 @@ from tillscope.plans.ranking import first_per_key, top_per_key
 SESSION_PRECEDENCE = ("chunk_no", "session_id")
 
 
-def user_sessions(sessions: DataFrame) -> DataFrame:
+def user_sessions(sessions: DataFrame, *more: Column) -> DataFrame:
     """Flatten sessions into rows whose ``row_key`` sorts each user's newest session first.
 
-    Every row stays. The key is null without a user or a readable start.
+    Every row stays. The key is null without a user or a readable start. ``more`` are further columns to compute.
     """
     return sessions.select(
         session_row_key("user_id", parse_time("start_time")).alias("row_key"),
@@ -35,14 +35,18 @@ def user_sessions(sessions: DataFrame) -> DataFrame:
         "conversion_status",
         count_elements("cart_contents").alias("cart_item_count"),
         "chunk_no",
+        *more,
     )
 
 
 def keyed_sessions(sessions: DataFrame) -> DataFrame:
-    """The rows of `user_sessions` that have a row key. Of a session's versions in one sent file, only the last."""
+    """The rows of `user_sessions` that have a row key, with their `cart_value`.
+
+    Of a session's versions in one sent file, only the last is taken.
+    """
     if "record_no" in sessions.columns:
         sessions = first_per_key(sessions, ["session_id", "user_id", "start_time", "chunk_no"], F.desc("record_no"))
-    return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))))
+    return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))), cart_value())
 
 
 def served_sessions(sessions: DataFrame) -> DataFrame:
