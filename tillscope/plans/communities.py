@@ -3,15 +3,21 @@
 In each sweep, nodes move to the neighbouring community that they are tied to most strongly beyond what
 chance would give (Barber and Clark, "Detecting Network Communities by Propagating Labels under
 Constraints", 2009). That discount keeps a hub from pulling the whole network into one community.
+
+The ties are dealt into *shards* once and stay there. A sweep sends each shard the labels of the nodes it touches,
+and gets back a shortlist of communities for each node.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import sum_or_zero
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.pairs import both_ways, member_pairs
-from tillscope.sources.scratch import Passes, materialize
+from tillscope.plans.iteration import by_shard, joining_within_shards, pinned
+from tillscope.plans.pairs import both_ways, member_pairs, spread
+from tillscope.sources.scratch import Passes, materialize, materialize_measured
 
 # Above 1, so that hubs do not glue groups together, and below 2, so that a community may be half of a network.
 RESOLUTION = 1.5
@@ -22,6 +28,11 @@ _MOVING_PERCENT = 70
 # Weights are summed as whole millionths, so that ties fall the same way however the rows are partitioned.
 _WEIGHT_UNITS = 1_000_000
 
+# A hub's ties are cut into pieces for several shards, each a small part of one.
+_TIES_PER_SHARD = 2_000_000
+_PIECES_PER_SHARD = 8
+_FEWEST_TIES_PER_SHARD = 50_000
+
 
 def links_within(members: DataFrame, set_id: str, member: str) -> DataFrame:
     """Link each two members of a set. Whatever its size, a set gives each of its members a ``weight`` of 1 in all."""
@@ -32,7 +43,11 @@ def links_within(members: DataFrame, set_id: str, member: str) -> DataFrame:
 
 
 def communities(
-    links: DataFrame, resolution: float = RESOLUTION, tolerance: float = 1e-3, max_sweeps: int = 1000
+    links: DataFrame,
+    resolution: float = RESOLUTION,
+    tolerance: float = 1e-3,
+    max_sweeps: int = 1000,
+    ties_per_shard: int = _TIES_PER_SHARD,
 ) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by its least node.
 
@@ -41,47 +56,109 @@ def communities(
     wants to move, or two sweeps have gained no more than ``tolerance``. Raises RuntimeError if that never happens.
     """
     whole_weight = F.round(F.col("weight") * _WEIGHT_UNITS).cast("bigint")
-    ties = materialize(both_ways(links.withColumn("weight", whole_weight)), "ties")
-    alone = ties.groupBy("member").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("member"))
-    passes, modularity = Passes("labels"), []
-    nodes, network = passes.store(alone, weight=F.greatest(F.sum("degree"), F.lit(1)))
-    for sweep in range(max_sweeps):
-        moved = _sweep(nodes, ties, resolution / network["weight"], sweep)
-        nodes, measured = passes.store(moved, restless=F.count_if("restless"), held=sum_or_zero("held"))
-        modularity.append(measured["held"] / network["weight"])
-        if not measured["restless"] or (sweep >= 2 and modularity[-1] <= max(modularity[:-2]) + tolerance):
-            names = nodes.groupBy("label").agg(F.min("member").alias("community"))
-            return lookup(nodes, names, "label").select(F.col("member").alias("node"), "community")
+    links = materialize(links.select("first", "second", whole_weight.alias("weight")), "links")
+    pieces = F.ceil(F.count("*") * _PIECES_PER_SHARD / ties_per_shard)
+    # The numbers rise with the names, so comparing either settles a draw the same way.
+    members, network = materialize_measured(
+        both_ways(links)
+        .groupBy(F.col("member").alias("node"))
+        .agg(F.sum("weight").alias("degree"), F.count("*").alias("ties"), pieces.alias("pieces"))
+        .orderBy("node")
+        .withColumn("member", F.monotonically_increasing_id()),
+        "members",
+        weight=F.greatest(F.sum("degree"), F.lit(1)),
+        ties=F.greatest(F.sum("ties"), F.lit(1)),
+    )
+    cores = min(links.sparkSession.sparkContext.defaultParallelism, ceil(network["ties"] / _FEWEST_TIES_PER_SHARD))
+    shards = cores * ceil(network["ties"] / ties_per_shard / cores)
+    nodes, passes, modularity = members.withColumn("label", F.col("member")), Passes("labels"), []
+    with pinned(_sharded_ties(links, members, shards)) as ties, pinned(_routes(members, ties)) as routes:
+        for sweep in range(max_sweeps):
+            discount = resolution / network["weight"]
+            options = _shortlists(ties, _labels_by_shard(nodes, routes, shards), discount)
+            moved = _move(options, routes, discount, sweep)
+            with joining_within_shards(links.sparkSession):
+                nodes, measured = passes.store(moved, restless=F.count_if("restless"), held=sum_or_zero("held"))
+            modularity.append(measured["held"] / network["weight"])
+            if not measured["restless"] or (sweep >= 2 and modularity[-1] <= max(modularity[:-2]) + tolerance):
+                named = nodes.join(members.select("member", "node"), "member")
+                names = named.groupBy("label").agg(F.min("node").alias("community"))
+                return lookup(named, names, "label").select("node", "community")
     raise RuntimeError(f"The communities did not settle within {max_sweeps} sweeps.")
 
 
-def _sweep(nodes: DataFrame, ties: DataFrame, discount: float, sweep: int) -> DataFrame:
-    """Let every node pick its best community, and move most of them there. ``held`` is its gain from the old one."""
-    labels = nodes.select(F.col("member").alias("partner"), F.col("label").alias("option"))
-    staying = nodes.select("member", F.col("label").alias("option"), F.lit(0).alias("weight"))
-    volumes = nodes.groupBy(F.col("label").alias("option")).agg(
-        F.sum("degree").alias("volume"), F.count("*").alias("size")
+def _sharded_ties(links: DataFrame, members: DataFrame, shards: int) -> DataFrame:
+    """The ties, each in a ``shard`` of its member. One without weight to itself gives a node the option to stay."""
+    for end in ("first", "second"):
+        numbers = members.select(F.col("node").alias(end), F.struct("member", "pieces").alias("_number"))
+        links = lookup(links, numbers, end).drop(end).withColumnRenamed("_number", end)
+    shard = F.pmod(F.hash("member.member") + F.pmod(F.xxhash64("partner.member"), "member.pieces"), F.lit(shards))
+    ties = both_ways(links).select(
+        shard.cast("int").alias("shard"), "member.member", F.col("partner.member").alias("partner"), "weight"
     )
-    options = (
-        stack([lookup(ties, labels, "partner"), staying])
-        .groupBy("member", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    options = lookup(lookup(options, volumes, "option"), nodes.select("member", "degree", "label"), "member")
+    home = F.pmod(F.hash("member"), F.lit(shards)).alias("shard")
+    staying = members.select(home, "member", F.col("member").alias("partner"), F.lit(0).alias("weight"))
+    return by_shard(stack([ties, staying]), shards).sortWithinPartitions("shard", "partner")
+
+
+def _routes(members: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each member with the ``shards`` that touch it."""
+    touched = ties.select("shard", F.explode(F.array("member", "partner")).alias("member")).distinct()
+    shards = spread(touched, "member").groupBy("member").agg(F.collect_list("shard").alias("shards"))
+    return shards.join(members.select("member", "node", "pieces").hint("merge"), "member")
+
+
+def _labels_by_shard(nodes: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
+    """Per ``shard``, the labels of the members it touches, and the figures that go with them."""
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+    routed = lookup(nodes.select("member", "degree", "label"), volumes, "label").join(routes.hint("merge"), "member")
+    figures = ["member", "pieces", "degree", "label", "volume", "size"]
+    return by_shard(routed.select(F.explode("shards").alias("shard"), *figures), shards)
 
-    label, option, degree = F.col("label"), F.col("option"), F.col("degree")
-    others_volume = F.col("volume") - F.when(option == label, degree).otherwise(0)
-    gain = F.col("weight") - others_volume * (degree * discount)
+
+def _gain(discount: float) -> Column:
+    """How far the ``weight`` that ties a member to an ``option`` exceeds chance."""
+    others_volume = F.col("volume") - F.when(F.col("option") == F.col("label"), F.col("degree")).otherwise(0)
+    return F.col("weight") - others_volume * (F.col("degree") * discount)
+
+
+def _shortlists(ties: DataFrame, labels: DataFrame, discount: float) -> DataFrame:
+    """The ``weight`` that ties each member to its own community and to its best ``option``.
+
+    No shard can judge a hub that is cut into pieces, so each gives its part of the weight of all the hub's options.
+    """
+    label, option = F.col("label"), F.col("option")
+    offered = labels.select("shard", F.col("member").alias("partner"), label.alias("option"), "volume", "size")
     # Of two nodes that are still alone, only one may join the other.
     would_swap = (label == F.col("member")) & (F.col("size") == 1) & (option > label)
+    listed_anyway = F.when((option == label) | (F.col("pieces") > 1), option).alias("listed_anyway")
+    return (
+        ties.join(offered.hint("merge"), ["shard", "partner"])
+        .groupBy("shard", "member", "option", "volume", "size")
+        .agg(F.sum("weight").alias("weight"))
+        .join(labels.select("shard", "member", "pieces", "degree", "label").hint("merge"), ["shard", "member"])
+        .filter(~would_swap)
+        .groupBy("shard", "member", "degree", "label", listed_anyway)
+        .agg(F.min(F.struct(-_gain(discount), "option", "volume", "weight")).alias("best"))
+        .select("member", "degree", "label", "best.option", "best.volume", "best.weight")
+    )
+
+
+def _move(options: DataFrame, routes: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """Let every node pick its best community, and move most of them there. ``held`` is its gain from the old one."""
+    label, option, degree, gain = F.col("label"), F.col("option"), F.col("degree"), _gain(discount)
     chosen = (
-        options.filter(~would_swap)
-        .groupBy("member", "degree", "label")
+        options.groupBy("member", "degree", "label", "option", "volume")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("member")
         .agg(
+            F.max(degree).alias("degree"),
+            F.max(label).alias("label"),
             F.min_by(option, F.struct(-gain, option != label, option)).alias("option"),
             F.max(F.when(option == label, gain)).alias("held"),
         )
+        .join(routes.select("member", "node").hint("merge"), "member")
     )
-    moves_now = F.pmod(F.xxhash64("member", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
+    moves_now = F.pmod(F.xxhash64("node", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
     next_label = F.when(moves_now, option).otherwise(label)
     return chosen.select("member", "degree", "held", next_label.alias("label"), (option != label).alias("restless"))
