@@ -9,6 +9,7 @@ from tillscope.plans.combine import lookup, stack
 from tillscope.plans.communities import RESOLUTION, communities, links_within
 from tillscope.plans.components import connected_components
 from tillscope.plans.fixed_point import solve_fixed_point
+from tillscope.plans.iteration import repeated_lookup
 from tillscope.plans.pairs import frequent_pairs
 from tillscope.plans.ranking import top_per_key
 from tillscope.sources.scratch import materialize
@@ -23,9 +24,10 @@ def product_families(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
 
 
 def _with_companions(baskets: DataFrame) -> DataFrame:
-    """Add ``companions``, the number of other products in the same basket."""
-    sizes = baskets.groupBy("transaction_id").agg((F.count("*") - 1).alias("companions"))
-    return lookup(baskets, sizes, "transaction_id")
+    """The lines of baskets of several products, with a number for the ``basket`` and their ``companions`` in it."""
+    sizes = baskets.groupBy("transaction_id").agg((F.count("*") - 1).alias("companions")).filter("companions > 0")
+    sizes = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()), "sizes")
+    return lookup(baskets, sizes, "transaction_id").drop("transaction_id")
 
 
 def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
@@ -35,31 +37,31 @@ def product_rank(orders: DataFrame, damping: float = 0.85, tolerance: float = 4e
     poured in, so a step is linear in the order lines even for a huge basket. The scores add up to 1, and each
     is within twice ``tolerance`` of its exact value, relatively.
     """
-    baskets = materialize(_with_companions(products_bought(orders)).filter("companions > 0"), "baskets")
-
-    def from_neighbours(guess: DataFrame) -> DataFrame:
-        shares = guess.withColumn("share", damping * F.col("value") / F.col("link_weight"))
-        poured = lookup(baskets, shares.select("product_id", "share"), "product_id")
-        pooled = poured.groupBy("transaction_id").agg(F.sum("share").alias("inflow"))
-        own = shares.select("product_id", (-F.col("share") * F.col("baskets")).alias("inflow"))
-        received = lookup(baskets, pooled, "transaction_id").select("product_id", "inflow")
-        return stack([received, own]).groupBy("product_id").agg(F.sum("inflow").alias("inflow"))
-
-    # Scores are solved for at a mean of 1, so that the number of products need not be known.
-    start = baskets.groupBy("product_id").agg(
-        F.sum("companions").alias("link_weight"),
-        F.count("*").alias("baskets"),
-        F.lit(1 - damping).alias("base"),
-        F.lit(1.0).alias("value"),
-    )
-    ranked = solve_fixed_point(
-        start,
-        "product_id",
-        from_neighbours,
-        is_settled=lambda _, residual: F.abs(residual) <= tolerance * (1 - damping),
-    )
+    baskets = materialize(_with_companions(materialize(products_bought(orders), "baskets")), "baskets")
+    totals = F.sum("companions").alias("link_weight"), F.count("*").alias("baskets")
+    products = baskets.groupBy("product_id").agg(*totals)
+    products = materialize(products.withColumn("product", F.monotonically_increasing_id()), "products")
+    lines = materialize(lookup(baskets, products, "product_id").select("product", "basket"), "lines")
+
+    with repeated_lookup(lines, "product") as by_product, repeated_lookup(lines, "basket") as by_basket:
+
+        def from_neighbours(guess: DataFrame) -> DataFrame:
+            shares = guess.withColumn("share", damping * F.col("value") / F.col("link_weight"))
+            pooled = by_product(shares.select("product", "share")).groupBy("basket").agg(F.sum("share").alias("inflow"))
+            own = shares.select("product", (-F.col("share") * F.col("baskets")).alias("inflow"))
+            received = by_basket(pooled).select("product", "inflow")
+            return stack([received, own]).groupBy("product").agg(F.sum("inflow").alias("inflow"))
+
+        # Scores are solved for at a mean of 1, so that the number of products need not be known.
+        ranked = solve_fixed_point(
+            products.drop("product_id").withColumns({"base": F.lit(1 - damping), "value": F.lit(1.0)}),
+            "product",
+            from_neighbours,
+            is_settled=lambda _, residual: F.abs(residual) <= tolerance * (1 - damping),
+        )
     score = F.col("value") / ranked.agg(F.sum("value")).scalar()
-    return ranked.select("product_id", "link_weight", score.alias("score"))
+    scored = products.join(ranked.select("product", score.alias("score")), "product")
+    return scored.select("product_id", "link_weight", "score")
 
 
 def product_communities(orders: DataFrame, products: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
