@@ -17,7 +17,12 @@ from tillscope.sources.json_files import RECORDS_PER_FILE, json_shop, write_json
 from tillscope.sources.tables import Shop, parquet_shop
 
 
-def export_entities(entities: Mapping[str, DataFrame], output_dir: str, chunk_size: int = RECORDS_PER_FILE) -> None:
+def export_entities(
+    entities: Mapping[str, DataFrame],
+    output_dir: str,
+    chunk_size: int = RECORDS_PER_FILE,
+    compression: str | None = None,
+) -> None:
     """Publish each entity's rows, unchanged, in files of at most ``chunk_size`` records.
 
     The files go to new folders, which replace the earlier export only once all are complete. So a reader never
@@ -26,7 +31,7 @@ def export_entities(entities: Mapping[str, DataFrame], output_dir: str, chunk_si
     with versions.together() as publish:
 
         def export(entity: str, rows: DataFrame) -> None:
-            write = partial(write_json_chunks, rows, rows_per_file=chunk_size)
+            write = partial(write_json_chunks, rows, rows_per_file=chunk_size, compression=compression)
             publish(rows.sparkSession, f"{output_dir}/{entity}", write)
 
         side_by_side({entity: partial(export, entity, rows) for entity, rows in entities.items()})

@@ -17,10 +17,10 @@ INSTALMENTS = 3
 
 
 def as_json_folder(spark: SparkSession, data_dir: str, *entities: str) -> str:
-    """Export the named entities, or all five, to a scratch folder, with the sessions in several files."""
+    """Export the named entities, or all five, gzipped to a scratch folder, with the sessions in several files."""
     shop, folder = parquet_shop(spark, data_dir), scratch_folder(spark, "json")
     chunk_size = min(shop.sessions.count() // INSTALMENTS + 1, RECORDS_PER_FILE)
-    export_entities(shop.entities(*entities), folder, chunk_size)
+    export_entities(shop.entities(*entities), folder, chunk_size, compression="gzip")
     return folder
 
 

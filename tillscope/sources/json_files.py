@@ -98,6 +98,12 @@ def json_shop(spark: SparkSession, folder: str) -> Shop:
     return Shop(partial(read_entity, spark, folder))
 
 
-def write_json_chunks(rows: DataFrame, path: str, rows_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write a new folder of JSON Lines files of at most ``rows_per_file`` records, with ISO-8601 times."""
-    rows.write.options(maxRecordsPerFile=rows_per_file, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+def write_json_chunks(
+    rows: DataFrame, path: str, rows_per_file: int = RECORDS_PER_FILE, compression: str | None = None
+) -> None:
+    """Write a new folder of JSON Lines files of at most ``rows_per_file`` records, with ISO-8601 times.
+
+    ``compression`` names a codec such as gzip. The readers recognize it by the files' ending.
+    """
+    writer = rows.write.options(maxRecordsPerFile=rows_per_file, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.json(path, compression=compression)

@@ -21,7 +21,8 @@ def publish_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), publish: Publisher = versions.publish
 ) -> DataFrame:
     """Store the rows as a table's new version, and return it. If the write fails, the old version stays current."""
-    folder = publish(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
+    writer = rows.write.option("compression", "zstd").partitionBy(*partition_by)
+    folder = publish(rows.sparkSession, path, writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
