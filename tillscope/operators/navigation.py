@@ -1,18 +1,21 @@
 """How visitors move through the site, and where those moves lead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import or_zero, present
 from tillscope.functions.shop import CONFIRMATION_PAGE
 from tillscope.operators.visits import VISIT_ORDER, visit_events
-from tillscope.plans.combine import lookup
+from tillscope.plans.combine import lookup, stack
 from tillscope.plans.fixed_point import solve_fixed_point
+from tillscope.plans.iteration import repeated_lookup
 from tillscope.plans.ordered import scan_by_range
-from tillscope.sources.scratch import Passes, materialize
+from tillscope.sources.scratch import Passes, materialize, materialize_measured
 
 ENTRY = "(start)"
 
+_CONFIRMED = -1
+
 
 def page_transitions(page_events: DataFrame) -> DataFrame:
     """How often each page type follows another, and its share of the moves from there.
@@ -31,53 +34,68 @@ def page_transitions(page_events: DataFrame) -> DataFrame:
     )
 
 
-def _moves_until_confirmation(page_events: DataFrame) -> DataFrame:
+def _moves_until_confirmation(page_events: DataFrame, events_per_task: int) -> DataFrame:
     """Count the moves from each ``page`` to each ``target``, which is null where the visitor leaves."""
-    pages = visit_events(
-        page_events.filter(present("page_type")), F.struct("page_type", "product_id").alias("page")
-    )
-    scanned = scan_by_range(
-        pages,
-        ["session_id"],
-        VISIT_ORDER,
-        running={"confirmations": (F.col("page.page_type") == CONFIRMATION_PAGE).cast("int")},
-        following={"target": F.col("page")},
-    )
-    return scanned.filter(F.col("confirmations") == 0).groupBy("page", "target").count()
-
-
-def page_success_probability(page_events: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+    events, page = page_events.filter(present("session_id", "ts", "page_type")), F.struct("page_type", "product_id")
+    confirms, scans = (F.col("page.page_type") == CONFIRMATION_PAGE).cast("int"), []
+    oversized = events.groupBy("session_id").count().filter(F.col("count") > events_per_task)
+    oversized, found = materialize_measured(oversized, "visits", visits=F.count("*"))
+    if found["visits"]:
+        pages = visit_events(lookup(events, oversized, "session_id", "left_semi"), page.alias("page"))
+        running, following = {"confirmations": confirms}, {"target": F.col("page")}
+        scans.append(scan_by_range(pages, ["session_id"], VISIT_ORDER, running=running, following=following))
+        events = lookup(events, oversized, "session_id", "left_anti")
+    # One shuffle by visit serves both to drop repeats and to order the events.
+    pages = visit_events(events.repartition("session_id"), page.alias("page"))
+    visit = Window.partitionBy("session_id").orderBy(*VISIT_ORDER)
+    confirmations = F.sum(confirms).over(visit.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scans.append(pages.withColumns({"confirmations": confirmations, "target": F.lead("page").over(visit)}))
+    return stack(scans).filter(F.col("confirmations") == 0).groupBy("page", "target").count()
+
+
+def page_success_probability(
+    page_events: DataFrame, tolerance: float = 1e-7, events_per_task: int = 100_000
+) -> DataFrame:
     """For each page, the chance that a visitor who moves like the crowd confirms an order before leaving.
 
     A page is a page type with its product, if any. The chances solve an absorbing Markov chain. They are
     refined until none changes by more than ``tolerance`` of itself, which leaves a relative error of at most
     ``tolerance`` times the expected number of moves to a confirmation. A dead end gets exactly 0.
+
+    A visit is ordered in one task, unless it has more than ``events_per_task`` events. Then it is sliced over tasks.
     """
-    moves = materialize(_moves_until_confirmation(page_events), "moves")
+    moves = materialize(_moves_until_confirmation(page_events, events_per_task), "moves")
     # Reloading a page changes nothing about where the visitor ends up, so only onward moves are weighed.
     onward = ~F.col("target").eqNullSafe(F.col("page"))
     pages = moves.groupBy("page").agg(
         F.sum("count").alias("moves"), F.sum(F.when(onward, F.col("count"))).alias("onward_moves")
     )
-    steps = _skip_corridors(
-        lookup(moves.filter(onward & present("target")), pages, "page").select(
-            "page", "target", (F.col("count") / F.col("onward_moves")).alias("chance")
-        )
+    pages = materialize(pages.withColumn("number", F.monotonically_increasing_id()), "pages")
+    targets = pages.select(F.col("page").alias("target"), F.col("number").alias("target_number"))
+    leaving = lookup(moves.filter(onward & present("target")), pages, "page").select(
+        F.col("number").alias("page"), "target", (F.col("count") / F.col("onward_moves")).alias("chance")
     )
+    # Only a confirmation makes no move, so only it has no number.
+    target = F.coalesce("target_number", F.lit(_CONFIRMED)).alias("target")
+    steps = lookup(leaving, targets, "target", "left").select("page", target, "chance")
+    steps = _skip_corridors(materialize(steps, "steps"))
 
-    def via_next_page(guess: DataFrame) -> DataFrame:
-        reached = lookup(steps, guess.select(F.col("page").alias("target"), "value"), "target")
-        return reached.groupBy("page").agg(F.sum(F.col("chance") * F.col("value")).alias("inflow"))
-
-    confirming = steps.filter(F.col("target.page_type") == CONFIRMATION_PAGE)
-    start = pages.join(confirming.groupBy("page").agg(F.sum("chance").alias("base")), "page", "left")
-    solved = solve_fixed_point(
-        start.select("page", "moves", or_zero("base").alias("base"), or_zero("base").alias("value")),
-        "page",
-        via_next_page,
-        is_settled=lambda value, residual: F.abs(residual) <= tolerance * value,
-    )
-    return solved.select("page.*", "moves", F.least("value", F.lit(1.0)).alias("success_probability"))
+    confirming = steps.filter(F.col("target") == _CONFIRMED).groupBy("page").agg(F.sum("chance").alias("base"))
+    start = pages.select(F.col("number").alias("page")).join(confirming, "page", "left")
+    with repeated_lookup(steps.filter(F.col("target") != _CONFIRMED).drop("skipped"), "target") as by_target:
+
+        def via_next_page(guess: DataFrame) -> DataFrame:
+            reached = by_target(guess.select(F.col("page").alias("target"), "value"))
+            return reached.groupBy("page").agg(F.sum(F.col("chance") * F.col("value")).alias("inflow"))
+
+        solved = solve_fixed_point(
+            start.select("page", or_zero("base").alias("base"), or_zero("base").alias("value")),
+            "page",
+            via_next_page,
+            is_settled=lambda value, residual: F.abs(residual) <= tolerance * value,
+        )
+    chances = solved.select(F.col("page").alias("number"), F.least("value", F.lit(1.0)).alias("success_probability"))
+    return pages.join(chances, "number").select("page.*", "moves", "success_probability")
 
 
 def _skip_corridors(steps: DataFrame) -> DataFrame:
