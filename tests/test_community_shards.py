@@ -1,5 +1,8 @@
 """Community detection leaves the ties where they are, and finds the same groups however they are dealt."""
 
+from itertools import combinations
+
+from tests.rows import table
 from tests.shuffles import one_shuffle, shuffled_bytes, without_broadcasts
 from tillscope.plans.communities import communities
 
@@ -9,3 +12,12 @@ def test_sweeps_do_not_shuffle_the_ties_again(spark):
     ends = cells.selectExpr("id div 200 AS a", "id div 40000 * 200 + id % 200 AS b").filter("a < b")
     links = ends.selectExpr("md5(string(a)) AS first", "md5(string(b)) AS second", "1 + rand(0) AS weight")
     assert shuffled_bytes(spark, lambda: communities(links).count()) < 4 * one_shuffle(links)
+
+
+def test_a_hub_that_is_cut_over_shards_joins_the_group_with_most_weight_in_all(spark):
+    groups = {name: [f"{name}{number}" for number in range(8)] for name in "abcd"}
+    links = [(*pair, 5) for group in groups.values() for pair in combinations(group, 2)]
+    links += [(node, "hub", 1) for node in groups["b"]] + [("a0", "hub", 4)]
+    found = communities(table(spark, "first string, second string, weight double", links), ties_per_shard=24)
+    expected = {node: group[0] for group in groups.values() for node in group}
+    assert dict(found.collect()) == expected | {"hub": "b0"}
