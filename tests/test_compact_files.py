@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
+from tillscope.jobs.entity_store import parsed_once
 from tillscope.queries.replay import as_json_folder
 from tillscope.sources.json_files import read_entity
 from tillscope.sources.parquet import publish_table
@@ -28,3 +29,9 @@ def test_sessions_laid_out_as_json_take_a_fraction_of_their_text(spark, sample_d
 
 def test_published_tables_are_tightly_compressed(spark, tmp_path):
     assert codecs_of(publish_table(spark.range(1000), str(tmp_path))) == {"ZSTD"}
+
+
+def test_the_staged_copy_of_a_load_is_tightly_compressed(spark, sample_dir):
+    with parsed_once(spark, as_json_folder(spark, sample_dir, "users")) as shop:
+        assert codecs_of(shop.users) == {"ZSTD"}
+        assert shop.users.count() == parquet_shop(spark, sample_dir).users.count()
