@@ -1,10 +1,16 @@
 """Community detection leaves the ties where they are, and finds the same groups however they are dealt."""
 
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.rows import table
 from tests.shuffles import one_shuffle, shuffled_bytes, without_broadcasts
-from tillscope.plans.communities import communities
+from tillscope.plans.communities import RESOLUTION, communities
+from tillscope.plans.iteration import pinned
 
 
 def test_sweeps_do_not_shuffle_the_ties_again(spark):
@@ -21,3 +27,58 @@ def test_a_hub_that_is_cut_over_shards_joins_the_group_with_most_weight_in_all(s
     found = communities(table(spark, "first string, second string, weight double", links), ties_per_shard=24)
     expected = {node: group[0] for group in groups.values() for node in group}
     assert dict(found.collect()) == expected | {"hub": "b0"}
+
+
+def test_no_task_holds_two_shards_or_sorts_them_by_a_constant(spark, monkeypatch):
+    layouts = []
+
+    def watched(rows):
+        places = rows.select("shard", F.spark_partition_id()).distinct().collect() if "shard" in rows.columns else []
+        layouts.append((dict(places), rows._jdf.queryExecution().sparkPlan().toString()))
+        return pinned(rows)
+
+    monkeypatch.setattr("tillscope.plans.communities.pinned", watched)
+    couples = spark.range(96).selectExpr("2 * id AS first", "2 * id + 1 AS second", "1 AS weight")
+    communities(couples, tolerance=1, ties_per_shard=12)
+    tasks, plan = layouts[0]
+    assert len(set(tasks.values())) == len(tasks) >= 16
+    assert "Sort [shard" not in plan
+
+
+def weigh_every_option(links: list[tuple], turns: dict[int, list[bool]]) -> dict[int, int]:
+    """The communities that sweeps find when they leave nothing out. ``turns`` tells when each node may move."""
+    ties = defaultdict(Counter)
+    for first, second, weight in links:
+        ties[first][second] = ties[second][first] = weight * 1_000_000
+    degrees = {node: partners.total() for node, partners in ties.items()}
+    labels, total, modularity = {node: node for node in ties}, sum(degrees.values()), []
+    while len(modularity) < 3 or modularity[-1] > max(modularity[:-2]) + 1e-3:
+        sizes, volumes, chosen, held = Counter(labels.values()), Counter(), {}, 0
+        for node, label in labels.items():
+            volumes[label] += degrees[node]
+        for node, label in labels.items():
+            weights, degree = Counter({label: 0}), degrees[node]
+            for partner, weight in ties[node].items():
+                weights[labels[partner]] += weight
+            gains = {
+                option: weight - (volumes[option] - degree * (option == label)) * (degree * (RESOLUTION / total))
+                for option, weight in weights.items()
+                if not (label == node and sizes[option] == 1 and option > label)
+            }
+            *_, best = min((-gain, option != label, option) for option, gain in gains.items())
+            chosen[node] = best if turns[node][len(modularity)] else label
+            held += gains[label]
+        labels = chosen
+        modularity.append(held / total)
+    return {node: min(other for other in labels if labels[other] == label) for node, label in labels.items()}
+
+
+@pytest.mark.parametrize("weights", [[1], [-1, 1, 1, 2, 2, 5]])
+def test_leaving_out_hopeless_options_changes_no_community(spark, weights):
+    draw = random.Random(0)
+    pairs = [pair for pair in combinations(range(60), 2) if pair[0] == 0 or draw.random() < 0.08]
+    links = [(*pair, draw.choice(weights)) for pair in pairs]
+    may_move = "transform(sequence(0, 99), sweep -> pmod(xxhash64(id, 'sweep ' || sweep), 100) < 70)"
+    turns = dict(spark.range(60).selectExpr("id", may_move).collect())
+    found = communities(table(spark, "first long, second long, weight double", links), ties_per_shard=120)
+    assert dict(found.collect()) == weigh_every_option(links, turns)

@@ -8,14 +8,15 @@ The ties are dealt into *shards* once and stay there. A sweep sends each shard t
 and gets back a shortlist of communities for each node.
 """
 
-from math import ceil
+from functools import partial
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import sum_or_zero
+from tillscope.functions.columns import holds, sum_or_zero
 from tillscope.plans.combine import lookup, stack
-from tillscope.plans.iteration import by_shard, joining_within_shards, pinned
+from tillscope.plans.iteration import joining_within_shards, pinned
 from tillscope.plans.pairs import both_ways, member_pairs, spread
 from tillscope.sources.scratch import Passes, materialize, materialize_measured
 
@@ -71,94 +72,131 @@ def communities(
     )
     cores = min(links.sparkSession.sparkContext.defaultParallelism, ceil(network["ties"] / _FEWEST_TIES_PER_SHARD))
     shards = cores * ceil(network["ties"] / ties_per_shard / cores)
-    nodes, passes, modularity = members.withColumn("label", F.col("member")), Passes("labels"), []
-    with pinned(_sharded_ties(links, members, shards)) as ties, pinned(_routes(members, ties)) as routes:
+    discount, passes, modularity = resolution / network["weight"], Passes("labels"), []
+    measures = {"moved": F.count_if("moved"), "held": sum_or_zero("held")}
+    with pinned(_sharded_ties(links, members, shards)) as ties:
+        swept = partial(_sweep, ties, shards, discount)
+        nodes, _ = passes.store(_routed(members, ties).withColumn("label", F.col("member")))
         for sweep in range(max_sweeps):
-            discount = resolution / network["weight"]
-            options = _shortlists(ties, _labels_by_shard(nodes, routes, shards), discount)
-            moved = _move(options, routes, discount, sweep)
+            moving = F.pmod(F.xxhash64("node", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
             with joining_within_shards(links.sparkSession):
-                nodes, measured = passes.store(moved, restless=F.count_if("restless"), held=sum_or_zero("held"))
+                nodes, measured = passes.store(swept(nodes, moving), **measures)
+                at_rest = not measured["moved"] and swept(nodes, F.lit(True)).filter("moved").isEmpty()
             modularity.append(measured["held"] / network["weight"])
-            if not measured["restless"] or (sweep >= 2 and modularity[-1] <= max(modularity[:-2]) + tolerance):
-                named = nodes.join(members.select("member", "node"), "member")
-                names = named.groupBy("label").agg(F.min("node").alias("community"))
-                return lookup(named, names, "label").select("node", "community")
+            if at_rest or (sweep >= 2 and modularity[-1] <= max(modularity[:-2]) + tolerance):
+                names = nodes.groupBy("label").agg(F.min("node").alias("community"))
+                return lookup(nodes, names, "label").select("node", "community")
     raise RuntimeError(f"The communities did not settle within {max_sweeps} sweeps.")
 
 
+def _shard(member: str, piece: Column, shards: int) -> Column:
+    """The ``shard`` that holds a piece of a member's ties."""
+    return F.pmod(F.hash(member) + piece, F.lit(shards)).cast("int").alias("shard")
+
+
+def _task_per_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """Partition by the number in ``shard``. Hashing it would give some tasks several shards and leave others idle."""
+    return rows.repartitionById(shards, "shard")
+
+
 def _sharded_ties(links: DataFrame, members: DataFrame, shards: int) -> DataFrame:
     """The ties, each in a ``shard`` of its member. One without weight to itself gives a node the option to stay."""
     for end in ("first", "second"):
         numbers = members.select(F.col("node").alias(end), F.struct("member", "pieces").alias("_number"))
         links = lookup(links, numbers, end).drop(end).withColumnRenamed("_number", end)
-    shard = F.pmod(F.hash("member.member") + F.pmod(F.xxhash64("partner.member"), "member.pieces"), F.lit(shards))
-    ties = both_ways(links).select(
-        shard.cast("int").alias("shard"), "member.member", F.col("partner.member").alias("partner"), "weight"
-    )
-    home = F.pmod(F.hash("member"), F.lit(shards)).alias("shard")
+    shard = _shard("member.member", F.pmod(F.xxhash64("partner.member"), "member.pieces"), shards)
+    ties = both_ways(links).select(shard, "member.member", F.col("partner.member").alias("partner"), "weight")
+    home = _shard("member", F.lit(0), shards)
     staying = members.select(home, "member", F.col("member").alias("partner"), F.lit(0).alias("weight"))
-    return by_shard(stack([ties, staying]), shards).sortWithinPartitions("shard", "partner")
+    # Sorts are quick only where their first key tells rows apart, so ``shard`` comes last, here and in the joins.
+    return _task_per_shard(stack([ties, staying]), shards).sortWithinPartitions("partner", "shard")
+
 
+def _routed(members: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each member with the ``shards`` that hold a tie to it, and its ``closest`` partner.
 
-def _routes(members: DataFrame, ties: DataFrame) -> DataFrame:
-    """Each member with the ``shards`` that touch it."""
-    touched = ties.select("shard", F.explode(F.array("member", "partner")).alias("member")).distinct()
+    Whichever community that partner is in, the member is tied to it by at least the ``assured`` weight.
+    """
+    touched = ties.select("shard", F.col("partner").alias("member")).distinct()
     shards = spread(touched, "member").groupBy("member").agg(F.collect_list("shard").alias("shards"))
-    return shards.join(members.select("member", "node", "pieces").hint("merge"), "member")
+    assured = F.max("weight") + F.sum(F.least("weight", F.lit(0)))
+    closest = ties.groupBy("member").agg(F.max_by("partner", "weight").alias("closest"), assured.alias("assured"))
+    return members.join(shards, "member").join(closest, "member")
 
 
-def _labels_by_shard(nodes: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
-    """Per ``shard``, the labels of the members it touches, and the figures that go with them."""
-    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-    routed = lookup(nodes.select("member", "degree", "label"), volumes, "label").join(routes.hint("merge"), "member")
-    figures = ["member", "pieces", "degree", "label", "volume", "size"]
-    return by_shard(routed.select(F.explode("shards").alias("shard"), *figures), shards)
+def _sweep(ties: DataFrame, shards: int, discount: float, nodes: DataFrame, moving: Column) -> DataFrame:
+    """Put each ``moving`` node into its best community. ``held`` is every node's gain from the one it was in."""
+    nodes, option, own, gain = nodes.withColumn("moving", moving), F.col("option"), F.col("own"), _gain()
+    chosen = (
+        _shortlists(_options(ties, _offers(nodes, shards), _residents(nodes, shards), discount))
+        .groupBy("member", "option", "own", "chance")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("member")
+        .agg(F.min_by(option, F.struct(-gain, ~own, option)).alias("option"), F.max(F.when(own, gain)).alias("held"))
+    )
+    changes = {"label": option, "moved": option != F.col("label")}
+    return nodes.drop("held").join(chosen, "member").withColumns(changes).drop("option", "moving")
 
 
-def _gain(discount: float) -> Column:
-    """How far the ``weight`` that ties a member to an ``option`` exceeds chance."""
-    others_volume = F.col("volume") - F.when(F.col("option") == F.col("label"), F.col("degree")).otherwise(0)
-    return F.col("weight") - others_volume * (F.col("degree") * discount)
+def _offers(nodes: DataFrame, shards: int) -> DataFrame:
+    """Per ``shard``, the community of each ``partner`` as an ``option``, with its ``volume``."""
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone"))
+    figures = [F.col("member").alias("partner"), F.col("label").alias("option"), "volume", "alone"]
+    return _task_per_shard(lookup(nodes, volumes, "label").select(F.explode("shards").alias("shard"), *figures), shards)
 
 
-def _shortlists(ties: DataFrame, labels: DataFrame, discount: float) -> DataFrame:
-    """The ``weight`` that ties each member to its own community and to its best ``option``.
+def _residents(nodes: DataFrame, shards: int) -> DataFrame:
+    """Per ``shard``, the members whose own ties it holds."""
+    pieces = nodes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.least("pieces", F.lit(shards)) - 1)))
+    shard = _shard("member", F.col("piece"), shards)
+    figures = ["member", "pieces", "degree", "label", "moving", "closest", "assured"]
+    return _task_per_shard(pieces.select(shard, *figures), shards)
 
-    No shard can judge a hub that is cut into pieces, so each gives its part of the weight of all the hub's options.
+
+def _gain() -> Column:
+    """How far the ``weight`` that ties a member to an option exceeds ``chance``."""
+    return F.col("weight") - F.col("chance")
+
+
+def _options(ties: DataFrame, offers: DataFrame, residents: DataFrame, discount: float) -> DataFrame:
+    """The ``weight`` that ties each member to its ``own`` community and to each ``option`` that it might move to.
+
+    The gain that the closest partner's community assures sets a ``bar``. Options below it cannot win, and are left out.
     """
-    label, option = F.col("label"), F.col("option")
-    offered = labels.select("shard", F.col("member").alias("partner"), label.alias("option"), "volume", "size")
+    label, option, degree = F.col("label"), F.col("option"), F.col("degree")
+    own, hub = option == label, F.col("pieces") > 1
     # Of two nodes that are still alone, only one may join the other.
-    would_swap = (label == F.col("member")) & (F.col("size") == 1) & (option > label)
-    listed_anyway = F.when((option == label) | (F.col("pieces") > 1), option).alias("listed_anyway")
+    would_swap = (label == F.col("member")) & F.col("alone") & (option > label)
+    chance = (F.col("volume") - F.when(own, degree).otherwise(0)) * (degree * discount)
+    bar = F.when(~hub & ~would_swap, F.col("assured") - chance).otherwise(-inf)
+    residents = (
+        residents.hint("shuffle_hash")
+        .join(offers.withColumnRenamed("partner", "closest"), ["closest", "shard"], "left")
+        .select("member", "shard", "pieces", "degree", "label", "moving", bar.alias("bar"))
+    )
+    figures = {"own": own, "hub": hub, "chance": chance, "bar": F.col("bar")}
     return (
-        ties.join(offered.hint("merge"), ["shard", "partner"])
-        .groupBy("shard", "member", "option", "volume", "size")
-        .agg(F.sum("weight").alias("weight"))
-        .join(labels.select("shard", "member", "pieces", "degree", "label").hint("merge"), ["shard", "member"])
-        .filter(~would_swap)
-        .groupBy("shard", "member", "degree", "label", listed_anyway)
-        .agg(F.min(F.struct(-_gain(discount), "option", "volume", "weight")).alias("best"))
-        .select("member", "degree", "label", "best.option", "best.volume", "best.weight")
+        ties.join(offers.hint("merge"), ["partner", "shard"])
+        .join(residents.hint("shuffle_hash"), ["member", "shard"])
+        .filter(own | (F.col("moving") & ~would_swap))
+        .groupBy("member", "option", "shard")
+        .agg(F.sum("weight").alias("weight"), *(F.max(figure).alias(name) for name, figure in figures.items()))
+        .filter(F.col("own") | ~holds(_gain() < F.col("bar")))
     )
 
 
-def _move(options: DataFrame, routes: DataFrame, discount: float, sweep: int) -> DataFrame:
-    """Let every node pick its best community, and move most of them there. ``held`` is its gain from the old one."""
-    label, option, degree, gain = F.col("label"), F.col("option"), F.col("degree"), _gain(discount)
-    chosen = (
-        options.groupBy("member", "degree", "label", "option", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("member")
-        .agg(
-            F.max(degree).alias("degree"),
-            F.max(label).alias("label"),
-            F.min_by(option, F.struct(-gain, option != label, option)).alias("option"),
-            F.max(F.when(option == label, gain)).alias("held"),
-        )
-        .join(routes.select("member", "node").hint("merge"), "member")
+def _shortlists(options: DataFrame) -> DataFrame:
+    """Each member's own community and its best other option.
+
+    No shard can judge a hub that is cut into pieces, so each gives its part of the weight of all the hub's options.
+    """
+    contest, figures = ["member", "listed_anyway", "shard"], ["option", "own", "weight", "chance"]
+    # Draws are settled first and gains compared after. Ranking by a struct of both would sort all options.
+    return (
+        options.withColumn("listed_anyway", F.when(F.col("own") | F.col("hub"), F.col("option")))
+        .groupBy(*contest, F.coalesce(_gain(), F.lit(inf)).alias("gain"))
+        .agg(*(F.min_by(name, "option").alias(name) for name in figures))
+        .groupBy(*contest)
+        .agg(*(F.max_by(name, "gain").alias(name) for name in figures))
+        .select("member", *figures)
     )
-    moves_now = F.pmod(F.xxhash64("node", F.lit(f"sweep {sweep}")), F.lit(100)) < _MOVING_PERCENT
-    next_label = F.when(moves_now, option).otherwise(label)
-    return chosen.select("member", "degree", "held", next_label.alias("label"), (option != label).alias("restless"))
