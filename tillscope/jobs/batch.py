@@ -23,13 +23,14 @@ _CLEANERS = {"transactions": clean_transactions, "sessions": clean_sessions}
 
 
 def store_cleaned(
-    rows: DataFrame, entity: str, output_dir: str, publish: Publisher = versions.publish
+    rows: DataFrame, entity: str, output_dir: str, publish: Publisher = versions.publish, raw: Observation | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the table ``cleaned_<entity>``, and return it with its row of the cleaning report.
 
-    The raw rows are counted on their way to the table, so the input is read once.
+    The raw rows are counted on their way to the table, so the input is read once. Pass ``raw`` to get those
+    `cleaning_counts` without the report, which reads the table back.
     """
-    raw = Observation()
+    raw = raw or Observation()
     cleaned = _CLEANERS[entity](rows.observe(raw, *cleaning_counts(entity)))
     stored = publish_table(cleaned, f"{output_dir}/cleaned_{entity}", publish=publish)
     counts = {name: F.lit(count).cast("bigint") for name, count in raw.get.items()}

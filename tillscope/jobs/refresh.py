@@ -3,28 +3,33 @@
 Each step records in ``_progress/`` when it starts and when it is complete, and for which input. A rerun on the same
 input does only the open steps, and new input opens them all. Every table is published whole, so whoever reads it
 in the meantime gets its previous version.
+
+A step that counts its table while writing it records that count too, so the report need not read the table again.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.jobs import Reports, batch, entity_store, lifetime_value, serving_tables
 from tillscope.operators.products import product_daily_metrics
 from tillscope.operators.quality import table_counts
-from tillscope.operators.serving import keyed_sessions
 from tillscope.plans.concurrency import side_by_side
 from tillscope.schemas import ENTITY_IDS
-from tillscope.sources import journal
+from tillscope.sources import journal, versions
 from tillscope.sources.json_files import entity_files
 from tillscope.sources.parquet import read_table
 from tillscope.sources.tables import Shop
 
 _Steps = dict[str, Callable[[], object]]
 
+_KEYED_TABLES = {"user_sessions": serving_tables.sessions_table, "product_daily_metrics": serving_tables.metrics_table}
+# These steps return the rows that they wrote to the table of their name.
+_COUNTING_STEPS = ("cleaned_transactions", "cleaned_sessions", *_KEYED_TABLES)
+
 
 def _stages(spark: SparkSession, source: Shop, output_dir: str) -> list[_Steps]:
     """The steps, in stages whose members need only earlier stages.
@@ -34,14 +39,17 @@ def _stages(spark: SparkSession, source: Shop, output_dir: str) -> list[_Steps]:
     store = entity_store.stored_shop(spark, output_dir)
     copies = {entity: partial(entity_store.store_entity, source, entity, output_dir) for entity in ENTITY_IDS}
 
-    def store_cleaned(entity: str) -> None:
-        batch.store_cleaned(store.dataset(entity).drop("month"), entity, output_dir)
+    def store_cleaned(entity: str) -> int:
+        raw = Observation()
+        batch.store_cleaned(store.dataset(entity).drop("month"), entity, output_dir, raw=raw)
+        return raw.get["clean_rows"]
 
-    def store_user_sessions() -> None:
-        serving_tables.sessions_table(spark, output_dir).replace(keyed_sessions(store.sessions))
+    def store_user_sessions() -> int:
+        return serving_tables.replace_sessions(store.sessions, output_dir)
 
-    def store_metrics() -> None:
-        serving_tables.metrics_table(spark, output_dir).replace(product_daily_metrics(store.sessions, store.orders))
+    def store_metrics() -> int:
+        metrics = product_daily_metrics(store.sessions, store.orders)
+        return serving_tables.metrics_table(spark, output_dir).replace(metrics)
 
     def store_order_reports() -> None:
         cleaned_orders = read_table(spark, f"{output_dir}/cleaned_transactions")
@@ -98,13 +106,13 @@ class Refresh:
         if unfinished := self.open_steps():
             raise RuntimeError(f"The refresh is not complete; open steps: {', '.join(unfinished)}")
         spark, folder = self._spark, self._output_dir
+        # Counting needs no more of a schema than this, and inferring one would take a job per table.
         tables = {
-            name: read_table(spark, f"{folder}/{name}")
+            name: read_table(spark, f"{folder}/{name}", "user_id string")
             for name in ("cleaned_transactions", "cleaned_sessions", "users", "clv_results")
         }
-        tables["user_sessions"] = serving_tables.sessions_table(spark, folder).read()
-        tables["product_daily_metrics"] = serving_tables.metrics_table(spark, folder).read()
-        return {"table_counts": table_counts(tables)}
+        tables |= {name: table(spark, folder).read() for name, table in _KEYED_TABLES.items()}
+        return {"table_counts": table_counts(tables, self._recorded_counts())}
 
     @contextmanager
     def _plan(self) -> Iterator[list[_Steps]]:
@@ -115,12 +123,27 @@ class Refresh:
         return f"{self._output_dir}/_progress/{step}"
 
     def _is_complete(self, step: str) -> bool:
-        return journal.last_entry(self._spark, self._journal(step)) == {"input": self._input, "complete": True}
+        entry = journal.last_entry(self._spark, self._journal(step))
+        return entry is not None and entry["input"] == self._input and entry["complete"]
 
     def _run_step(self, step: str, work: Callable[[], object]) -> None:
         journal.record(self._spark, self._journal(step), {"input": self._input, "complete": False})
-        work()
-        journal.record(self._spark, self._journal(step), {"input": self._input, "complete": True})
+        outcome = work()
+        counted = {"row_count": outcome, "version": self._version(step)} if step in _COUNTING_STEPS else {}
+        journal.record(self._spark, self._journal(step), {"input": self._input, "complete": True} | counted)
+
+    def _version(self, table: str) -> int | str:
+        """A value that changes with every write to the table."""
+        if table in _KEYED_TABLES:
+            return _KEYED_TABLES[table](self._spark, self._output_dir).next_load()
+        return versions.current(self._spark, f"{self._output_dir}/{table}")
+
+    def _recorded_counts(self) -> dict[str, int]:
+        """The rows that the steps wrote, for the tables that no other job has written to since."""
+        entries = {step: journal.last_entry(self._spark, self._journal(step)) for step in _COUNTING_STEPS}
+        return {
+            step: entry["row_count"] for step, entry in entries.items() if entry.get("version") == self._version(step)
+        }
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:

@@ -1,5 +1,7 @@
 """The two keyed serving tables: each user's sessions, newest first, and each product's daily metrics."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def upsert_sessions(sessions: DataFrame, folder: str) -> int:
     return sessions_table(sessions.sparkSession, folder).upsert(keyed_sessions(sessions))
 
 
+def replace_sessions(stored_sessions: DataFrame, folder: str) -> int:
+    """Make the entity store's sessions the whole of ``user_sessions``, and return the keys written.
+
+    One ranking decides both between the sessions of a key and between a session's versions in one file.
+    """
+    table = sessions_table(stored_sessions.sparkSession, folder)
+    table = dataclasses.replace(table, precedence=[*table.precedence, "record_no"])
+    return table.replace(keyed_sessions(stored_sessions, all_versions=True))
+
+
 def upsert_metrics(sessions: DataFrame, orders: DataFrame, folder: str) -> int:
     """Replace the product days that this activity touches, and return their number.
 

@@ -13,12 +13,17 @@ from tillscope.plans.combine import label_rows, stack
 from tillscope.sources.tables import Shop
 
 
-def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each table, by ``table_name``."""
-    return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+def table_counts(tables: Mapping[str, DataFrame], known: Mapping[str, int] | None = None) -> DataFrame:
+    """The ``row_count`` of each table, by ``table_name``. A table whose count is ``known`` is not scanned."""
+
+    def count(name: str, rows: DataFrame) -> DataFrame:
+        label = F.lit(name).alias("table_name")
+        if known and name in known:
+            one_row = rows.sparkSession.range(1, numPartitions=1)
+            return one_row.select(label, F.lit(known[name]).cast("bigint").alias("row_count"))
+        return rows.agg(label, F.count("*").alias("row_count"))
+
+    return stack(count(name, rows) for name, rows in tables.items())
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

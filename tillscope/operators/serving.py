@@ -39,14 +39,18 @@ def user_sessions(sessions: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def keyed_sessions(sessions: DataFrame) -> DataFrame:
+def keyed_sessions(sessions: DataFrame, all_versions: bool = False) -> DataFrame:
     """The rows of `user_sessions` that have a row key, with their `cart_value`.
 
-    Of a session's versions in one sent file, only the last is taken.
+    Of a session's versions in one sent file, only the last is taken. A caller that ranks the rows anyway can ask for
+    ``all_versions`` with their ``record_no``, which saves a shuffle.
     """
-    if "record_no" in sessions.columns:
+    more = [cart_value()]
+    if all_versions:
+        more.append(F.col("record_no"))
+    elif "record_no" in sessions.columns:
         sessions = first_per_key(sessions, ["session_id", "user_id", "start_time", "chunk_no"], F.desc("record_no"))
-    return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))), cart_value())
+    return user_sessions(sessions.filter(present("user_id", parse_time("start_time"))), *more)
 
 
 def served_sessions(sessions: DataFrame) -> DataFrame:
