Stop reshuffling data that is already in place in ngram_scores

Symptom: Training the n-gram model and scoring the corpus shuffled six times the size of the input.
Evidence: Of 608 MB on the small input, 178 MB were token blocks moved to meet their replies, and 199 MB were lookups, mostly of words and n-grams that training had already sent to the same shards.
Fix: Blocks are staged in buckets so that only replies move, and each shard searches its new file for the messages it was built from; only texts outside the training set send lookups.
Effect: at 0.6 GB of input CPU 707 -> 832 s, shuffle 3.64 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 4.37 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 6283 -> 5405 s, shuffle 42.23 -> 19.40 GB, spill 0.00 -> 0.00 GB, read 59.14 -> 44.77 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 0.6 GB of input CPU 371 -> 475 s, shuffle 0.96 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -34,6 +34,8 @@ def block_settings(spark: SparkSession) -> Iterator[None]:
         "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES),
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(_BLOCK_BYTES // 100),
         "spark.sql.parquet.columnarReaderBatchSize": "64",
+        # A task with blocks for only a few buckets, as after a join, writes them without sorting them first.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
     }
     with freeing_shuffles(spark), temporary_settings(spark, batches):
         yield

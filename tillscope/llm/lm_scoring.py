@@ -6,11 +6,12 @@ Smoothing is interpolated absolute discounting over add-0.1 word frequencies:
 
 Each n-gram length has its own tries, sharded by context, with both terms quantised to a byte. The followers of a
 very frequent context are dealt over several shards. The model grows with the corpus and is never broadcast: blocks
-of documents send their distinct n-grams to tasks that map one shard's file at a time.
+of documents send their distinct n-grams to tasks that map one shard's file at a time. The blocks themselves are
+stored in buckets and never shuffled; the replies come to them.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
@@ -26,8 +27,9 @@ from tillscope.llm.elias_fano import Trie
 from tillscope.llm.lm_blocks import MESSAGES, Block, messages, rows_of, unpack_all
 from tillscope.llm.packed_arrays import map_arrays, pack, unpack, write_arrays
 from tillscope.llm.workers import run_starts, slices
+from tillscope.plans.combine import stack
 from tillscope.sources import filesystem, versions
-from tillscope.sources.scratch import materialize, staged
+from tillscope.sources.scratch import materialize, staged, staged_in_buckets
 
 SHARD_TOKENS = 1_500_000
 _ADDED_COUNT = 0.1
@@ -61,13 +63,21 @@ class NgramModel:
 
 
 def train_model(
-    docs: DataFrame, model_path: str, order: int = 3, discount: float = 0.9, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    model_path: str,
+    order: int = 3,
+    discount: float = 0.9,
+    shard_tokens: int = SHARD_TOKENS,
+    on_scores: Callable[[DataFrame], object] | None = None,
 ) -> NgramModel:
     """Count every n-gram of every text, and publish the model as a new version under ``model_path``.
 
     Tokens are words with A-Z in lower case, and one end token per text; a null or blank text has only that.
     Repeated rows count each time. Without any row, every probability is 1. Executors must be able to reach
     ``model_path`` through pyarrow.
+
+    ``on_scores`` is called with what `score_documents` would give for ``docs``. Each new trie is then searched for
+    the n-grams that were sent to build it, so they are not shuffled a second time.
     """
     spark = docs.sparkSession
 
@@ -75,13 +85,16 @@ def train_model(
         system, location = filesystem.locate(spark, folder)
         system.mkdirs(location)
         with lm_blocks.block_settings(spark), ExitStack() as tables:
-            with staged(lm_blocks.tokenise(docs), spark) as blocks:
+            with staged_in_buckets(lm_blocks.tokenise(docs), "block") as blocks:
                 tokens = blocks.agg(sum_or_zero("n_tokens")).first()[0]
                 model = NgramModel(_address(spark, folder), order, discount, shard_tokens, tokens)
-                model = replace(model, words=_build_vocabulary(blocks, model))
-                blocks = _with_words(blocks, model, tables)
-            for length in range(2, order + 1):
-                _build_tries(blocks, model, length)
+                with staged(_build_vocabulary(blocks, model), spark) as replies:
+                    model = replace(model, words=replies.agg(F.sum("words")).first()[0])
+                    blocks = _with_words(blocks, replies, tables)
+            build = partial(_build_tries, blocks, model, tables=tables, answer=on_scores is not None)
+            answers = {length: build(length) for length in range(order, 1, -1)}
+            if on_scores is not None:
+                on_scores(_scores(blocks, answers, model))
         filesystem.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
 
     versions.publish(spark, model_path, save)
@@ -104,14 +117,17 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     spark = docs.sparkSession
     with lm_blocks.block_settings(spark), ExitStack() as tables:
-        with staged(lm_blocks.tokenise(docs), spark) as blocks:
-            answered = blocks = _with_words(blocks, model, tables)
+        with staged_in_buckets(lm_blocks.tokenise(docs), "block") as blocks:
+            words = blocks.select("block", "hashes")
+            requests = words.mapInArrow(partial(_send_words, model=model, counted=False), MESSAGES)
+            with staged(_ask(requests, model, 1), spark) as replies:
+                blocks = _with_words(blocks, replies, tables)
+        answers = {}
         # One length at a time, so that only one length's requests take up disk.
         for length in range(model.order, 1, -1):
             requests = blocks.mapInArrow(partial(_send_grams, model=model, length=length, counted=False), MESSAGES)
-            replies = tables.enter_context(staged(_ask(requests, model, length), spark))
-            answered = answered.join(_by_block(replies, f"replies_{length}"), "block")
-        return materialize(answered.mapInArrow(partial(_score, model=model), _SCORES), "scores")
+            answers[length] = tables.enter_context(staged(_ask(requests, model, length), spark))
+        return _scores(blocks, answers, model)
 
 
 def _address(spark: SparkSession, folder: str) -> str:
@@ -142,13 +158,17 @@ def _send_grams(
 def _to_every_shard(sent: DataFrame, model: NgramModel, length: int) -> DataFrame:
     """Add an n-gram of zeros with a count of 0, so that each shard gets a file."""
     nothing = F.lit(pack(np.zeros((length + 1, 1), np.int64))).alias("payload")
-    return sent.drop("block").union(sent.sparkSession.range(model.shards, numPartitions=1).select("id", nothing))
+    shards = sent.sparkSession.range(model.shards, numPartitions=1)
+    return stack([sent, shards.select(F.col("id").alias("shard"), nothing)])
+
 
+def _build_vocabulary(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    """Store each word's hash, id and count, and reply to the blocks as `_ask` would. Frequent words get small ids.
 
-def _build_vocabulary(blocks: DataFrame, model: NgramModel) -> int:
-    """Store each word's hash, id and count, and return how many there are. Frequent words get small ids."""
+    Each shard also has one reply without a block, which holds its number of ``words``.
+    """
 
-    def build(received: pa.Table) -> pa.Table:
+    def build(received: pa.Table) -> int:
         shard, (hashes, counts) = received["shard"][0].as_py(), unpack_all(received["payload"].to_pylist())
         hashes, numbers = np.unique(hashes, return_inverse=True)
         counts = np.bincount(numbers, counts).astype(np.int64)
@@ -156,10 +176,15 @@ def _build_vocabulary(blocks: DataFrame, model: NgramModel) -> int:
         ids[np.argsort(-counts, kind="stable")] = 1 + shard + model.shards * np.arange(len(counts))
         narrowed = [values.astype(np.min_scalar_type(values.max())) for values in (ids, counts)]
         write_arrays(model.file(1, shard), [hashes, *narrowed])
-        return pa.table({"words": [np.count_nonzero(counts)]})
+        return np.count_nonzero(counts)
+
+    def build_and_answer(received: pa.Table) -> pa.Table:
+        words = build(received)
+        replies = pa.Table.from_batches(_answer(received.to_batches(), model, 1))
+        return replies.append_column("words", pa.array(np.where(replies["block"].is_null(), words, 0)))
 
     sent = _to_every_shard(blocks.mapInArrow(partial(_send_words, model=model, counted=True), MESSAGES), model, 1)
-    return sent.groupBy("shard").applyInArrow(build, "words long").agg(F.sum("words")).collect()[0][0]
+    return sent.groupBy("shard").applyInArrow(build_and_answer, f"{MESSAGES}, words long")
 
 
 def _split_contexts(blocks: DataFrame, model: NgramModel, length: int) -> DataFrame:
@@ -184,8 +209,13 @@ def _split_contexts(blocks: DataFrame, model: NgramModel, length: int) -> DataFr
     )
 
 
-def _build_tries(blocks: DataFrame, model: NgramModel, length: int) -> None:
-    def build(received: pa.Table, split: pa.Table) -> pa.Table:
+def _build_tries(blocks: DataFrame, model: NgramModel, length: int, tables: ExitStack, answer: bool) -> DataFrame:
+    """Store the tries of one length. Return the replies that `_ask` would give the blocks, or no rows.
+
+    The replies are made only if ``answer`` is set, and are stored for as long as ``tables`` is open.
+    """
+
+    def build(received: pa.Table, split: pa.Table) -> None:
         # A split context gets a node in all its shards, under an unknown follower with a count of 0.
         extra = np.zeros((length + 1, len(split)), np.int64)
         extra[:-2] = split["context"].combine_chunks().flatten().to_numpy().reshape(-1, length - 1).T
@@ -200,12 +230,15 @@ def _build_tries(blocks: DataFrame, model: NgramModel, length: int) -> None:
         left_over = np.where(totals > 0, model.discount * followers / np.maximum(totals, 1), 1.0)
         shard = received["shard"][0].as_py()
         write_arrays(model.file(length, shard), [_quantise(own), _quantise(left_over), *sequences])
-        return pa.table({"shard": [shard]})
+
+    def build_and_answer(received: pa.Table, split: pa.Table) -> pa.Table:
+        build(received, split)
+        return pa.Table.from_batches(_answer(received.to_batches(), model, length)) if answer else received[:0]
 
     sent = blocks.mapInArrow(partial(_send_grams, model=model, length=length, counted=True), MESSAGES)
     with staged(_split_contexts(blocks, model, length), blocks.sparkSession) as split_contexts:
         shards = _to_every_shard(sent, model, length).groupBy("shard").cogroup(split_contexts.groupBy("shard"))
-        shards.applyInArrow(build, "shard long").write.format("noop").mode("append").save()
+        return tables.enter_context(staged(shards.applyInArrow(build_and_answer, MESSAGES), blocks.sparkSession))
 
 
 def _look_up_words(shard: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
@@ -226,13 +259,14 @@ def _ask(requests: DataFrame, model: NgramModel, length: int) -> DataFrame:
     return by_shard.mapInArrow(partial(_answer, model=model, length=length), MESSAGES)
 
 
-def _answer(batches: Iterator[pa.RecordBatch], model: NgramModel, length: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterable[pa.RecordBatch], model: NgramModel, length: int) -> Iterator[pa.RecordBatch]:
     """Requests come in shard order, so a task fetches each file once and need hold only one."""
     open_shard = lru_cache(1)(lambda shard: map_arrays(model.file(length, shard)))
     look_up = _look_up_words if length == 1 else _look_up_grams
 
     def reply(asked: pa.RecordBatch) -> pa.RecordBatch:
-        wanted = [unpack(payload) for payload in asked["payload"].to_pylist()]
+        # Messages that were sent for training have a further row, of counts.
+        wanted = [unpack(payload)[:length] for payload in asked["payload"].to_pylist()]
         found = look_up(open_shard(asked["shard"][0].as_py()), np.hstack(wanted))
         parts = np.hsplit(found, np.cumsum([matrix.shape[1] for matrix in wanted[:-1]], dtype=np.int64))
         return asked.drop_columns("payload").append_column("payload", pa.array([pack(part) for part in parts]))
@@ -248,12 +282,17 @@ def _by_block(replies: DataFrame, name: str) -> DataFrame:
     return replies.groupBy("block").agg(in_shard_order["payload"].alias(name))
 
 
-def _with_words(blocks: DataFrame, model: NgramModel, tables: ExitStack) -> DataFrame:
+def _with_words(blocks: DataFrame, replies: DataFrame, tables: ExitStack) -> DataFrame:
     """The blocks with the vocabulary's replies in place of their hashes, stored for as long as ``tables`` is open."""
-    requests = blocks.select("block", "hashes").mapInArrow(partial(_send_words, model=model, counted=False), MESSAGES)
-    with staged(_ask(requests, model, 1), blocks.sparkSession) as replies:
-        answered = blocks.drop("hashes").join(_by_block(replies, "words"), "block")
-        return tables.enter_context(staged(answered, blocks.sparkSession))
+    answered = blocks.drop("hashes").join(_by_block(replies, "words"), "block")
+    return tables.enter_context(staged_in_buckets(answered, "block"))
+
+
+def _scores(blocks: DataFrame, answers: Mapping[int, DataFrame], model: NgramModel) -> DataFrame:
+    """The stored scores of the blocks' texts, given the replies for each n-gram length."""
+    for length, replies in answers.items():
+        blocks = blocks.join(_by_block(replies, f"replies_{length}"), "block")
+    return materialize(blocks.mapInArrow(partial(_score, model=model), _SCORES), "scores")
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from tillscope.llm import (
     token_counts,
 )
 from tillscope.llm.documents import whole_text
+from tillscope.plans.combine import stack
 from tillscope.sources.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -122,8 +123,12 @@ GROUP BY row, doc_id, held_out
 def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
     docs = read_documents(spark, data_dir)
-    model = lm_scoring.train_model(docs.filter(_fold(10) != 0), scratch_folder(spark, "ngram-model"))
-    return lm_scoring.score_documents(docs, model).select(
+    scores = []
+    model = lm_scoring.train_model(
+        docs.filter(_fold(10) != 0), scratch_folder(spark, "ngram-model"), on_scores=scores.append
+    )
+    scores.append(lm_scoring.score_documents(docs.filter(~holds(_fold(10) != 0)), model))
+    return stack(scores).select(
         "doc_id",
         holds(_fold(10) == 0).alias("held_out"),
         "n_tokens",

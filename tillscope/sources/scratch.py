@@ -49,6 +49,12 @@ class _ScratchFolder:
         rows.write.parquet(table, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(table), observation.get if measures else {}
 
+    def fill_buckets(self, rows: DataFrame, table: str, buckets: int, key: str) -> DataFrame:
+        # The catalog would take a relative path to lie in the warehouse.
+        path = f"{self._system.makeQualified(self._location).toString()}/rows"
+        rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=path, compression="zstd")
+        return self._spark.table(table)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
@@ -93,3 +99,21 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield folder.fill(rows, {}, compression="zstd")[0]
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged_in_buckets(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """`staged` with a bucket per shuffle partition, so that a join on ``key`` shuffles only its other side.
+
+    Each task writes a file for every bucket that it has rows for, so this suits few, large rows. Spark knows
+    buckets only from its catalog, where the table has an entry for the length of the block.
+    """
+    spark = rows.sparkSession
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    folder, table = _ScratchFolder(spark, "buckets"), f"tillscope_staged_{uuid.uuid4().hex}"
+    try:
+        yield folder.fill_buckets(rows, table, buckets, key)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder.remove()
